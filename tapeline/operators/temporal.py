@@ -1,0 +1,91 @@
+"""Matching rows by time without forming pairs.
+
+A join on a time range yields a row per pair, which grows with the square of the traffic. These operators put
+both sides into one series instead and read the answers from running aggregates, so their work stays linear.
+Both sides have the columns ``by``, a ``ts_event`` and an id that breaks ties.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tapeline.operators.ordered import Measure, Span, running
+
+# At the same instant, events are ordered ahead of the probes that ask about them.
+_EVENT, _PROBE = 0, 1
+
+
+def _add(left: Column, right: Column) -> Column:
+    return F.coalesce(left + right, left, right)
+
+
+_COMBINE = {F.sum: _add, F.min: F.least, F.max: F.greatest}
+
+
+def as_of(
+    probes: DataFrame, probe_id: str, events: DataFrame, event_id: str, by: Sequence[str], **measures: Measure
+) -> DataFrame:
+    """Add ``latest``: the last event at or before each probe as a struct of its other columns, or null.
+
+    Any ``measures`` over the probes' own columns are taken in the same pass.
+    """
+    details = [name for name in events.columns if name not in (*by, "ts_event", event_id)]
+    events = events.select(
+        *by,
+        "ts_event",
+        F.lit(_EVENT).alias("_kind"),
+        F.col(event_id).alias("_id"),
+        F.struct("ts_event", event_id, *details).alias("_event"),
+    )
+    probes = probes.withColumns({"_kind": F.lit(_PROBE), "_id": F.col(probe_id)})
+    series = probes.unionByName(events, allowMissingColumns=True)
+    matched = running(series, by, ["ts_event", "_kind", "_id"], latest=Measure(F.max, "_event"), **measures)
+    return matched.where(F.col("_kind") == _PROBE).drop("_kind", "_id", "_event")
+
+
+def trailing(
+    probes: DataFrame,
+    probe_id: str,
+    events: DataFrame,
+    event_id: str,
+    by: Sequence[str],
+    width: int,
+    **measures: Measure,
+) -> DataFrame:
+    """Add measures over the events later than ``width`` microseconds before each probe and not later than it.
+
+    Time is cut into blocks of that width. A probe's window is then the start of its own block up to its phase,
+    together with the rest of the previous block after that phase. So every event is also entered in the next
+    block, and one pass forward and one backward over each block give both parts. Nothing is ever subtracted,
+    so minima and maxima work, and sums keep their precision. A measure without events is null.
+    """
+    micros = F.unix_micros("ts_event")
+    phase = F.pmod(micros, width)
+    probes = probes.withColumns(
+        {"_block": micros - phase, "_phase": phase, "_kind": F.lit(_PROBE), "_id": F.col(probe_id)}
+    )
+
+    values, parts = {}, {}
+    for name, measure in measures.items():
+        value = F.col(measure.value) if isinstance(measure.value, str) else measure.value
+        for shift, span in enumerate((Span.THROUGH, Span.AFTER)):
+            values[f"{name}_value{shift}"] = F.when(F.col("_shift") == shift, value)
+            parts[f"{name}_part{shift}"] = Measure(measure.aggregate, f"{name}_value{shift}", span)
+    events = events.withColumn("_shift", F.explode(F.array(F.lit(0), F.lit(1)))).select(
+        *by,
+        (micros - phase + F.col("_shift").cast("bigint") * width).alias("_block"),
+        phase.alias("_phase"),
+        F.lit(_EVENT).alias("_kind"),
+        F.col(event_id).alias("_id"),
+        *[value.alias(name) for name, value in values.items()],
+    )
+
+    series = probes.unionByName(events, allowMissingColumns=True)
+    scanned = running(series, [*by, "_block"], ["_phase", "_kind", "_id"], **parts)
+    results = {
+        name: _COMBINE[measure.aggregate](F.col(f"{name}_part0"), F.col(f"{name}_part1"))
+        for name, measure in measures.items()
+    }
+    answered = scanned.where(F.col("_kind") == _PROBE).withColumns(results)
+    return answered.drop("_block", "_phase", "_kind", "_id", *values, *parts)
