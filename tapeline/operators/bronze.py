@@ -68,16 +68,3 @@ def table_summary(landed: DataFrame, *by: str) -> DataFrame:
         F.max("kafka_offset").alias("last_offset"),
         F.count("event_time").alias("timed"),
     )
-
-
-# The raw topic as it is landed when each message's own timestamp serves as the clock.
-LANDED_SQL = f"""
-    SELECT CASE WHEN payload IS NULL THEN 'quarantine' ELSE 'bronze' END AS route,
-        kafka_timestamp AT TIME ZONE 'UTC' AS ingest_time, CAST(ingest_time AS DATE) AS ingest_date,
-        'exchange-ws' AS source, kafka_topic, kafka_partition, kafka_offset, ingest_time AS kafka_timestamp,
-        {payloads.text_sql("kafka_key")} AS kafka_key, value_text AS raw_json,
-        {payloads.EVENT_TIME_SQL} AS event_time, payload->>'product_id' AS symbol, payload->>'type' AS event_type,
-        payload->>'price' AS price, payload->>'size' AS size, payload->>'side' AS side,
-        CASE WHEN payload IS NULL THEN value_text END AS _corrupt_record
-    FROM ({payloads.payload_sql("raw_messages")})
-"""

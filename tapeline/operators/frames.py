@@ -76,13 +76,3 @@ def _object_texts() -> Column:
         "trades", marked[f"{STRING_MARK}trades"], lambda text, kind: F.when(~kind.startswith(STRING_MARK), text)
     )
     return F.when(F.col("frame_text").contains("\\"), checked).otherwise(F.col("trades"))
-
-
-DECODED_FRAMES_SQL = """
-    SELECT frame_id, received_at AT TIME ZONE 'UTC' AS received_at, frame IS NOT NULL AS decoded,
-        frame->>'type' AS type, frame->>'product_id' AS product_id,
-        CASE WHEN json_type(frame, 'trades') = 'ARRAY' THEN frame->'$.trades[*]' END AS trades
-    FROM (
-        SELECT *, CASE WHEN try(json_type(frame_text)) = 'OBJECT' THEN frame_text::JSON END AS frame FROM feed_frames
-    )
-"""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tapeline.operators.ordered import Measure, Span, running
 
+_AFTER_ALL_TIMES = 2**63 - 1
+
 
 def number_gaps(
     rows: DataFrame,
@@ -23,7 +25,7 @@ def number_gaps(
     among its copies, so they need no shuffle of their own; ``tiebreak`` lets very many of them be spread out.
     """
     micros = F.unix_micros(time)
-    preference = F.struct(micros.isNull().alias("timeless"), (micros if upper_time is F.min else -micros).alias("at"))
+    preference = F.coalesce(micros if upper_time is F.min else -micros, F.lit(_AFTER_ALL_TIMES))
     numbered = rows.where(F.col(number).isNotNull()).select(*by, number, time, *tiebreak, preference.alias("_rank"))
     lower = Measure(F.max, F.struct(number, (-micros).alias("earliness")), Span.BEFORE)
     paired = running(numbered, by, [number, "_rank", *tiebreak], lower=lower)

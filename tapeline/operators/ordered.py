@@ -1,14 +1,13 @@
 """Running aggregates over series that are too long for one task.
 
-``Window.partitionBy("product_id")`` sends all of a product's rows to one task. Here a series is first cut into
-slices of about equal size along its whole sort order, so neither a hot product nor a hot instant makes a large
-slice. Each slice then gets one extra row at either end that sums up the slices on that side, and an ordinary
-window over the slice gives exactly what a window over the whole series would.
+``Window.partitionBy("product_id")`` sends all of a product's rows to one task. Here the rows are first cut into
+slices of about equal size along the sort order, so neither a hot product nor a hot instant makes a large
+group. Each slice of a series then gets one extra row at either end that sums up the slices on that side, and an
+ordinary window over the slice gives exactly what a window over the whole series would.
 
 The input is scanned several times and shuffled once, so it should be a stored table or a projection of one.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
@@ -17,12 +16,8 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-SLICE = "_slice"
-MAX_SLICES = 32_768
-_SLICES_PER_TASK = 16
-_SAMPLES_PER_SLICE = 16
+from tapeline.operators.slices import SLICE, with_slice
 
 _PLACE = "_place"
 _HEAD, _BODY, _TAIL = -1, 0, 1
@@ -45,37 +40,19 @@ class Measure:
     value: Column | str
     span: Span = Span.THROUGH
 
+    @property
+    def column(self) -> Column:
+        return F.col(self.value) if isinstance(self.value, str) else self.value
+
 
 def row_count(span: Span = Span.THROUGH) -> Measure:
     return Measure(F.sum, F.lit(1), span)
 
 
-def with_slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``SLICE``, a number that never falls along ``order`` and that few rows share.
-
-    The cut points come from a sample of bounded size. They decide how evenly work is spread, never a result.
-    """
-    position = F.struct(*order)
-    total = rows.count()
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(tasks * _SLICES_PER_TASK, math.isqrt(total), MAX_SLICES)
-
-    sample = rows.select(position.alias("at")).sample(min(1.0, slices * _SAMPLES_PER_SLICE / (total or 1)), seed=1)
-    stride = max(1, min(_SAMPLES_PER_SLICE, total // (slices or 1)))
-    spaced = F.filter(F.sort_array(F.collect_list("at")), lambda _, index: F.pmod(index + 1, stride) == 0)
-    cuts = F.from_json(F.lit(sample.agg(F.to_json(spaced)).first()[0]), ArrayType(sample.schema["at"].dataType))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    halving_steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(slices.bit_length()))])
-    return rows.withColumn(SLICE, F.aggregate(halving_steps, F.lit(0), advance))
-
-
 def running(rows: DataFrame, by: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add one column per measure, taken over the rows that share ``by``, in ascending ``order`` with nulls first."""
-    inputs = {f"_{name}": F.col(m.value) if isinstance(m.value, str) else m.value for name, m in measures.items()}
-    body = with_slice(rows, [*by, *order]).withColumns({**inputs, _PLACE: F.lit(_BODY)})
+    inputs = {f"_{name}": measure.column for name, measure in measures.items()}
+    body = with_slice(rows, order).withColumns({**inputs, _PLACE: F.lit(_BODY)})
     padded = body.unionByName(_slice_ends(body, by, measures), allowMissingColumns=True)
 
     series, along = [SLICE, *by], [_PLACE, *order]

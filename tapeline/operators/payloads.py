@@ -39,41 +39,3 @@ def amount(name: str) -> Column:
 def event_time() -> Column:
     """The first of ``TIME_FIELDS`` that holds a valid instant."""
     return F.coalesce(*[parse_instant(field(name)) for name in TIME_FIELDS])
-
-
-_OBJECT_PATTERN = r'\{(?:[^{}"]|"(?:[^"\\]|\\.)*"%s)*\}'
-_NESTED_OBJECT_PATTERN = _OBJECT_PATTERN % ("|" + _OBJECT_PATTERN % ("|" + _OBJECT_PATTERN % ""))
-
-
-def text_sql(data: str) -> str:
-    """DuckDB's version of ``utf8_text``, exact unless a value has both invalid bytes and question marks."""
-    return f"coalesce(try(decode({data})), replace(decode({data}, 'replace'), '?', chr(65533)))"
-
-
-def payload_sql(table: str, text: str = text_sql("kafka_value")) -> str:
-    """DuckDB's version of ``with_payload``, for objects nested up to three deep. Also adds ``value_text``."""
-    return rf"""
-        SELECT * EXCLUDE (head), CASE WHEN json_valid(head) THEN head::JSON END AS payload
-        FROM (
-            SELECT *, regexp_extract(value_text, '^[ \t\r\n]*({_NESTED_OBJECT_PATTERN})', 1) AS head
-            FROM (SELECT *, {text} AS value_text FROM {table})
-        )
-    """
-
-
-def instant_sql(text: str) -> str:
-    pattern = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)"
-    instant = f"try_cast({text} AS TIMESTAMPTZ) AT TIME ZONE 'UTC'"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN {instant} END"
-
-
-def amount_sql(text: str) -> str:
-    pattern = r"(?i)\s*([+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)|nan)\s*"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS DOUBLE) END"
-
-
-def integer_sql(text: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, '-?\d+') THEN try_cast({text} AS BIGINT) END"
-
-
-EVENT_TIME_SQL = "coalesce({}, {})".format(*[instant_sql(f"(payload->>'{name}')") for name in TIME_FIELDS])

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import HOUR
 from tapeline.operators.bars import closes
-from tapeline.operators.ticks import CLEAN_TRADES_SQL
 from tapeline.sources.storage import materialize
+from tapeline.sql_fragments import CLEAN_TRADES_SQL
 
 
 def hourly_returns(trades: DataFrame) -> DataFrame:

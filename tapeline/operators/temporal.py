@@ -61,31 +61,27 @@ def trailing(
     so minima and maxima work, and sums keep their precision. A measure without events is null.
     """
     micros = F.unix_micros("ts_event")
-    phase = F.pmod(micros, width)
-    probes = probes.withColumns(
-        {"_block": micros - phase, "_phase": phase, "_kind": F.lit(_PROBE), "_id": F.col(probe_id)}
-    )
+    probes = probes.withColumns({"_at": micros, "_kind": F.lit(_PROBE), "_id": F.col(probe_id)})
 
     values, parts = {}, {}
     for name, measure in measures.items():
-        value = F.col(measure.value) if isinstance(measure.value, str) else measure.value
         for shift, span in enumerate((Span.THROUGH, Span.AFTER)):
-            values[f"{name}_value{shift}"] = F.when(F.col("_shift") == shift, value)
+            values[f"{name}_value{shift}"] = F.when(F.col("_shift") == shift, measure.column)
             parts[f"{name}_part{shift}"] = Measure(measure.aggregate, f"{name}_value{shift}", span)
-    events = events.withColumn("_shift", F.explode(F.array(F.lit(0), F.lit(1)))).select(
+    events = events.withColumn("_shift", F.explode(F.lit([0, 1]))).select(
         *by,
-        (micros - phase + F.col("_shift").cast("bigint") * width).alias("_block"),
-        phase.alias("_phase"),
+        (micros + F.col("_shift").cast("bigint") * width).alias("_at"),
         F.lit(_EVENT).alias("_kind"),
         F.col(event_id).alias("_id"),
         *[value.alias(name) for name, value in values.items()],
     )
 
-    series = probes.unionByName(events, allowMissingColumns=True)
-    scanned = running(series, [*by, "_block"], ["_phase", "_kind", "_id"], **parts)
+    block = F.col("_at") - F.pmod("_at", width)
+    series = probes.unionByName(events, allowMissingColumns=True).withColumn("_block", block)
+    scanned = running(series, ["_block", *by], ["_at", "_kind", "_id"], **parts)
     results = {
         name: _COMBINE[measure.aggregate](F.col(f"{name}_part0"), F.col(f"{name}_part1"))
         for name, measure in measures.items()
     }
     answered = scanned.where(F.col("_kind") == _PROBE).withColumns(results)
-    return answered.drop("_block", "_phase", "_kind", "_id", *values, *parts)
+    return answered.drop("_block", "_at", "_kind", "_id", *values, *parts)

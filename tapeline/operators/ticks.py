@@ -7,8 +7,11 @@ from tapeline.functions.numbers import is_positive
 from tapeline.sources.storage import materialize
 from tapeline.sources.tables import read_table
 
+# One product at one source. Each market numbers its own trades.
+MARKET = ["source", "product_id"]
+
 # What identifies an exchange trade. The most selective column comes first, which makes sorts on it cheap.
-TRADE_KEY = ["trade_id", "source", "product_id"]
+TRADE_KEY = ["trade_id", *MARKET]
 
 # The order of a product's trades; null ids come first.
 TRADE_ORDER = ["ts_event", "trade_id", "tick_id"]
@@ -71,27 +74,3 @@ def read_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_quotes(read_table(spark, data_dir, "quote_ticks"))
-
-
-USABLE_TICKS_SQL = """
-    SELECT * FROM trade_ticks
-    WHERE ts_event IS NOT NULL AND isfinite(price) AND price > 0 AND isfinite(size) AND size > 0
-"""
-
-# ``seq`` numbers the trades in trade order.
-CLEAN_TRADES_SQL = f"""
-    SELECT *, ts_event AT TIME ZONE 'UTC' AS ts, CAST(ts_event AT TIME ZONE 'UTC' AS DATE) AS trade_date,
-        row_number() OVER (ORDER BY ts_event, trade_id NULLS FIRST, tick_id) AS seq
-    FROM (
-        SELECT * FROM ({USABLE_TICKS_SQL})
-        QUALIFY trade_id IS NULL OR tick_id = min(tick_id) OVER (PARTITION BY source, product_id, trade_id)
-    )
-"""
-
-VALID_QUOTES_SQL = """
-    SELECT *, ts_event AT TIME ZONE 'UTC' AS ts, (best_bid + best_ask) / 2 AS mid,
-        row_number() OVER (ORDER BY ts_event, quote_id) AS seq
-    FROM quote_ticks
-    WHERE product_id IS NOT NULL AND ts_event IS NOT NULL
-        AND isfinite(best_bid) AND isfinite(best_ask) AND best_bid > 0 AND best_bid <= best_ask
-"""

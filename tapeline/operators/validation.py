@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.numbers import parse_amount
-from tapeline.operators.payloads import amount_sql
 from tapeline.schemas import SIDES
 
 # The fields that may be neither null nor empty, in the order in which they are reported.
@@ -38,12 +37,3 @@ def with_reason(trades: DataFrame) -> DataFrame:
         "bad_numeric": numeric("price") & numeric("size"),
     }
     return trades.withColumn("reason", first_failure(rules))
-
-
-REASON_SQL = f"""
-    CASE {" ".join(f"WHEN coalesce({name}, '') = '' THEN 'missing_field:{name}'" for name in REQUIRED_FIELDS)}
-        WHEN type <> 'trade' THEN 'bad_type'
-        WHEN side NOT IN ('buy', 'sell') THEN 'bad_side'
-        WHEN {amount_sql("price")} IS NULL OR {amount_sql("size")} IS NULL THEN 'bad_numeric'
-    END
-"""

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.operators import payloads
-from tapeline.operators.bronze import LANDED_SQL
 from tapeline.operators.joins import lookup_table
 from tapeline.schemas import PARTITION, POSITION
 from tapeline.sources.tables import read_table
+from tapeline.sql_fragments import LANDED_SQL
 
 # The log lines that a producer writes when the broker answers.
 DELIVERED = "delivery_ok"

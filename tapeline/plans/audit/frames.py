@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import utc_date
-from tapeline.operators.frames import CONTROL_FRAMES, DECODED_FRAMES_SQL, TRADE_FRAME, trade_frames, with_frame
-from tapeline.sources.products import LISTINGS_SQL, required_listings
+from tapeline.operators.frames import CONTROL_FRAMES, TRADE_FRAME, trade_frames, with_frame
+from tapeline.sources.products import required_listings
 from tapeline.sources.tables import read_table
+from tapeline.sql_fragments import DECODED_FRAMES_SQL, LISTINGS_SQL
 
 
 def triage(frames: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tapeline.functions.json_objects import STRICT, STRING_MARK, mark_strings, with_parsed
 from tapeline.functions.times import ISO_INSTANT, parse_instant
 from tapeline.operators import payloads
-from tapeline.operators.payloads import TIME_FIELDS, field, instant_sql, payload_sql
+from tapeline.operators.payloads import TIME_FIELDS, field
 from tapeline.sources.tables import read_table
+from tapeline.sql_fragments import instant_sql, payload_sql
 
 
 def time_formats(messages: DataFrame) -> DataFrame:

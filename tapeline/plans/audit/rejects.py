@@ -7,9 +7,9 @@ from tapeline.functions.json_objects import sole_value
 from tapeline.functions.text import empty_as_null, stripped
 from tapeline.functions.times import utc_date
 from tapeline.operators import payloads
-from tapeline.operators.payloads import payload_sql
 from tapeline.operators.wire import open_envelopes
 from tapeline.sources.tables import read_table
+from tapeline.sql_fragments import payload_sql
 
 
 def rejection_counts(letters: DataFrame) -> DataFrame:

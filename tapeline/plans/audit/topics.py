@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tapeline.functions.text import utf8_text
 from tapeline.operators.gaps import number_gaps
 from tapeline.operators.ordered import Measure, running
-from tapeline.operators.payloads import text_sql
 from tapeline.schemas import PARTITION
 from tapeline.sources.tables import read_table
+from tapeline.sql_fragments import text_sql
 
 
 def missing_offsets(messages: DataFrame) -> DataFrame:

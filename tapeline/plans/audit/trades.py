@@ -10,9 +10,10 @@ from tapeline.functions.numbers import is_positive
 from tapeline.functions.times import utc_date
 from tapeline.operators.gaps import number_gaps
 from tapeline.operators.joins import broadcast_if_small
-from tapeline.operators.ticks import TRADE_KEY
-from tapeline.sources.products import LISTINGS_SQL, listings
+from tapeline.operators.ticks import MARKET, TRADE_KEY
+from tapeline.sources.products import listings
 from tapeline.sources.tables import read_table
+from tapeline.sql_fragments import LISTINGS_SQL
 
 
 def copied_trades(ticks: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def copied_trades(ticks: DataFrame) -> DataFrame:
 
 def missed_trades(ticks: DataFrame) -> DataFrame:
     """The holes in each market's trade ids, with the span of event time in which to fetch them."""
-    gaps = number_gaps(ticks, ["source", "product_id"], "trade_id", "ts_event", F.max, tiebreak=["tick_id"])
+    gaps = number_gaps(ticks, MARKET, "trade_id", "ts_event", F.max, tiebreak=["tick_id"])
     return gaps.withColumnsRenamed({"lower_time": "from_time", "upper_time": "to_time"})
 
 

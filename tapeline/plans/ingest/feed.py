@@ -7,14 +7,12 @@ from tapeline import schemas
 from tapeline.functions.numbers import parse_amount
 from tapeline.operators import payloads
 from tapeline.operators.bronze import BRONZE
-from tapeline.operators.frames import DECODED_FRAMES_SQL
-from tapeline.operators.payloads import amount_sql, instant_sql
 from tapeline.operators.wire import open_messages
-from tapeline.sources.products import LISTINGS_SQL
 from tapeline.sources.publishers import ParquetOutbox
 from tapeline.sources.storage import make_folder, scratch_folder
 from tapeline.sources.tables import read_table, stream_table
 from tapeline.sources.topics import EARLIEST
+from tapeline.sql_fragments import DECODED_FRAMES_SQL, LISTINGS_SQL, amount_sql, instant_sql
 from tapeline.streaming.feed import run_feed
 from tapeline.streaming.landing import LandingPaths, land, read_landed
 from tapeline.streaming.runner import CATCH_UP

@@ -7,6 +7,7 @@ from tapeline.operators import bronze
 from tapeline.sources.storage import scratch_folder
 from tapeline.sources.tables import read_table, table_path
 from tapeline.sources.topics import EARLIEST, ParquetTopic
+from tapeline.sql_fragments import LANDED_SQL
 from tapeline.streaming.landing import LandingPaths, land, read_landed
 from tapeline.streaming.runner import CATCH_UP
 
@@ -29,4 +30,4 @@ def landing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_by_symbol(bronze.routed(bronze.with_lineage(read_table(spark, data_dir, "raw_messages"))))
 
 
-LANDING_SUMMARY_SQL = f"SELECT route, symbol, count(*) AS messages FROM ({bronze.LANDED_SQL}) GROUP BY ALL"
+LANDING_SUMMARY_SQL = f"SELECT route, symbol, count(*) AS messages FROM ({LANDED_SQL}) GROUP BY ALL"

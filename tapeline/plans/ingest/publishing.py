@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tapeline import schemas
 from tapeline.functions.numbers import parse_amount, parse_integer
 from tapeline.functions.times import iso_text, parse_instant
-from tapeline.operators.validation import REASON_SQL, with_reason
+from tapeline.operators.validation import with_reason
 from tapeline.operators.wire import TradeTopics, keyed_messages, open_messages, trade_json, trade_messages
 from tapeline.sources.publishers import ParquetOutbox
 from tapeline.sources.storage import scratch_folder
 from tapeline.sources.tables import read_table
+from tapeline.sql_fragments import REASON_SQL
 
 
 def record_messages(records: DataFrame, topics: TradeTopics = TradeTopics(), clock: Column | None = None) -> DataFrame:

@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline import schemas
-from tapeline.operators.bronze import LANDED_SQL, ROUTES
+from tapeline.operators.bronze import ROUTES
 from tapeline.operators.joins import broadcast_if_small, lookup_table
 from tapeline.schemas import PARTITION, POSITION
 from tapeline.sources.loads import LoadTable
 from tapeline.sources.storage import materialize, scratch_folder
 from tapeline.sources.tables import read_table, table_path
 from tapeline.sources.topics import ParquetTopic, Topic
+from tapeline.sql_fragments import LANDED_SQL
 from tapeline.streaming.landing import LandingPaths, land, read_landed
 from tapeline.streaming.runner import CATCH_UP
 

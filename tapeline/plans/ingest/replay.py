@@ -7,11 +7,12 @@ from tapeline.functions.numbers import parse_amount, parse_integer
 from tapeline.functions.text import utf8_text
 from tapeline.operators import payloads
 from tapeline.operators.ordered import row_count, running
-from tapeline.operators.payloads import amount, amount_sql, field, integer_sql, payload_sql, text_sql
+from tapeline.operators.payloads import amount, field
 from tapeline.operators.wire import open_envelopes
 from tapeline.schemas import PARTITION, POSITION, TRADE_FIELDS
 from tapeline.sources.storage import scratch_folder, write_table
 from tapeline.sources.tables import read_table
+from tapeline.sql_fragments import amount_sql, integer_sql, payload_sql, text_sql
 
 _QUOTE_AMOUNTS = ["best_bid", "best_ask", "volume_24h"]
 

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from tapeline import schemas
 from tapeline.operators import bronze
-from tapeline.operators.bronze import BRONZE, LANDED_SQL, QUARANTINE
+from tapeline.operators.bronze import BRONZE, QUARANTINE
 from tapeline.operators.dedup import first_per_key
 from tapeline.operators.joins import lookup_table
-from tapeline.operators.payloads import EVENT_TIME_SQL, payload_sql
-from tapeline.schemas import POSITION
+from tapeline.operators.membership import at_new_positions
+from tapeline.schemas import PARTITION, POSITION
 from tapeline.sources import storage
 from tapeline.sources.storage import scratch_folder
 from tapeline.sources.tables import read_table, table_path
+from tapeline.sql_fragments import EVENT_TIME_SQL, LANDED_SQL, payload_sql
 
 TARGET_FILE_BYTES = 256 * 2**20
 # With spare tasks, two of a date's files seldom hash to the same task and become one.
@@ -36,11 +37,9 @@ def merge_replay(
         if storage.exists(spark, f"{path}/_spark_metadata"):
             raise ValueError(f"{path} belongs to a stream and would hide added files; merge into a compacted copy")
 
-    lineage = bronze.with_lineage(messages, source_name, clock)
     for route, path in tables.items():
-        rows = bronze.rows_for(lineage, route)
-        if storage.exists(spark, path):
-            rows = rows.join(_read_bronze(spark, path).select(*POSITION).distinct(), POSITION, "left_anti")
+        missing = _not_landed(messages, _read_bronze(spark, path)) if storage.exists(spark, path) else messages
+        rows = bronze.rows_for(bronze.with_lineage(missing, source_name, clock), route)
         # Under its own attempt number, this write cannot commit task files that a stopped run left behind.
         attempt = {"mapreduce.job.application.attempt.id": random.SystemRandom().getrandbits(31)}
         rows.select(*schemas.BRONZE.names).write.options(**attempt).parquet(path, "append", partitionBy="ingest_date")
@@ -119,6 +118,14 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _not_landed(messages: DataFrame, table: DataFrame) -> DataFrame:
+    """Messages beyond a partition's highest stored offset are new for certain, so only the rest are looked up."""
+    reached = lookup_table(table.groupBy(*PARTITION).agg(F.max("kafka_offset").alias("reached")))
+    placed = messages.join(reached, PARTITION, "left")
+    overlaps = F.coalesce(F.col("kafka_offset") <= F.col("reached"), F.lit(False))
+    return placed.where(~overlaps).union(at_new_positions(placed.where(overlaps), table))
+
+
 def _read_bronze(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.BRONZE).parquet(path).select(*schemas.BRONZE.names)
 

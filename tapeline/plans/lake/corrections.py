@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tapeline.functions.numbers import is_positive, parse_amount, parse_integer
 from tapeline.functions.times import parse_instant
 from tapeline.operators.dedup import first_per_key
-from tapeline.operators.payloads import amount_sql, instant_sql
 from tapeline.operators.ticks import TRADE_KEY
 from tapeline.operators.validation import first_failure
 from tapeline.schemas import SIDES
 from tapeline.sources.loads import LoadTable
 from tapeline.sources.storage import scratch_folder
 from tapeline.sources.tables import read_table
+from tapeline.sql_fragments import amount_sql, instant_sql
 
 _CORRECTABLE = ["price", "size", "side", "ts_event"]
 _LAYOUT = """

@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 from tapeline.functions.times import HOUR, floor_time, utc_date
 from tapeline.operators.bars import bar_state, merged_bar_state, ohlcv
 from tapeline.operators.dedup import first_per_key
-from tapeline.operators.ticks import TRADE_KEY, USABLE_TICKS_SQL, unnumbered_tick, usable_ticks
+from tapeline.operators.membership import merged_words, number_words, unseen
+from tapeline.operators.ticks import MARKET, TRADE_KEY, usable_ticks
 from tapeline.sources.loads import LoadTable
 from tapeline.sources.storage import scratch_folder
 from tapeline.sources.tables import read_table
+from tapeline.sql_fragments import USABLE_TICKS_SQL
 
 _BAR_KEY = ["hour_start", "product_id"]
-_TRADE_LAYOUT = """
-    trade_id bigint, source string, product_id string, tick_id bigint, ts_event timestamp, price double, size double
-"""
 _PLACED_PRICE = "struct<ts_event: timestamp, trade_id: bigint, tick_id: bigint, price: double>"
 _BAR_LAYOUT = f"""
     hour_start timestamp, product_id string, opening {_PLACED_PRICE}, high double, low double,
@@ -35,22 +34,26 @@ def bar_table(spark: SparkSession, root: str) -> LoadTable:
 def load_day(ticks: DataFrame, root: str, day: date) -> None:
     """Count the trades that first arrived on ``day`` and rewrite only the bars that they fall into, however old.
 
-    Days must be loaded in order. Loading one again changes nothing.
+    Days must be loaded in order. Loading one again changes nothing. The ids counted so far are kept, packed, in
+    ``root/counted_ids``, so a resent trade is recognized after any delay without reading old ticks.
     """
     spark, load = ticks.sparkSession, day.toordinal()
-    counted, bars = LoadTable(spark, f"{root}/counted_trades", _TRADE_LAYOUT), bar_table(spark, root)
-
-    arrival = F.col("ts_ingest")
+    arrival, numbered = F.col("ts_ingest"), F.col("trade_id").isNotNull()
     arrived = usable_ticks(ticks).where((arrival >= _midnight(day)) & (arrival < _midnight(day + timedelta(days=1))))
-    firsts = first_per_key(arrived, [*TRADE_KEY, unnumbered_tick()], ["ts_ingest", "tick_id"])
-    known = counted.read().where(F.col("trade_id").isNotNull())
-    counted.write(firsts.join(known, TRADE_KEY, "left_anti"), load)
 
-    trades = counted.read_load(load).withColumn("hour_start", floor_time("ts_event", HOUR))
-    added = trades.groupBy(*_BAR_KEY).agg(*bar_state(), F.lit(1).alias("loads"), F.lit(day).alias("last_load"))
-    touched = bars.read().join(trades.select(*_BAR_KEY).distinct(), _BAR_KEY, "left_semi")
+    ids = number_words(arrived, MARKET, "trade_id")
+    counted_ids = LoadTable(spark, f"{root}/counted_ids", ids.schema)
+    counted_ids.write(ids, load)
+    earlier_ids = merged_words(counted_ids.read_loads([n for n in counted_ids.loads() if n < load]), MARKET)
+    firsts = first_per_key(arrived.where(numbered), TRADE_KEY, ["ts_ingest", "tick_id"])
+    trades = unseen(firsts, earlier_ids, MARKET, "trade_id").union(arrived.where(~numbered))
+
+    bars = bar_table(spark, root)
+    hours = trades.groupBy(floor_time("ts_event", HOUR).alias("hour_start"), "product_id")
+    added = hours.agg(*bar_state(), F.lit(1).alias("loads"), F.lit(day).alias("last_load"))
     history = [F.sum("loads").alias("loads"), F.max("last_load").alias("last_load")]
-    bars.write(added.unionByName(touched).groupBy(*_BAR_KEY).agg(*merged_bar_state(), *history), load)
+    merged = added.unionByName(bars.read()).groupBy(*_BAR_KEY).agg(*merged_bar_state(), *history)
+    bars.write(merged.where(F.col("last_load") == F.lit(day)), load)
 
 
 def refresh_bars(ticks: DataFrame, root: str, through: date | None = None) -> DataFrame:

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.numbers import parse_amount
 from tapeline.functions.text import stripped
-from tapeline.operators.payloads import payload_sql
-from tapeline.operators.validation import REASON_SQL, with_reason
+from tapeline.operators.membership import at_new_positions
+from tapeline.operators.validation import with_reason
 from tapeline.operators.wire import TradeTopics, open_envelopes, trade_messages
 from tapeline.schemas import POSITION, TRADE_FIELDS
 from tapeline.sources.loads import LoadTable
 from tapeline.sources.publishers import ParquetOutbox, Publisher, publish_new_loads
 from tapeline.sources.storage import scratch_folder
 from tapeline.sources.tables import read_table
+from tapeline.sql_fragments import REASON_SQL, payload_sql
 
 
 def repaired_letters(letters: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def redrive(
     """
     repaired = repaired_letters(letters)
     ledger = LoadTable(letters.sparkSession, ledger_path, repaired.schema)
-    ledger.write(repaired.join(ledger.read(), POSITION, "left_anti"))
+    ledger.write(at_new_positions(repaired, ledger.read()))
 
     def to_messages(entries: DataFrame) -> DataFrame:
         as_numbers = {name: parse_amount(F.col(name)) for name in ("price", "size")}

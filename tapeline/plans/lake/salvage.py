@@ -11,6 +11,7 @@ from tapeline.functions.json_objects import with_parsed
 from tapeline.functions.numbers import parse_integer
 from tapeline.functions.text import empty_as_null, stripped
 from tapeline.operators import bronze, payloads
+from tapeline.operators.membership import at_new_positions
 from tapeline.operators.payloads import amount, field
 from tapeline.operators.ticks import is_priced
 from tapeline.schemas import POSITION, SIDES
@@ -79,7 +80,7 @@ def salvage(quarantine: DataFrame, path: str) -> DataFrame:
     """Add newly salvaged trades to the table at ``path`` and return it. The quarantine keeps its rows as evidence."""
     trades = salvaged_trades(quarantine)
     table = LoadTable(quarantine.sparkSession, path, trades.schema, partition_by=["ingest_date"])
-    table.write(trades.join(table.read(), POSITION, "left_anti"))
+    table.write(at_new_positions(trades, table.read()))
     return table.read()
 
 

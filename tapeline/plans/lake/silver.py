@@ -15,7 +15,8 @@ from tapeline.functions.text import empty_as_null, utf8_text
 from tapeline.functions.times import iso_text, utc_date
 from tapeline.operators import payloads
 from tapeline.operators.dedup import first_per_key
-from tapeline.operators.payloads import EVENT_TIME_SQL, amount, amount_sql, field, integer_sql, payload_sql
+from tapeline.operators.membership import at_new_positions, number_words, unseen
+from tapeline.operators.payloads import amount, field
 from tapeline.operators.validation import first_failure
 from tapeline.operators.wire import keyed_messages
 from tapeline.schemas import POSITION
@@ -23,6 +24,7 @@ from tapeline.sources.loads import LoadTable
 from tapeline.sources.publishers import ParquetOutbox, Publisher, publish_new_loads
 from tapeline.sources.storage import materialize, scratch_folder
 from tapeline.sources.tables import read_table
+from tapeline.sql_fragments import EVENT_TIME_SQL, amount_sql, integer_sql, payload_sql
 
 TRADE_COLUMNS = ["source", "product_id", "trade_id", "event_time", "price", "size", "side"]
 
@@ -116,18 +118,21 @@ def _store(checked: DataFrame, root: str, name: str, number: str, numbered_per:
 
     failed = checked.where(F.col("reason").isNotNull()).select(*POSITION, "kafka_timestamp", "reason", "raw_json")
     rejects = LoadTable(spark, f"{root}/rejected_{name}", failed.schema)
-    rejects.write(failed.join(rejects.read(), POSITION, "left_anti"))
+    rejects.write(at_new_positions(failed, rejects.read()))
 
     # A row without a number is known by its position instead, which also spreads such rows over all tasks.
     unnumbered = F.when(F.col(number).isNull(), F.concat_ws(":", *schemas.PARTITION)).otherwise("")
     identity = {"_number": F.coalesce(number, "kafka_offset"), "_unnumbered": unnumbered}
-    key = [*identity, *numbered_per]
+    numbering = ["_unnumbered", *numbered_per]
     passed = checked.where(F.col("reason").isNull()).drop("reason", "raw_json").withColumns(identity)
-    firsts = first_per_key(passed, key, ["kafka_timestamp", *POSITION])
+    firsts = first_per_key(passed, ["_number", *numbering], ["kafka_timestamp", *POSITION])
     rows = firsts.drop("kafka_timestamp").withColumn("event_date", utc_date("event_time"))
 
     table = LoadTable(spark, f"{root}/{name}", rows.drop(*identity).schema, partition_by=["event_date"])
-    table.write(rows.join(table.read().withColumns(identity), key, "left_anti"))
+    stored = number_words(table.read().withColumns(identity), numbering, "_number")
+    table.write(unseen(rows, stored, numbering, "_number"))
+    for written in (rejects, table):
+        written.consolidate()
     return table
 
 

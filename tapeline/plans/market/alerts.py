@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.operators.ordered import SLICE, with_slice
+from tapeline.operators.slices import SLICE, with_slice
 from tapeline.operators.ticks import TRADE_ORDER, read_trades, staged
 
 MOVE = 0.01

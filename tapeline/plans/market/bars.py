@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tapeline.functions.times import DAY, MINUTE, floor_time, utc_date
 from tapeline.operators.bars import bar_state, closes, merged_bar_state, ohlcv
 from tapeline.operators.ordered import Measure, Span, running
-from tapeline.operators.ticks import CLEAN_TRADES_SQL, TRADE_ORDER, read_trades, staged
+from tapeline.operators.ticks import TRADE_ORDER, read_trades, staged
 from tapeline.sources.storage import materialize, scratch_folder, write_table
+from tapeline.sql_fragments import CLEAN_TRADES_SQL
 
 BAR_MINUTES = (1, 5, 60, 1440)
 VOLUME_BARS_PER_DAY = 50

@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import MINUTE, SECOND, micros_between, plus_micros
 from tapeline.operators.temporal import as_of
-from tapeline.operators.ticks import CLEAN_TRADES_SQL, VALID_QUOTES_SQL, mid_price, read_quotes, read_trades, staged
+from tapeline.operators.ticks import MARKET, mid_price, read_quotes, read_trades, staged
+from tapeline.sql_fragments import CLEAN_TRADES_SQL, VALID_QUOTES_SQL
 
 MARKOUT_SECONDS = (1, 10, 60, 300)
 
 
 def effective_spreads(trades: DataFrame, quotes: DataFrame, max_age: int = MINUTE) -> DataFrame:
     """Each trade with the last quote of its own market, unless that is over ``max_age`` microseconds old."""
-    market = ["source", "product_id"]
-    mids = quotes.select(*market, "ts_event", "quote_id", mid_price().alias("mid"))
-    matched = as_of(staged(trades, "source"), "tick_id", mids, "quote_id", market)
+    mids = quotes.select(*MARKET, "ts_event", "quote_id", mid_price().alias("mid"))
+    matched = as_of(staged(trades, "source"), "tick_id", mids, "quote_id", MARKET)
     quote = F.when(micros_between("latest.ts_event", "ts_event") <= max_age, F.col("latest"))
     return matched.select(
         "tick_id",

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import HOUR, floor_time, utc_date
 from tapeline.operators.ordered import Measure, running
-from tapeline.operators.ticks import CLEAN_TRADES_SQL, TRADE_ORDER, notional, read_trades, staged
+from tapeline.operators.ticks import TRADE_ORDER, notional, read_trades, staged
 from tapeline.sources.storage import materialize
+from tapeline.sql_fragments import CLEAN_TRADES_SQL
 
 _PRODUCT_DAY = ["product_id", "trade_date"]
 
@@ -37,7 +38,8 @@ def side_pressure(trades: DataFrame) -> DataFrame:
 
 def top_trades(trades: DataFrame, count: int = 10) -> DataFrame:
     """Each product's largest trades of the day by value. Every task passes on only its own best ``count``."""
-    valued = materialize(_dated(trades).select(*_PRODUCT_DAY, "tick_id", "source", "side", notional().alias("notional")))
+    valued = _dated(trades).select(*_PRODUCT_DAY, "tick_id", "source", "side", notional().alias("notional"))
+    valued = materialize(valued)
     rank = F.row_number().over(Window.partitionBy(*_PRODUCT_DAY).orderBy(F.desc("notional"), "tick_id"))
     top = valued.withColumn("trade_rank", rank).where(F.col("trade_rank") <= count)
     totals = valued.groupBy(*_PRODUCT_DAY).agg(F.sum("notional").alias("turnover"))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tapeline.functions.times import MINUTE, utc_date
 from tapeline.operators.ordered import Measure, row_count, running
 from tapeline.operators.temporal import trailing
-from tapeline.operators.ticks import CLEAN_TRADES_SQL, TRADE_ORDER, notional, read_trades, staged
+from tapeline.operators.ticks import TRADE_ORDER, notional, read_trades, staged
+from tapeline.sql_fragments import CLEAN_TRADES_SQL
 
 
 def day_so_far(trades: DataFrame) -> DataFrame:

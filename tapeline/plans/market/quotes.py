@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import HOUR, MINUTE, floor_time, micros_between, plus_micros
-from tapeline.operators.ordered import SLICE, Measure, Span, running, with_slice
-from tapeline.operators.ticks import VALID_QUOTES_SQL, mid_price, read_quotes
+from tapeline.operators.ordered import Measure, Span, running
+from tapeline.operators.slices import SLICE, with_slice
+from tapeline.operators.ticks import MARKET, mid_price, read_quotes
+from tapeline.sql_fragments import VALID_QUOTES_SQL
 
 _QUOTE_ORDER = ["ts_event", "quote_id"]
 
@@ -15,8 +17,7 @@ def hourly_spreads(quotes: DataFrame, max_hold: int = 5 * MINUTE) -> DataFrame:
 
     A quote holds until the next one, for at most ``max_hold`` microseconds, and its time is split between hours.
     """
-    market = ["source", "product_id"]
-    held = running(quotes, market, _QUOTE_ORDER, replaced_at=Measure(F.min, "ts_event", Span.AFTER))
+    held = running(quotes, MARKET, _QUOTE_ORDER, replaced_at=Measure(F.min, "ts_event", Span.AFTER))
     held = held.withColumn("held_until", F.least("replaced_at", plus_micros("ts_event", max_hold)))
 
     hours = F.sequence(F.unix_micros(floor_time("ts_event", HOUR)), F.unix_micros("held_until"), F.lit(HOUR))
@@ -25,7 +26,7 @@ def hourly_spreads(quotes: DataFrame, max_hold: int = 5 * MINUTE) -> DataFrame:
     pieces = held.withColumn("hour", F.explode(hours)).withColumn("weight", end - start).where("weight > 0")
 
     spread = 10000 * (F.col("best_ask") - F.col("best_bid")) / mid_price()
-    return pieces.groupBy(*market, F.timestamp_micros("hour").alias("hour_start")).agg(
+    return pieces.groupBy(*MARKET, F.timestamp_micros("hour").alias("hour_start")).agg(
         F.sum("weight").alias("covered_us"),
         (F.sum(mid_price() * F.col("weight")) / F.sum("weight")).alias("twap"),
         (F.sum(spread * F.col("weight")) / F.sum("weight")).alias("spread_bps"),
@@ -39,7 +40,7 @@ def best_of_all_sources(quotes: DataFrame, max_age: int = MINUTE) -> DataFrame:
     brings a slice together; following each source through it and picking the best all happens in place.
     """
     quote = F.struct(*_QUOTE_ORDER, "best_bid", "best_ask").alias("quote")
-    sliced = with_slice(quotes, ["product_id", *_QUOTE_ORDER]).select(SLICE, "product_id", "source", quote)
+    sliced = with_slice(quotes, _QUOTE_ORDER).select(SLICE, "product_id", "source", quote)
     own = sliced.withColumns({"ts_event": F.col("quote.ts_event"), "quote_id": F.col("quote.quote_id")})
     series = own.unionByName(_opening_books(sliced), allowMissingColumns=True)
 

@@ -8,7 +8,8 @@ from tapeline.operators.bars import closes
 from tapeline.operators.joins import lookup_table
 from tapeline.operators.ordered import Measure, running
 from tapeline.operators.quantiles import exact_percentiles
-from tapeline.operators.ticks import CLEAN_TRADES_SQL, TRADE_ORDER, read_trades, staged
+from tapeline.operators.ticks import TRADE_ORDER, read_trades, staged
+from tapeline.sql_fragments import CLEAN_TRADES_SQL
 
 # The modified z-score of Iglewicz and Hoaglin: its scale factor and their suggested limit.
 MAD_SCALE = 0.6745

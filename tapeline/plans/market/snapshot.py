@@ -1,11 +1,14 @@
 """The dashboard's overview of all products."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import DAY, plus_micros
 from tapeline.operators.bars import bar_state
-from tapeline.operators.ticks import CLEAN_TRADES_SQL, VALID_QUOTES_SQL, read_quotes, read_trades, staged
+from tapeline.operators.ordered import row_count, running
+from tapeline.operators.ticks import read_quotes, read_trades, staged
+from tapeline.sources.storage import materialize
+from tapeline.sql_fragments import CLEAN_TRADES_SQL, VALID_QUOTES_SQL
 
 
 def overview(trades: DataFrame, quotes: DataFrame, period: int = DAY) -> DataFrame:
@@ -18,18 +21,12 @@ def overview(trades: DataFrame, quotes: DataFrame, period: int = DAY) -> DataFra
     last_quote = F.max(F.struct("ts_event", "quote_id", "best_bid", "best_ask")).alias("quote")
     books = quotes.where(F.col("ts_event") <= now).groupBy("product_id").agg(last_quote)
 
-    ratio = F.col("closing.price") / F.col("opening.price")
-    return bars.join(books, "product_id", "left").select(
-        "product_id",
-        F.col("closing.price").alias("last_price"),
-        ratio.alias("price_ratio"),
-        "high",
-        "low",
-        "volume",
-        F.row_number().over(Window.orderBy(ratio.desc(), "product_id")).alias("gain_rank"),
-        "quote.best_bid",
-        "quote.best_ask",
-    )
+    ratio = (F.col("closing.price") / F.col("opening.price")).alias("price_ratio")
+    figures = [F.col("closing.price").alias("last_price"), ratio, "high", "low", "volume"]
+    products = materialize(bars.join(books, "product_id", "left").select("product_id", *figures, "quote"))
+    ranked = running(products.withColumn("loss", -F.col("price_ratio")), [], ["loss", "product_id"], rank=row_count())
+    rank = F.col("rank").cast("int").alias("gain_rank")
+    return ranked.select(*products.drop("quote").columns, rank, "quote.best_bid", "quote.best_ask")
 
 
 def market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

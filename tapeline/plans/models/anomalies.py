@@ -45,7 +45,8 @@ def feed_windows(messages: DataFrame, letters: DataFrame, log: DataFrame, width:
     micros = F.unix_micros("window_start")
     span = seen.agg(F.sequence(F.min(micros), F.max(micros), F.lit(width)).alias("starts"))
     grid = span.select(F.explode("starts").alias("at")).select(F.timestamp_micros("at").alias("window_start"))
-    return grid.join(seen, "window_start", "left").fillna(0, _COUNTS).select("window_start", *_COUNTS, "median_delay_ms")
+    windows = grid.join(seen, "window_start", "left").fillna(0, _COUNTS)
+    return windows.select("window_start", *_COUNTS, "median_delay_ms")
 
 
 def fit_baseline(windows: DataFrame) -> DataFrame:
@@ -85,7 +86,8 @@ def _readings(windows: DataFrame) -> DataFrame:
     messages, sent = F.col("messages"), F.col("messages") + F.col("dead")
 
     def reading(signal: str, value: Column, noise: Column, season: Column = F.lit(0)) -> Column:
-        return F.struct(F.lit(signal).alias("signal"), season.alias("season"), value.alias("value"), noise.alias("noise"))
+        fields = {"signal": F.lit(signal), "season": season, "value": value, "noise": noise}
+        return F.struct(*[column.alias(name) for name, column in fields.items()])
 
     def share(signal: str, part: str, whole: Column) -> Column:
         return reading(signal, 2 * F.asin(F.sqrt(F.try_divide(part, whole))), 1 / F.sqrt(whole + 1))

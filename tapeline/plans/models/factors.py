@@ -1,50 +1,116 @@
-"""The common factors behind the products' returns."""
+"""The common factors behind the products' returns.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+No products-by-products matrix is ever formed. The factors are found as series over the hours, by subspace
+iteration: each task multiplies its own products' returns with the current guess, and Spark sums the results.
+Only those guesses, whose size the calendar bounds, pass between the tasks and the job.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.operators.returns import hourly_returns
 from tapeline.operators.ticks import read_trades
 from tapeline.sources.storage import materialize
 
+# Guessing many more series than are wanted makes the leading ones converge in a few passes.
+_GUESSES = 128
+_TOLERANCE = 1e-9
+
 
-def principal_factors(returns: DataFrame, factors: int = 3) -> DataFrame:
+def principal_factors(returns: DataFrame, factors: int = 3, guesses: int = _GUESSES) -> DataFrame:
     """The leading principal components of the correlation matrix of ``hourly_returns``, per factor and product.
 
     A missing return counts as 0. Products whose returns never vary are left out, and with fewer products than
-    factors there are no rows. The hours are summed up in parallel; Spark then decomposes the products-by-products
-    matrix on one machine, which suits some thousands of products.
+    factors there are no rows.
     """
-    hours, first_hour = returns.agg(F.count_distinct("hour") - 1, F.min("hour")).first()
-    quiet_hour = F.when(F.count("change") < hours, 0.0)
-    varies = F.least(F.min("change"), quiet_hour) < F.greatest(F.max("change"), quiet_hour)
-    varying = returns.groupBy("product_id").agg(varies.alias("varies")).where("varies")
-    column = (F.row_number().over(Window.orderBy("product_id")) - 1).alias("column")
-    products = materialize(varying.select("product_id", column))
-    width = products.count()
-
-    loadings, shares = [], []
-    if width >= factors:
-        cells = returns.where(F.col("hour") > first_hour).join(products, "product_id", "left")
-        matrix = cells.groupBy("hour").pivot("column", list(range(width))).sum("change").fillna(0.0)
-        rows = VectorAssembler(inputCols=matrix.columns[1:], outputCol="returns").transform(matrix)
-        stages = [StandardScaler(inputCol="returns", outputCol="scaled"), PCA(k=factors, inputCol="scaled")]
-        fit = Pipeline(stages=stages).fit(materialize(rows.select("returns"))).stages[-1]
-        loadings, shares = fit.pc.toArray().T.tolist(), fit.explainedVariance.tolist()
-
-    spread = F.posexplode(F.from_json(F.lit(str(loadings)), "array<array<double>>")).alias("factor", "loadings")
-    share = F.lit(shares).cast("array<double>")[F.col("factor")]
-    return products.select("*", spread).select(
-        (F.col("factor") + 1).alias("factor_no"),
-        "product_id",
-        F.col("loadings")[F.col("column")].alias("loading"),
-        (share * width).alias("variance"),
-        share.alias("variance_share"),
-    )
+    hours = np.array(returns.agg(F.sort_array(F.collect_set("hour"))).first()[0][1:], dtype=np.int64)
+    series = materialize(_varying_series(returns, len(hours)))
+    products = series.count()
+    layout = "factor_no int, product_id string, loading double, variance double, variance_share double"
+    if products < factors:
+        return returns.sparkSession.createDataFrame([], layout)
+
+    variances, shapes = _leading_shapes(series, hours, factors, min(max(guesses, factors), len(hours)))
+    weights, offsets = _loading_weights(series, hours, shapes / np.sqrt(variances), factors)
+    variances = np.pad(variances, (0, factors - len(variances)))
+
+    def loadings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own = offsets.reindex(batch["product_id"], fill_value=0.0).to_numpy()
+            matrix = _standardized(batch, hours) @ weights + own
+            for index, variance in enumerate(variances):
+                figures = {"loading": matrix[:, index], "variance": variance, "variance_share": variance / products}
+                yield pd.DataFrame({"factor_no": index + 1, "product_id": batch["product_id"], **figures})
+
+    return series.mapInPandas(loadings, layout)
 
 
 def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the three main common factors from the products' hourly returns."""
     return principal_factors(hourly_returns(read_trades(spark, data_dir)))
+
+
+def _varying_series(returns: DataFrame, hour_count: int) -> DataFrame:
+    """One row per product, with the ``hours`` in which it has a return and those ``changes``."""
+    quiet_hour = F.when(F.count("*") < hour_count, 0.0)
+    varies = F.least(F.min("change"), quiet_hour) < F.greatest(F.max("change"), quiet_hour)
+    per_product = returns.where(F.col("change").isNotNull()).groupBy("product_id")
+    series = per_product.agg(F.collect_list(F.struct("hour", "change")).alias("points"), varies.alias("varies"))
+    return series.where("varies").selectExpr("product_id", "points.hour AS hours", "points.change AS changes")
+
+
+def _standardized(series: pd.DataFrame, hours: np.ndarray) -> np.ndarray:
+    """A row per product, centred and of length 1, so that the product of two rows is their correlation."""
+    matrix = np.zeros((len(series), len(hours)))
+    for row, own_hours, changes in zip(matrix, series["hours"], series["changes"]):
+        row[np.searchsorted(hours, own_hours)] = changes
+    matrix -= matrix.mean(axis=1, keepdims=True)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _leading_shapes(series: DataFrame, hours: np.ndarray, factors: int, guesses: int) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest positive eigenvalues, at most ``factors`` of them, and their factors' shapes over the hours."""
+    image = np.random.default_rng(1).normal(size=(len(hours), guesses))
+    while True:
+        basis = np.linalg.qr(image).Q
+        image = _multiply(series, hours, basis)
+        values, mixes = np.linalg.eigh(basis.T @ image)
+        values, mixes = values[::-1][:factors], mixes[:, ::-1][:, :factors]
+        if np.abs(image @ mixes - basis @ mixes * values).max() <= _TOLERANCE * values[0]:
+            positive = values > _TOLERANCE * values[0]
+            return values[positive], basis @ mixes[:, positive]
+
+
+def _multiply(series: DataFrame, hours: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The hours-by-hours matrix of all products' standardized returns, times ``basis``."""
+
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros_like(basis)
+        for batch in batches:
+            matrix = _standardized(batch, hours)
+            total += matrix.T @ (matrix @ basis)
+        yield pd.DataFrame({"cell": np.arange(total.size), "value": total.ravel()})
+
+    sums = series.mapInPandas(partial_sums, "cell bigint, value double").groupBy("cell").agg(F.sum("value"))
+    return sums.toArrow().sort_by("cell").column(1).to_numpy().reshape(basis.shape)
+
+
+def _loading_weights(
+    series: DataFrame, hours: np.ndarray, weights: np.ndarray, factors: int
+) -> tuple[np.ndarray, pd.DataFrame]:
+    """A product's loadings are its standardized returns times the weights, plus its offsets if it has any.
+
+    Offsets arise only where the returns have fewer independent shapes than ``factors``. The remaining factors then
+    have no variance, and any loadings at right angles to the others will do: some on a few products are chosen.
+    """
+    found = weights.shape[1]
+    if found == factors:
+        return weights, pd.DataFrame(np.zeros((0, factors)), index=pd.Index([], dtype=object))
+    few = series.orderBy("product_id").limit(factors).toArrow().to_pandas()
+    offsets = np.linalg.svd(_standardized(few, hours) @ weights).U
+    offsets[:, :found] = 0
+    return np.pad(weights, ((0, 0), (0, factors - found))), pd.DataFrame(offsets, index=few["product_id"])

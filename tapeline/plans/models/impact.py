@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import MINUTE
 from tapeline.operators.bars import closes
-from tapeline.operators.ticks import CLEAN_TRADES_SQL, read_trades
+from tapeline.operators.ticks import read_trades
+from tapeline.sql_fragments import CLEAN_TRADES_SQL
 
 
 def impact_lines(trades: DataFrame, width: int = 5 * MINUTE, min_points: int = 10) -> DataFrame:

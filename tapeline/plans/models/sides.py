@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.times import SECOND, micros_between
 from tapeline.operators.ordered import Measure, Span
 from tapeline.operators.temporal import as_of
-from tapeline.operators.ticks import read_quotes, read_trades, staged
+from tapeline.operators.ticks import MARKET, read_quotes, read_trades, staged
 from tapeline.sources.storage import materialize, scratch_folder
 
 TRAIN_BEFORE = "2024-03-01T00:00:00Z"
@@ -25,11 +25,10 @@ def side_features(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     the ask), and 0 without a quote. ``tick`` is the sign of the change from the market's previous trade. The ages
     say on a logarithmic scale how stale those two clues are.
     """
-    market = ["source", "product_id"]
-    books = quotes.select(*market, "ts_event", "quote_id", "best_bid", "best_ask")
+    books = quotes.select(*MARKET, "ts_event", "quote_id", "best_bid", "best_ask")
     price, bid, ask = F.col("price"), F.col("latest.best_bid"), F.col("latest.best_ask")
     previous = Measure(F.max, F.when(price.isNotNull(), F.struct("ts_event", "tick_id", "price")), Span.BEFORE)
-    matched = as_of(staged(trades, "source", "is_buy"), "tick_id", books, "quote_id", market, previous=previous)
+    matched = as_of(staged(trades, "source", "is_buy"), "tick_id", books, "quote_id", MARKET, previous=previous)
 
     position = (
         F.when(price > (bid + ask) / 2, F.when(price >= ask, 2).otherwise(1))

@@ -73,5 +73,5 @@ def approx_notional_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the trade sizes that recur unusually often in each product, a sign of even lots or automated trading."""
+    """Find the trade sizes that recur unusually often in each product, a sign of standard lots or automated trading."""
     return frequent_sizes(read_table(spark, data_dir, "trade_ticks"))

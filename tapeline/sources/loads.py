@@ -37,14 +37,17 @@ class LoadTable:
         storage.write_once(rows.select(*self._layout.names), f"{self.path}/{_LOAD}={load}", self.partition_by)
         return load
 
-    def read_load(self, load: int) -> DataFrame:
-        return self._scan(self.path, [load]).drop(_LOAD)
+    def read_loads(self, loads: Sequence[int]) -> DataFrame:
+        """The rows of some loads as they were written, replaced ones included."""
+        if not loads:
+            return self.spark.createDataFrame([], self._layout).limit(0)
+        return self._scan(self.path, loads).drop(_LOAD)
 
     def read(self) -> DataFrame:
         """The current rows. The base, usually the bulk of the table, is only filtered by the keys of later loads."""
         base_folder, base, later = self._parts()
         if base is None:
-            return self.spark.createDataFrame([], self._layout).limit(0)
+            return self.read_loads([])
         rows = self._scan(base_folder, [base]).drop(_LOAD)
         if not later:
             return rows

@@ -35,8 +35,3 @@ def required_listings(product_list: DataFrame) -> DataFrame:
     if entries.isEmpty():
         raise ValueError("the product list names no product")
     return entries
-
-
-LISTINGS_SQL = r"""
-    SELECT trim(symbol, e' \t\r\n') AS product_id FROM product_list WHERE product_id <> ''
-"""

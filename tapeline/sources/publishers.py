@@ -79,7 +79,7 @@ def publish_new_loads(table: LoadTable, publisher: Publisher, to_messages: Calla
     table_id = uuid.uuid5(uuid.NAMESPACE_URL, table.path)
     for load in table.loads():
         if str(load) not in sent:
-            publisher.publish(to_messages(table.read_load(load)), f"{table_id}-{load}")
+            publisher.publish(to_messages(table.read_loads([load])), f"{table_id}-{load}")
             storage.make_folder(table.spark, f"{receipts}/{load}")
 
 

@@ -1,4 +1,7 @@
-"""Folders on any file system that Spark can reach. Nothing here overwrites or deletes."""
+"""Folders on any file system that Spark can reach.
+
+Nothing here overwrites. The only folders ever deleted are the intermediate tables that ``materialize`` made itself.
+"""
 
 import tempfile
 import uuid
@@ -59,8 +62,15 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once for several readers. They go to shared storage, so they outlive any executor."""
-    return write_table(rows, scratch_folder(rows.sparkSession, "rows"))
+    """Compute rows once for several readers.
+
+    They go to a new folder on shared storage, so they outlive any executor, and last until the application ends.
+    """
+    path = scratch_folder(rows.sparkSession, "rows")
+    stored = write_table(rows, path)
+    file_system, own_folder = _locate(rows.sparkSession, path)
+    file_system.deleteOnExit(own_folder)
+    return stored
 
 
 def write_once(

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import SECOND
+from tapeline.operators.joins import lookup_table
 from tapeline.operators.ordered import Measure, row_count
 from tapeline.operators.temporal import trailing
-from tapeline.operators.ticks import USABLE_TICKS_SQL, VALID_QUOTES_SQL, usable_ticks, valid_quotes
-from tapeline.operators.joins import lookup_table
+from tapeline.operators.ticks import MARKET, usable_ticks, valid_quotes
 from tapeline.sources.loads import LoadTable
 from tapeline.sources.storage import materialize, scratch_folder
 from tapeline.sources.tables import stream_table
+from tapeline.sql_fragments import USABLE_TICKS_SQL, VALID_QUOTES_SQL
 from tapeline.streaming.live import LiveJob, live_table
 from tapeline.streaming.runner import CATCH_UP
 from tapeline.streaming.sinks import batch_sink
 
-_MARKET = ["source", "product_id"]
 _CHECK_LAYOUT = """
     tick_id bigint, product_id string, price double,
     quotes bigint, lowest_bid double, highest_ask double, outside boolean
@@ -26,16 +26,16 @@ def latest_quotes_job(ticks: DataFrame, root: str) -> LiveJob:
     """Keep each market's newest valid quote. One that arrives late never replaces a newer one."""
     amounts = ["best_bid", "best_ask", "price", "volume_24h"]
     newest = F.max(F.struct("ts_event", "sequence_no", "quote_id", *amounts)).alias("quote")
-    books = valid_quotes(ticks).groupBy(*_MARKET).agg(newest).select(*_MARKET, "quote.*")
-    return live_table(books.select(*_MARKET, "quote_id", "sequence_no", "ts_event", *amounts), _MARKET, root)
+    books = valid_quotes(ticks).groupBy(*MARKET).agg(newest).select(*MARKET, "quote.*")
+    return live_table(books.select(*MARKET, "quote_id", "sequence_no", "ts_event", *amounts), MARKET, root)
 
 
 def quote_checks(ticks: DataFrame, lookback: int = SECOND) -> DataFrame:
-    """From trades and quotes in one table: per trade with quotes in its ``lookback``, whether it is outside them all."""
-    trades = ticks.where("tick_id IS NOT NULL").select(*_MARKET, "ts_event", "tick_id", "price")
+    """From trades and quotes in one table: whether each trade is outside all quotes of its ``lookback``."""
+    trades = ticks.where("tick_id IS NOT NULL").select(*MARKET, "ts_event", "tick_id", "price")
     quotes = ticks.where("quote_id IS NOT NULL")
     extremes = {"lowest_bid": Measure(F.min, "best_bid"), "highest_ask": Measure(F.max, "best_ask")}
-    matched = trailing(trades, "tick_id", quotes, "quote_id", _MARKET, lookback + 1, quotes=row_count(), **extremes)
+    matched = trailing(trades, "tick_id", quotes, "quote_id", MARKET, lookback + 1, quotes=row_count(), **extremes)
     outside = ~F.col("price").between(F.col("lowest_bid"), F.col("highest_ask"))
     return matched.where(F.col("quotes") > 0).withColumn("outside", outside)
 
@@ -48,8 +48,8 @@ def quote_check_job(trade_ticks: DataFrame, quote_ticks: DataFrame, root: str, l
     either side may come first, and by any delay.
     """
     spark = trade_ticks.sparkSession
-    trades = usable_ticks(trade_ticks).select(*_MARKET, "ts_event", "tick_id", "price")
-    quotes = valid_quotes(quote_ticks).select(*_MARKET, "ts_event", "quote_id", "best_bid", "best_ask")
+    trades = usable_ticks(trade_ticks).select(*MARKET, "ts_event", "tick_id", "price")
+    quotes = valid_quotes(quote_ticks).select(*MARKET, "ts_event", "quote_id", "best_bid", "best_ask")
     micros = F.unix_micros("ts_event")
     ticks = trades.unionByName(quotes, allowMissingColumns=True).withColumn("slot", micros - F.pmod(micros, lookback))
     history = LoadTable(spark, f"{root}/ticks", ticks.schema)
@@ -57,7 +57,7 @@ def quote_check_job(trade_ticks: DataFrame, quote_ticks: DataFrame, root: str, l
 
     def check_batch(batch: DataFrame, batch_id: int) -> None:
         history.write(batch, batch_id)
-        added = history.read_load(batch_id)
+        added = history.read_loads([batch_id])
         affected = added if batch_id == 0 else _around(added, history.read(), lookback)
         checks.write(quote_checks(affected, lookback), batch_id)
         history.consolidate()
@@ -81,11 +81,11 @@ def stream_trade_quote_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def _around(added: DataFrame, history: DataFrame, width: int) -> DataFrame:
     """The trades in the slots that new ticks can affect, which are their own and the next, and all their quotes."""
     first, last = added.agg(F.min("slot") - width, F.max("slot") + width).first()
-    steps = added.select(*_MARKET, "slot").distinct().withColumn("step", F.explode(F.lit([-width, 0, width])))
-    slots = steps.groupBy(*_MARKET, (F.col("slot") + F.col("step")).alias("slot"))
+    steps = added.select(*MARKET, "slot").distinct().withColumn("step", F.explode(F.lit([-width, 0, width])))
+    slots = steps.groupBy(*MARKET, (F.col("slot") + F.col("step")).alias("slot"))
     slots = lookup_table(slots.agg((F.max("step") >= 0).alias("affected")))
     # The range lets the scan skip old files by their statistics.
-    nearby = history.where(F.col("slot").between(F.lit(first), F.lit(last))).join(slots, [*_MARKET, "slot"])
+    nearby = history.where(F.col("slot").between(F.lit(first), F.lit(last))).join(slots, [*MARKET, "slot"])
     return materialize(nearby.where("affected OR quote_id IS NOT NULL"))
 
 

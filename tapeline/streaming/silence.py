@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import MINUTE, floor_time, micros_between
 from tapeline.operators.spans import merge_spans
+from tapeline.operators.ticks import MARKET
 from tapeline.sources.loads import LoadTable
 from tapeline.sources.storage import scratch_folder
 from tapeline.sources.tables import stream_table
@@ -14,7 +15,6 @@ from tapeline.streaming.sinks import batch_sink
 
 MAX_QUIET = 5 * MINUTE
 
-_MARKET = ["source", "product_id"]
 _LAYOUT = "source string, product_id string, active_from timestamp, silent_from timestamp, resumed_at timestamp"
 
 
@@ -28,23 +28,22 @@ def silence_job(ticks: DataFrame, root: str, max_quiet: int = MAX_QUIET) -> Live
     table = LoadTable(ticks.sparkSession, f"{root}/silences", _LAYOUT)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        slots = batch.groupBy(*_MARKET, floor_time("ts_ingest", max_quiet).alias("slot"))
+        slots = batch.groupBy(*MARKET, floor_time("ts_ingest", max_quiet).alias("slot"))
         spans = slots.agg(F.min("ts_ingest").alias("first_time"), F.max("ts_ingest").alias("last_time")).drop("slot")
         if batch_id > 0:
-            spans = spans.union(table.read_load(batch_id - 1).drop("resumed_at"))
-        resumed = F.lead("first_time").over(Window.partitionBy(*_MARKET).orderBy("first_time"))
-        stretches = merge_spans(spans, _MARKET, max_quiet).withColumn("resumed_at", resumed)
+            spans = spans.union(table.read_loads([batch_id - 1]).drop("resumed_at"))
+        resumed = F.lead("first_time").over(Window.partitionBy(*MARKET).orderBy("first_time"))
+        stretches = merge_spans(spans, MARKET, max_quiet).withColumn("resumed_at", resumed)
         table.write(stretches.withColumnsRenamed({"first_time": "active_from", "last_time": "silent_from"}), batch_id)
 
     def silences() -> DataFrame:
-        loads = table.loads()
-        current = table.read_load(loads[-1]) if loads else table.read()
+        current = table.read_loads(table.loads()[-1:])
         # An open silence lasts until the newest arrival from any market.
         now = current.agg(F.max("silent_from")).scalar()
         timed = current.withColumn("duration_us", micros_between("silent_from", F.coalesce("resumed_at", now)))
         return timed.where(F.col("duration_us") > max_quiet).drop("active_from")
 
-    arrivals = ticks.select(*_MARKET, "ts_ingest")
+    arrivals = ticks.select(*MARKET, "ts_ingest")
     return LiveJob(ticks.sparkSession, [batch_sink(arrivals, table.path, f"{root}/checkpoint", merge_batch)], silences)
 
 

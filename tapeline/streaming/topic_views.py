@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tapeline.functions.json_objects import with_parsed
 from tapeline.functions.times import MINUTE, floor_time
 from tapeline.operators import payloads
-from tapeline.operators.bronze import LANDED_SQL
-from tapeline.operators.payloads import amount, amount_sql, field
+from tapeline.operators.payloads import amount, field
 from tapeline.operators.ticks import notional, usable_ticks
 from tapeline.sources.storage import scratch_folder
 from tapeline.sources.tables import stream_table
+from tapeline.sql_fragments import LANDED_SQL, amount_sql
 from tapeline.streaming.live import LiveJob, live_table
 from tapeline.streaming.runner import CATCH_UP
 

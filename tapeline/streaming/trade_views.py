@@ -9,9 +9,10 @@ from tapeline.functions.times import MINUTE, SECOND, floor_time
 from tapeline.operators.bars import bar_state, ohlcv
 from tapeline.operators.dedup import drop_stream_copies
 from tapeline.operators.spans import merge_spans
-from tapeline.operators.ticks import TRADE_KEY, USABLE_TICKS_SQL, unnumbered_tick, usable_ticks
+from tapeline.operators.ticks import TRADE_KEY, unnumbered_tick, usable_ticks
 from tapeline.sources.storage import scratch_folder
 from tapeline.sources.tables import stream_table
+from tapeline.sql_fragments import USABLE_TICKS_SQL
 from tapeline.streaming.live import LiveJob, live_table
 from tapeline.streaming.runner import CATCH_UP
 from tapeline.streaming.sinks import append_sink
@@ -75,7 +76,7 @@ def stream_trade_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_prints(ticks: DataFrame) -> DataFrame:
-    """Usable ticks without exact resends. Which of two conflicting versions came first must not matter, so both stay."""
+    """Usable ticks without exact resends. Conflicting versions all stay, so arrival order cannot matter."""
     prints = usable_ticks(ticks).select(*TRADE_KEY, "ts_event", "price", "size", unnumbered_tick().alias("unnumbered"))
     return drop_stream_copies(prints, prints.columns)
 
