@@ -18,11 +18,11 @@ def first_per_key(rows: DataFrame, key: Sequence[Column | str], order: Sequence[
     return rows.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
 
 
-def drop_stream_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Pass on one row per key, however far apart its copies arrive.
+def thin_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the copies that lie in the same Arrow batch, without a shuffle. Others remain.
 
-    A stream's ``dropDuplicates`` shuffles every copy to the task that holds the key's state. Copies within one
-    Arrow batch are therefore dropped first, so that a flood of one trade cannot pile up on that task.
+    A stream's ``dropDuplicates`` shuffles every copy to the task that holds the key's state. This step goes in
+    front of it, so that a flood of one trade cannot pile up on that task.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,4 +31,4 @@ def drop_stream_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
             firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])["_row_min"]
             yield batch.take(firsts.combine_chunks())
 
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates(list(key))
+    return rows.mapInArrow(thin, rows.schema)

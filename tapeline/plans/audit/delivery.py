@@ -5,14 +5,10 @@ from pyspark.sql import functions as F
 
 from tapeline.operators import payloads
 from tapeline.operators.joins import lookup_table
-from tapeline.schemas import PARTITION, POSITION
+from tapeline.schemas import DELIVERED, FAILED, PARTITION, POSITION
 from tapeline.sources.tables import read_table
 from tapeline.sql_fragments import LANDED_SQL
 
-# The log lines that a producer writes when the broker answers.
-DELIVERED = "delivery_ok"
-FAILED = "delivery_failed"
-
 
 def summarize_deliveries(log: DataFrame) -> DataFrame:
     """Acknowledgements and failures per partition. Repeated lines count once; an unnamed partition is a row too."""

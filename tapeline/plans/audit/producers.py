@@ -1,16 +1,18 @@
-"""The producers' connections to the exchange, as their log tells them."""
+"""The producers' runs and their connections to the exchange, as their log tells them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import micros_between
 from tapeline.operators.ordered import Measure, Span, running
+from tapeline.schemas import CONNECTION_ERROR, CONNECTION_OPEN, DELIVERED, FAILED, RUN_EXIT
 from tapeline.sources.storage import materialize
 from tapeline.sources.tables import read_table
 
-# The log lines that a producer writes when its connection fails and when it is up.
-CONNECTION_ERROR = "ws_error_retrying"
-CONNECTION_OPEN = "ws_open"
+# The pause before a reconnection: it doubles from the first to the longest, and varies by this many percent.
+FIRST_PAUSE_MS = 250
+LONGEST_PAUSE_MS = 10_000
+PAUSE_JITTER_PERCENT = 30
 
 
 def outages(log: DataFrame) -> DataFrame:
@@ -32,11 +34,63 @@ def outages(log: DataFrame) -> DataFrame:
     return series.select("run_id", "started_at", "ended_at", duration, "retries", "max_attempt")
 
 
+def run_summaries(log: DataFrame) -> DataFrame:
+    """One row per producer process: its traffic, its troubles and its ``last_state``. Repeated lines count once.
+
+    The state is ``exited``, ``connected``, ``disconnected`` or ``unknown``. ``odd_pauses`` counts the reconnections
+    whose pause broke the backoff policy: too short a pause hammers the exchange, too long a one loses trades.
+    """
+    msg = F.col("msg")
+    failing = msg == CONNECTION_ERROR
+    due_pause = F.least(FIRST_PAUSE_MS * 2 ** (F.col("attempt").cast("double") - 1), F.lit(LONGEST_PAUSE_MS))
+    # One millisecond of slack, since pauses are logged as whole numbers.
+    is_odd = F.col("attempt").isNotNull() & (
+        100 * (F.abs(F.col("sleep_ms") - due_pause) - 1) > PAUSE_JITTER_PERCENT * due_pause
+    )
+    # Of lines with the same time, the one that is listed first here counts as the latest.
+    states = {"exited": RUN_EXIT, "connected": CONNECTION_OPEN, "disconnected": CONNECTION_ERROR}
+    entered = {state: F.max(F.when(msg == line, F.col("logged_at"))) for state, line in states.items()}
+    current = [F.when(time == F.greatest(*entered.values()), state) for state, time in entered.items()]
+    runs = log.distinct().groupBy("run_id")
+    return runs.agg(
+        F.min("logged_at").alias("first_line_at"),
+        F.max("logged_at").alias("last_line_at"),
+        F.coalesce(*current, F.lit("unknown")).alias("last_state"),
+        F.count_if(msg == DELIVERED).alias("delivered"),
+        F.count_if(msg == FAILED).alias("failed"),
+        F.count_if(failing).alias("connection_errors"),
+        F.coalesce(F.sum(F.when(failing, F.col("sleep_ms"))), F.lit(0)).alias("paused_ms"),
+        F.count_if(failing & is_odd).alias("odd_pauses"),
+    )
+
+
+def producer_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarize each producer process: deliveries, failures, reconnections, and whether it ended in good order."""
+    return run_summaries(read_table(spark, data_dir, "producer_log"))
+
+
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct each producer's disconnections, from the first error to the reconnection."""
     return outages(read_table(spark, data_dir, "producer_log"))
 
 
+PRODUCER_RUNS_SQL = """
+    SELECT run_id, min(logged_at) AT TIME ZONE 'UTC' AS first_line_at,
+        max(logged_at) AT TIME ZONE 'UTC' AS last_line_at,
+        coalesce(['disconnected', 'connected', 'exited'][last(state ORDER BY logged_at, state) FILTER (state > 0)],
+            'unknown') AS last_state,
+        count(*) FILTER (msg = 'delivery_ok') AS delivered, count(*) FILTER (msg = 'delivery_failed') AS failed,
+        count(*) FILTER (state = 1) AS connection_errors,
+        CAST(coalesce(sum(sleep_ms) FILTER (state = 1), 0) AS BIGINT) AS paused_ms,
+        count(*) FILTER (state = 1 AND 10.0 * sleep_ms NOT BETWEEN 7 * due - 10 AND 13 * due + 10) AS odd_pauses
+    FROM (
+        SELECT DISTINCT *, list_position(['ws_error_retrying', 'ws_open', 'ingestion_exit'], msg) AS state,
+            if(attempt IS NULL, NULL, least(10000, 125 * 2 ** attempt)) AS due
+        FROM producer_log
+    )
+    GROUP BY run_id
+"""
+
 FEED_OUTAGES_SQL = """
     WITH events AS (
         SELECT run_id, attempt, logged_at AT TIME ZONE 'UTC' AS ts, msg = 'ws_open' AS opened,

@@ -1,11 +1,10 @@
-"""The state of the topics: missing offsets, consumer lag and uneven partitions."""
+"""The state of the topics: missing offsets and uneven partitions."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.text import utf8_text
 from tapeline.operators.gaps import number_gaps
-from tapeline.operators.ordered import Measure, running
 from tapeline.schemas import PARTITION
 from tapeline.sources.tables import read_table
 from tapeline.sql_fragments import text_sql
@@ -17,27 +16,6 @@ def missing_offsets(messages: DataFrame) -> DataFrame:
     return gaps.withColumnsRenamed({"lower_time": "before_time", "upper_time": "after_time"})
 
 
-def batch_lag(positions: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per committed batch of a sink, how many offsets the topic was ahead of it when the batch began.
-
-    Timestamps need not rise with offsets, so a partition's head is the running maximum of its offsets by time.
-    """
-    appended = messages.select(*PARTITION, F.col("kafka_timestamp").alias("batch_time"), "kafka_offset")
-    series = positions.where("is_committed").drop("is_committed").unionByName(appended, allowMissingColumns=True)
-    # Messages have no batch id, so they sort ahead of the batches of the same instant.
-    order = ["batch_time", "batch_id", "kafka_offset"]
-    heads = running(series, PARTITION, order, newest=Measure(F.max, "kafka_offset")).where("batch_id IS NOT NULL")
-
-    lag = F.greatest(F.col("newest") + 1 - F.col("end_offset"), F.lit(0))
-    return heads.groupBy("sink", "batch_id").agg(
-        F.max("batch_time").alias("batch_time"),
-        F.count("*").alias("partition_count"),
-        F.sum(lag).alias("total_lag"),
-        F.max(lag).alias("max_lag"),
-        F.min_by("kafka_partition", F.struct(-lag, "kafka_partition")).alias("worst_partition"),
-    )
-
-
 def partition_load(messages: DataFrame) -> DataFrame:
     """Per partition, its traffic against the topic's mean, and its most frequent key."""
     key = F.when(F.octet_length("kafka_key") > 0, F.col("kafka_key")).alias("key")
@@ -63,11 +41,6 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_offsets(raw.union(dead))
 
 
-def sink_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how far each landing sink was behind the raw topic at every completed batch."""
-    return batch_lag(read_table(spark, data_dir, "sink_positions"), read_table(spark, data_dir, "raw_messages"))
-
-
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how keying by product loads the raw topic's partitions, and which key dominates each."""
     return partition_load(read_table(spark, data_dir, "raw_messages"))
@@ -85,21 +58,6 @@ OFFSET_GAPS_SQL = """
     QUALIFY missing > 0
 """
 
-SINK_LAG_SQL = """
-    SELECT sink, batch_id, max(batch_time) AT TIME ZONE 'UTC' AS batch_time, count(*) AS partition_count,
-        CAST(sum(behind) AS BIGINT) AS total_lag, max(behind) AS max_lag,
-        first(kafka_partition ORDER BY behind DESC, kafka_partition) AS worst_partition
-    FROM (
-        SELECT *, greatest(0, 1 - end_offset + (
-            SELECT max(kafka_offset) FROM raw_messages AS m
-            WHERE m.kafka_topic = p.kafka_topic AND m.kafka_partition = p.kafka_partition
-                AND m.kafka_timestamp <= p.batch_time
-        )) AS behind
-        FROM sink_positions AS p WHERE is_committed
-    )
-    GROUP BY sink, batch_id
-"""
-
 PARTITION_SKEW_SQL = f"""
     WITH keys AS (
         SELECT kafka_topic, kafka_partition, count(*) AS distinct_keys, max(n) AS most,

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tapeline import schemas
 from tapeline.operators.bronze import ROUTES
-from tapeline.operators.joins import broadcast_if_small, lookup_table
-from tapeline.schemas import PARTITION, POSITION
+from tapeline.operators.joins import broadcast_if_small
+from tapeline.operators.positions import SINK_PARTITION, is_unread, with_committed_offset
+from tapeline.schemas import POSITION
 from tapeline.sources.loads import LoadTable
 from tapeline.sources.storage import materialize, scratch_folder
 from tapeline.sources.tables import read_table, table_path
@@ -15,24 +16,20 @@ from tapeline.sql_fragments import LANDED_SQL
 from tapeline.streaming.landing import LandingPaths, land, read_landed
 from tapeline.streaming.runner import CATCH_UP
 
-_SINK_PARTITION = ["sink", *PARTITION]
-
 
 def pending_ranges(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Per sink and partition, the offsets still to be read and the number of messages that the topic has in them.
 
     A sink starts at its last committed position, or else at the partition's first message.
     """
-    committed = positions.where("is_committed").groupBy(*_SINK_PARTITION).agg(F.max("end_offset").alias("committed"))
-    per_sink = messages.select(*POSITION, F.explode(F.lit(list(ROUTES))).alias("sink"))
     start = F.coalesce("committed", F.min("kafka_offset"))
     return (
-        per_sink.join(lookup_table(committed), _SINK_PARTITION, "left")
-        .groupBy(*_SINK_PARTITION, "committed")
+        with_committed_offset(messages, positions)
+        .groupBy(*SINK_PARTITION, "committed")
         .agg(
             start.alias("start_offset"),
             F.greatest(start, F.max("kafka_offset") + 1).alias("next_offset"),
-            F.count_if(F.col("kafka_offset") >= F.coalesce("committed", "kafka_offset")).alias("messages_read"),
+            F.count_if(is_unread()).alias("messages_read"),
         )
         .drop("committed")
     )
@@ -68,10 +65,10 @@ def resume_landing(
 
     # Messages that arrived during the run are landed too, but lie beyond the reported range.
     written = read_landed(spark, paths).select(F.col("route").alias("sink"), *POSITION)
-    in_range = written.join(broadcast_if_small(ranges), _SINK_PARTITION).where("kafka_offset < next_offset")
-    landed = in_range.groupBy(*_SINK_PARTITION).agg(F.count("*").alias("landed"))
+    in_range = written.join(broadcast_if_small(ranges), SINK_PARTITION).where("kafka_offset < next_offset")
+    landed = in_range.groupBy(*SINK_PARTITION).agg(F.count("*").alias("landed"))
     lost = F.col("next_offset") - F.col("start_offset") - F.col("messages_read")
-    report = ranges.join(landed, _SINK_PARTITION, "left")
+    report = ranges.join(landed, SINK_PARTITION, "left")
     return report.withColumns({"landed": F.coalesce("landed", F.lit(0)), "lost_offsets": lost})
 
 

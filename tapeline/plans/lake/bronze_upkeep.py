@@ -13,9 +13,10 @@ from tapeline.operators.dedup import first_per_key
 from tapeline.operators.joins import lookup_table
 from tapeline.operators.membership import at_new_positions
 from tapeline.schemas import PARTITION, POSITION
+from tapeline.settings import SettingError
 from tapeline.sources import storage
 from tapeline.sources.storage import scratch_folder
-from tapeline.sources.tables import read_table, table_path
+from tapeline.sources.tables import read_bronze, read_table, table_path
 from tapeline.sql_fragments import EVENT_TIME_SQL, LANDED_SQL, payload_sql
 
 TARGET_FILE_BYTES = 256 * 2**20
@@ -35,10 +36,10 @@ def merge_replay(
     tables = {BRONZE: bronze_path, QUARANTINE: quarantine_path}
     for path in tables.values():
         if storage.exists(spark, f"{path}/_spark_metadata"):
-            raise ValueError(f"{path} belongs to a stream and would hide added files; merge into a compacted copy")
+            raise SettingError(f"{path} belongs to a stream and would hide added files; merge into a compacted copy")
 
     for route, path in tables.items():
-        missing = _not_landed(messages, _read_bronze(spark, path)) if storage.exists(spark, path) else messages
+        missing = _not_landed(messages, read_bronze(spark, path)) if storage.exists(spark, path) else messages
         rows = bronze.rows_for(bronze.with_lineage(missing, source_name, clock), route)
         # Under its own attempt number, this write cannot commit task files that a stopped run left behind.
         attempt = {"mapreduce.job.application.attempt.id": random.SystemRandom().getrandbits(31)}
@@ -72,10 +73,10 @@ def compact(spark: SparkSession, source: str, target: str, target_file_bytes: in
     of the stored bytes calls for, so a heavy date is written by many tasks.
     """
     if target_file_bytes < 1:
-        raise ValueError("target_file_bytes must be positive")
+        raise SettingError("target_file_bytes must be positive")
     if source.rstrip("/") == target.rstrip("/"):
-        raise ValueError("a table cannot be compacted onto itself")
-    table = _read_bronze(spark, source)
+        raise SettingError("a table cannot be compacted onto itself")
+    table = read_bronze(spark, source)
     all_files = storage.stored_bytes(spark, source) / target_file_bytes
     files = F.ceil(F.count("*") * all_files / max(1, table.count())).alias("files")
     files_per_date = lookup_table(table.groupBy("ingest_date").agg(files))
@@ -85,7 +86,7 @@ def compact(spark: SparkSession, source: str, target: str, target_file_bytes: in
     spread = kept.repartition(tasks, "ingest_date", F.pmod(F.xxhash64(*POSITION), "files"))
     in_order = spread.select(*schemas.BRONZE.names).sortWithinPartitions("ingest_date", *POSITION)
     storage.write_once(in_order, target, ["ingest_date"])
-    return _read_bronze(spark, target)
+    return read_bronze(spark, target)
 
 
 def bronze_replay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ def bronze_replay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     target, quarantine = f"{root}/{BRONZE}", f"{root}/{QUARANTINE}"
     storage.write_once(read_table(spark, data_dir, "bronze_history"), target, ["ingest_date"])
     merge_replay(read_table(spark, data_dir, "raw_messages"), target, quarantine, clock=F.col("kafka_timestamp"))
-    summary = bronze.table_summary(_read_bronze(spark, target), "ingest_date", "source")
+    summary = bronze.table_summary(read_bronze(spark, target), "ingest_date", "source")
     return summary.withColumnRenamed("messages", "row_count").drop("timed")
 
 
@@ -126,10 +127,6 @@ def _not_landed(messages: DataFrame, table: DataFrame) -> DataFrame:
     return placed.where(~overlaps).union(at_new_positions(placed.where(overlaps), table))
 
 
-def _read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.BRONZE).parquet(path).select(*schemas.BRONZE.names)
-
-
 BRONZE_REPLAY_MERGE_SQL = f"""
     SELECT ingest_date, source, kafka_topic, kafka_partition, count(*) AS row_count,
         count(DISTINCT kafka_offset) AS offsets, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset

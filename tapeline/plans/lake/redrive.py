@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeline import schemas
 from tapeline.functions.numbers import parse_amount
 from tapeline.functions.text import stripped
 from tapeline.operators.membership import at_new_positions
@@ -33,11 +34,11 @@ def repaired_letters(letters: DataFrame) -> DataFrame:
     )
 
 
-def redrive(
+def redrive_letters(
     letters: DataFrame,
     ledger_path: str,
     publisher: Publisher,
-    topics: TradeTopics = TradeTopics(dead_letter="trades.raw.parked"),
+    topics: TradeTopics = TradeTopics(dead_letter=schemas.PARKING_TOPIC),
     clock: Column | None = None,
 ) -> DataFrame:
     """Publish the letters that the ledger does not know yet, and return the ledger.
@@ -63,7 +64,8 @@ def redrive(
 def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair dead letters whose only faults are case or padding, publish them, and report on every letter."""
     root = scratch_folder(spark, "redrive")
-    ledger = redrive(read_table(spark, data_dir, "dead_letters"), f"{root}/ledger", ParquetOutbox(f"{root}/outbox"))
+    letters = read_table(spark, data_dir, "dead_letters")
+    ledger = redrive_letters(letters, f"{root}/ledger", ParquetOutbox(f"{root}/outbox"))
     return ledger.select(*POSITION, "outcome", F.col("reason").alias("new_reason"), "product_id", "side")
 
 

@@ -76,7 +76,7 @@ def salvaged_trades(quarantine: DataFrame) -> DataFrame:
     return trades.where((F.col("product_id") != "") & F.col("side").isin(*SIDES) & is_priced())
 
 
-def salvage(quarantine: DataFrame, path: str) -> DataFrame:
+def salvage_quarantine(quarantine: DataFrame, path: str) -> DataFrame:
     """Add newly salvaged trades to the table at ``path`` and return it. The quarantine keeps its rows as evidence."""
     trades = salvaged_trades(quarantine)
     table = LoadTable(quarantine.sparkSession, path, trades.schema, partition_by=["ingest_date"])
@@ -87,4 +87,4 @@ def salvage(quarantine: DataFrame, path: str) -> DataFrame:
 def quarantine_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover trades from the raw topic's cut, misquoted, wrapped or headless messages, marked with the repair."""
     lineage = bronze.with_lineage(read_table(spark, data_dir, "raw_messages"), clock=F.col("kafka_timestamp"))
-    return salvage(bronze.rows_for(lineage, bronze.QUARANTINE), scratch_folder(spark, "salvage"))
+    return salvage_quarantine(bronze.rows_for(lineage, bronze.QUARANTINE), scratch_folder(spark, "salvage"))

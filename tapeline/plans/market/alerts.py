@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tapeline.operators.slices import SLICE, with_slice
 from tapeline.operators.ticks import TRADE_ORDER, read_trades, staged
+from tapeline.settings import SettingError
 
 MOVE = 0.01
 
@@ -27,7 +28,7 @@ _KEY_LAYOUT = f"product_id string, {SLICE} int"
 def move_alerts(trades: DataFrame, move: float = MOVE) -> DataFrame:
     """The trades whose log price differs from the anchor's by at least ``move``. The first trade sets the anchor."""
     if not move > 0:
-        raise ValueError("move must be positive")
+        raise SettingError("move must be positive")
     slices = with_slice(staged(trades), ["product_id", *TRADE_ORDER]).withColumn("ts_event", F.unix_micros("ts_event"))
     summaries = slices.groupBy(*_KEY).applyInArrow(
         lambda rows: _summarize(rows, move),

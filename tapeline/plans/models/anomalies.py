@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import MINUTE, floor_time, micros_between, utc_hour
 from tapeline.operators import payloads
-from tapeline.plans.audit.delivery import FAILED
-from tapeline.plans.audit.producers import CONNECTION_ERROR
+from tapeline.schemas import CONNECTION_ERROR, FAILED
 from tapeline.sources.storage import materialize, scratch_folder, write_table
 from tapeline.sources.tables import read_table
 

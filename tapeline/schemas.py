@@ -4,11 +4,19 @@ from pyspark.sql import types as T
 
 RAW_TOPIC = "trades.raw"
 DEAD_LETTER_TOPIC = "trades.raw.dlq"
+PARKING_TOPIC = "trades.raw.parked"
 SILVER_TOPIC = "trades.silver"
 SCHEMA_VERSION = "1.0.0"
 DEFAULT_SOURCE = "exchange-ws"
 SIDES = ("buy", "sell")
 
+# What a producer logs when the broker answers, when its connection fails or is up, and when it stops.
+DELIVERED = "delivery_ok"
+FAILED = "delivery_failed"
+CONNECTION_ERROR = "ws_error_retrying"
+CONNECTION_OPEN = "ws_open"
+RUN_EXIT = "ingestion_exit"
+
 # A partition of a topic, and the place of one message in it.
 PARTITION = ["kafka_topic", "kafka_partition"]
 POSITION = [*PARTITION, "kafka_offset"]

@@ -1,8 +1,12 @@
 """Checks on job settings, made before anything is read or written."""
 
 
+class SettingError(ValueError):
+    """A job was given settings that it cannot run with."""
+
+
 def require(**settings: object) -> None:
     """Refuse settings that are missing or blank, naming all of them."""
     blank = [name for name, value in settings.items() if value is None or not str(value).strip()]
     if blank:
-        raise ValueError(f"required setting is empty: {', '.join(blank)}")
+        raise SettingError(f"required setting is empty: {', '.join(blank)}")

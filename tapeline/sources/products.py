@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tapeline import schemas
 from tapeline.functions.text import stripped
+from tapeline.settings import SettingError
 
 
 def read_product_list(spark: SparkSession, path: str) -> DataFrame:
@@ -14,14 +15,14 @@ def read_product_list(spark: SparkSession, path: str) -> DataFrame:
     try:
         import yaml
     except ImportError as error:
-        raise ValueError("a YAML product list needs the PyYAML package") from error
+        raise SettingError("a YAML product list needs the PyYAML package") from error
     with open(path, encoding="utf-8") as file:
         document = yaml.safe_load(file)
     match document:
         case {"products": [*entries]}:
             symbols = [(str(entry),) for entry in entries if entry is not None]
             return spark.createDataFrame(symbols, schemas.PRODUCT_LIST)
-    raise ValueError(f"{path} must hold a list named 'products'")
+    raise SettingError(f"{path} must hold a list named 'products'")
 
 
 def listings(product_list: DataFrame) -> DataFrame:
@@ -33,5 +34,5 @@ def required_listings(product_list: DataFrame) -> DataFrame:
     """As ``listings``, for jobs that would do nothing useful with an empty list."""
     entries = listings(product_list)
     if entries.isEmpty():
-        raise ValueError("the product list names no product")
+        raise SettingError("the product list names no product")
     return entries

@@ -15,7 +15,7 @@ from tapeline import schemas
 from tapeline.settings import require
 from tapeline.sources import storage
 from tapeline.sources.loads import LoadTable
-from tapeline.sources.topics import ORIGIN_HEADER, KafkaTopic, ParquetTopic
+from tapeline.sources.topics import KAFKA_SCHEME, ORIGIN_HEADER, KafkaTopic, ParquetTopic
 
 # Producer settings: acknowledged by all replicas, not repeated by retries, sent in compressed batches.
 PRODUCER_OPTIONS = {
@@ -37,7 +37,7 @@ class KafkaPublisher:
     def __post_init__(self):
         require(servers=self.servers)
 
-    def publish(self, messages: DataFrame, batch_name: str) -> None:
+    def publish(self, messages: DataFrame, name: str) -> None:
         to_kafka_rows(messages).write.format("kafka").options(**self.writer_options()).save()
 
     def topic(self, name: str) -> KafkaTopic:
@@ -56,13 +56,13 @@ class ParquetOutbox:
     def __post_init__(self):
         require(path=self.path)
 
-    def publish(self, messages: DataFrame, batch_name: str) -> None:
+    def publish(self, messages: DataFrame, name: str) -> None:
         """Write a batch. Its sequence number is the messages' partition, so that no two share a position."""
-        earlier = [name for name in storage.entry_names(messages.sparkSession, self.path) if name.startswith("batch-")]
+        earlier = sum(entry.startswith("batch-") for entry in storage.entry_names(messages.sparkSession, self.path))
         placed = messages.withColumns(
-            {"kafka_partition": F.lit(len(earlier)), "kafka_offset": F.monotonically_increasing_id()}
+            {"kafka_partition": F.lit(earlier), "kafka_offset": F.monotonically_increasing_id()}
         )
-        storage.write_once(placed.select(*schemas.MESSAGE.names), f"{self.path}/batch-{batch_name}")
+        storage.write_once(placed.select(*schemas.MESSAGE.names), f"{self.path}/batch-{name}")
 
     def topic(self, name: str | None = None) -> ParquetTopic:
         """What was published to one topic, or to all."""
@@ -72,14 +72,25 @@ class ParquetOutbox:
 Publisher = KafkaPublisher | ParquetOutbox
 
 
+def open_publisher(location: str) -> Publisher:
+    """The publisher for ``kafka://host:port`` or for a Parquet folder."""
+    if location.startswith(KAFKA_SCHEME):
+        return KafkaPublisher(location.removeprefix(KAFKA_SCHEME))
+    return ParquetOutbox(location)
+
+
+def batch_name(*inputs: str) -> str:
+    """A name that is the same whenever a batch is made from the same inputs."""
+    return uuid.uuid5(uuid.NAMESPACE_URL, "\n".join(sorted(inputs))).hex
+
+
 def publish_new_loads(table: LoadTable, publisher: Publisher, to_messages: Callable[[DataFrame], DataFrame]) -> None:
     """Publish the loads that have no receipt yet, so that a job stopped between storing and sending catches up."""
     receipts = f"{table.path}/_published"
     sent = set(storage.entry_names(table.spark, receipts))
-    table_id = uuid.uuid5(uuid.NAMESPACE_URL, table.path)
     for load in table.loads():
         if str(load) not in sent:
-            publisher.publish(to_messages(table.read_loads([load])), f"{table_id}-{load}")
+            publisher.publish(to_messages(table.read_loads([load])), batch_name(table.path, str(load)))
             storage.make_folder(table.spark, f"{receipts}/{load}")
 
 

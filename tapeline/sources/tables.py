@@ -17,6 +17,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_bronze(spark: SparkSession, path: str) -> DataFrame:
+    """A bronze or quarantine table, with its partition column back in place."""
+    return spark.read.schema(schemas.BRONZE).parquet(path).select(*schemas.BRONZE.names)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), schemas.TABLES[name], files_per_batch)
 

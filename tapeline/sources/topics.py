@@ -16,10 +16,12 @@ from tapeline import schemas
 from tapeline.operators.joins import broadcast_if_small
 from tapeline.schemas import PARTITION
 from tapeline.settings import require
+from tapeline.sources.storage import materialize
 from tapeline.sources.tables import stream_parquet
 
 EARLIEST = "earliest"
 LATEST = "latest"
+KAFKA_SCHEME = "kafka://"
 ORIGIN_HEADER = "origin"
 
 Start = str | DataFrame
@@ -37,8 +39,12 @@ class KafkaTopic:
         require(servers=self.servers, topic=self.name)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All retained messages. No consumer's position moves."""
-        return from_kafka_rows(spark.read.format("kafka").options(**self.reader_options(spark, EARLIEST)).load())
+        """A stored snapshot of all retained messages. No consumer's position moves.
+
+        The topic itself changes between two scans, which would skew any plan that reads its input more than once.
+        """
+        rows = spark.read.format("kafka").options(**self.reader_options(spark, EARLIEST)).load()
+        return materialize(from_kafka_rows(rows))
 
     def stream(self, spark: SparkSession, start: Start = EARLIEST, batch_cap: int | None = None) -> DataFrame:
         """The messages from ``start`` on, at most ``batch_cap`` of them per micro-batch."""
@@ -100,6 +106,13 @@ class ParquetTopic:
 Topic = KafkaTopic | ParquetTopic
 
 
+def open_topic(location: str, name: str) -> Topic:
+    """The topic of that name at ``kafka://host:port`` or in a Parquet folder."""
+    if location.startswith(KAFKA_SCHEME):
+        return KafkaTopic(location.removeprefix(KAFKA_SCHEME), name)
+    return ParquetTopic(location, name)
+
+
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages."""
     origins = F.filter("headers", lambda header: header["key"] == ORIGIN_HEADER)

@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tapeline import schemas
 from tapeline.operators import bronze
 from tapeline.operators.bronze import BRONZE, QUARANTINE, ROUTES
-from tapeline.settings import require
+from tapeline.settings import SettingError, require
 from tapeline.sources import storage
+from tapeline.sources.tables import read_bronze
 from tapeline.sources.topics import EARLIEST, LATEST, Start, Topic
 from tapeline.streaming.runner import CATCH_UP, DEFAULT_INTERVAL, run_streams
 from tapeline.streaming.sinks import append_sink
@@ -32,7 +33,7 @@ class LandingPaths:
     def __post_init__(self):
         require(bronze=self.bronze, quarantine=self.quarantine, checkpoints=self.checkpoints)
         if len({self.bronze, self.quarantine, self.checkpoints}) < 3:
-            raise ValueError("the bronze table, the quarantine table and the checkpoints each need their own folder")
+            raise SettingError("the bronze table, the quarantine table and the checkpoints each need their own folder")
 
     @classmethod
     def under(cls, root: str) -> "LandingPaths":
@@ -66,9 +67,9 @@ def land(
     """
     require(source_name=source_name)
     if isinstance(start, str) and start not in (EARLIEST, LATEST):
-        raise ValueError(f"start must be '{EARLIEST}', '{LATEST}' or a table of offsets, not {start!r}")
+        raise SettingError(f"start must be '{EARLIEST}', '{LATEST}' or a table of offsets, not {start!r}")
     if batch_cap is not None and batch_cap < 1:
-        raise ValueError("batch_cap must be positive")
+        raise SettingError("batch_cap must be positive")
 
     writers = []
     for route, first in _first_offsets(spark, topic, paths, start).items():
@@ -95,7 +96,7 @@ def backfill(
     mark = f"{paths.checkpoints}/backfill"
     folders = (paths.bronze, paths.quarantine, paths.checkpoints)
     if not storage.exists(spark, mark) and any(storage.entry_names(spark, folder) for folder in folders):
-        raise ValueError("a backfill needs folders of its own, but these are in use")
+        raise SettingError("a backfill needs folders of its own, but these are in use")
     storage.make_folder(spark, mark)
     settings = {"source_name": source_name, "batch_cap": batch_cap, "clock": clock, "stop": stop}
     return land(spark, topic, paths, start=EARLIEST, interval=CATCH_UP, **settings)
@@ -103,11 +104,8 @@ def backfill(
 
 def read_landed(spark: SparkSession, paths: LandingPaths) -> DataFrame:
     """Both tables together, with each row's ``route``."""
-    good, corrupt = (
-        spark.read.schema(schemas.BRONZE).parquet(paths.table(route)).withColumn("route", F.lit(route))
-        for route in ROUTES
-    )
-    return good.unionByName(corrupt).select("route", *schemas.BRONZE.names)
+    good, corrupt = (read_bronze(spark, paths.table(name)).select(F.lit(name).alias("route"), "*") for name in ROUTES)
+    return good.union(corrupt)
 
 
 def _first_offsets(

@@ -1,7 +1,8 @@
 """The shape of a live job: its writes, and how to read what they have produced so far.
 
-A job keeps its tables and checkpoints under one root folder. None of them sets a watermark, so a row is never
-dropped for being late.
+A job keeps its tables and checkpoints under one root folder. By default none sets a watermark, so a row is
+never dropped for being late, and state grows with the history. A job's ``max_lateness``, such as ``"2 days"``, trades
+that away: rows that are later still are ignored, and older state is freed.
 """
 
 import threading
@@ -28,6 +29,11 @@ class LiveJob:
         return self.result()
 
 
+def within(rows: DataFrame, time: str, max_lateness: str | None) -> DataFrame:
+    """Let Spark forget the state of times more than ``max_lateness`` behind the newest, if that is set."""
+    return rows.withWatermark(time, max_lateness) if max_lateness else rows
+
+
 def live_table(aggregate: DataFrame, key: Sequence[str], root: str) -> LiveJob:
     """Keep ``root/table`` current with a streaming aggregate. Each batch writes only the rows that it changed."""
     table = LoadTable(aggregate.sparkSession, f"{root}/table", aggregate.schema, key)

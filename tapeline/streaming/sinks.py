@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tapeline.settings import require
+from tapeline.settings import SettingError, require
 from tapeline.sources import storage
 from tapeline.sources.loads import LoadTable
 from tapeline.sources.publishers import Publisher
@@ -54,4 +54,4 @@ def _check_pairing(rows: DataFrame, path: str, checkpoint: str) -> None:
     """A new checkpoint counts batches from 0 again, and a used table would skip them as already written."""
     require(path=path, checkpoint=checkpoint)
     if storage.entry_names(rows.sparkSession, path) and not storage.exists(rows.sparkSession, checkpoint):
-        raise ValueError(f"{path} is in use, but {checkpoint} is new; start with a new table or the old checkpoint")
+        raise SettingError(f"{path} is in use, but {checkpoint} is new; start with a new table or the old checkpoint")

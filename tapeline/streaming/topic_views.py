@@ -11,18 +11,21 @@ from tapeline.operators.ticks import notional, usable_ticks
 from tapeline.sources.storage import scratch_folder
 from tapeline.sources.tables import stream_table
 from tapeline.sql_fragments import LANDED_SQL, amount_sql
-from tapeline.streaming.live import LiveJob, live_table
+from tapeline.streaming.live import LiveJob, live_table, within
 from tapeline.streaming.runner import CATCH_UP
 
 MAX_BAD_SHARE = 0.1
 
 
-def sliding_vwap_job(messages: DataFrame, root: str, length: str = "5 minutes", step: str = "1 minute") -> LiveJob:
+def sliding_vwap_job(
+    messages: DataFrame, root: str, length: str = "5 minutes", step: str = "1 minute", max_lateness: str | None = None
+) -> LiveJob:
     """Keep each product's volume-weighted price over sliding windows of event time. Resent messages count again."""
     fields = ["type", "product_id", "price", "size", *payloads.TIME_FIELDS]
     parsed = payloads.with_payload(messages, fields).where((field("type") == "trade") & (field("product_id") != ""))
     typed = F.struct(payloads.event_time().alias("ts_event"), *[amount(name).alias(name) for name in ("price", "size")])
     trades = usable_ticks(with_parsed(parsed, "trade", typed).select("payload.product_id", "trade.*"))
+    trades = within(trades, "ts_event", max_lateness)
     windows = trades.groupBy("product_id", F.window("ts_event", length, step)).agg(
         F.count("*").alias("messages"), F.sum("size").alias("volume"), (F.sum(notional()) / F.sum("size")).alias("vwap")
     )

@@ -2,49 +2,49 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import MINUTE, SECOND, floor_time
 from tapeline.operators.bars import bar_state, ohlcv
-from tapeline.operators.dedup import drop_stream_copies
+from tapeline.operators.dedup import thin_copies
 from tapeline.operators.spans import merge_spans
 from tapeline.operators.ticks import TRADE_KEY, unnumbered_tick, usable_ticks
 from tapeline.sources.storage import scratch_folder
 from tapeline.sources.tables import stream_table
 from tapeline.sql_fragments import USABLE_TICKS_SQL
-from tapeline.streaming.live import LiveJob, live_table
+from tapeline.streaming.live import LiveJob, live_table, within
 from tapeline.streaming.runner import CATCH_UP
 from tapeline.streaming.sinks import append_sink
 
 BURST_GAP = 30 * SECOND
 
 
-def unique_trades_job(ticks: DataFrame, root: str) -> LiveJob:
+def unique_trades_job(ticks: DataFrame, root: str, max_lateness: str | None = None) -> LiveJob:
     """Append each exchange trade once to ``root/trades``, and the ticks without an id to ``root/unnumbered``."""
     spark, numbered = ticks.sparkSession, F.col("trade_id").isNotNull()
-    tables = {"trades": drop_stream_copies(ticks.where(numbered), TRADE_KEY), "unnumbered": ticks.where(~numbered)}
+    copies = within(thin_copies(ticks.where(numbered), TRADE_KEY), "ts_ingest", max_lateness)
+    unique = copies.dropDuplicatesWithinWatermark(TRADE_KEY) if max_lateness else copies.dropDuplicates(TRADE_KEY)
+    tables = {"trades": unique, "unnumbered": ticks.where(~numbered)}
     writers = [append_sink(rows, f"{root}/{name}", f"{root}/checkpoints/{name}") for name, rows in tables.items()]
     return LiveJob(spark, writers, lambda: spark.read.schema(ticks.schema).parquet(f"{root}/trades"))
 
 
-def minute_bars_job(ticks: DataFrame, root: str) -> LiveJob:
+def minute_bars_job(ticks: DataFrame, root: str, max_lateness: str | None = None) -> LiveJob:
     """Keep one-minute bars per product. A late trade revises its bar."""
-    minute = floor_time("ts_event", MINUTE).alias("minute_start")
-    bars = _distinct_prints(ticks).groupBy(minute, "product_id").agg(*bar_state(["ts_event", "trade_id"]))
+    minutes = _prints_by_slot(ticks, MINUTE, max_lateness).agg(*bar_state(["ts_event", "trade_id"]))
+    bars = minutes.withColumnRenamed("slot", "minute_start")
     key = ["product_id", "minute_start"]
     return live_table(bars.select(*key, *ohlcv(), "trades"), key, root)
 
 
-def bursts_job(ticks: DataFrame, root: str, max_gap: int = BURST_GAP) -> LiveJob:
+def bursts_job(ticks: DataFrame, root: str, max_gap: int = BURST_GAP, max_lateness: str | None = None) -> LiveJob:
     """Keep each product's bursts: series of trades whose neighbours are at most ``max_gap`` microseconds apart.
 
     A session window would send all of a product's trades to one task. The state here is one total per slot of
     ``max_gap``; slots are joined into bursts when the result is read, so a late trade may unite two of them.
     """
-    slot = floor_time("ts_event", max_gap).alias("slot")
-    slots = _distinct_prints(ticks).groupBy(slot, "product_id")
-    slots = slots.agg(
+    slots = _prints_by_slot(ticks, max_gap, max_lateness).agg(
         F.min("ts_event").alias("first_time"),
         F.max("ts_event").alias("last_time"),
         F.count("*").alias("trades"),
@@ -75,10 +75,14 @@ def stream_trade_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bursts_job(stream_table(spark, data_dir, "trade_ticks"), scratch_folder(spark, "bursts")).run(CATCH_UP)
 
 
-def _distinct_prints(ticks: DataFrame) -> DataFrame:
-    """Usable ticks without exact resends. Conflicting versions all stay, so arrival order cannot matter."""
+def _prints_by_slot(ticks: DataFrame, width: int, max_lateness: str | None) -> GroupedData:
+    """Usable ticks without exact resends, grouped by product and ``slot`` of event time.
+
+    Conflicting versions of a trade all stay, so that the order in which they arrive cannot matter.
+    """
     prints = usable_ticks(ticks).select(*TRADE_KEY, "ts_event", "price", "size", unnumbered_tick().alias("unnumbered"))
-    return drop_stream_copies(prints, prints.columns)
+    slotted = thin_copies(prints, prints.columns).withColumn("slot", floor_time("ts_event", width))
+    return within(slotted, "slot", max_lateness).dropDuplicates().groupBy("slot", "product_id")
 
 
 _DISTINCT_PRINTS_SQL = f"""
