@@ -14,6 +14,7 @@ from tapeline.functions.json_objects import field_text
 from tapeline.functions.text import utf8_text
 from tapeline.functions.times import utc_date
 from tapeline.operators import payloads
+from tapeline.operators.membership import distinct_numbers, number_words
 
 BRONZE = "bronze"
 QUARANTINE = "quarantine"
@@ -61,10 +62,20 @@ def rows_for(lineage: DataFrame, route: str) -> DataFrame:
 
 def table_summary(landed: DataFrame, *by: str) -> DataFrame:
     """Count landed rows per group and topic partition. ``timed`` counts those with an event time."""
-    return landed.groupBy(*by, *schemas.PARTITION).agg(
+    group = [*by, *schemas.PARTITION]
+    words = number_words(
+        landed,
+        group,
+        "kafka_offset",
         F.count("*").alias("messages"),
-        F.count_distinct("kafka_offset").alias("offsets"),
         F.min("kafka_offset").alias("first_offset"),
         F.max("kafka_offset").alias("last_offset"),
         F.count("event_time").alias("timed"),
     )
+    return words.groupBy(*group).agg(
+        F.sum("messages").alias("messages"),
+        distinct_numbers().alias("offsets"),
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        F.sum("timed").alias("timed"),
+    )

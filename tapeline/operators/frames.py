@@ -14,21 +14,28 @@ from tapeline.operators.joins import broadcast_if_small
 TRADE_FRAME = "market_trades"
 CONTROL_FRAMES = ["subscriptions", "heartbeat", "status"]
 
-_ELEMENT_FIELDS = ["trade_id", "price", "size", "side", "time"]
+_ELEMENT = text_fields(["trade_id", "price", "size", "side", "time"])
 
 
 def with_frame(frames: DataFrame) -> DataFrame:
     """Add ``frame``: ``type``, ``product_id`` and ``trades``; null unless the whole text is one JSON object.
 
-    ``trades`` holds the elements as text, so one odd element cannot spoil the others. It is null if it is no array.
+    ``trades`` is null if it is no array. An element that is no object has no fields, and does not spoil the others.
+    Only the few frames with such faults are parsed more than once.
     """
     text = F.col("frame_text")
-    with_array = sole_value(text, "struct<type: string, product_id: string, trades: array<string>>")
-    without_array = F.transform(
-        sole_value(text, text_fields(["type", "product_id"])),
-        lambda frame: frame.withField("trades", F.lit(None).cast("array<string>")),
+
+    def reading(trades_type: str) -> Column:
+        return sole_value(text, f"struct<type: string, product_id: string, trades: {trades_type}>")
+
+    regular = reading(f"array<{_ELEMENT}>")
+    odd_elements = F.transform(
+        reading("array<string>"), lambda frame: frame.withField("trades", _objects(frame["trades"], text))
     )
-    return with_parsed(frames, "frame", F.coalesce(F.get(with_array, 0), F.get(without_array, 0)))
+    no_array = F.transform(
+        reading("string"), lambda frame: frame.withField("trades", F.lit(None).cast(f"array<{_ELEMENT}>"))
+    )
+    return with_parsed(frames, "frame", F.coalesce(*[F.get(found, 0) for found in (regular, odd_elements, no_array)]))
 
 
 def trade_frames(frames: DataFrame) -> DataFrame:
@@ -47,10 +54,11 @@ def subscribed(frames: DataFrame, listings: DataFrame) -> DataFrame:
 def normalize(frames: DataFrame, source_name: str, clock: Column) -> DataFrame:
     """One normalized trade per element of a trade frame, with its ``trade_pos`` from 0 and the frame's columns."""
     carried = [name for name in frames.columns if name not in ("frame_text", "trades", "product_id")]
-    elements = frames.select(*carried, "product_id", F.posexplode(_object_texts()).alias("trade_pos", "_text"))
-    parsed = with_parsed(elements, "_trade", F.from_json("_text", text_fields(_ELEMENT_FIELDS), STRICT))
+    elements = frames.withColumn("ts_ingest", iso_text(clock)).select(
+        *carried, "product_id", "ts_ingest", F.posexplode("trades").alias("trade_pos", "_trade")
+    )
     trade = F.col("_trade")
-    return parsed.withColumn("ts_ingest", iso_text(clock)).select(
+    return elements.select(
         *carried,
         "trade_pos",
         F.lit(schemas.SCHEMA_VERSION).alias("schema_version"),
@@ -66,13 +74,12 @@ def normalize(frames: DataFrame, source_name: str, clock: Column) -> DataFrame:
     )
 
 
-def _object_texts() -> Column:
-    """``trades`` with null in place of strings, whose content might pass for a trade object.
+def _objects(elements: Column, frame_text: Column) -> Column:
+    """Parse elements one by one from their text. Strings give null, even if their content looks like a trade."""
+    marked_name = f"{STRING_MARK}trades"
+    marked = F.from_json(mark_strings(frame_text), f"{marked_name} array<string>", STRICT)[marked_name]
 
-    Such a string needs escapes, so frames without a backslash are spared the second parse.
-    """
-    marked = F.from_json(mark_strings(F.col("frame_text")), f"{STRING_MARK}trades array<string>", STRICT)
-    checked = F.zip_with(
-        "trades", marked[f"{STRING_MARK}trades"], lambda text, kind: F.when(~kind.startswith(STRING_MARK), text)
-    )
-    return F.when(F.col("frame_text").contains("\\"), checked).otherwise(F.col("trades"))
+    def parsed(text: Column, marked_text: Column) -> Column:
+        return F.when(marked_text.startswith("{"), F.from_json(text, _ELEMENT, STRICT))
+
+    return F.zip_with(elements, marked, parsed)

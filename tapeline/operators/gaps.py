@@ -1,41 +1,66 @@
-"""Holes in a numbering, such as a partition's offsets or an exchange's trade ids."""
+"""Holes in a numbering, such as a partition's offsets or an exchange's trade ids.
 
-from collections.abc import Callable, Sequence
+Such numbers are mostly consecutive, so each task first shrinks its rows to runs, and only the runs are shuffled.
+Scattered numbers give the same result; they only make more runs.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.operators.batches import series_numbers
 from tapeline.operators.ordered import Measure, Span, running
+from tapeline.sources.storage import materialize
 
-_AFTER_ALL_TIMES = 2**63 - 1
+_NO_TIME = 2**63 - 1
 
 
-def number_gaps(
-    rows: DataFrame,
-    by: Sequence[str],
-    number: str,
-    time: str,
-    upper_time: Callable[[str], Column] = F.min,
-    tiebreak: Sequence[str] = (),
-) -> DataFrame:
+def number_gaps(rows: DataFrame, by: Sequence[str], number: str, time: str, widest: bool = False) -> DataFrame:
     """One row per hole: ``first_missing``, ``last_missing``, ``missing``, ``lower_time`` and ``upper_time``.
 
-    A number may have several rows. ``lower_time`` is the earliest time of the number below the hole; of the number
-    above it, ``upper_time`` picks the earliest (``F.min``) or the latest (``F.max``). The wanted row sorts first
-    among its copies, so they need no shuffle of their own; ``tiebreak`` lets very many of them be spread out.
+    A number may have several rows. ``lower_time`` is the earliest time of the number below the hole. ``upper_time``
+    is the earliest time of the number above it, or with ``widest`` the latest.
     """
-    micros = F.unix_micros(time)
-    preference = F.coalesce(micros if upper_time is F.min else -micros, F.lit(_AFTER_ALL_TIMES))
-    numbered = rows.where(F.col(number).isNotNull()).select(*by, number, time, *tiebreak, preference.alias("_rank"))
-    lower = Measure(F.max, F.struct(number, (-micros).alias("earliness")), Span.BEFORE)
-    paired = running(numbered, by, [number, "_rank", *tiebreak], lower=lower)
+    # Times are ranked so that the wanted one is always the least, and a missing one the greatest.
+    direction = -1 if widest else 1
+    singles = rows.where(F.col(number).isNotNull()).select(
+        *by,
+        F.col(number).alias("first"),
+        F.coalesce(direction * F.unix_micros(time), F.lit(_NO_TIME)).alias("first_rank"),
+        F.col(number).alias("last"),
+        F.coalesce(F.unix_micros(time), F.lit(_NO_TIME)).alias("last_rank"),
+    )
+    runs = materialize(singles.mapInArrow(lambda batches: _join_runs(batches, by), singles.schema))
+    lower = Measure(F.max, F.struct("last", (-F.col("last_rank")).alias("earliness")), Span.BEFORE)
+    paired = running(runs, by, ["first", "first_rank"], lower=lower)
 
-    below, above = F.col("lower")[number], F.col(number)
+    below, above = F.col("lower.last"), F.col("first")
     return paired.where(F.try_add(below, F.lit(1)) < above).select(
         *by,
         (below + 1).alias("first_missing"),
         (above - 1).alias("last_missing"),
         F.try_subtract(above - 1, below).alias("missing"),
-        F.timestamp_micros(-F.col("lower.earliness")).alias("lower_time"),
-        F.col(time).alias("upper_time"),
+        F.timestamp_micros(F.nullif(-F.col("lower.earliness"), F.lit(_NO_TIME))).alias("lower_time"),
+        F.timestamp_micros(direction * F.nullif("first_rank", F.lit(_NO_TIME))).alias("upper_time"),
     )
+
+
+def _join_runs(batches: Iterator[pa.RecordBatch], by: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Join each batch's equal and consecutive numbers into runs that keep the least rank at either end."""
+    for singles in (pa.table(batch) for batch in batches if batch.num_rows):
+        series, numbers = series_numbers(singles, by), singles["first"].to_numpy()
+        in_order = np.lexsort((numbers, series))
+        series, numbers = series[in_order], numbers[in_order]
+        new_series = np.r_[True, series[1:] != series[:-1]]
+        distinct = np.flatnonzero(new_series | np.r_[True, numbers[1:] != numbers[:-1]])
+        numbers = numbers[distinct]
+        opens = new_series[distinct] | np.r_[True, numbers[1:] - 1 != numbers[:-1]]
+
+        runs = singles.select(by).take(in_order[distinct[opens]])
+        for end, is_end in (("first", opens), ("last", np.roll(opens, -1))):
+            ranks = np.minimum.reduceat(singles[f"{end}_rank"].to_numpy()[in_order], distinct)
+            runs = runs.append_column(end, [numbers[is_end]]).append_column(f"{end}_rank", [ranks[is_end]])
+        yield from runs.cast(singles.schema).to_batches()

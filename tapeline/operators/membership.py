@@ -1,8 +1,7 @@
-"""Telling new rows from those that a table already holds, by their numbers.
+"""Sets of numbers packed into 64-bit words: to tell new rows from stored ones, and to count and rank numbers.
 
-Offsets and trade ids are mostly consecutive, so the stored ones are packed into 64-bit words before they are
-shuffled. A run over a day's input then moves a small fraction of the table's history instead of all its keys.
-Scattered numbers give the same result; they only pack less well.
+Offsets and trade ids are mostly consecutive, so packing them before a shuffle moves a small fraction of a table's
+keys, and none of its other columns. Scattered numbers give the same results; they only pack less well.
 """
 
 from collections.abc import Sequence
@@ -10,15 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.operators.joins import lookup_table
+from tapeline.operators.ordered import Measure, Span, running
 from tapeline.schemas import PARTITION
+from tapeline.sources.storage import materialize
 
 _WORD, _BITS = "word", "bits"
 
 
-def number_words(rows: DataFrame, by: Sequence[str], number: str) -> DataFrame:
-    """The numbers present in each group, as a ``word`` per 64 numbers and a mask of ``bits``. Nulls are left out."""
-    numbered = rows.where(F.col(number).isNotNull())
-    return numbered.groupBy(_word(number).alias(_WORD), *by).agg(F.bit_or(_bit(number)).alias(_BITS))
+def number_words(rows: DataFrame, by: Sequence[str], number: str, *extra: Column) -> DataFrame:
+    """The numbers present in each group, as a ``word`` per 64 numbers, a mask of ``bits`` and any further aggregates.
+
+    Rows without a number share a null word, which matches nothing.
+    """
+    return rows.groupBy(_word(number).alias(_WORD), *by).agg(F.bit_or(_bit(number)).alias(_BITS), *extra)
 
 
 def merged_words(words: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -26,6 +30,11 @@ def merged_words(words: DataFrame, by: Sequence[str]) -> DataFrame:
     return words.groupBy(_WORD, *by).agg(F.bit_or(_BITS).alias(_BITS))
 
 
+def distinct_numbers() -> Column:
+    """The aggregate over ``number_words`` that counts their numbers, exactly."""
+    return F.coalesce(F.sum(F.bit_count(_BITS)), F.lit(0))
+
+
 def unseen(rows: DataFrame, words: DataFrame, by: Sequence[str], number: str) -> DataFrame:
     """The rows whose number is not among ``words``. Every row must have a number."""
     seen = words.select(*[F.col(name).alias(f"_seen_{name}") for name in (_WORD, _BITS, *by)])
@@ -36,7 +45,19 @@ def unseen(rows: DataFrame, words: DataFrame, by: Sequence[str], number: str) ->
 
 def at_new_positions(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows whose topic, partition and offset no stored row has."""
-    return unseen(rows, number_words(stored, PARTITION, "kafka_offset"), PARTITION, "kafka_offset")
+    if stored.isEmpty():
+        return rows
+    return unseen(rows, lookup_table(number_words(stored, PARTITION, "kafka_offset")), PARTITION, "kafka_offset")
+
+
+def with_rank(rows: DataFrame, by: Sequence[str], number: str, name: str) -> DataFrame:
+    """Add the rank, from 1, of each row's number among its group's distinct numbers. Only words are sorted."""
+    words = materialize(number_words(rows, by, number))
+    counted = running(words, by, [_WORD], _earlier=Measure(F.sum, F.bit_count(_BITS), Span.BEFORE))
+    up_to_own_bit = F.expr(f"shiftleft({_BITS}, 63 - CAST(`{number}` & 63 AS INT))")
+    rank = F.coalesce("_earlier", F.lit(0)) + F.bit_count(up_to_own_bit)
+    placed = rows.withColumn(_WORD, _word(number)).join(lookup_table(counted), [_WORD, *by])
+    return placed.select(*rows.columns, rank.alias(name))
 
 
 def _word(number: str) -> Column:

@@ -2,8 +2,9 @@
 
 ``Window.partitionBy("product_id")`` sends all of a product's rows to one task. Here the rows are first cut into
 slices of about equal size along the sort order, so neither a hot product nor a hot instant makes a large
-group. Each slice of a series then gets one extra row at either end that sums up the slices on that side, and an
-ordinary window over the slice gives exactly what a window over the whole series would.
+group. Each piece of a series then gets one extra row at either end that sums up the pieces on that side, and an
+ordinary window over the piece gives exactly what a window over the whole series would. Where a sample shows that
+every series is short, each is left in one piece.
 
 The input is scanned several times and shuffled once, so it should be a stored table or a projection of one.
 """
@@ -17,8 +18,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapeline.operators.slices import SLICE, with_slice
+from tapeline.operators.slices import SLICE, find_slices
 
+_PIECE = "_piece"
 _PLACE = "_place"
 _HEAD, _BODY, _TAIL = -1, 0, 1
 
@@ -49,31 +51,46 @@ def row_count(span: Span = Span.THROUGH) -> Measure:
     return Measure(F.sum, F.lit(1), span)
 
 
-def running(rows: DataFrame, by: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
-    """Add one column per measure, taken over the rows that share ``by``, in ascending ``order`` with nulls first."""
-    inputs = {f"_{name}": measure.column for name, measure in measures.items()}
-    body = with_slice(rows, order).withColumns({**inputs, _PLACE: F.lit(_BODY)})
-    padded = body.unionByName(_slice_ends(body, by, measures), allowMissingColumns=True)
+def running(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], inert: Column | None = None, **measures: Measure
+) -> DataFrame:
+    """Add one column per measure, taken over the rows that share ``by``, in ascending ``order`` with nulls first.
 
-    series, along = [SLICE, *by], [_PLACE, *order]
+    ``inert`` may mark rows whose values are all null, which spares them a place in the sums of the pieces.
+    """
+    slices = find_slices(rows, order, by)
+    inputs = {f"_{name}": measure.column for name, measure in measures.items()}
+    # Spark sorts by the first eight bytes of the key before it looks at a row, so those should tell pieces apart.
+    series_hash = F.shiftleft(F.xxhash64(F.lit(0), *by), 32)
+    pieces = rows.withColumns({**inputs, _PLACE: F.lit(_BODY), _PIECE: series_hash})
+    if slices.has_hot_series:
+        body = slices.assign(pieces, order).withColumn(_PIECE, F.col(_PIECE) + F.col(SLICE)).drop(SLICE)
+        pieces = body.unionByName(_piece_ends(body, by, inert, measures), allowMissingColumns=True)
+
+    series, along = [_PIECE, *by], [_PLACE, *order]
     results = {name: m.aggregate(f"_{name}").over(_frame(series, along, m.span)) for name, m in measures.items()}
-    return padded.withColumns(results).where(F.col(_PLACE) == _BODY).drop(SLICE, _PLACE, *inputs)
+    return pieces.withColumns(results).where(F.col(_PLACE) == _BODY).drop(_PIECE, _PLACE, *inputs)
 
 
-def _slice_ends(body: DataFrame, by: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
-    """For each slice of a series, a head row that stands for all earlier slices and a tail row for all later ones."""
-    totals = body.groupBy(SLICE, *by).agg(*[m.aggregate(f"_{name}").alias(f"_{name}") for name, m in measures.items()])
+def _piece_ends(body: DataFrame, by: Sequence[str], inert: Column | None, measures: dict[str, Measure]) -> DataFrame:
+    """For each piece of a series, a head row that stands for all earlier pieces and a tail row for all later ones."""
+    key, sums = [_PIECE, *by], [m.aggregate(f"_{name}").alias(f"_{name}") for name, m in measures.items()]
+    if inert is not None:
+        present = body.where(inert).select(*key).distinct()
+        body = body.where(~inert).groupBy(*key).agg(*sums).unionByName(present, allowMissingColumns=True)
+    totals = body.groupBy(*key).agg(*sums)
 
     def end(place: int, side: Span, used_by: tuple[Span, ...]) -> Column:
+        others = _frame(by, [_PIECE], side)
         carried = [
-            F.when(F.lit(m.span in used_by), m.aggregate(f"_{name}").over(_frame(by, [SLICE], side))).alias(f"_{name}")
+            F.when(F.lit(m.span in used_by), m.aggregate(f"_{name}").over(others)).alias(f"_{name}")
             for name, m in measures.items()
         ]
         return F.struct(F.lit(place).alias(_PLACE), *carried)
 
     head = end(_HEAD, Span.BEFORE, (Span.THROUGH, Span.BEFORE, Span.WHOLE))
     tail = end(_TAIL, Span.AFTER, (Span.AFTER, Span.WHOLE))
-    ends = totals.select(SLICE, *by, F.array(head, tail).alias("_ends")).select(SLICE, *by, F.inline("_ends"))
+    ends = totals.select(*key, F.array(head, tail).alias("_ends")).select(*key, F.inline("_ends"))
     return ends.where(reduce(or_, [F.col(f"_{name}").isNotNull() for name in measures]))
 
 

@@ -1,54 +1,87 @@
 """Cutting ordered rows into slices of about equal size.
 
-Fixed time buckets would leave a busy product's busiest minute in one task. Cut points taken from the rows
-themselves, over all columns of the sort order, split a burst and even a single crowded instant.
+Fixed time buckets would leave a busy product's busiest minute in one task. Cut points taken from a sample of the
+rows themselves split a burst, and by the further columns of the sort order even a single crowded instant.
+
+The cut points become constants of the plan, so a task that is run again puts every row in the same slice. They
+decide how evenly work is spread, never a result.
 """
 
+import json
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 SLICE = "_slice"
-MAX_SLICES = 2**16
+MAX_SLICES = 2**18
+ROWS_PER_SLICE = 2**20
 
 _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 16
-_POSITION = "_position"
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"}
 
 
-def with_slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``SLICE``, a number that never falls along ``order`` and that few rows share.
+@dataclass(frozen=True)
+class Slices:
+    """Cut points along a sort order, as JSON objects of that ``layout``: one fewer than a power of two.
 
-    The cut points become constants of the plan, so a task that is run again puts every row in the same slice.
-    They decide how evenly work is spread, never a result. Each step of the binary search over them is a
-    projection of its own, which keeps the search in generated code.
+    ``has_hot_series`` says whether some series is too large a part of the rows to be left to one task.
     """
-    sliced = rows.withColumns({_POSITION: F.struct(*order), SLICE: F.lit(0)})
-    so_far, position = F.col(SLICE), F.col(_POSITION)
-    lower_half = so_far + so_far
-    for midpoints in _search_levels(sliced.select(position)):
-        sliced = sliced.withColumn(SLICE, lower_half + F.when(F.get(midpoints, so_far) <= position, 1).otherwise(0))
-    return sliced.drop(_POSITION)
-
-
-def _search_levels(positions: DataFrame) -> list[Column]:
-    """Arrays of cut points from a sample of bounded size: the median, then the two quartiles, and so on."""
-    total = positions.count()
-    tasks = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    depth = max(1, min(tasks * _SLICES_PER_TASK, math.isqrt(total), MAX_SLICES).bit_length() - 1)
-    share = min(1.0, 2**depth * _SAMPLES_PER_SLICE / max(1, total))
-    sample = positions.sample(share, seed=1).agg(F.sort_array(F.collect_list(_POSITION)).alias("sample"))
-
-    def midpoints(parts: Column) -> Column:
-        def middle_of(part: Column) -> Column:
-            return F.get("sample", ((part + 0.5) / parts * F.size("sample")).cast("int"))
-
-        return F.to_json(F.transform(F.sequence(F.lit(0), parts - 1), middle_of), _EXACT_TIMES)
-
-    levels = sample.select(F.transform(F.lit([2**level for level in range(depth)]), midpoints)).first()[0]
-    layout = ArrayType(positions.schema[_POSITION].dataType)
-    return [F.from_json(F.lit(level), layout, _EXACT_TIMES) for level in levels]
+
+    layout: StructType
+    cuts: Sequence[dict]
+    has_hot_series: bool
+
+    @property
+    def leading_values(self) -> list:
+        """The cut points' values in the first column of the order."""
+        return [cut[self.layout.names[0]] for cut in self.cuts]
+
+    def assign(self, rows: DataFrame, order: Sequence[Column | str], name: str = SLICE) -> DataFrame:
+        """Add a slice number, which never falls along ``order``.
+
+        Each step of the binary search is a projection of its own, which keeps it in generated code.
+        """
+        position = F.struct(*order).cast(self.layout.simpleString())
+        cuts, kind = self.cuts, self.layout
+        if len(set(self.leading_values)) == len(cuts):
+            # No value is crowded, so the first column will do, and comparing it is far cheaper.
+            position, cuts, kind = order[0], self.leading_values, self.layout[0].dataType
+            position = F.col(position) if isinstance(position, str) else position
+
+        sliced, so_far = rows.withColumn(name, F.lit(0)), F.col(name)
+        for step in (2**level for level in reversed(range(len(cuts).bit_length()))):
+            midpoints = F.from_json(F.lit(json.dumps(cuts[step - 1 :: 2 * step])), ArrayType(kind), _EXACT_JSON)
+            sliced = sliced.withColumn(name, 2 * so_far + F.when(F.get(midpoints, so_far) <= position, 1).otherwise(0))
+        return sliced
+
+
+def find_slices(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> Slices:
+    """Choose cut points from a sample of bounded size. ``by`` names the columns that make a series."""
+    total = rows.count()
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(max(tasks * _SLICES_PER_TASK, 2 * total // ROWS_PER_SLICE), math.isqrt(total), MAX_SLICES)
+    slices = 2 ** max(1, wanted.bit_length() - 1)
+
+    positions = rows.select(F.struct(*order).alias("position"), F.xxhash64(F.lit(0), *by).alias("series"))
+    sample = positions.sample(min(1.0, slices * _SAMPLES_PER_SLICE / max(1, total)), seed=1).agg(
+        F.count("*").alias("size"),
+        F.sort_array(F.collect_list("position")).alias("positions"),
+        F.collect_list("series").alias("series"),
+        F.mode("series").alias("longest"),
+    )
+    ranks = F.transform(F.sequence(F.lit(1), F.lit(slices - 1)), lambda cut: (cut * F.col("size") / slices).cast("int"))
+    cuts = F.array_compact(F.transform(ranks, lambda rank: F.get("positions", rank)))
+    top_share = F.try_divide(F.size(F.filter("series", lambda series: series == F.col("longest"))), "size")
+    cuts, top_share = sample.select(F.to_json(cuts, _EXACT_JSON), top_share).first()
+    # A series is hot if it alone would be over half of a task's fair share.
+    return Slices(positions.schema["position"].dataType, json.loads(cuts), 2 * tasks * (top_share or 0) > 1)
+
+
+def with_slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``SLICE``, a number that never falls along ``order`` and that few rows share."""
+    return find_slices(rows, order).assign(rows, order)

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.numbers import is_positive
+from tapeline.operators.joins import broadcast_if_small
+from tapeline.schemas import SIDES
 from tapeline.sources.storage import materialize
 from tapeline.sources.tables import read_table
 
@@ -34,11 +36,11 @@ def unnumbered_tick() -> Column:
 def clean_trades(ticks: DataFrame) -> DataFrame:
     """Usable ticks, each exchange trade once: of its copies, the one with the lowest ``tick_id``.
 
-    ``is_buy`` is true for buys, false for sells and null for any other side. A plan that reads it instead of
-    ``side`` has only fixed-width values to keep, which lets Spark remove copies by hashing rather than sorting.
+    In place of ``side`` they have ``is_buy``: true for buys, false for sells and null for any other side. With only
+    fixed-width values to keep, Spark removes copies by hashing rather than sorting.
     """
     is_buy = F.when(F.col("side") == "buy", True).when(F.col("side") == "sell", False)
-    kept = [F.min_by(name, "tick_id").alias(name) for name in ("ts_event", "price", "size", "side", "is_buy")]
+    kept = [F.min_by(name, "tick_id").alias(name) for name in ("ts_event", "price", "size", "is_buy")]
     return (
         usable_ticks(ticks)
         .withColumns({"is_buy": is_buy, "_unnumbered": unnumbered_tick()})
@@ -48,6 +50,13 @@ def clean_trades(ticks: DataFrame) -> DataFrame:
     )
 
 
+def sided_trades(ticks: DataFrame) -> DataFrame:
+    """As ``clean_trades``, with ``side`` as it was sent. Only the rare sides other than buy and sell are looked up."""
+    other_sides = broadcast_if_small(ticks.where(~F.col("side").isin(*SIDES)).select("tick_id", "side"))
+    side = F.coalesce("side", F.when(F.col("is_buy"), "buy").otherwise("sell"))
+    return clean_trades(ticks).join(other_sides, "tick_id", "left").withColumn("side", side)
+
+
 def valid_quotes(ticks: DataFrame) -> DataFrame:
     """Quotes with a product, an event time and finite ``0 < best_bid <= best_ask``, resent ones included."""
     bid, ask = F.col("best_bid"), F.col("best_ask")
@@ -72,5 +81,9 @@ def read_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_trades(read_table(spark, data_dir, "trade_ticks"))
 
 
+def read_sided_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sided_trades(read_table(spark, data_dir, "trade_ticks"))
+
+
 def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_quotes(read_table(spark, data_dir, "quote_ticks"))

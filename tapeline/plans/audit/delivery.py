@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tapeline.operators import payloads
 from tapeline.operators.joins import lookup_table
+from tapeline.operators.membership import at_new_positions, distinct_numbers, number_words
 from tapeline.schemas import DELIVERED, FAILED, PARTITION, POSITION
 from tapeline.sources.tables import read_table
 from tapeline.sql_fragments import LANDED_SQL
@@ -14,26 +15,31 @@ def summarize_deliveries(log: DataFrame) -> DataFrame:
     """Acknowledgements and failures per partition. Repeated lines count once; an unnamed partition is a row too."""
     reports = log.where(F.col("msg").isin(DELIVERED, FAILED)).distinct()
     delivered = F.col("msg") == DELIVERED
-    offset = F.when(delivered, F.col("kafka_offset"))
-    return reports.groupBy(*PARTITION).agg(
+    words = number_words(
+        reports.withColumn("offset", F.when(delivered, F.col("kafka_offset"))),
+        PARTITION,
+        "offset",
         F.count_if(delivered).alias("delivered"),
         F.count_if(~delivered).alias("failed"),
-        F.count_distinct(offset).alias("offsets"),
-        F.min(offset).alias("first_offset"),
-        F.max(offset).alias("last_offset"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
         F.max("logged_at").alias("last_report"),
     )
+    return words.groupBy(*PARTITION).agg(
+        F.sum("delivered").alias("delivered"),
+        F.sum("failed").alias("failed"),
+        distinct_numbers().alias("offsets"),
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        F.max("last_report").alias("last_report"),
+    )
 
 
 def lost_messages(log: DataFrame, messages: DataFrame) -> DataFrame:
     """Acknowledged positions at which no message can be read, each with its first acknowledgement."""
     acknowledged = log.where(F.col("msg") == DELIVERED).dropna(subset=POSITION)
-    sightings = acknowledged.select(*POSITION, F.struct("logged_at", "run_id").alias("line")).unionByName(
-        messages.select(*POSITION, F.lit(True).alias("found")), allowMissingColumns=True
-    )
-    # One aggregate in place of a join: it shuffles once, and repeated lines are merged before they travel.
-    matched = sightings.groupBy(*POSITION[::-1]).agg(F.min("line").alias("line"), F.max("found").alias("found"))
-    lost = matched.where(F.col("found").isNull())
+    first_line = F.min(F.struct("logged_at", "run_id")).alias("line")
+    lost = at_new_positions(acknowledged, messages).groupBy(*POSITION).agg(first_line)
     return lost.select(*POSITION, F.col("line.logged_at").alias("acknowledged_at"), "line.run_id")
 
 

@@ -10,6 +10,13 @@ from tapeline.operators.payloads import TIME_FIELDS, field
 from tapeline.sources.tables import read_table
 from tapeline.sql_fragments import instant_sql, payload_sql
 
+# A member other than the version whose value is a plain string or number. The groups hold its name, the string's
+# quotes and the number's first digit. A text reduced to those is as well-formed as before, and has the same types.
+_PLAIN_MEMBER = (
+    r'("(?!schema_version")\w++": ?)'
+    r'(?:(")\w[\w.:+-]*+(")|-?(?:(0)|([1-9])\d*+)(?:\.\d++)?(?:e[+-]\d++)?(?=[,}]))'
+)
+
 
 def time_formats(messages: DataFrame) -> DataFrame:
     """Payloads per source, time field, zone and number of fraction digits. The field is ``none`` if none is valid."""
@@ -29,17 +36,17 @@ def time_formats(messages: DataFrame) -> DataFrame:
 
 def field_inventory(messages: DataFrame) -> DataFrame:
     """Per schema version, each top-level field and JSON type that was seen: how often, and from when to when."""
-    members = F.from_json(mark_strings(F.col("kafka_value").cast("string")), "map<string, string>", STRICT)
-    parsed = with_parsed(messages, "members", F.map_entries(members))
+    # Payloads come in few shapes, so they are counted without their values first and only the outlines are parsed.
+    outline = F.regexp_replace(F.col("kafka_value").cast("string"), _PLAIN_MEMBER, "$1$2$3$4$5")
+    outlines = messages.groupBy(outline.alias("outline")).agg(
+        F.count("*").alias("n"), F.min("kafka_timestamp").alias("first"), F.max("kafka_timestamp").alias("last")
+    )
+    members = F.from_json(mark_strings(F.col("outline")), "map<string, string>", STRICT)
+    parsed = with_parsed(outlines, "members", F.map_entries(members))
     versions = F.filter("members", lambda member: member["key"] == f"{STRING_MARK}schema_version")
     version = F.try_element_at(versions, F.lit(-1))["value"]
-
-    # Payloads come in few shapes, so they are counted by shape first and only the shapes are taken apart.
-    shapes = parsed.groupBy(
-        version.alias("version"),
-        F.col("members.key").alias("names"),
-        F.transform("members.value", _json_type).alias("types"),
-    ).agg(F.count("*").alias("n"), F.min("kafka_timestamp").alias("first"), F.max("kafka_timestamp").alias("last"))
+    types = F.transform("members.value", _json_type)
+    shapes = parsed.withColumns({"version": version, "names": F.col("members.key"), "types": types})
 
     # A repeated name counts by its last value.
     fields = shapes.withColumn("name", F.explode(F.array_distinct("names")))

@@ -40,7 +40,7 @@ def copied_trades(ticks: DataFrame) -> DataFrame:
 
 def missed_trades(ticks: DataFrame) -> DataFrame:
     """The holes in each market's trade ids, with the span of event time in which to fetch them."""
-    gaps = number_gaps(ticks, MARKET, "trade_id", "ts_event", F.max, tiebreak=["tick_id"])
+    gaps = number_gaps(ticks, MARKET, "trade_id", "ts_event", widest=True)
     return gaps.withColumnsRenamed({"lower_time": "from_time", "upper_time": "to_time"})
 
 

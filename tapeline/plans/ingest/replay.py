@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.numbers import parse_amount, parse_integer
 from tapeline.functions.text import utf8_text
 from tapeline.operators import payloads
-from tapeline.operators.ordered import row_count, running
+from tapeline.operators.membership import with_rank
 from tapeline.operators.payloads import amount, field
 from tapeline.operators.wire import open_envelopes
 from tapeline.schemas import PARTITION, POSITION, TRADE_FIELDS
@@ -19,8 +19,7 @@ _QUOTE_AMOUNTS = ["best_bid", "best_ask", "volume_24h"]
 
 def readable_messages(messages: DataFrame) -> DataFrame:
     """Every message as text. ``replay_no`` counts a partition's messages in offset order, from 1 and without holes."""
-    stored = messages.select(*POSITION, "kafka_timestamp", "kafka_key", "kafka_value")
-    return running(stored, PARTITION, ["kafka_offset"], replay_no=row_count()).select(
+    return with_rank(messages, PARTITION, "kafka_offset", "replay_no").select(
         *POSITION,
         "replay_no",
         "kafka_timestamp",

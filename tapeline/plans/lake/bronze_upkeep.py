@@ -1,7 +1,8 @@
 """Upkeep of a bronze table: merging in a replay, repairing it from its raw text, and compacting its files."""
 
 import math
-import random
+import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,19 +32,25 @@ def merge_replay(
     source_name: str = schemas.DEFAULT_SOURCE,
     clock: Column | None = None,
 ) -> None:
-    """Land the messages that each table does not hold yet. Files are only added, so stored rows stay as they are."""
+    """Land the messages that neither table holds yet. Both tables must be on the same file system.
+
+    Whole files are only ever added, so stored rows stay as they are, and after a stop the next run adds the rest.
+    """
     spark = messages.sparkSession
     tables = {BRONZE: bronze_path, QUARANTINE: quarantine_path}
     for path in tables.values():
         if storage.exists(spark, f"{path}/_spark_metadata"):
             raise SettingError(f"{path} belongs to a stream and would hide added files; merge into a compacted copy")
 
+    stored = [read_bronze(spark, path) for path in tables.values() if storage.exists(spark, path)]
+    missing = _not_landed(messages, reduce(DataFrame.union, stored)) if stored else messages
+    rows = bronze.routed(bronze.with_lineage(missing, source_name, clock))
+    # One pass parses the messages for both tables. Readers pass over the folder, since its name starts with "_".
+    pending = f"{bronze_path}/_pending-{uuid.uuid4().hex}"
+    rows.write.partitionBy("route", "ingest_date").parquet(pending)
     for route, path in tables.items():
-        missing = _not_landed(messages, read_bronze(spark, path)) if storage.exists(spark, path) else messages
-        rows = bronze.rows_for(bronze.with_lineage(missing, source_name, clock), route)
-        # Under its own attempt number, this write cannot commit task files that a stopped run left behind.
-        attempt = {"mapreduce.job.application.attempt.id": random.SystemRandom().getrandbits(31)}
-        rows.select(*schemas.BRONZE.names).write.options(**attempt).parquet(path, "append", partitionBy="ingest_date")
+        storage.make_folder(spark, path)
+        storage.add_partition_files(spark, f"{pending}/route={route}", path)
 
 
 def reprocess(history: DataFrame, target: str) -> DataFrame:
@@ -119,12 +126,12 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _not_landed(messages: DataFrame, table: DataFrame) -> DataFrame:
+def _not_landed(messages: DataFrame, landed: DataFrame) -> DataFrame:
     """Messages beyond a partition's highest stored offset are new for certain, so only the rest are looked up."""
-    reached = lookup_table(table.groupBy(*PARTITION).agg(F.max("kafka_offset").alias("reached")))
+    reached = lookup_table(landed.groupBy(*PARTITION).agg(F.max("kafka_offset").alias("reached")))
     placed = messages.join(reached, PARTITION, "left")
     overlaps = F.coalesce(F.col("kafka_offset") <= F.col("reached"), F.lit(False))
-    return placed.where(~overlaps).union(at_new_positions(placed.where(overlaps), table))
+    return placed.where(~overlaps).union(at_new_positions(placed.where(overlaps), landed))
 
 
 BRONZE_REPLAY_MERGE_SQL = f"""

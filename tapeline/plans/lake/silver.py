@@ -105,8 +105,8 @@ def silver_quotes_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def _checked(
     messages: DataFrame, kind: str, fields: Sequence[str], columns: dict[str, Column], checks: dict[str, Column]
 ) -> DataFrame:
-    parsed = payloads.with_payload(messages, ["type", "product_id", *payloads.TIME_FIELDS, *fields])
-    typed = parsed.where(field("type") == kind).withColumns(columns).withColumn("reason", first_failure(checks))
+    parsed = payloads.payloads_of_type(messages, kind, ["product_id", *payloads.TIME_FIELDS, *fields])
+    typed = parsed.withColumns(columns).withColumn("reason", first_failure(checks))
     evidence = F.when(F.col("reason").isNotNull(), utf8_text(F.col("kafka_value"))).alias("raw_json")
     return typed.select(*POSITION, *columns, "kafka_timestamp", "reason", evidence)
 

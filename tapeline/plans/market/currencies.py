@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import micros_between, utc_date
 from tapeline.operators.joins import lookup_table
-from tapeline.operators.temporal import as_of
+from tapeline.operators.as_of import as_of
 from tapeline.operators.ticks import notional, read_quotes, read_trades
 from tapeline.sources.storage import materialize
 from tapeline.sql_fragments import CLEAN_TRADES_SQL, VALID_QUOTES_SQL

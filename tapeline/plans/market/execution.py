@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import MINUTE, SECOND, micros_between, plus_micros
-from tapeline.operators.temporal import as_of
-from tapeline.operators.ticks import MARKET, mid_price, read_quotes, read_trades, staged
+from tapeline.operators.as_of import as_of
+from tapeline.operators.ticks import MARKET, mid_price, read_quotes, read_sided_trades, read_trades
+from tapeline.sources.storage import materialize
 from tapeline.sql_fragments import CLEAN_TRADES_SQL, VALID_QUOTES_SQL
 
 MARKOUT_SECONDS = (1, 10, 60, 300)
@@ -16,7 +17,8 @@ MARKOUT_SECONDS = (1, 10, 60, 300)
 def effective_spreads(trades: DataFrame, quotes: DataFrame, max_age: int = MINUTE) -> DataFrame:
     """Each trade with the last quote of its own market, unless that is over ``max_age`` microseconds old."""
     mids = quotes.select(*MARKET, "ts_event", "quote_id", mid_price().alias("mid"))
-    matched = as_of(staged(trades, "source"), "tick_id", mids, "quote_id", MARKET)
+    probes = materialize(trades.select(*MARKET, "ts_event", "tick_id", "price"))
+    matched = as_of(probes, "tick_id", mids, "quote_id", MARKET)
     quote = F.when(micros_between("latest.ts_event", "ts_event") <= max_age, F.col("latest"))
     return matched.select(
         "tick_id",
@@ -31,7 +33,8 @@ def effective_spreads(trades: DataFrame, quotes: DataFrame, max_age: int = MINUT
 def markouts(trades: DataFrame, quotes: DataFrame, horizons: Sequence[int] = MARKOUT_SECONDS) -> DataFrame:
     """Per product, side and horizon in seconds, the size-weighted ratio of the later mid to the trade's price."""
     later = plus_micros("ts_event", F.col("horizon_s").cast("bigint") * SECOND)
-    probes = staged(trades, "size", "side").withColumn("horizon_s", F.explode(F.lit(list(horizons))))
+    stored = materialize(trades.select("product_id", "ts_event", "tick_id", "price", "size", "side"))
+    probes = stored.withColumn("horizon_s", F.explode(F.lit(list(horizons))))
     mids = quotes.select("product_id", "ts_event", "quote_id", mid_price().alias("mid"))
     marked = as_of(probes.withColumn("ts_event", later), "tick_id", mids, "quote_id", ["product_id"])
 
@@ -50,7 +53,7 @@ def trade_quote_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure where the market stood one second to five minutes after buys and sells."""
-    return markouts(read_trades(spark, data_dir), read_quotes(spark, data_dir))
+    return markouts(read_sided_trades(spark, data_dir), read_quotes(spark, data_dir))
 
 
 TRADE_QUOTE_MATCH_SQL = f"""

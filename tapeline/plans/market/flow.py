@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import HOUR, floor_time, utc_date
 from tapeline.operators.ordered import Measure, running
-from tapeline.operators.ticks import TRADE_ORDER, notional, read_trades, staged
+from tapeline.operators.ticks import TRADE_ORDER, notional, read_sided_trades, read_trades, staged
 from tapeline.sources.storage import materialize
 from tapeline.sql_fragments import CLEAN_TRADES_SQL
 
@@ -89,7 +89,7 @@ def order_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each product's ten largest trades per day, and their share of its turnover."""
-    return top_trades(read_trades(spark, data_dir))
+    return top_trades(read_sided_trades(spark, data_dir))
 
 
 def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import MINUTE, utc_date
 from tapeline.operators.ordered import Measure, row_count, running
-from tapeline.operators.temporal import trailing
 from tapeline.operators.ticks import TRADE_ORDER, notional, read_trades, staged
+from tapeline.operators.trailing import EVENT_COUNT, trailing
 from tapeline.sql_fragments import CLEAN_TRADES_SQL
 
 
@@ -21,18 +21,16 @@ def day_so_far(trades: DataFrame) -> DataFrame:
 
 def recent_activity(trades: DataFrame, width: int = 5 * MINUTE) -> DataFrame:
     """For each trade, its product's activity in the ``width`` microseconds up to and including its instant."""
-    trades = staged(trades, "size")
     measures = {
-        "trades": row_count(),
         "volume": Measure(F.sum, "size"),
         "turnover": Measure(F.sum, notional()),
         "high": Measure(F.max, "price"),
         "low": Measure(F.min, "price"),
     }
-    probes = trades.select("tick_id", "product_id", "ts_event")
-    windows = trailing(probes, "tick_id", trades, "tick_id", ["product_id"], width, **measures)
+    trades = staged(trades, "size")
+    windows = trailing(trades, ["product_id"], width, probe_id="tick_id", event_id="tick_id", **measures)
     vwap = (F.col("turnover") / F.col("volume")).alias("vwap")
-    return windows.select("tick_id", "product_id", "trades", "volume", vwap, "high", "low")
+    return windows.select("tick_id", "product_id", F.col(EVENT_COUNT).alias("trades"), "volume", vwap, "high", "low")
 
 
 def running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:

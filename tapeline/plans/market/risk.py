@@ -7,8 +7,10 @@ from tapeline.functions.times import HOUR, MINUTE, floor_time, utc_date
 from tapeline.operators.bars import closes
 from tapeline.operators.joins import lookup_table
 from tapeline.operators.ordered import Measure, running
-from tapeline.operators.quantiles import exact_percentiles
+from tapeline.operators.quantiles import with_median
+from tapeline.operators.slices import find_slices
 from tapeline.operators.ticks import TRADE_ORDER, read_trades, staged
+from tapeline.sources.storage import materialize
 from tapeline.sql_fragments import CLEAN_TRADES_SQL
 
 # The modified z-score of Iglewicz and Hoaglin: its scale factor and their suggested limit.
@@ -57,16 +59,16 @@ def deepest_drawdowns(trades: DataFrame) -> DataFrame:
 
 def suspect_prints(trades: DataFrame, min_score: float = OUTLIER_SCORE, min_trades: int = 5) -> DataFrame:
     """Trades priced far from their product's median of the hour, measured in median absolute deviations."""
-    hour = ["product_id", "hour_start"]
-    hourly = staged(trades).withColumn("hour_start", floor_time("ts_event", HOUR))
-    medians = exact_percentiles(hourly, hour, "price", "tick_id", median_price=50)
-    centred = hourly.join(lookup_table(medians.where(F.col("row_count") >= min_trades).drop("row_count")), hour)
+    hour = ["hour_start", "product_id"]
+    hourly = materialize(trades.select("tick_id", "product_id", floor_time("ts_event", HOUR).alias(hour[0]), "price"))
+    split = find_slices(hourly, ["price"], hour).has_hot_series
+    centred = with_median(hourly, hour, "price", "tick_id", "median_price", split)
     centred = centred.withColumn("deviation", F.abs(F.col("price") - F.col("median_price")))
-    spreads = exact_percentiles(centred, hour, "deviation", "tick_id", mad=50).where(F.col("mad") > 0)
+    spread = with_median(centred, hour, "deviation", "tick_id", "mad", split)
 
-    score = F.try_divide(MAD_SCALE * F.col("deviation"), "mad").alias("score")
-    scored = centred.join(lookup_table(spreads), hour).select("tick_id", *hour, "price", "median_price", "mad", score)
-    return scored.where(F.col("score") > min_score)
+    score = F.try_divide(MAD_SCALE * F.col("deviation"), "mad")
+    suspect = spread.where((F.col("row_count") >= min_trades) & (score > min_score))
+    return suspect.select(*hourly.columns, "median_price", "mad", score.alias("score"))
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import SECOND, micros_between
 from tapeline.operators.ordered import Measure, Span
-from tapeline.operators.temporal import as_of
+from tapeline.operators.as_of import as_of
 from tapeline.operators.ticks import MARKET, read_quotes, read_trades, staged
 from tapeline.sources.storage import materialize, scratch_folder
 

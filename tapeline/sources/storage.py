@@ -92,3 +92,13 @@ def write_once(
         check(pending)
     if file_system.exists(target) or not file_system.rename(_locate(spark, pending)[1], target):
         raise OSError(f"could not publish {path}; is another job writing it?")
+
+
+def add_partition_files(spark: SparkSession, written: str, table: str) -> None:
+    """Move the files of a freshly written, partitioned folder into the same partitions of a table, one by one."""
+    for partition in entry_names(spark, written):
+        make_folder(spark, f"{table}/{partition}")
+        for name in entry_names(spark, f"{written}/{partition}"):
+            file_system, target = _locate(spark, f"{table}/{partition}/{name}")
+            if not file_system.rename(_locate(spark, f"{written}/{partition}/{name}")[1], target):
+                raise OSError(f"could not add {name} to {table}/{partition}")

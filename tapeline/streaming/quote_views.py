@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import SECOND
 from tapeline.operators.joins import lookup_table
-from tapeline.operators.ordered import Measure, row_count
-from tapeline.operators.temporal import trailing
+from tapeline.operators.ordered import Measure
 from tapeline.operators.ticks import MARKET, usable_ticks, valid_quotes
+from tapeline.operators.trailing import EVENT_COUNT, trailing
 from tapeline.sources.loads import LoadTable
 from tapeline.sources.storage import materialize, scratch_folder
 from tapeline.sources.tables import stream_table
@@ -32,12 +32,11 @@ def latest_quotes_job(ticks: DataFrame, root: str) -> LiveJob:
 
 def quote_checks(ticks: DataFrame, lookback: int = SECOND) -> DataFrame:
     """From trades and quotes in one table: whether each trade is outside all quotes of its ``lookback``."""
-    trades = ticks.where("tick_id IS NOT NULL").select(*MARKET, "ts_event", "tick_id", "price")
-    quotes = ticks.where("quote_id IS NOT NULL")
     extremes = {"lowest_bid": Measure(F.min, "best_bid"), "highest_ask": Measure(F.max, "best_ask")}
-    matched = trailing(trades, "tick_id", quotes, "quote_id", MARKET, lookback + 1, quotes=row_count(), **extremes)
+    # One microsecond more, since a quote of exactly that age still counts.
+    matched = trailing(ticks, MARKET, lookback + 1, probe_id="tick_id", event_id="quote_id", keep=["price"], **extremes)
     outside = ~F.col("price").between(F.col("lowest_bid"), F.col("highest_ask"))
-    return matched.where(F.col("quotes") > 0).withColumn("outside", outside)
+    return matched.withColumnRenamed(EVENT_COUNT, "quotes").where("quotes > 0").withColumn("outside", outside)
 
 
 def quote_check_job(trade_ticks: DataFrame, quote_ticks: DataFrame, root: str, lookback: int = SECOND) -> LiveJob:

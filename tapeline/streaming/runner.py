@@ -20,6 +20,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Parsing makes a file split far more work than its size suggests, so a batch is cut finer than one task per core.
+_SPLITS_PER_CORE = 3
 _POLL_SECONDS = 0.05
 
 
@@ -37,9 +39,10 @@ def run_streams(
     require(interval=interval)
     trigger = {"availableNow": True} if interval == CATCH_UP else {"processingTime": interval}
     is_over = all if interval == CATCH_UP else any
+    splits = {"spark.sql.files.minPartitionNum": str(_SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)}
     queries = []
     try:
-        with _defaults(spark, _STATE_SETTINGS):
+        with _defaults(spark, _STATE_SETTINGS | splits):
             for writer in writers:
                 queries.append(writer.trigger(**trigger).start())
         while not is_over([query.awaitTermination(_POLL_SECONDS) for query in queries]):

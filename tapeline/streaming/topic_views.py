@@ -21,8 +21,8 @@ def sliding_vwap_job(
     messages: DataFrame, root: str, length: str = "5 minutes", step: str = "1 minute", max_lateness: str | None = None
 ) -> LiveJob:
     """Keep each product's volume-weighted price over sliding windows of event time. Resent messages count again."""
-    fields = ["type", "product_id", "price", "size", *payloads.TIME_FIELDS]
-    parsed = payloads.with_payload(messages, fields).where((field("type") == "trade") & (field("product_id") != ""))
+    fields = ["product_id", "price", "size", *payloads.TIME_FIELDS]
+    parsed = payloads.payloads_of_type(messages, "trade", fields).where(field("product_id") != "")
     typed = F.struct(payloads.event_time().alias("ts_event"), *[amount(name).alias(name) for name in ("price", "size")])
     trades = usable_ticks(with_parsed(parsed, "trade", typed).select("payload.product_id", "trade.*"))
     trades = within(trades, "ts_event", max_lateness)
