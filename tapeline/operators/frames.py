@@ -4,7 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline import schemas
-from tapeline.functions.json_objects import STRICT, STRING_MARK, mark_strings, sole_value, text_fields, with_parsed
+from tapeline.functions.json_objects import (
+    STRICT,
+    STRING_MARK,
+    field_text,
+    mark_strings,
+    sole_value,
+    text_fields,
+    with_parsed,
+)
 from tapeline.functions.numbers import parse_amount
 from tapeline.functions.text import empty_as_null
 from tapeline.functions.times import iso_text
@@ -65,9 +73,9 @@ def normalize(frames: DataFrame, source_name: str, clock: Column) -> DataFrame:
         F.lit(source_name).alias("source"),
         F.lit("trade").alias("type"),
         "product_id",
-        trade["trade_id"].alias("trade_id"),
-        parse_amount(trade["price"]).alias("price"),
-        parse_amount(trade["size"]).alias("size"),
+        field_text(trade["trade_id"]).alias("trade_id"),
+        parse_amount(field_text(trade["price"])).alias("price"),
+        parse_amount(field_text(trade["size"])).alias("size"),
         F.lower(empty_as_null(trade["side"])).alias("side"),
         F.coalesce(empty_as_null(trade["time"]), F.col("ts_ingest")).alias("ts_event"),
         "ts_ingest",

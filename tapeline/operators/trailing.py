@@ -94,7 +94,7 @@ def _answer_slice(
 
     in_order = np.argsort(place)
     events = in_order[((counts > 0) & ~is_total)[in_order]]
-    probes = in_order[rows["_is_probe"].to_numpy()[in_order]]
+    probes = in_order[rows["_is_probe"].fill_null(False).to_numpy()[in_order]]
     starts = np.searchsorted(place[events], window_start[probes], "left")
     lengths = np.searchsorted(place[events], place[probes], "right") - starts
 

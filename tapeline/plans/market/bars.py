@@ -15,6 +15,7 @@ from tapeline.sql_fragments import CLEAN_TRADES_SQL
 BAR_MINUTES = (1, 5, 60, 1440)
 VOLUME_BARS_PER_DAY = 50
 _DAY_MINUTES = DAY // MINUTE
+_LARGEST_EXACT_SIZE = 9e19
 
 
 def time_bars(trades: DataFrame, bar_minutes: Sequence[int] = BAR_MINUTES) -> DataFrame:
@@ -61,9 +62,11 @@ def unbroken_closes(trades: DataFrame) -> DataFrame:
 def equal_volume_bars(trades: DataFrame, bars_per_day: int = VOLUME_BARS_PER_DAY) -> DataFrame:
     """Cut each product's day into bars of about equal volume. Trades are not split, so numbers may be skipped.
 
-    Volume is counted in whole hundred-millionths, so that a trade's bar does not depend on summation order.
+    Volume is counted in whole hundred-millionths, so that a trade's bar does not depend on summation order. For
+    this purpose only, an absurd size counts as ``_LARGEST_EXACT_SIZE`` instead of failing the job.
     """
-    units = F.greatest((F.col("size").cast("decimal(28, 8)") * 10**8).cast("decimal(28, 0)"), F.lit(1))
+    size = F.least("size", F.lit(_LARGEST_EXACT_SIZE)).cast("decimal(28, 8)")
+    units = F.greatest((size * 10**8).cast("decimal(28, 0)"), F.lit(1))
     daily = staged(trades, "size", "is_buy").withColumn("trade_date", utc_date("ts_event"))
     sums = {"earlier": Measure(F.sum, units, Span.BEFORE), "whole_day": Measure(F.sum, units, Span.WHOLE)}
     placed = running(daily, ["product_id", "trade_date"], TRADE_ORDER, **sums)

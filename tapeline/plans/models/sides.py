@@ -65,13 +65,15 @@ def predict_sides(model: PipelineModel, features: DataFrame) -> DataFrame:
     )
 
 
-def trade_side_classifier(spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE) -> DataFrame:
+def trade_side_classifier(
+    spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE, model_path: str | None = None
+) -> DataFrame:
     """Train and save a side model on the trades before an instant, and predict the sides of all later trades."""
     trades = read_trades(spark, data_dir).where(F.col("is_buy").isNotNull())
     features = materialize(side_features(trades, read_quotes(spark, data_dir)))
     is_training = F.col("ts_event") < F.lit(train_before).cast("timestamp")
     model = fit_side_model(features.where(is_training))
-    model.save(scratch_folder(spark, "side-model"))
+    model.save(model_path or scratch_folder(spark, "side-model"))
     side = F.when(F.col("is_buy"), "buy").otherwise("sell").alias("side")
     predicted = predict_sides(model, features.where(~is_training))
     return predicted.select("tick_id", side, "predicted_side", "buy_probability")

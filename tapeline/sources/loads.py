@@ -33,7 +33,7 @@ class LoadTable:
     def write(self, rows: DataFrame, load: int | None = None) -> int:
         """Add rows, at most one per key, as the given load or else as the next one. Returns the load's number."""
         if load is None:
-            load = max(self.loads(), default=-1) + 1
+            load = max(self.loads() + self._numbers(self._bases), default=-1) + 1
         storage.write_once(rows.select(*self._layout.names), f"{self.path}/{_LOAD}={load}", self.partition_by)
         return load
 
@@ -61,14 +61,14 @@ class LoadTable:
     def consolidate(self, min_loads: int = 32) -> None:
         """Write a new base once many loads together outweigh the old one, so that reads stay cheap.
 
-        Waiting until they outweigh it keeps all rewriting proportional to the data written. The folders
-        that the new base covers are no longer read, and are left to the storage's retention rules.
+        Waiting until they outweigh it keeps rewriting proportional to the data written, but the wait ends after
+        ``min_loads`` squared. The folders that the new base covers are left to the storage's retention rules.
         """
         base_folder, base, later = self._parts()
         if not later or len(later) % min_loads:
             return
         added = sum(storage.stored_bytes(self.spark, f"{self.path}/{_LOAD}={load}") for load in later)
-        if added >= storage.stored_bytes(self.spark, f"{base_folder}/{_LOAD}={base}"):
+        if len(later) >= min_loads**2 or added >= storage.stored_bytes(self.spark, f"{base_folder}/{_LOAD}={base}"):
             storage.write_once(self.read(), f"{self._bases}/{_LOAD}={later[-1]}", self.partition_by)
 
     @property

@@ -5,12 +5,16 @@ Nothing here overwrites. The only folders ever deleted are the intermediate tabl
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.settings import SettingError
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -32,7 +36,10 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    # The paths are fetched as one text "{a,b}", since a call into the JVM for each is slow on a long-lived table.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return [entry[:-1] for entry in listing.split(f"{paths[0].getParent()}/")[1:]] if len(paths) else []
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -66,15 +73,27 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers.
 
-    They go to a new folder on shared storage, so they outlive any executor, and last until the application ends.
+    They go to a new folder on shared storage, so they outlive any executor. They last until the enclosing
+    ``temporary_tables`` block ends, or else the application.
     """
     path = scratch_folder(rows.sparkSession, "rows")
     stored = write_table(rows, path)
     file_system, own_folder = _locate(rows.sparkSession, path)
-    file_system.deleteOnExit(own_folder)
+    if cleanup := _cleanup.get():
+        cleanup.callback(lambda: file_system.delete(own_folder, True))
+    else:
+        file_system.deleteOnExit(own_folder)
     return stored
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Afterwards, delete what ``materialize`` wrote inside this block, so that a long job does not fill the storage."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def write_once(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), check: Callable[[str], None] | None = None
 ) -> None:

@@ -15,29 +15,31 @@ from tapeline.streaming.sinks import batch_sink
 
 MAX_QUIET = 5 * MINUTE
 
+_STRETCH = [*MARKET, "active_from"]
 _LAYOUT = "source string, product_id string, active_from timestamp, silent_from timestamp, resumed_at timestamp"
 
 
 def silence_job(ticks: DataFrame, root: str, max_quiet: int = MAX_QUIET) -> LiveJob:
     """Keep the times at which nothing arrived from a market for over ``max_quiet`` microseconds.
 
-    Each load of ``root/silences`` is the whole picture after a batch: one row per stretch of activity, with the
-    silence that follows it. That is also all the state there is, since a batch's arrivals only have to be merged
-    into those stretches. A late tick may thus split a silence or cancel it.
+    ``root/silences`` has one row per stretch of activity, with the silence that follows it. That is also all the
+    state there is, since a batch's arrivals only have to be merged into those stretches. A late tick may thus split
+    a silence or cancel it. A batch writes the stretches that it changed, and one that it absorbed without its times.
     """
-    table = LoadTable(ticks.sparkSession, f"{root}/silences", _LAYOUT)
+    table = LoadTable(ticks.sparkSession, f"{root}/silences", _LAYOUT, key=_STRETCH)
+
+    def stored() -> DataFrame:
+        return table.read().dropna(subset="silent_from")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        slots = batch.groupBy(*MARKET, floor_time("ts_ingest", max_quiet).alias("slot"))
-        spans = slots.agg(F.min("ts_ingest").alias("first_time"), F.max("ts_ingest").alias("last_time")).drop("slot")
-        if batch_id > 0:
-            spans = spans.union(table.read_loads([batch_id - 1]).drop("resumed_at"))
-        resumed = F.lead("first_time").over(Window.partitionBy(*MARKET).orderBy("first_time"))
-        stretches = merge_spans(spans, MARKET, max_quiet).withColumn("resumed_at", resumed)
-        table.write(stretches.withColumnsRenamed({"first_time": "active_from", "last_time": "silent_from"}), batch_id)
+        known, silence = stored(), F.struct("silent_from", "resumed_at")
+        before = known.select(*_STRETCH, silence.alias("before"))
+        compared = _stretches(batch, known, max_quiet).join(before, _STRETCH, "full")
+        table.write(compared.where(~silence.eqNullSafe(F.col("before"))), batch_id)
+        table.consolidate()
 
     def silences() -> DataFrame:
-        current = table.read_loads(table.loads()[-1:])
+        current = stored()
         # An open silence lasts until the newest arrival from any market.
         now = current.agg(F.max("silent_from")).scalar()
         timed = current.withColumn("duration_us", micros_between("silent_from", F.coalesce("resumed_at", now)))
@@ -52,6 +54,15 @@ def stream_feed_silence(spark: SparkSession, data_dir: str) -> DataFrame:
     return silence_job(stream_table(spark, data_dir, "trade_ticks"), scratch_folder(spark, "silence")).run(CATCH_UP)
 
 
+def _stretches(arrivals: DataFrame, known: DataFrame, max_quiet: int) -> DataFrame:
+    """The known stretches of activity after new arrivals have extended, joined or added to them."""
+    slots = arrivals.groupBy(*MARKET, floor_time("ts_ingest", max_quiet).alias("slot"))
+    spans = slots.agg(F.min("ts_ingest").alias("first_time"), F.max("ts_ingest").alias("last_time")).drop("slot")
+    resumed = F.lead("first_time").over(Window.partitionBy(*MARKET).orderBy("first_time"))
+    merged = merge_spans(spans.union(known.drop("resumed_at")), MARKET, max_quiet).withColumn("resumed_at", resumed)
+    return merged.withColumnsRenamed({"first_time": "active_from", "last_time": "silent_from"})
+
+
 STREAM_FEED_SILENCE_SQL = """
     SELECT source, product_id, ts AS silent_from,
         lead(ts) OVER (PARTITION BY source, product_id ORDER BY ts) AS resumed_at,

@@ -10,6 +10,7 @@ from tapeline.plans.lake.silver import build_quotes, build_trades
 from tapeline.settings import require
 from tapeline.sources.publishers import Publisher
 from tapeline.streaming.runner import DEFAULT_INTERVAL, run_streams
+from tapeline.streaming.sinks import each_batch
 
 
 def run_silver(
@@ -32,5 +33,4 @@ def run_silver(
         build_trades(batch, root, publisher, topic)
         build_quotes(batch, root)
 
-    writer = messages.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(build)
-    return run_streams(messages.sparkSession, [writer], interval, stop)
+    return run_streams(messages.sparkSession, [each_batch(messages, f"{root}/checkpoint", build)], interval, stop)

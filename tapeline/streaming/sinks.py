@@ -18,12 +18,23 @@ def append_sink(rows: DataFrame, path: str, checkpoint: str, partition_by: Seque
     return writer.partitionBy(*partition_by) if partition_by else writer
 
 
+def each_batch(rows: DataFrame, checkpoint: str, write_batch: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand each batch's new or changed rows to ``write_batch``. Its intermediate tables last as long as the batch."""
+    require(checkpoint=checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with storage.temporary_tables():
+            write_batch(batch, batch_id)
+
+    return rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+
+
 def batch_sink(
     rows: DataFrame, path: str, checkpoint: str, write_batch: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """Hand new or changed rows to ``write_batch``, which keeps the table at ``path`` by batch number."""
+    """As ``each_batch``, for a ``write_batch`` that keeps the table at ``path`` by batch number."""
     _check_pairing(rows, path, checkpoint)
-    return rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    return each_batch(rows, checkpoint, write_batch)
 
 
 def upsert_sink(rows: DataFrame, table: LoadTable, checkpoint: str) -> DataStreamWriter:
@@ -41,13 +52,12 @@ def upsert_sink(rows: DataFrame, table: LoadTable, checkpoint: str) -> DataStrea
 
 def publish_sink(messages: DataFrame, publisher: Publisher, checkpoint: str) -> DataStreamWriter:
     """Publish each batch. Whether a redone batch is sent again is up to the publisher."""
-    require(checkpoint=checkpoint)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         publisher.publish(batch, f"{stream_id}-{batch_id}")
 
-    return messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
+    return each_batch(messages, checkpoint, publish)
 
 
 def _check_pairing(rows: DataFrame, path: str, checkpoint: str) -> None:
