@@ -11,9 +11,10 @@ from tapeline import schemas
 from tapeline.catalog import named_queries
 from tapeline.operators.wire import TradeTopics
 from tapeline.plans.ingest.publishing import archive_messages, record_messages
-from tapeline.plans.ingest.recovery import resume_landing
+from tapeline.plans.ingest.recovery import reached_positions, resume_landing
 from tapeline.plans.ingest.replay import readable_messages, typed_dead_letters
 from tapeline.plans.lake import bronze_upkeep
+from tapeline.plans.lake.archive import write_archives
 from tapeline.plans.lake.corrections import apply_corrections, load_archive
 from tapeline.plans.lake.hourly_bars import refresh_bars
 from tapeline.plans.lake.redrive import redrive_letters
@@ -116,6 +117,12 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     landing.backfill(spark, topic, _landing_paths(args), batch_cap=cap, **_lineage(args))
 
 
+@command("--bronze --quarantine --save-to")
+def positions(spark: SparkSession, args: Namespace) -> None:
+    """Recover from the landed tables how far each sink has read, for a lag report or to resume from."""
+    _present(reached_positions(landing.read_routes(spark, args.bronze, args.quarantine)), args)
+
+
 @command(_LANDING, "--positions --output")
 def resume(spark: SparkSession, args: Namespace) -> None:
     """Land from recorded positions after the checkpoints were lost, and report the offsets that are gone."""
@@ -172,6 +179,12 @@ def salvage(spark: SparkSession, args: Namespace) -> None:
     salvage_quarantine(read_bronze(spark, args.quarantine), args.output)
 
 
+@command("--bronze --output")
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Write a bronze table's trades and quotes as a data folder that the market queries can read."""
+    write_archives(read_bronze(spark, args.bronze), args.output)
+
+
 @command("--ticks --records --output")
 def correct(spark: SparkSession, args: Namespace) -> None:
     """Merge fetched history into a table of trades, which starts from the archive on the first run."""

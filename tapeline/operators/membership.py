@@ -4,7 +4,7 @@ Offsets and trade ids are mostly consecutive, so packing them before a shuffle m
 keys, and none of its other columns. Scattered numbers give the same results; they only pack less well.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tapeline.operators.joins import lookup_table
 from tapeline.operators.ordered import Measure, Span, running
 from tapeline.schemas import PARTITION
+from tapeline.sources.loads import LoadTable
 from tapeline.sources.storage import materialize
 
 _WORD, _BITS = "word", "bits"
@@ -35,12 +36,14 @@ def distinct_numbers() -> Column:
     return F.coalesce(F.sum(F.bit_count(_BITS)), F.lit(0))
 
 
+def seen(rows: DataFrame, words: DataFrame, by: Sequence[str], number: str) -> DataFrame:
+    """The rows whose number is among ``words``."""
+    return _looked_up(rows, words, by, number, "left_semi")
+
+
 def unseen(rows: DataFrame, words: DataFrame, by: Sequence[str], number: str) -> DataFrame:
     """The rows whose number is not among ``words``. Every row must have a number."""
-    seen = words.select(*[F.col(name).alias(f"_seen_{name}") for name in (_WORD, _BITS, *by)])
-    same_group = [F.col(name) == F.col(f"_seen_{name}") for name in by]
-    is_set = F.col(f"_seen_{_BITS}").bitwiseAND(_bit(number)) != 0
-    return rows.join(seen, [_word(number) == F.col(f"_seen_{_WORD}"), *same_group, is_set], "left_anti")
+    return _looked_up(rows, words, by, number, "left_anti")
 
 
 def at_new_positions(rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -50,6 +53,25 @@ def at_new_positions(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return unseen(rows, lookup_table(number_words(stored, PARTITION, "kafka_offset")), PARTITION, "kafka_offset")
 
 
+def unstored(
+    rows: DataFrame, table: LoadTable, by: Sequence[str], number: str, derived: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """The rows whose number a growing table lacks. ``derived`` gives those of ``by`` and ``number`` that it omits.
+
+    Each load is packed once, into ``_words`` beside it, so a frequent job never reads the table's history again.
+    """
+    loads = table.loads()
+    if not loads:
+        return rows
+    asked = number_words(rows, by, number)
+    packed = LoadTable(table.spark, f"{table.path}/_words", asked.schema)
+    newest_packed = max(packed.loads(), default=-1)
+    if fresh := [load for load in loads if load > newest_packed]:
+        packed.write(number_words(table.read_loads(fresh).withColumns(derived or {}), by, number), fresh[-1])
+        packed.consolidate()
+    return unseen(rows, packed.read().join(lookup_table(asked), [_WORD, *by], "left_semi"), by, number)
+
+
 def with_rank(rows: DataFrame, by: Sequence[str], number: str, name: str) -> DataFrame:
     """Add the rank, from 1, of each row's number among its group's distinct numbers. Only words are sorted."""
     words = materialize(number_words(rows, by, number))
@@ -60,6 +82,13 @@ def with_rank(rows: DataFrame, by: Sequence[str], number: str, name: str) -> Dat
     return placed.select(*rows.columns, rank.alias(name))
 
 
+def _looked_up(rows: DataFrame, words: DataFrame, by: Sequence[str], number: str, how: str) -> DataFrame:
+    known = words.select(*[F.col(name).alias(f"_known_{name}") for name in (_WORD, _BITS, *by)])
+    same_group = [F.col(name) == F.col(f"_known_{name}") for name in by]
+    is_set = F.col(f"_known_{_BITS}").bitwiseAND(_bit(number)) != 0
+    return rows.join(known, [_word(number) == F.col(f"_known_{_WORD}"), *same_group, is_set], how)
+
+
 def _word(number: str) -> Column:
     return F.shiftright(number, 6)
 

@@ -23,14 +23,14 @@ def with_payload(messages: DataFrame, fields: Sequence[str] = (), value: str = "
     return parsed.withColumn("payload", F.when(is_intact(F.col("payload")), F.col("payload")))
 
 
-def payloads_of_type(messages: DataFrame, kind: str, fields: Sequence[str]) -> DataFrame:
+def payloads_of_type(messages: DataFrame, kind: str, fields: Sequence[str], value: str = "kafka_value") -> DataFrame:
     """The messages whose payload has that ``type``, with the named fields.
 
     A value that neither holds the word nor has an escape to spell it with is passed over without being parsed.
     """
-    text = F.col("kafka_value").cast("string")
+    text = F.col(value).cast("string")
     candidates = messages.where(text.contains(f'"{kind}"') | text.contains("\\"))
-    return with_payload(candidates, ["type", *fields]).where(field("type") == kind)
+    return with_payload(candidates, ["type", *fields], value).where(field("type") == kind)
 
 
 def is_corrupt() -> Column:

@@ -12,6 +12,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -19,10 +20,12 @@ from pyspark.sql.types import ArrayType, StructType
 SLICE = "_slice"
 MAX_SLICES = 2**18
 ROWS_PER_SLICE = 2**20
+# The session setting for how many rows one task sorts sooner than they could be sliced, and its default.
+UNSLICED_ROWS = "spark.tapeline.unslicedRows"
+_DEFAULT_UNSLICED_ROWS = 2**17
 
 _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 16
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"}
 
 
 @dataclass(frozen=True)
@@ -39,36 +42,46 @@ class Slices:
     @property
     def leading_values(self) -> list:
         """The cut points' values in the first column of the order."""
-        return [cut[self.layout.names[0]] for cut in self.cuts]
+        return [cut.get(self.layout.names[0]) for cut in self.cuts]
 
     def assign(self, rows: DataFrame, order: Sequence[Column | str], name: str = SLICE) -> DataFrame:
-        """Add a slice number, which never falls along ``order``.
+        """Add a slice number, which never falls along ``order``."""
+        if not self.cuts:
+            return rows.withColumn(name, F.lit(0))
+        position = _position(rows, order)
+        splits = {float(value) for value in self.leading_values if isinstance(value, int | float)}
+        if len(splits) < len(self.cuts):
+            return rows.withColumn(name, self._cuts_up_to(position))
 
-        Each step of the binary search is a projection of its own, which keeps it in generated code.
-        """
-        position = F.struct(*order).cast(self.layout.simpleString())
-        cuts, kind = self.cuts, self.layout
-        if len(set(self.leading_values)) == len(cuts):
-            # No value is crowded, so the first column will do, and comparing it is far cheaper.
-            position, cuts, kind = order[0], self.leading_values, self.layout[0].dataType
-            position = F.col(position) if isinstance(position, str) else position
+        # The first column is a number and no value of it is crowded, so it will do alone, which is far cheaper.
+        bounds = [-math.inf, *sorted(splits), math.inf]
+        buckets = Bucketizer(splits=bounds, inputCol="_leading", outputCol=name, handleInvalid="keep")
+        sliced = buckets.transform(rows.withColumn("_leading", position[self.layout.names[0]].cast("double")))
+        return sliced.withColumn(name, F.coalesce(F.col(name).cast("int"), F.lit(0))).drop("_leading")
 
-        sliced, so_far = rows.withColumn(name, F.lit(0)), F.col(name)
-        for step in (2**level for level in reversed(range(len(cuts).bit_length()))):
-            midpoints = F.from_json(F.lit(json.dumps(cuts[step - 1 :: 2 * step])), ArrayType(kind), _EXACT_JSON)
-            sliced = sliced.withColumn(name, 2 * so_far + F.when(F.get(midpoints, so_far) <= position, 1).otherwise(0))
-        return sliced
+    def _cuts_up_to(self, position: Column) -> Column:
+        """A binary search that compares all columns of the order."""
+        cuts = F.from_json(F.lit(json.dumps(self.cuts)), ArrayType(self.layout))
+        steps = F.lit([2**level for level in reversed(range(len(self.cuts).bit_length()))])
+
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.element_at(cuts, passed + step) <= position, passed + step).otherwise(passed)
+
+        return F.aggregate(steps, F.lit(0), advance)
 
 
 def find_slices(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> Slices:
     """Choose cut points from a sample of bounded size. ``by`` names the columns that make a series."""
-    total = rows.count()
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    positions = rows.select(_position(rows, order).alias("position"), F.xxhash64(F.lit(0), *by).alias("series"))
+    layout, total, settings = positions.schema["position"].dataType, rows.count(), rows.sparkSession.conf
+    few_rows = int(settings.get(UNSLICED_ROWS, str(_DEFAULT_UNSLICED_ROWS)))
+    if total <= few_rows:
+        return Slices(layout, [], has_hot_series=False)
+
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
     wanted = min(max(tasks * _SLICES_PER_TASK, 2 * total // ROWS_PER_SLICE), math.isqrt(total), MAX_SLICES)
     slices = 2 ** max(1, wanted.bit_length() - 1)
-
-    positions = rows.select(F.struct(*order).alias("position"), F.xxhash64(F.lit(0), *by).alias("series"))
-    sample = positions.sample(min(1.0, slices * _SAMPLES_PER_SLICE / max(1, total)), seed=1).agg(
+    sample = positions.sample(min(1.0, slices * _SAMPLES_PER_SLICE / total), seed=1).agg(
         F.count("*").alias("size"),
         F.sort_array(F.collect_list("position")).alias("positions"),
         F.collect_list("series").alias("series"),
@@ -77,11 +90,20 @@ def find_slices(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -
     ranks = F.transform(F.sequence(F.lit(1), F.lit(slices - 1)), lambda cut: (cut * F.col("size") / slices).cast("int"))
     cuts = F.array_compact(F.transform(ranks, lambda rank: F.get("positions", rank)))
     top_share = F.try_divide(F.size(F.filter("series", lambda series: series == F.col("longest"))), "size")
-    cuts, top_share = sample.select(F.to_json(cuts, _EXACT_JSON), top_share).first()
+    cuts, top_share = sample.select(F.to_json(cuts), top_share).first()
     # A series is hot if it alone would be over half of a task's fair share.
-    return Slices(positions.schema["position"].dataType, json.loads(cuts), 2 * tasks * (top_share or 0) > 1)
+    return Slices(layout, json.loads(cuts), (top_share or 0) * total > max(few_rows, total / tasks / 2))
 
 
 def with_slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``SLICE``, a number that never falls along ``order`` and that few rows share."""
     return find_slices(rows, order).assign(rows, order)
+
+
+def _position(rows: DataFrame, order: Sequence[Column | str]) -> Column:
+    """A row's place in the order as one struct, with times as numbers."""
+    parts = [
+        F.unix_micros(part).alias(name) if kind == "timestamp" else part
+        for part, (name, kind) in zip(order, rows.select(*order).dtypes)
+    ]
+    return F.struct(*parts)

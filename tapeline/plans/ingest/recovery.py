@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline import schemas
-from tapeline.operators.bronze import ROUTES
+from tapeline.operators.bronze import BRONZE, ROUTES
 from tapeline.operators.joins import broadcast_if_small
 from tapeline.operators.positions import SINK_PARTITION, is_unread, with_committed_offset
-from tapeline.schemas import POSITION
+from tapeline.schemas import PARTITION, POSITION
 from tapeline.sources.loads import LoadTable
 from tapeline.sources.storage import materialize, scratch_folder
 from tapeline.sources.tables import read_table, table_path
@@ -17,6 +17,17 @@ from tapeline.streaming.landing import LandingPaths, land, read_landed
 from tapeline.streaming.runner import CATCH_UP
 
 
+def reached_positions(landed: DataFrame) -> DataFrame:
+    """The positions that landed rows with their ``route`` prove their sinks to have reached, batch by batch.
+
+    Rows of one ingest time are one batch, numbered by that time. A sink may have read further, but only over messages
+    of the other route, so it loses and repeats nothing by resuming here.
+    """
+    batches = landed.groupBy(F.col("route").alias("sink"), F.col("ingest_time").alias("batch_time"), *PARTITION)
+    ends = batches.agg((F.max("kafka_offset") + 1).alias("end_offset"))
+    return ends.select(F.unix_micros("batch_time").alias("batch_id"), "*", F.lit(True).alias("is_committed"))
+
+
 def pending_ranges(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Per sink and partition, the offsets still to be read and the number of messages that the topic has in them.
 
@@ -81,6 +92,17 @@ def bronze_resume_after_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return resume_landing(spark, topic, positions, LandingPaths.under(root), f"{root}/positions", clock=clock)
 
 
+def landed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover from the bronze history itself how far its sink had read the topic after each batch."""
+    return reached_positions(read_table(spark, data_dir, "bronze_history").withColumn("route", F.lit(BRONZE)))
+
+
+LANDED_POSITIONS_SQL = """
+    SELECT epoch_us(ingest_time) AS batch_id, 'bronze' AS sink, ingest_time AT TIME ZONE 'UTC' AS batch_time,
+        kafka_topic, kafka_partition, max(kafka_offset) + 1 AS end_offset, true AS is_committed
+    FROM bronze_history GROUP BY ingest_time, kafka_topic, kafka_partition
+"""
+
 BRONZE_RESUME_AFTER_LOSS_SQL = f"""
     WITH landed AS ({LANDED_SQL}),
     committed AS (

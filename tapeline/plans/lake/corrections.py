@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeline.functions.json_objects import with_parsed
 from tapeline.functions.numbers import is_positive, parse_amount, parse_integer
 from tapeline.functions.times import parse_instant
 from tapeline.operators.dedup import first_per_key
-from tapeline.operators.ticks import TRADE_KEY
+from tapeline.operators.joins import lookup_table
+from tapeline.operators.membership import number_words, seen
+from tapeline.operators.ticks import MARKET, TRADE_KEY
 from tapeline.operators.validation import first_failure
 from tapeline.schemas import SIDES
 from tapeline.sources.loads import LoadTable
@@ -48,7 +51,9 @@ def apply_corrections(records: DataFrame, root: str) -> DataFrame:
 
     usable = judged.where(F.col("reason").isNull()).select("line_id", "source", "product_id", "side", "typed.*")
     table = trade_table(spark, root)
-    stored = table.read().select(*TRADE_KEY, F.struct(*_CORRECTABLE).alias("stored"))
+    # The packed ids are usually small enough to pick out the restated trades without shuffling the table.
+    restated = seen(table.read(), lookup_table(number_words(usable, MARKET, "trade_id")), MARKET, "trade_id")
+    stored = restated.select(*TRADE_KEY, F.struct(*_CORRECTABLE).alias("stored"))
     compared = first_per_key(usable, TRADE_KEY, [F.desc("line_id")]).join(stored, TRADE_KEY, "left")
     changes = compared.where(~F.struct(*_CORRECTABLE).eqNullSafe(F.col("stored")))
     table.write(changes.withColumn("outcome", F.when(F.col("stored").isNull(), "inserted").otherwise("updated")))
@@ -78,7 +83,7 @@ def _judged(records: DataFrame) -> DataFrame:
         "bad_size": is_positive(F.col("typed.size")),
         "no_event_time": F.col("typed.ts_event").isNotNull(),
     }
-    return records.withColumn("typed", typed).withColumn("reason", first_failure(checks))
+    return with_parsed(records, "typed", typed).withColumn("reason", first_failure(checks))
 
 
 TRADE_CORRECTIONS_UPSERT_SQL = f"""

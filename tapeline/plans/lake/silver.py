@@ -15,7 +15,7 @@ from tapeline.functions.text import empty_as_null, utf8_text
 from tapeline.functions.times import iso_text, utc_date
 from tapeline.operators import payloads
 from tapeline.operators.dedup import first_per_key
-from tapeline.operators.membership import at_new_positions, number_words, unseen
+from tapeline.operators.membership import at_new_positions, unstored
 from tapeline.operators.payloads import amount, field
 from tapeline.operators.validation import first_failure
 from tapeline.operators.wire import keyed_messages
@@ -125,12 +125,12 @@ def _store(checked: DataFrame, root: str, name: str, number: str, numbered_per:
     identity = {"_number": F.coalesce(number, "kafka_offset"), "_unnumbered": unnumbered}
     numbering = ["_unnumbered", *numbered_per]
     passed = checked.where(F.col("reason").isNull()).drop("reason", "raw_json").withColumns(identity)
-    firsts = first_per_key(passed, ["_number", *numbering], ["kafka_timestamp", *POSITION])
-    rows = firsts.drop("kafka_timestamp").withColumn("event_date", utc_date("event_time"))
+    passed = passed.withColumn("event_date", utc_date("event_time"))
 
-    table = LoadTable(spark, f"{root}/{name}", rows.drop(*identity).schema, partition_by=["event_date"])
-    stored = number_words(table.read().withColumns(identity), numbering, "_number")
-    table.write(unseen(rows, stored, numbering, "_number"))
+    layout = passed.drop("kafka_timestamp", *identity).schema
+    table = LoadTable(spark, f"{root}/{name}", layout, partition_by=["event_date"])
+    new = unstored(passed, table, numbering, "_number", identity)
+    table.write(first_per_key(new, ["_number", *numbering], ["kafka_timestamp", *POSITION]))
     for written in (rejects, table):
         written.consolidate()
     return table

@@ -29,7 +29,11 @@ def move_alerts(trades: DataFrame, move: float = MOVE) -> DataFrame:
     """The trades whose log price differs from the anchor's by at least ``move``. The first trade sets the anchor."""
     if not move > 0:
         raise SettingError("move must be positive")
-    slices = with_slice(staged(trades), ["product_id", *TRADE_ORDER]).withColumn("ts_event", F.unix_micros("ts_event"))
+    # Each product gets a stretch of one number line, so that only the busy ones are cut into several slices.
+    stretch = F.pmod(F.xxhash64("product_id"), 2**16) * 2**36
+    lined_up = staged(trades).withColumn("_line", stretch + F.unix_seconds("ts_event"))
+    slices = with_slice(lined_up, ["_line", *TRADE_ORDER]).drop("_line")
+    slices = slices.withColumn("ts_event", F.unix_micros("ts_event"))
     summaries = slices.groupBy(*_KEY).applyInArrow(
         lambda rows: _summarize(rows, move),
         f"{_KEY_LAYOUT}, firsts array<double>, exits array<double>, counts array<bigint>",

@@ -67,17 +67,16 @@ def conversion_rates(trades: DataFrame, target: str = "USD") -> DataFrame:
 
     origin = {"hops": F.lit(0), "via_product": F.lit(None).cast("string"), "usd_rate": F.lit(1.0)}
     levels = [links.where(F.col("currency") == target).select(*keys).distinct().withColumns(origin)]
-    while True:
-        valued = reduce(DataFrame.unionByName, levels)
+    while not levels[-1].isEmpty():
         frontier = levels[-1].select("trade_date", F.col("currency").alias("unit"), "usd_rate")
-        offers = links.join(frontier, ["trade_date", "unit"]).join(valued, keys, "left_anti")
+        # Links run both ways, so a neighbour that already has a value got it in one of the last two steps.
+        known = reduce(DataFrame.unionByName, levels[-2:]).select(*keys, "hops")
+        offers = links.join(frontier, ["trade_date", "unit"]).unionByName(known, allowMissingColumns=True)
         rate = F.min_by(F.col("worth") * F.col("usd_rate"), "product_id").alias("usd_rate")
-        level = offers.groupBy(*keys).agg(F.min("product_id").alias("via_product"), rate)
-        level = materialize(level.withColumn("hops", F.lit(len(levels))))
-        if level.isEmpty():
-            break
-        levels.append(level)
+        best = offers.groupBy(*keys).agg(F.min("hops").alias("hops"), F.min("product_id").alias("via_product"), rate)
+        levels.append(materialize(best.where(F.col("hops").isNull()).withColumn("hops", F.lit(len(levels)))))
 
+    valued = reduce(DataFrame.unionByName, levels)
     volumes = links.groupBy(*keys).agg(F.sum("volume").alias("volume"))
     value = (F.col("usd_rate") * F.col("volume")).alias("usd_volume")
     return volumes.join(valued, keys, "left").select(*keys, "hops", "via_product", "usd_rate", value)

@@ -1,6 +1,9 @@
 """Kinds of trading hour, found by clustering."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +31,13 @@ def with_regime(hours: DataFrame, regimes: int = 4, restarts: int = 3) -> DataFr
         return hours.withColumn("regime", F.lit(0))
     raw = VectorAssembler(inputCols=FEATURES, outputCol="raw").transform(hours)
     points = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(raw).transform(raw)
-    fits = [KMeans(k=regimes, seed=seed, maxIter=100, tol=5e-3).fit(points) for seed in range(restarts)]
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+
+    @inheritable_thread_target(hours.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=regimes, seed=seed, maxIter=100, tol=5e-3).fit(points)
+
+    with ThreadPoolExecutor(restarts) as pool:
+        best = min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*hours.columns, F.col("prediction").alias("regime"))
 
 

@@ -102,10 +102,15 @@ def backfill(
     return land(spark, topic, paths, start=EARLIEST, interval=CATCH_UP, **settings)
 
 
+def read_routes(spark: SparkSession, bronze_path: str, quarantine_path: str) -> DataFrame:
+    """A bronze and a quarantine table together, with each row's ``route``."""
+    good = read_bronze(spark, bronze_path).select(F.lit(BRONZE).alias("route"), "*")
+    return good.union(read_bronze(spark, quarantine_path).select(F.lit(QUARANTINE), "*"))
+
+
 def read_landed(spark: SparkSession, paths: LandingPaths) -> DataFrame:
-    """Both tables together, with each row's ``route``."""
-    good, corrupt = (read_bronze(spark, paths.table(name)).select(F.lit(name).alias("route"), "*") for name in ROUTES)
-    return good.union(corrupt)
+    """All that one landing job has written, with each row's ``route``."""
+    return read_routes(spark, paths.bronze, paths.quarantine)
 
 
 def _first_offsets(

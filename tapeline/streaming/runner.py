@@ -2,7 +2,7 @@
 
 import threading
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -41,18 +41,15 @@ def run_streams(
     is_over = all if interval == CATCH_UP else any
     splits = {"spark.sql.files.minPartitionNum": str(_SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)}
     queries = []
-    try:
-        with _defaults(spark, _STATE_SETTINGS | splits):
-            for writer in writers:
-                queries.append(writer.trigger(**trigger).start())
+    with _defaults(spark, _STATE_SETTINGS | splits), ExitStack() as running:
+        for writer in writers:
+            queries.append(writer.trigger(**trigger).start())
+            running.callback(queries[-1].stop)
         while not is_over([query.awaitTermination(_POLL_SECONDS) for query in queries]):
             if stop and stop.is_set():
                 for query in queries:
                     _stop_after_batch(query)
-        return queries
-    finally:
-        for query in queries:
-            query.stop()
+    return queries
 
 
 def _stop_after_batch(query: StreamingQuery) -> None:
@@ -69,7 +66,7 @@ def _stop_after_batch(query: StreamingQuery) -> None:
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream keeps those that hold when it starts."""
+    """For the length of the block, apply the settings that the session leaves open."""
     open_settings = [name for name in settings if spark.conf.get(name, None) is None]
     for name in open_settings:
         spark.conf.set(name, settings[name])

@@ -7,27 +7,36 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import MINUTE, SECOND, floor_time
 from tapeline.operators.bars import bar_state, ohlcv
-from tapeline.operators.dedup import thin_copies
+from tapeline.operators.dedup import first_per_key, thin_copies
+from tapeline.operators.membership import unstored
 from tapeline.operators.spans import merge_spans
-from tapeline.operators.ticks import TRADE_KEY, unnumbered_tick, usable_ticks
+from tapeline.operators.ticks import MARKET, TRADE_KEY, unnumbered_tick, usable_ticks
+from tapeline.sources.loads import LoadTable
 from tapeline.sources.storage import scratch_folder
 from tapeline.sources.tables import stream_table
 from tapeline.sql_fragments import USABLE_TICKS_SQL
 from tapeline.streaming.live import LiveJob, live_table, within
 from tapeline.streaming.runner import CATCH_UP
-from tapeline.streaming.sinks import append_sink
+from tapeline.streaming.sinks import batch_sink
 
 BURST_GAP = 30 * SECOND
 
 
-def unique_trades_job(ticks: DataFrame, root: str, max_lateness: str | None = None) -> LiveJob:
-    """Append each exchange trade once to ``root/trades``, and the ticks without an id to ``root/unnumbered``."""
+def unique_trades_job(ticks: DataFrame, root: str) -> LiveJob:
+    """Append each exchange trade once to ``root/trades``, and the ticks without an id to ``root/unnumbered``.
+
+    A copy may come after any delay, so no id can ever be forgotten. ``dropDuplicates`` would keep a state row for
+    each; here the ids of the table itself are the memory, packed 64 to a word.
+    """
     spark, numbered = ticks.sparkSession, F.col("trade_id").isNotNull()
-    copies = within(thin_copies(ticks.where(numbered), TRADE_KEY), "ts_ingest", max_lateness)
-    unique = copies.dropDuplicatesWithinWatermark(TRADE_KEY) if max_lateness else copies.dropDuplicates(TRADE_KEY)
-    tables = {"trades": unique, "unnumbered": ticks.where(~numbered)}
-    writers = [append_sink(rows, f"{root}/{name}", f"{root}/checkpoints/{name}") for name, rows in tables.items()]
-    return LiveJob(spark, writers, lambda: spark.read.schema(ticks.schema).parquet(f"{root}/trades"))
+    trades, unnumbered = (LoadTable(spark, f"{root}/{name}", ticks.schema) for name in ("trades", "unnumbered"))
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        new = unstored(batch.where(numbered), trades, MARKET, "trade_id")
+        trades.write(first_per_key(new, TRADE_KEY, ["tick_id"]), batch_id)
+        unnumbered.write(batch.where(~numbered), batch_id)
+
+    return LiveJob(spark, [batch_sink(ticks, trades.path, f"{root}/checkpoint", pass_on)], trades.read)
 
 
 def minute_bars_job(ticks: DataFrame, root: str, max_lateness: str | None = None) -> LiveJob:

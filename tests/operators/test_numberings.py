@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 
 from tapeline.operators.gaps import number_gaps
-from tapeline.operators.membership import distinct_numbers, number_words, unseen, with_rank
+from tapeline.operators.membership import distinct_numbers, number_words, seen, unseen, with_rank
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import at, tuples
 
@@ -19,7 +19,8 @@ def test_a_number_is_seen_only_in_its_own_group(spark):
     stored = [("a", number) for number in NUMBERS[::2]] + [("b", number) for number in NUMBERS[1::2]] + [("c", None)]
     offered = [(key, number) for key in "abc" for number in NUMBERS]
     words = number_words(tuples(spark, LAYOUT, stored), ["key"], "number")
-    new = unseen(tuples(spark, LAYOUT, offered), words, ["key"], "number")
+    old, new = (test(tuples(spark, LAYOUT, offered), words, ["key"], "number") for test in (seen, unseen))
+    assert_same_rows(rows_of(old), [row for row in offered if row in stored])
     assert_same_rows(rows_of(new), [row for row in offered if row not in stored])
 
 

@@ -12,7 +12,7 @@ from tapeline.functions.times import SECOND
 from tapeline.operators.as_of import as_of
 from tapeline.operators.ordered import Measure, Span, row_count, running
 from tapeline.operators.quantiles import exact_percentiles, with_median
-from tapeline.operators.slices import SLICE, find_slices, with_slice
+from tapeline.operators.slices import SLICE, UNSLICED_ROWS, find_slices, with_slice
 from tapeline.operators.smoothing import decayed_sums
 from tapeline.operators.trailing import trailing
 from tests.compare import assert_same_rows, rows_of
@@ -58,6 +58,13 @@ def test_a_series_is_hot_if_it_would_hold_up_the_other_tasks(shuffled, rows):
     assert find_slices(shuffled, ORDER, ["key"]).has_hot_series == any(row[0] == "hot" for row in rows)
 
 
+@pytest.mark.parametrize("limit", [SIZE, SIZE - 1])
+def test_a_series_within_the_unsliced_limit_is_never_hot(spark, limit):
+    session = spark.newSession()
+    session.conf.set(UNSLICED_ROWS, limit)
+    assert not find_slices(tuples(session, LAYOUT, SHAPES["hot key"]), ORDER, ["key"]).has_hot_series
+
+
 def test_slices_put_nulls_first_and_nan_last(spark):
     ascending = [None] * 5 + [-math.inf, *map(float, range(200)), math.inf] + [math.nan] * 20
     sliced = with_slice(tuples(spark, "id int, value double", list(enumerate(ascending))), ["value", "id"])

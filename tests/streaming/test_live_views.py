@@ -70,7 +70,7 @@ def test_a_late_tick_cancels_a_silence_and_rewrites_only_its_own_market(spark, t
     assert set(rows_of(spark.read.parquet(f"{tmp_path}/view/silences/load=1"), "source")) == {("north",)}
 
 
-@pytest.mark.parametrize("job", [trade_views.minute_bars_job, trade_views.bursts_job, trade_views.unique_trades_job])
+@pytest.mark.parametrize("job", [trade_views.minute_bars_job, trade_views.bursts_job])
 def test_a_limit_on_lateness_ignores_only_older_rows(spark, job, tmp_path):
     for ticks in ([tick(1, 5 * HOUR)], [tick(2, 5 * HOUR + 120)], [tick(3, 0), tick(4, 4.5 * HOUR)]):
         add_file(tmp_path, TRADES, ticks)

@@ -43,6 +43,21 @@ def test_frames_reach_bronze_and_silver_with_their_redriven_rejects(tapeline, wr
     tapeline("silver --read-from {0}/topics --publish-to {0}/onward --output {0}/silver --interval catch-up")
     assert written("silver/trades", "trade_id") == [(1,), (2,)]
 
+    tapeline("archive --bronze {0}/bronze --output {0}/ticks")
+    tapeline("run market_snapshot --data-dir {0}/ticks --save-to {0}/snapshot")
+    assert written("snapshot", "product_id", "volume", "best_bid") == [("AAA-USD", 4.0, None)]
+
+
+def test_landing_goes_on_from_its_tables_when_the_checkpoints_are_lost(tapeline, written, tmp_path):
+    add_file(tmp_path, "raw_messages", messages(["{}", "broken", "{}"]))
+    tapeline("backfill --read-from {0}/raw_messages.parquet --checkpoints {0}/lost " + LAKE)
+    add_file(tmp_path, "raw_messages", messages(["broken", "{}"], 3))
+    tapeline("positions --save-to {0}/positions " + LAKE)
+
+    folders = "--bronze {0}/new/bronze --quarantine {0}/new/quarantine --checkpoints {0}/new/checkpoints"
+    tapeline("resume --read-from {0}/raw_messages.parquet --positions {0}/positions --output {0}/reached " + folders)
+    assert (written("new/quarantine", "kafka_offset"), written("new/bronze", "kafka_offset")) == ([(3,)], [(4,)])
+
 
 def test_a_backfill_can_be_compacted_merged_into_and_repaired(spark, tapeline, written, tmp_path):
     # The second message is deliberately cut short.
