@@ -26,9 +26,17 @@ def number_words(rows: DataFrame, by: Sequence[str], number: str, *extra: Column
     return rows.groupBy(_word(number).alias(_WORD), *by).agg(F.bit_or(_bit(number)).alias(_BITS), *extra)
 
 
-def merged_words(words: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Several results of ``number_words``, given as one table, with each word once."""
-    return words.groupBy(_WORD, *by).agg(F.bit_or(_BITS).alias(_BITS))
+def repeated_words(rows: DataFrame, by: Sequence[str], number: str) -> DataFrame:
+    """As ``number_words``, for the numbers that occur more than once, and a few more.
+
+    A number that occurs twice cancels its own bit in an exclusive or. Where such pairs do not account for all of a
+    word's rows, some number occurs three times or more, and the whole word is kept.
+    """
+    words = number_words(rows, by, number, F.bit_xor(_bit(number)).alias("odd"), F.count(number).alias("row_count"))
+    paired = F.col(_BITS).bitwiseXOR(F.col("odd"))
+    only_pairs = F.col("row_count") == F.bit_count(_BITS) + F.bit_count(paired)
+    repeated = words.select(_WORD, *by, F.when(only_pairs, paired).otherwise(F.col(_BITS)).alias(_BITS))
+    return repeated.where(F.col(_BITS) != 0)
 
 
 def distinct_numbers() -> Column:

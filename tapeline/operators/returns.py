@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tapeline.functions.times import HOUR
 from tapeline.operators.bars import closes
 from tapeline.sources.storage import materialize
-from tapeline.sql_fragments import CLEAN_TRADES_SQL
 
 
 def hourly_returns(trades: DataFrame) -> DataFrame:
@@ -18,18 +17,3 @@ def hourly_returns(trades: DataFrame) -> DataFrame:
     previous = F.lag("close_price").over(Window.partitionBy("product_id").orderBy("bar_start"))
     change = F.log(F.col("close_price") / previous).alias("change")
     return materialize(closes(trades, HOUR).select("product_id", F.unix_seconds("bar_start").alias("hour"), change))
-
-
-# Every product in every hour of the clock; ``change`` is null until the product has two prices.
-DENSE_RETURNS_SQL = f"""
-    WITH closes AS (
-        SELECT product_id, date_trunc('hour', ts) AS hour, arg_max(price, seq) AS price
-        FROM ({CLEAN_TRADES_SQL}) GROUP BY ALL
-    ),
-    grid AS (
-        SELECT product_id, unnest((SELECT list(DISTINCT hour) FROM closes)) AS hour
-        FROM (SELECT DISTINCT product_id FROM closes)
-    )
-    SELECT g.product_id, g.hour, ln(price / lag(price) OVER (PARTITION BY g.product_id ORDER BY g.hour)) AS change
-    FROM grid AS g ASOF LEFT JOIN closes AS c ON g.product_id = c.product_id AND g.hour >= c.hour
-"""

@@ -1,6 +1,6 @@
 """Why trades were dead-lettered and why messages were quarantined."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.json_objects import sole_value
@@ -19,16 +19,18 @@ def rejection_counts(letters: DataFrame) -> DataFrame:
     """
     stated = F.coalesce(empty_as_null(F.col("reason")), F.lit("invalid"))
     reason = F.when(F.col("readable"), stated).otherwise("unreadable")
+    day = utc_date("kafka_timestamp").alias("letter_date")
     counts = (
         open_envelopes(letters)
-        .groupBy(utc_date("kafka_timestamp").alias("letter_date"), "source", "product_id", reason.alias("reason"))
+        .groupBy(day, "source", "product_id", reason.alias("reason"))
         .agg(
             F.count("*").alias("letters"),
             F.min("kafka_timestamp").alias("first_seen"),
             F.max("kafka_timestamp").alias("last_seen"),
         )
     )
-    return counts.withColumn("day_share", F.col("letters") / F.sum("letters").over(Window.partitionBy("letter_date")))
+    with_totals = counts.join(letters.groupBy(day).agg(F.count("*").alias("day_total")), "letter_date")
+    return with_totals.select(*counts.columns, (F.col("letters") / F.col("day_total")).alias("day_share"))
 
 
 def damage(value: Column) -> Column:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tapeline.functions.numbers import is_positive
 from tapeline.functions.times import utc_date
 from tapeline.operators.gaps import number_gaps
-from tapeline.operators.joins import broadcast_if_small
+from tapeline.operators.joins import broadcast_if_small, lookup_table
+from tapeline.operators.membership import repeated_words, seen
 from tapeline.operators.ticks import MARKET, TRADE_KEY
 from tapeline.sources.products import listings
 from tapeline.sources.tables import read_table
@@ -19,7 +20,7 @@ from tapeline.sql_fragments import LISTINGS_SQL
 def copied_trades(ticks: DataFrame) -> DataFrame:
     """Trades that arrived more than once. More than one of ``versions`` means that the copies disagree."""
     versions = (
-        ticks.where(F.col("trade_id").isNotNull())
+        seen(ticks, lookup_table(repeated_words(ticks, MARKET, "trade_id")), MARKET, "trade_id")
         .groupBy(*TRADE_KEY, "price", "size", "side", "ts_event")
         .agg(
             F.count("*").alias("copies"),

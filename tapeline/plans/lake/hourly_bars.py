@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tapeline.functions.times import HOUR, floor_time, utc_date
 from tapeline.operators.bars import bar_state, merged_bar_state, ohlcv
 from tapeline.operators.dedup import first_per_key
-from tapeline.operators.membership import merged_words, number_words, unseen
+from tapeline.operators.membership import number_words, unseen
 from tapeline.operators.ticks import MARKET, TRADE_KEY, usable_ticks
+from tapeline.session import default_settings, fine_splits
 from tapeline.sources.loads import LoadTable
 from tapeline.sources.storage import scratch_folder
 from tapeline.sources.tables import read_table
@@ -44,7 +45,7 @@ def load_day(ticks: DataFrame, root: str, day: date) -> None:
     ids = number_words(arrived, MARKET, "trade_id")
     counted_ids = LoadTable(spark, f"{root}/counted_ids", ids.schema)
     counted_ids.write(ids, load)
-    earlier_ids = merged_words(counted_ids.read_loads([n for n in counted_ids.loads() if n < load]), MARKET)
+    earlier_ids = counted_ids.read_loads([number for number in counted_ids.loads() if number < load])
     firsts = first_per_key(arrived.where(numbered), TRADE_KEY, ["ts_ingest", "tick_id"])
     trades = unseen(firsts, earlier_ids, MARKET, "trade_id").union(arrived.where(~numbered))
 
@@ -61,15 +62,17 @@ def refresh_bars(ticks: DataFrame, root: str, through: date | None = None) -> Da
 
     A date is loaded once, so while ticks still arrive, ``through`` must name the last date that is complete.
     """
-    bars = bar_table(ticks.sparkSession, root)
-    waiting = ticks
+    spark, waiting = ticks.sparkSession, ticks
+    bars = bar_table(spark, root)
     if finished := bars.loads():
         waiting = waiting.where(F.col("ts_ingest") >= _midnight(date.fromordinal(finished[-1] + 1)))
     if through:
         waiting = waiting.where(F.col("ts_ingest") < _midnight(through + timedelta(days=1)))
-    for (day,) in sorted(waiting.select(utc_date("ts_ingest")).distinct().collect()):
-        load_day(ticks, root, day)
-        bars.consolidate()
+    days = waiting.agg(F.collect_set(utc_date("ts_ingest"))).first()[0]
+    with default_settings(spark, fine_splits(spark)):
+        for day in sorted(days):
+            load_day(ticks, root, day)
+            bars.consolidate()
     return bars.read().select("product_id", "hour_start", *ohlcv(), "trades", "loads", "last_load")
 
 

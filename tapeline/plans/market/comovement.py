@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.operators.graph import connected_components
-from tapeline.operators.returns import DENSE_RETURNS_SQL, hourly_returns
+from tapeline.operators.returns import hourly_returns
 from tapeline.operators.ticks import read_trades
 from tapeline.sources.storage import materialize
+from tapeline.sql_fragments import CLEAN_TRADES_SQL
 
 MIN_COMMON_HOURS = 3
 GROUP_PERCENTS = (30, 50, 70)
@@ -86,8 +87,22 @@ def _correlate_tile(tile: pd.DataFrame, clock: list[int]) -> pd.DataFrame:
     return results[(common >= MIN_COMMON_HOURS) & (on_diagonal | (block[a] != block[b]))]
 
 
+# Every product in every hour of the clock; ``change`` is null until the product has two prices.
+_DENSE_RETURNS_SQL = f"""
+    WITH closes AS (
+        SELECT product_id, date_trunc('hour', ts) AS hour, arg_max(price, seq) AS price
+        FROM ({CLEAN_TRADES_SQL}) GROUP BY ALL
+    ),
+    grid AS (
+        SELECT product_id, unnest((SELECT list(DISTINCT hour) FROM closes)) AS hour
+        FROM (SELECT DISTINCT product_id FROM closes)
+    )
+    SELECT g.product_id, g.hour, ln(price / lag(price) OVER (PARTITION BY g.product_id ORDER BY g.hour)) AS change
+    FROM grid AS g ASOF LEFT JOIN closes AS c ON g.product_id = c.product_id AND g.hour >= c.hour
+"""
+
 RETURN_CORRELATION_SQL = f"""
-    WITH returns AS (FROM ({DENSE_RETURNS_SQL}) WHERE change IS NOT NULL)
+    WITH returns AS (FROM ({_DENSE_RETURNS_SQL}) WHERE change IS NOT NULL)
     SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS common_hours,
         CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN corr(a.change, b.change) END
             AS correlation
@@ -105,7 +120,7 @@ COMOVEMENT_GROUPS_SQL = f"""
         UNION ALL SELECT min_pct, product_b, product_a FROM linked
     ),
     reach AS (
-        SELECT DISTINCT unnest([30, 50, 70]) AS min_pct, product_id, product_id AS other FROM ({DENSE_RETURNS_SQL})
+        SELECT DISTINCT unnest([30, 50, 70]) AS min_pct, product_id, product_id AS other FROM ({_DENSE_RETURNS_SQL})
         UNION
         SELECT r.min_pct, r.product_id, e.other
         FROM reach AS r JOIN edges AS e ON e.min_pct = r.min_pct AND e.product_id = r.other

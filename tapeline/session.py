@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit Tapeline's jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,8 +14,27 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SPLITS_PER_CORE = 3
 
 
 def build_session(app_name: str = "tapeline", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The settings affect speed only: results are the same in any session."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of the block, apply those of the settings that the session leaves open."""
+    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_settings:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in open_settings:
+            spark.conf.unset(name)
+
+
+def fine_splits(spark: SparkSession) -> dict[str, str]:
+    """Several file splits per core, for jobs whose work lies in a part of their input, such as one day of it."""
+    return {"spark.sql.files.minPartitionNum": str(_SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)}

@@ -1,12 +1,13 @@
 """Running the writes of one streaming job together."""
 
 import threading
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tapeline.session import default_settings, fine_splits
 from tapeline.settings import require
 
 DEFAULT_INTERVAL = "2 seconds"
@@ -20,8 +21,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# Parsing makes a file split far more work than its size suggests, so a batch is cut finer than one task per core.
-_SPLITS_PER_CORE = 3
 _POLL_SECONDS = 0.05
 
 
@@ -39,9 +38,8 @@ def run_streams(
     require(interval=interval)
     trigger = {"availableNow": True} if interval == CATCH_UP else {"processingTime": interval}
     is_over = all if interval == CATCH_UP else any
-    splits = {"spark.sql.files.minPartitionNum": str(_SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)}
     queries = []
-    with _defaults(spark, _STATE_SETTINGS | splits), ExitStack() as running:
+    with default_settings(spark, _STATE_SETTINGS | fine_splits(spark)), ExitStack() as running:
         for writer in writers:
             queries.append(writer.trigger(**trigger).start())
             running.callback(queries[-1].stop)
@@ -62,16 +60,3 @@ def _stop_after_batch(query: StreamingQuery) -> None:
         if query.awaitTermination(_POLL_SECONDS):
             break
     query.stop()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """For the length of the block, apply the settings that the session leaves open."""
-    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)

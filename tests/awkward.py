@@ -29,6 +29,7 @@ CORRUPT_VALUES = [
     '{"type": "trade", "product_id": AAA-USD}',
     "{'type': 'trade'}",
     '{"type": "trade", "product_id": "AAA',
+    json.dumps(normalized_trade())[:-9],
     b"\xff\xfe{}",
 ]
 
@@ -49,6 +50,19 @@ ODD_PAYLOADS = [
 _chance = random.Random(7)
 
 
+def mangled(text: str, count: int) -> dict[str, dict | None]:
+    """Texts with one small edit each, and the object that Python's parser finds at their start, if any."""
+    chance, payloads = random.Random(10), {}
+    for place in chance.choices(range(len(text)), k=count):
+        edited = text[:place] + chance.choice(["", *'"\\,:{}0 7.-e']) + text[place + chance.randint(0, 2) :]
+        try:
+            value, _ = json.JSONDecoder().raw_decode(edited.lstrip())
+        except ValueError:
+            value = None
+        payloads[edited] = value if isinstance(value, dict) else None
+    return payloads
+
+
 def _product() -> str:
     return _chance.choice(PRODUCTS) if _chance.random() < 0.55 else PRODUCTS[0]
 

@@ -20,6 +20,11 @@ def spark(tmp_path_factory):
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Without its native library, Hadoop starts a process for every checksum file and every rename.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
         # However small the tables, hot series are sliced as they are at scale.
         UNSLICED_ROWS: "0",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapeline import schemas
 from tapeline.operators import bronze
 from tapeline.sources.tables import read_table
-from tests.awkward import CORRUPT_VALUES, ODD_PAYLOADS
+from tests.awkward import CORRUPT_VALUES, ODD_PAYLOADS, mangled
 from tests.compare import physical_plan, rows_of
 from tests.rows import DAY, at, iso, message, messages, table
 
@@ -41,6 +41,12 @@ def test_anything_else_is_quarantined_whole_and_without_half_read_fields(spark):
     assert rows == [("quarantine", text, text, None) for text in texts]
 
 
+def test_routes_agree_with_a_json_parser_on_mangled_text(spark):
+    payloads = mangled('{"a":"x\\ty\\u00e5","product_id":"A-B","n":-10.5e+3,"o":{"p":[true,null,NaN]}}', 1500)
+    expected = [("quarantine", None) if one is None else ("bronze", one.get("product_id")) for one in payloads.values()]
+    assert rows_of(landed(spark, messages(list(payloads))), "route", "symbol") == expected
+
+
 def test_lifted_fields_are_not_validated(spark):
     prices = ['"n/a"', '""', "NaN", "-Infinity", "true", '{"a":1}', "null"]
     rows = landed(spark, messages([f'{{"price":{price}}}' for price in prices]))

@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 
 from tapeline.operators.gaps import number_gaps
-from tapeline.operators.membership import distinct_numbers, number_words, seen, unseen, with_rank
+from tapeline.operators.membership import distinct_numbers, number_words, repeated_words, seen, unseen, with_rank
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import at, tuples
 
@@ -30,6 +30,13 @@ def test_distinct_numbers_ignore_copies_and_nulls(spark):
     assert_same_rows(rows_of(counts), [("a", len(NUMBERS)), ("b", 0)])
 
 
+def test_no_repeated_number_is_missed(spark):
+    copies = {0: 1, 1: 2, 63: 2, 64: 1, 65: 3, 128: 4, 129: 1, 192: 1, None: 2}
+    rows = tuples(spark, LAYOUT, [("a", number) for number, count in copies.items() for _ in range(count)])
+    suspects = seen(rows, repeated_words(rows, ["key"], "number"), ["key"], "number")
+    assert {number for _, number in rows_of(suspects)} == {1, 63, 64, 65, 128, 129}
+
+
 def test_ranks_have_no_holes(spark):
     groups = {"a": NUMBERS, "b": range(0, 3000, 7)}
     expected = [(key, number, rank) for key, numbers in groups.items() for rank, number in enumerate(numbers, 1)]

@@ -1,12 +1,11 @@
 """Audit cases that the SQL cannot judge. The odd payloads are made up for the tests."""
 
-import json
 import math
-import random
 from collections import Counter
 
 from tapeline.plans.audit.payloads import field_inventory
 from tapeline.plans.ingest.replay import typed_payloads
+from tests.awkward import mangled
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import messages, table
 
@@ -15,20 +14,14 @@ JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", li
 
 def test_the_field_inventory_agrees_with_a_json_parser_on_mangled_text(spark):
     whole = '{"schema_version":"1.0","a":"12","a": 3,"b":-0.50,"c\\"d":"e:","f":{"g":10},"h":[1],"i":NaN,"j":null}'
-    chance, texts = random.Random(10), [whole, '{"schema_version":"1","schema_version":2,"":true,"k":"{}"}']
-    for place in chance.choices(range(len(whole)), k=1500):
-        texts.append(whole[:place] + chance.choice(["", *'"\\,:{}0 7.-e']) + whole[place + chance.randint(0, 2) :])
+    payloads = mangled(whole, 1500)
+    payloads['{"schema_version":"1","schema_version":2,"":true,"k":"{}"}'] = {"schema_version": 2, "": True, "k": "{}"}
 
     expected = Counter()
-    for text in texts:
-        try:
-            payload, _ = json.JSONDecoder().raw_decode(text.lstrip())
-        except ValueError:
-            continue
-        if isinstance(payload, dict):
-            version = payload["schema_version"] if isinstance(payload.get("schema_version"), str) else None
-            expected.update((version, name, JSON_TYPES.get(type(value), "null")) for name, value in payload.items())
-    rows = rows_of(field_inventory(table(spark, "raw_messages", messages(texts))))
+    for payload in filter(None, payloads.values()):
+        version = payload["schema_version"] if isinstance(payload.get("schema_version"), str) else None
+        expected.update((version, name, JSON_TYPES.get(type(value), "null")) for name, value in payload.items())
+    rows = rows_of(field_inventory(table(spark, "raw_messages", messages(list(payloads)))))
     assert {row[:3]: row[3] for row in rows} == expected
 
 

@@ -101,8 +101,7 @@ def forget_last_commit(checkpoint: Path | str) -> None:
 
 def forget_last_entry(log: Path) -> None:
     last = max(int(path.name) for path in log.iterdir() if path.name.isdigit())
-    for name in (f"{last}", f".{last}.crc"):
-        (log / name).unlink(missing_ok=True)
+    (log / str(last)).unlink()
 
 
 def _arrow(schema: StructType, rows: Sequence[dict]) -> pa.Table:

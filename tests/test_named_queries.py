@@ -4,6 +4,7 @@ import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tapeline.catalog import named_queries
 from tests.compare import assert_same_rows, connect, physical_plan, rows_of
@@ -20,9 +21,9 @@ UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 def outcomes(spark, request):
     """The selected cases run side by side, since one alone mostly waits for planning."""
 
-    def run(name: str, data_dir: str) -> tuple[list[str], list[tuple], str]:
+    def run(name: str, data_dir: str) -> tuple[DataFrame, list[tuple]]:
         result = QUERIES[name](spark, data_dir)
-        return result.columns, rows_of(result), physical_plan(result)
+        return result, rows_of(result)
 
     cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
     pool = ThreadPoolExecutor(6)
@@ -36,13 +37,14 @@ def outcomes(spark, request):
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(name, folder, outcomes, request):
-    columns, rows, plan = outcomes[name, folder].result()
+    result, rows = outcomes[name, folder].result()
+    plan = physical_plan(result)
     assert [step for step in UNSCALABLE_STEPS if step in plan] == []
     if folder == "awkward_dir":
         assert rows
     if SQL[name]:
         answer = connect(request.getfixturevalue(folder)).execute(SQL[name])
-        assert columns == [column[0] for column in answer.description]
+        assert result.columns == [column[0] for column in answer.description]
         assert_same_rows(rows, answer.fetchall())
     elif folder == "empty_dir":
         assert rows == []
