@@ -52,12 +52,14 @@ def routed(lineage: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return parsed.withColumns(derived).select("route", *schemas.BRONZE.names, *keep)
 
 
-def rows_for(lineage: DataFrame, route: str) -> DataFrame:
-    """The rows of one table."""
+def rows_for(
+    messages: DataFrame, route: str, source_name: str = schemas.DEFAULT_SOURCE, clock: Column | None = None
+) -> DataFrame:
+    """The rows that messages give in one of the two tables."""
     if route == QUARANTINE:
-        # Finding the few corrupt messages needs no fields, which is the cheaper parse.
-        lineage = payloads.with_payload(lineage, value="raw_json").where(payloads.is_corrupt()).drop("payload")
-    return routed(lineage).where(F.col("route") == route).drop("route")
+        # Finding the few corrupt messages needs no fields and no lineage, which is the cheaper parse.
+        messages = payloads.with_payload(messages).where(payloads.is_corrupt())
+    return routed(with_lineage(messages, source_name, clock)).where(F.col("route") == route).drop("route")
 
 
 def table_summary(landed: DataFrame, *by: str) -> DataFrame:

@@ -72,8 +72,8 @@ class Slices:
 
 def find_slices(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> Slices:
     """Choose cut points from a sample of bounded size. ``by`` names the columns that make a series."""
-    positions = rows.select(_position(rows, order).alias("position"), F.xxhash64(F.lit(0), *by).alias("series"))
-    layout, total, settings = positions.schema["position"].dataType, rows.count(), rows.sparkSession.conf
+    position, series = _position(rows, order).alias("position"), F.xxhash64(F.lit(0), *by).alias("series")
+    layout, total, settings = rows.select(position).schema[0].dataType, rows.count(), rows.sparkSession.conf
     few_rows = int(settings.get(UNSLICED_ROWS, str(_DEFAULT_UNSLICED_ROWS)))
     if total <= few_rows:
         return Slices(layout, [], has_hot_series=False)
@@ -81,7 +81,8 @@ def find_slices(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -
     tasks = int(settings.get("spark.sql.shuffle.partitions"))
     wanted = min(max(tasks * _SLICES_PER_TASK, 2 * total // ROWS_PER_SLICE), math.isqrt(total), MAX_SLICES)
     slices = 2 ** max(1, wanted.bit_length() - 1)
-    sample = positions.sample(min(1.0, slices * _SAMPLES_PER_SLICE / total), seed=1).agg(
+    sampled = rows.sample(min(1.0, slices * _SAMPLES_PER_SLICE / total), seed=1).select(position, series)
+    sample = sampled.agg(
         F.count("*").alias("size"),
         F.sort_array(F.collect_list("position")).alias("positions"),
         F.collect_list("series").alias("series"),
@@ -89,7 +90,7 @@ def find_slices(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -
     )
     ranks = F.transform(F.sequence(F.lit(1), F.lit(slices - 1)), lambda cut: (cut * F.col("size") / slices).cast("int"))
     cuts = F.array_compact(F.transform(ranks, lambda rank: F.get("positions", rank)))
-    top_share = F.try_divide(F.size(F.filter("series", lambda series: series == F.col("longest"))), "size")
+    top_share = F.try_divide(F.size(F.filter("series", lambda own: own == F.col("longest"))), "size")
     cuts, top_share = sample.select(F.to_json(cuts), top_share).first()
     # A series is hot if it alone would be over half of a task's fair share.
     return Slices(layout, json.loads(cuts), (top_share or 0) * total > max(few_rows, total / tasks / 2))

@@ -86,5 +86,6 @@ def salvage_quarantine(quarantine: DataFrame, path: str) -> DataFrame:
 
 def quarantine_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover trades from the raw topic's cut, misquoted, wrapped or headless messages, marked with the repair."""
-    lineage = bronze.with_lineage(read_table(spark, data_dir, "raw_messages"), clock=F.col("kafka_timestamp"))
-    return salvage_quarantine(bronze.rows_for(lineage, bronze.QUARANTINE), scratch_folder(spark, "salvage"))
+    messages = read_table(spark, data_dir, "raw_messages")
+    quarantine = bronze.rows_for(messages, bronze.QUARANTINE, clock=F.col("kafka_timestamp"))
+    return salvage_quarantine(quarantine, scratch_folder(spark, "salvage"))

@@ -31,14 +31,11 @@ def triangles(quotes: DataFrame) -> DataFrame:
 def triangle_ratios(quotes: DataFrame) -> DataFrame:
     """For each quote and third currency, what going around the triangle returns either way; above 1 is a gain."""
     prices = quotes.select("source", "product_id", "ts_event", "quote_id", "best_bid", "best_ask")
-    legs = lookup_table(
-        triangles(quotes)
-        .withColumn("is_direct", F.explode(F.lit([False, True])))
-        .withColumn("leg", F.concat_ws("-", F.expr("if(is_direct, base, counter)"), "via_currency"))
-        .select("source", "product_id", "via_currency", "is_direct", "leg")
-    )
-    probes = prices.join(legs, ["source", "product_id"])
-    matched = as_of(probes, "quote_id", prices.withColumnRenamed("product_id", "leg"), "quote_id", ["source", "leg"])
+    cross_quotes = materialize(prices.join(lookup_table(triangles(quotes)), ["source", "product_id"]))
+    leg = F.concat_ws("-", F.when(F.col("is_direct"), F.col("base")).otherwise(F.col("counter")), "via_currency")
+    probes = cross_quotes.withColumn("is_direct", F.explode(F.lit([False, True]))).withColumn("leg", leg)
+    leg_quotes = prices.withColumnRenamed("product_id", "leg")
+    matched = as_of(probes, "quote_id", leg_quotes, "quote_id", ["source", "leg"])
 
     onward_bid, onward_ask, direct_bid, direct_ask = (
         F.max(F.when(F.col("is_direct") == is_direct, F.col("latest")[side]))

@@ -73,7 +73,7 @@ def land(
 
     writers = []
     for route, first in _first_offsets(spark, topic, paths, start).items():
-        rows = bronze.rows_for(bronze.with_lineage(topic.stream(spark, first, batch_cap), source_name, clock), route)
+        rows = bronze.rows_for(topic.stream(spark, first, batch_cap), route, source_name, clock)
         writers.append(append_sink(rows, paths.table(route), paths.checkpoint(route), ["ingest_date"]))
     return run_streams(spark, writers, interval, stop)
 

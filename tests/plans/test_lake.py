@@ -129,8 +129,8 @@ def test_a_redrive_that_could_not_publish_catches_up_without_repeats(spark, tmp_
 
 
 def salvaged(spark, path: Path, values: list, *columns: str) -> list[tuple]:
-    lineage = bronze.with_lineage(table(spark, "raw_messages", messages(values)))
-    return rows_of(salvage_quarantine(bronze.rows_for(lineage, bronze.QUARANTINE), str(path)), *columns)
+    quarantine = bronze.rows_for(table(spark, "raw_messages", messages(values)), bronze.QUARANTINE)
+    return rows_of(salvage_quarantine(quarantine, str(path)), *columns)
 
 
 def test_each_kind_of_damage_is_repaired_and_named(spark, tmp_path):
