@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, StructType
 SLICE = "_slice"
 MAX_SLICES = 2**18
 ROWS_PER_SLICE = 2**20
-# The session setting for how many rows one task sorts sooner than they could be sliced, and its default.
+# The session setting for how many rows may be left to one task. Sorting that few is quicker than slicing them.
 UNSLICED_ROWS = "spark.tapeline.unslicedRows"
 _DEFAULT_UNSLICED_ROWS = 2**17
 

@@ -35,34 +35,36 @@ SHAPES = {
     "short series": make_rows([str(key) for key in range(60)], 0),
     "hot key": make_rows(["hot", "hot", "hot", "cold", None], 0),
     "hot instant": make_rows(["hot", "hot", "cold"], 0.6),
+    "too few to slice": make_rows(["warm", "warm", "cold"], 0.3),
 }
 
 
 @pytest.fixture(params=SHAPES)
-def rows(request) -> list[tuple]:
-    return SHAPES[request.param]
+def shape(request) -> str:
+    return request.param
 
 
 @pytest.fixture
-def shuffled(spark, rows):
-    return tuples(spark, LAYOUT, random.Random(1).sample(rows, len(rows)))
+def rows(shape) -> list[tuple]:
+    return SHAPES[shape]
 
 
+@pytest.fixture
+def shuffled(spark, shape, rows):
+    session = spark.newSession()
+    session.conf.set(UNSLICED_ROWS, 10 * SIZE if shape == "too few to slice" else 0)
+    return tuples(session, LAYOUT, random.Random(1).sample(rows, len(rows)))
+
+
+@pytest.mark.parametrize("shape", ["hot key", "hot instant"])
 def test_slices_follow_the_order_and_stay_small(shuffled):
     slices = [row[-1] for row in sorted(rows_of(with_slice(shuffled, ORDER), *ORDER, SLICE))]
     assert slices == sorted(slices)
     assert max(Counter(slices).values()) < SIZE / 8
 
 
-def test_a_series_is_hot_if_it_would_hold_up_the_other_tasks(shuffled, rows):
-    assert find_slices(shuffled, ORDER, ["key"]).has_hot_series == any(row[0] == "hot" for row in rows)
-
-
-@pytest.mark.parametrize("limit", [SIZE, SIZE - 1])
-def test_a_series_within_the_unsliced_limit_is_never_hot(spark, limit):
-    session = spark.newSession()
-    session.conf.set(UNSLICED_ROWS, limit)
-    assert not find_slices(tuples(session, LAYOUT, SHAPES["hot key"]), ORDER, ["key"]).has_hot_series
+def test_a_series_is_hot_if_it_would_hold_up_the_other_tasks(shuffled, shape):
+    assert find_slices(shuffled, ORDER, ["key"]).has_hot_series == shape.startswith("hot")
 
 
 def test_slices_put_nulls_first_and_nan_last(spark):

@@ -1,6 +1,8 @@
 """The command line, with Parquet folders in place of a broker."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -90,10 +92,12 @@ def test_the_archive_feeds_topics_tables_views_and_reports(spark, tapeline, writ
     assert written("gaps", "first_missing", "last_missing") == [(2, 3)]
 
 
-def test_every_query_is_listed_with_its_purpose(capsys):
+def test_every_query_is_listed_and_documented_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(named_queries())
+    catalogue = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert dict(re.findall(r"\[`(\w+)`\]\S+ \| (.*) \|", catalogue)) == listed
 
 
 @pytest.mark.parametrize(
