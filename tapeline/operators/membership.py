@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.operators.dedup import first_per_key
 from tapeline.operators.joins import lookup_table
 from tapeline.operators.ordered import Measure, Span, running
 from tapeline.schemas import PARTITION
@@ -61,23 +62,30 @@ def at_new_positions(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return unseen(rows, lookup_table(number_words(stored, PARTITION, "kafka_offset")), PARTITION, "kafka_offset")
 
 
-def unstored(
-    rows: DataFrame, table: LoadTable, by: Sequence[str], number: str, derived: Mapping[str, Column] | None = None
+def first_unstored(
+    rows: DataFrame,
+    table: LoadTable,
+    by: Sequence[str],
+    number: str,
+    order: Sequence[str],
+    derived: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """The rows whose number a growing table lacks. ``derived`` gives those of ``by`` and ``number`` that it omits.
+    """For each number that a growing table lacks, its first row in ``order``.
 
-    Each load is packed once, into ``_words`` beside it, so a frequent job never reads the table's history again.
+    Each load is packed once, into ``_words`` beside it, so a frequent job never reads the table's rows again.
+    ``derived`` gives those of ``by`` and ``number`` that the table does not store.
     """
-    loads = table.loads()
+    # Copies go first, so that a flood of one number never reaches the join.
+    firsts, loads = first_per_key(rows, [number, *by], order), table.loads()
     if not loads:
-        return rows
+        return firsts
     asked = number_words(rows, by, number)
     packed = LoadTable(table.spark, f"{table.path}/_words", asked.schema)
     newest_packed = max(packed.loads(), default=-1)
     if fresh := [load for load in loads if load > newest_packed]:
         packed.write(number_words(table.read_loads(fresh).withColumns(derived or {}), by, number), fresh[-1])
         packed.consolidate()
-    return unseen(rows, packed.read().join(lookup_table(asked), [_WORD, *by], "left_semi"), by, number)
+    return unseen(firsts, packed.read().join(lookup_table(asked), [_WORD, *by], "left_semi"), by, number)
 
 
 def with_rank(rows: DataFrame, by: Sequence[str], number: str, name: str) -> DataFrame:

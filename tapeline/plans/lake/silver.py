@@ -14,8 +14,7 @@ from tapeline.functions.numbers import is_finite, is_positive, parse_integer
 from tapeline.functions.text import empty_as_null, utf8_text
 from tapeline.functions.times import iso_text, utc_date
 from tapeline.operators import payloads
-from tapeline.operators.dedup import first_per_key
-from tapeline.operators.membership import at_new_positions, unstored
+from tapeline.operators.membership import at_new_positions, first_unstored
 from tapeline.operators.payloads import amount, field
 from tapeline.operators.validation import first_failure
 from tapeline.operators.wire import keyed_messages
@@ -129,8 +128,7 @@ def _store(checked: DataFrame, root: str, name: str, number: str, numbered_per:
 
     layout = passed.drop("kafka_timestamp", *identity).schema
     table = LoadTable(spark, f"{root}/{name}", layout, partition_by=["event_date"])
-    new = unstored(passed, table, numbering, "_number", identity)
-    table.write(first_per_key(new, ["_number", *numbering], ["kafka_timestamp", *POSITION]))
+    table.write(first_unstored(passed, table, numbering, "_number", ["kafka_timestamp", *POSITION], identity))
     for written in (rejects, table):
         written.consolidate()
     return table

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import MINUTE, SECOND, floor_time
 from tapeline.operators.bars import bar_state, ohlcv
-from tapeline.operators.dedup import first_per_key, thin_copies
-from tapeline.operators.membership import unstored
+from tapeline.operators.dedup import thin_copies
+from tapeline.operators.membership import first_unstored
 from tapeline.operators.spans import merge_spans
 from tapeline.operators.ticks import MARKET, TRADE_KEY, unnumbered_tick, usable_ticks
 from tapeline.sources.loads import LoadTable
@@ -32,8 +32,7 @@ def unique_trades_job(ticks: DataFrame, root: str) -> LiveJob:
     trades, unnumbered = (LoadTable(spark, f"{root}/{name}", ticks.schema) for name in ("trades", "unnumbered"))
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
-        new = unstored(batch.where(numbered), trades, MARKET, "trade_id")
-        trades.write(first_per_key(new, TRADE_KEY, ["tick_id"]), batch_id)
+        trades.write(first_unstored(batch.where(numbered), trades, MARKET, "trade_id", ["tick_id"]), batch_id)
         unnumbered.write(batch.where(~numbered), batch_id)
 
     return LiveJob(spark, [batch_sink(ticks, trades.path, f"{root}/checkpoint", pass_on)], trades.read)
