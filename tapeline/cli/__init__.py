@@ -1,6 +1,7 @@
 """The command line: one subcommand per job. Cluster settings come from ``spark-submit``, not from here."""
 
 import argparse
+import logging
 import signal
 import threading
 from collections.abc import Iterator, Sequence
@@ -32,6 +33,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name:28}{purpose(query)}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tapeline").setLevel(logging.INFO)
     try:
         require(**{name: value for name, value in vars(args).items() if isinstance(value, str)})
         spark = build_session(f"tapeline {args.name}")

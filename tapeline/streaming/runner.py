@@ -1,5 +1,6 @@
 """Running the writes of one streaming job together."""
 
+import logging
 import threading
 from collections.abc import Sequence
 from contextlib import ExitStack
@@ -23,6 +24,8 @@ _STATE_SETTINGS = {
 }
 _POLL_SECONDS = 0.05
 
+_log = logging.getLogger(__name__)
+
 
 def run_streams(
     spark: SparkSession,
@@ -38,18 +41,32 @@ def run_streams(
     require(interval=interval)
     trigger = {"availableNow": True} if interval == CATCH_UP else {"processingTime": interval}
     is_over = all if interval == CATCH_UP else any
-    queries = []
+    queries, reported = [], {}
     with default_settings(spark, _STATE_SETTINGS | fine_splits(spark)), ExitStack() as running:
         for writer in writers:
             queries.append(writer.trigger(**trigger).start())
             running.callback(queries[-1].stop)
         while not is_over([query.awaitTermination(_POLL_SECONDS) for query in queries]):
+            _report_progress(queries, reported)
             if stop and stop.is_set():
                 for query in queries:
                     _stop_after_batch(query)
+    _report_progress(queries, reported)
     return queries
 
 
+def _report_progress(queries: Sequence[StreamingQuery], reported: dict[str, int]) -> None:
+    """Log each query's newest batch, unless it was empty or is the one noted in ``reported``."""
+    if not _log.isEnabledFor(logging.INFO):
+        return
+    for query in queries:
+        batch = query.lastProgress
+        if batch and batch.numInputRows and reported.get(query.id) != batch.batchId:
+            reported[query.id] = batch.batchId
+            figures = batch.batchId, batch.numInputRows, batch.batchDuration
+            _log.info("%s: batch %d read %d rows in %d ms", batch.sink.description, *figures)
+
+
 def _stop_after_batch(query: StreamingQuery) -> None:
     def last_report() -> str | None:
         progress = query.lastProgress

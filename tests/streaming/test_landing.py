@@ -1,5 +1,6 @@
 """The landing job: where it starts, how it resumes, and how it ends."""
 
+import logging
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -99,11 +100,13 @@ def test_input_that_expired_during_a_crash_does_not_fail_the_job(spark, topic, p
     assert landed(spark, paths) == [*FIRST_TWO, *NEXT_TWO, (11, "quarantine")]
 
 
-def test_a_backfill_takes_the_backlog_in_capped_batches(spark, topic, paths, append):
+def test_a_backfill_takes_the_backlog_in_capped_batches(spark, topic, paths, append, caplog):
+    caplog.set_level(logging.INFO, "tapeline")
     append(2)
     for query in backfill(spark, topic, paths, batch_cap=1):
         assert [batch["numInputRows"] for batch in query.recentProgress] == [2, 2]
     assert landed(spark, paths) == FIRST_TWO + NEXT_TWO
+    assert caplog.text.count("batch 1 read 2 rows") == 2
 
 
 def test_a_live_jobs_tables_are_refused_to_other_jobs(spark, topic, paths, tmp_path):
