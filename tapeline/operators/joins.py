@@ -1,7 +1,8 @@
 """Joining a large table to one that is usually, but not surely, small."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tapeline.sources.storage import materialize
 
@@ -10,18 +11,31 @@ _FIELD_BYTES = 16
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Hint a flat table for broadcast if its measured size allows.
+    """Hint a table for broadcast if its measured size allows.
 
     A larger one is left to a shuffle join, in which adaptive execution splits hot keys.
     """
-    width = F.lit(_FIELD_BYTES * len(table.columns)).cast("bigint")
-    for name, kind in table.dtypes:
-        if kind in ("string", "binary"):
-            width += F.coalesce(F.octet_length(name), F.lit(0))
-    size = table.agg(F.sum(width)).first()[0] or 0
+    size = table.agg(F.sum(_width(F.struct("*"), table.schema))).first()[0] or 0
     return F.broadcast(table) if size <= max_bytes else table
 
 
+def _width(value: Column, kind: DataType) -> Column:
+    """About the bytes that a value takes in memory."""
+    fixed = F.lit(_FIELD_BYTES).cast("bigint")
+    match kind:
+        case StringType() | BinaryType():
+            return fixed + F.coalesce(F.octet_length(value), F.lit(0))
+        case StructType():
+            return sum(_width(value[field.name], field.dataType) for field in kind)
+        case ArrayType():
+            total = F.aggregate(value, fixed, lambda size, item: size + _width(item, kind.elementType))
+            return F.coalesce(total, fixed)
+        case MapType():
+            parts = (F.map_keys(value), kind.keyType), (F.map_values(value), kind.valueType)
+            return sum(_width(items, ArrayType(item_kind)) for items, item_kind in parts)
+    return fixed
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Compute a summary once and prepare it to be joined back to the rows it describes."""
     return broadcast_if_small(materialize(rows))
