@@ -27,7 +27,7 @@ _SCHEMA = "doc_id long, in_target boolean, n_tokens long, n_unknown long, target
 
 
 def cross_entropy_difference(
-    docs: DataFrame, in_target: Column, order: int = 2, min_count: int = 2, prior: float = 100.0
+    docs: DataFrame, in_target: Column, order: int = 2, min_count: int = 2, prior: float = 1000.0
 ) -> DataFrame:
     """One row for each document, with its loss in bits per token under both models, and their difference as ``score``.
 

@@ -30,10 +30,12 @@ class Leeway(NamedTuple):
 
 
 LEEWAY = {
-    "chars_per_token": Leeway(below=0.5, above=1.5),
+    "chars_per_token": Leeway(below=0.4, above=1.0),
     "fallback_share": Leeway(below=1.0, above=0.1),
-    "token_entropy": Leeway(below=0.8, above=3.0),
+    "token_entropy": Leeway(below=0.5, above=2.0),
 }
+# Chance moves the measures of a text by the inverse root of its length. At this many tokens its bands are doubled.
+_NOISY_TOKENS = 64
 _SYMBOL = "[#*$%&|<>]"
 _NO_SCRIPT = "none"
 _SCHEMA = """
@@ -55,16 +57,18 @@ def judge_quality(
 
     A text fails the base rules if it has under ``min_words`` words, as null and empty ones do, or more than
     ``max_repeat_percent`` of them in repeated three-word windows. All other texts of the corpus set the bands: for each
-    language and each script, ``spreads`` interquartile ranges around the median, and the ``leeway`` at least. A text is
-    held to the bands of its language; if that is null or has under ``min_cohort`` such texts, to those of its script;
-    and if the script has too few as well, to none. A value on the edge of a band is inside. Repeated rows each count.
+    language and each script, ``spreads`` interquartile ranges around the median, and the ``leeway`` at least.
+
+    A text is held to the bands of its language, widened the more the shorter it is. If its language is null or has
+    under ``min_cohort`` such texts, those of its script apply, and if that has too few as well, none. A value on the
+    edge of a band is inside. Repeated rows each count, and are each returned.
     """
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     measured = corpus.store(measure_texts(docs, tokenizer_path))
     measured = measured.withColumn("base_failed", (F.col("n_words") < min_words) | repetitive)
 
     judged = measured.withColumn("outside_bands", F.lit(None).cast("array<string>"))
-    outside = [F.when(~F.col(name).between(F.col(f"min_{name}"), F.col(f"max_{name}")), name) for name in leeway]
+    outside = [F.when(~_within_band(name), name) for name in leeway]
     for cohort in ("lang", "script"):
         bands = _fit_bands(measured.where(~F.col("base_failed")), cohort, leeway, spreads)
         bands = broadcast_if_small(corpus.store(bands.where(F.col("cohort_size") >= min_cohort)))
@@ -129,13 +133,19 @@ def _language(docs: DataFrame) -> Column:
 
 def _fit_bands(measured: DataFrame, cohort: str, leeway: Mapping[str, Leeway], spreads: float) -> DataFrame:
     """Quartiles of values rounded to thousandths are exact, and each task's summary of them is small."""
-    edges = []
-    for name, (below, above) in leeway.items():
+    bands = []
+    for name, least in leeway.items():
         quartiles = F.percentile(F.round(name, 3), [0.25, 0.5, 0.75])
         reach = spreads * (quartiles[2] - quartiles[0])
-        edges.append((quartiles[1] - F.greatest(reach, F.lit(below))).alias(f"min_{name}"))
-        edges.append((quartiles[1] + F.greatest(reach, F.lit(above))).alias(f"max_{name}"))
-    return measured.groupBy(cohort).agg(F.count("*").alias("cohort_size"), *edges)
+        sides = [F.greatest(reach, F.lit(width)).alias(side) for side, width in least._asdict().items()]
+        bands.append(F.struct(quartiles[1].alias("median"), *sides).alias(f"{name}_band"))
+    return measured.groupBy(cohort).agg(F.count("*").alias("cohort_size"), *bands)
+
+
+def _within_band(name: str) -> Column:
+    band = F.col(f"{name}_band")
+    deviation = (F.col(name) - band["median"]) / (1 + F.sqrt(F.try_divide(F.lit(_NOISY_TOKENS), "n_tokens")))
+    return deviation.between(-band["below"], band["above"])
 
 
 def _repeat_words(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from tests.llm.samples import ODD_ROWS, documents, prose, stored_rows, with_clas
 COLUMNS = ["doc_id", "n_tokens", "n_unknown", "target_loss", "background_loss"]
 
 
-def by_brute_force(rows: list[tuple], order: int, min_count: int = 2, prior: float = 100.0) -> list[tuple]:
+def by_brute_force(rows: list[tuple], order: int, min_count: int = 2, prior: float = 1000.0) -> list[tuple]:
     """The target is the rows whose language is English."""
     texts = [(text or "").encode().lower().split() for _, text, *_ in rows]
     in_target = [row[2] == "en" for row in rows]

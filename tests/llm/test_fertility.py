@@ -59,7 +59,7 @@ def test_each_band_rejects_its_kind_of_noise(spark):
 
 def test_a_text_is_held_to_its_language_then_its_script_then_nothing(spark):
     rows = [(seed, prose(seed, 150), "en") for seed in range(40)] + [(40 + n, greek(n), "el") for n in range(40)]
-    rows += [(100, greek(100), "en"), (101, greek(101), None), (102, greek(102).replace(" ", " | "), "rare")]
+    rows += [(100, greek(100), "en"), (101, greek(101), None), (102, greek(102).replace(" ", " | " * 6), "rare")]
     rows += [(103, " | ".join(f"жд{n}" for n in range(60)), None)]
     found = rows_of(judge_quality(documents(spark, rows)), "doc_id", "script", "kept")
     assert sorted(doc_id for doc_id, _, kept in found if not kept) == [100, 102]
