@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.operators.joins import lookup_table
@@ -22,17 +22,7 @@ def exact_percentiles(rows: DataFrame, by: Sequence[str], value: str, row_id: st
     return ranked.where(F.col("rank").isin(*positions.values())).groupBy(*by, "row_count").agg(*picks)
 
 
-def with_median(rows: DataFrame, by: Sequence[str], value: str, row_id: str, name: str, split: bool) -> DataFrame:
-    """Add each group's ``row_count`` and its median, the lower middle value.
-
-    With ``split``, groups may have any size. Without it each is sorted in one task, and several medians of the
-    same groups share one shuffle.
-    """
-    if split:
-        medians = exact_percentiles(rows, by, value, row_id, **{name: 50})
-        return rows.drop("row_count").join(lookup_table(medians), list(by))
-    ascending = Window.partitionBy(*by).orderBy(value)
-    group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = rows.withColumns({"_rank": F.row_number().over(ascending), "row_count": F.count("*").over(group)})
-    middle = F.when(F.expr("_rank = (row_count + 1) div 2"), F.col(value))
-    return ranked.withColumn(name, F.max(middle).over(group)).drop("_rank")
+def with_median(rows: DataFrame, by: Sequence[str], value: str, row_id: str, name: str) -> DataFrame:
+    """Add each group's ``row_count`` and its median, the lower middle value."""
+    medians = exact_percentiles(rows, by, value, row_id, **{name: 50})
+    return rows.drop("row_count").join(lookup_table(medians), list(by))

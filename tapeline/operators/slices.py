@@ -20,17 +20,15 @@ from pyspark.sql.types import ArrayType, StructType
 SLICE = "_slice"
 MAX_SLICES = 2**18
 ROWS_PER_SLICE = 2**20
-# The session setting for how many rows may be left to one task. Sorting that few is quicker than slicing them.
-UNSLICED_ROWS = "spark.tapeline.unslicedRows"
-_DEFAULT_UNSLICED_ROWS = 2**17
 
 _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 16
+_SAMPLES_PER_TASK = 2**16
 
 
 @dataclass(frozen=True)
 class Slices:
-    """Cut points along a sort order, as JSON objects of that ``layout``: one fewer than a power of two.
+    """Cut points along a sort order, as JSON objects of that ``layout``.
 
     ``has_hot_series`` says whether some series is too large a part of the rows to be left to one task.
     """
@@ -65,7 +63,7 @@ class Slices:
         steps = F.lit([2**level for level in reversed(range(len(self.cuts).bit_length()))])
 
         def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.element_at(cuts, passed + step) <= position, passed + step).otherwise(passed)
+            return F.when(F.try_element_at(cuts, passed + step) <= position, passed + step).otherwise(passed)
 
         return F.aggregate(steps, F.lit(0), advance)
 
@@ -73,27 +71,21 @@ class Slices:
 def find_slices(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> Slices:
     """Choose cut points from a sample of bounded size. ``by`` names the columns that make a series."""
     position, series = _position(rows, order).alias("position"), F.xxhash64(F.lit(0), *by).alias("series")
-    layout, total, settings = rows.select(position).schema[0].dataType, rows.count(), rows.sparkSession.conf
-    few_rows = int(settings.get(UNSLICED_ROWS, str(_DEFAULT_UNSLICED_ROWS)))
-    if total <= few_rows:
-        return Slices(layout, [], has_hot_series=False)
-
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    wanted = min(max(tasks * _SLICES_PER_TASK, 2 * total // ROWS_PER_SLICE), math.isqrt(total), MAX_SLICES)
-    slices = 2 ** max(1, wanted.bit_length() - 1)
-    sampled = rows.sample(min(1.0, slices * _SAMPLES_PER_SLICE / total), seed=1).select(position, series)
-    sample = sampled.agg(
-        F.count("*").alias("size"),
-        F.sort_array(F.collect_list("position")).alias("positions"),
-        F.collect_list("series").alias("series"),
-        F.mode("series").alias("longest"),
+    layout, total = rows.select(position).schema[0].dataType, max(rows.count(), 1)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(max(tasks * _SLICES_PER_TASK, total // ROWS_PER_SLICE), math.isqrt(total), MAX_SLICES)
+    samples = min(slices * _SAMPLES_PER_SLICE, total)
+    sample = rows.sample(samples / total, seed=1).select(position, series)
+    # Many tasks sort the sample, and each passes on only the cut points of its own range.
+    in_order = sample.repartitionByRange(-(-samples // _SAMPLES_PER_TASK), "position").sortWithinPartitions("position")
+    marked = in_order.withColumn("is_cut", (F.monotonically_increasing_id() + 1) % (samples // slices) == 0)
+    per_series = marked.groupBy("series").agg(
+        F.count("*").alias("size"), F.collect_list(F.when(F.col("is_cut"), F.col("position"))).alias("cuts")
     )
-    ranks = F.transform(F.sequence(F.lit(1), F.lit(slices - 1)), lambda cut: (cut * F.col("size") / slices).cast("int"))
-    cuts = F.array_compact(F.transform(ranks, lambda rank: F.get("positions", rank)))
-    top_share = F.try_divide(F.size(F.filter("series", lambda own: own == F.col("longest"))), "size")
-    cuts, top_share = sample.select(F.to_json(cuts), top_share).first()
+    all_cuts = F.to_json(F.sort_array(F.flatten(F.collect_list("cuts"))))
+    cuts, top_share = per_series.agg(all_cuts, F.max("size") / F.sum("size")).first()
     # A series is hot if it alone would be over half of a task's fair share.
-    return Slices(layout, json.loads(cuts), (top_share or 0) * total > max(few_rows, total / tasks / 2))
+    return Slices(layout, json.loads(cuts), (top_share or 0) * tasks > 1 / 2)
 
 
 def with_slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:

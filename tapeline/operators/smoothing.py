@@ -5,21 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_WIDENING = 4
+
 
 def decayed_sums(
-    rows: DataFrame, by: Sequence[str], block: str, order: str, **terms: tuple[Column, float]
+    rows: DataFrame, by: Sequence[str], block: str, order: str, block_rows: int, **terms: tuple[Column, float]
 ) -> DataFrame:
     """For each ``name=(term, decay)``, add the series ``y[i] = decay * y[i - 1] + term[i]`` that starts from 0.
 
-    The recursion is linear, so each block is solved as if it started from 0, and what it inherits is added
-    afterwards. Only one row per block takes part in the sequential step. Blocks must be short enough for
-    ``decay ** -length`` to stay well within a double.
+    The recursion is linear, so each block, of ``block_rows`` rows at most, is solved as if it started from 0, and what
+    it inherits is added afterwards. Only one row per block takes part in the sequential step.
     """
-    so_far = Window.partitionBy(*by, block).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    step = F.col("_step")
-    local = rows.withColumn("_step", F.row_number().over(so_far)).withColumns(
-        {name: decay**step * F.sum(term * decay**-step).over(so_far) for name, (term, decay) in terms.items()}
-    )
+    in_block, step = Window.partitionBy(*by, block).orderBy(order), F.col("_step")
+    local = rows.withColumns({"_step": F.row_number().over(in_block)} | {name: term for name, (term, _) in terms.items()})
+    # Each pass widens what a sum covers. Terms are only ever scaled down, so a finite series cannot overflow.
+    covered = 1
+    while covered < block_rows:
+        lags = range(covered, min(covered * _WIDENING, block_rows), covered)
+        local = local.withColumns({
+            name: sum((decay**lag * F.lag(name, lag, 0.0).over(in_block) for lag in lags), F.col(name))
+            for name, (_, decay) in terms.items()
+        })
+        covered *= _WIDENING
 
     ends = local.groupBy(*by, block).agg(F.max(step).alias("_step"), *[F.max_by(n, step).alias(n) for n in terms])
     chained = ends.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct(block, "_step", *terms))).alias("_ends"))

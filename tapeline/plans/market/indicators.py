@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import MINUTE, utc_date
+from tapeline.functions.times import DAY, MINUTE, utc_date
 from tapeline.operators.bars import closes
 from tapeline.operators.smoothing import decayed_sums
 from tapeline.operators.ticks import read_trades
@@ -30,7 +30,7 @@ def chart_indicators(trades: DataFrame) -> DataFrame:
         "loss": average(F.greatest(-change, F.lit(0.0)), 1 / 14, 2),
     }
     rsi = 100 * F.try_divide("gain", F.col("gain") + F.col("loss"))
-    return decayed_sums(minutes, ["product_id"], "day", "bar_start", **averages).select(
+    return decayed_sums(minutes, ["product_id"], "day", "bar_start", DAY // MINUTE, **averages).select(
         "product_id", F.col("bar_start").alias("minute_start"), "close_price", "ema_12", "ema_26", rsi.alias("rsi_14")
     )
 

@@ -8,7 +8,6 @@ from tapeline.operators.bars import closes
 from tapeline.operators.joins import lookup_table
 from tapeline.operators.ordered import Measure, running
 from tapeline.operators.quantiles import with_median
-from tapeline.operators.slices import find_slices
 from tapeline.operators.ticks import TRADE_ORDER, read_trades, staged
 from tapeline.sources.storage import materialize
 from tapeline.sql_fragments import CLEAN_TRADES_SQL
@@ -61,10 +60,9 @@ def suspect_prints(trades: DataFrame, min_score: float = OUTLIER_SCORE, min_trad
     """Trades priced far from their product's median of the hour, measured in median absolute deviations."""
     hour = ["hour_start", "product_id"]
     hourly = materialize(trades.select("tick_id", "product_id", floor_time("ts_event", HOUR).alias(hour[0]), "price"))
-    split = find_slices(hourly, ["price"], hour).has_hot_series
-    centred = with_median(hourly, hour, "price", "tick_id", "median_price", split)
+    centred = with_median(hourly, hour, "price", "tick_id", "median_price")
     centred = centred.withColumn("deviation", F.abs(F.col("price") - F.col("median_price")))
-    spread = with_median(centred, hour, "deviation", "tick_id", "mad", split)
+    spread = with_median(centred, hour, "deviation", "tick_id", "mad")
 
     score = F.try_divide(MAD_SCALE * F.col("deviation"), "mad")
     suspect = spread.where((F.col("row_count") >= min_trades) & (score > min_score))

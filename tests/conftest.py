@@ -4,7 +4,6 @@ from pathlib import Path
 import pytest
 
 from tapeline import schemas
-from tapeline.operators.slices import UNSLICED_ROWS
 from tapeline.session import build_session
 from tests import awkward
 from tests.rows import add_file
@@ -25,8 +24,6 @@ def spark(tmp_path_factory):
         "spark.sql.streaming.checkpointFileManagerClass": (
             "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
         ),
-        # However small the tables, hot series are sliced as they are at scale.
-        UNSLICED_ROWS: "0",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC and not by whole hours, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -12,7 +12,7 @@ from tapeline.functions.times import SECOND
 from tapeline.operators.as_of import as_of
 from tapeline.operators.ordered import Measure, Span, row_count, running
 from tapeline.operators.quantiles import exact_percentiles, with_median
-from tapeline.operators.slices import SLICE, UNSLICED_ROWS, find_slices, with_slice
+from tapeline.operators.slices import SLICE, find_slices, with_slice
 from tapeline.operators.smoothing import decayed_sums
 from tapeline.operators.trailing import trailing
 from tests.compare import assert_same_rows, rows_of
@@ -35,7 +35,7 @@ SHAPES = {
     "short series": make_rows([str(key) for key in range(60)], 0),
     "hot key": make_rows(["hot", "hot", "hot", "cold", None], 0),
     "hot instant": make_rows(["hot", "hot", "cold"], 0.6),
-    "too few to slice": make_rows(["warm", "warm", "cold"], 0.3),
+    "hot handful": make_rows(["hot", "hot", "cold"], 0.3)[:5],
 }
 
 
@@ -50,10 +50,8 @@ def rows(shape) -> list[tuple]:
 
 
 @pytest.fixture
-def shuffled(spark, shape, rows):
-    session = spark.newSession()
-    session.conf.set(UNSLICED_ROWS, 10 * SIZE if shape == "too few to slice" else 0)
-    return tuples(session, LAYOUT, random.Random(1).sample(rows, len(rows)))
+def shuffled(spark, rows):
+    return tuples(spark, LAYOUT, random.Random(1).sample(rows, len(rows)))
 
 
 @pytest.mark.parametrize("shape", ["hot key", "hot instant"])
@@ -67,6 +65,12 @@ def test_a_series_is_hot_if_it_would_hold_up_the_other_tasks(shuffled, shape):
     assert find_slices(shuffled, ORDER, ["key"]).has_hot_series == shape.startswith("hot")
 
 
+def test_a_sample_sorted_by_many_tasks_gives_slices_as_even(spark, monkeypatch):
+    monkeypatch.setattr("tapeline.operators.slices._SAMPLES_PER_TASK", 100)
+    numbers = [number for _, number in sorted(rows_of(with_slice(spark.range(5000), ["id"])))]
+    assert numbers == sorted(numbers) and max(Counter(numbers).values()) < 600
+
+
 def test_slices_put_nulls_first_and_nan_last(spark):
     ascending = [None] * 5 + [-math.inf, *map(float, range(200)), math.inf] + [math.nan] * 20
     sliced = with_slice(tuples(spark, "id int, value double", list(enumerate(ascending))), ["value", "id"])
@@ -120,10 +124,9 @@ def test_percentiles_are_values_at_rounded_up_positions(shuffled, rows):
     assert_same_rows(rows_of(exact_percentiles(shuffled, ["key"], "value", "id", low=0, p95=95, high=100)), expected)
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_the_median_is_the_lower_middle_value(spark, split):
+def test_the_median_is_the_lower_middle_value(spark):
     values = tuples(spark, "key int, id int, value int", [(1, 1, 9), (1, 2, 2), (1, 3, 5), (1, 4, 7), (2, 5, 3)])
-    medians = with_median(values, ["key"], "value", "id", "median", split)
+    medians = with_median(values, ["key"], "value", "id", "median")
     assert_same_rows(rows_of(medians, "key", "row_count", "median"), [(1, 4, 5)] * 4 + [(2, 1, 3)])
 
 
@@ -134,4 +137,4 @@ def test_decayed_sums_carry_over_from_block_to_block(spark):
         so_far[key] = 0.9 * so_far[key] + term
         expected.append((key, block, step, term, so_far[key]))
     series = tuples(spark, "key int, block int, step int, term double", terms)
-    assert_same_rows(rows_of(decayed_sums(series, ["key"], "block", "step", y=(F.col("term"), 0.9))), expected)
+    assert_same_rows(rows_of(decayed_sums(series, ["key"], "block", "step", 7, y=(F.col("term"), 0.9))), expected)
