@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import DAY, MINUTE, floor_time, utc_date
 from tapeline.operators.bars import bar_state, closes, merged_bar_state, ohlcv
-from tapeline.operators.ordered import Measure, Span, running
+from tapeline.operators.exact_shares import with_part_number
 from tapeline.operators.ticks import TRADE_ORDER, read_trades, staged
 from tapeline.sources.storage import materialize, scratch_folder, write_table
 from tapeline.sql_fragments import CLEAN_TRADES_SQL
@@ -15,7 +15,6 @@ from tapeline.sql_fragments import CLEAN_TRADES_SQL
 BAR_MINUTES = (1, 5, 60, 1440)
 VOLUME_BARS_PER_DAY = 50
 _DAY_MINUTES = DAY // MINUTE
-_LARGEST_EXACT_SIZE = 9e19
 
 
 def time_bars(trades: DataFrame, bar_minutes: Sequence[int] = BAR_MINUTES) -> DataFrame:
@@ -62,16 +61,12 @@ def unbroken_closes(trades: DataFrame) -> DataFrame:
 def equal_volume_bars(trades: DataFrame, bars_per_day: int = VOLUME_BARS_PER_DAY) -> DataFrame:
     """Cut each product's day into bars of about equal volume. Trades are not split, so numbers may be skipped.
 
-    Volume is counted in whole hundred-millionths, so that a trade's bar does not depend on summation order. For
-    this purpose only, an absurd size counts as ``_LARGEST_EXACT_SIZE`` instead of failing the job.
+    Volume is counted exactly, in whole hundred-millionths, so that a trade's bar does not depend on summation order.
     """
-    size = F.least("size", F.lit(_LARGEST_EXACT_SIZE)).cast("decimal(28, 8)")
-    units = F.greatest((size * 10**8).cast("decimal(28, 0)"), F.lit(1))
+    day = ["product_id", "trade_date"]
     daily = staged(trades, "size", "is_buy").withColumn("trade_date", utc_date("ts_event"))
-    sums = {"earlier": Measure(F.sum, units, Span.BEFORE), "whole_day": Measure(F.sum, units, Span.WHOLE)}
-    placed = running(daily, ["product_id", "trade_date"], TRADE_ORDER, **sums)
-    bar_no = F.expr(f"coalesce(earlier, 0) * {bars_per_day:d} div whole_day").cast("int").alias("bar_no")
-    return placed.groupBy("product_id", "trade_date", bar_no).agg(
+    placed = with_part_number(daily, day, TRADE_ORDER, "size", bars_per_day, "bar_no")
+    return placed.groupBy(*day, "bar_no").agg(
         F.min("ts_event").alias("first_time"),
         F.max("ts_event").alias("last_time"),
         F.max_by("price", F.struct(*TRADE_ORDER)).alias("close_price"),

@@ -75,6 +75,26 @@ def test_volume_bars_are_cut_exactly_and_survive_an_absurd_size(spark):
     assert_same_rows(rows_of(bars, "product_id", "bar_no", "trades"), expected)
 
 
+def test_volume_bars_weigh_huge_sizes_against_each_other_and_against_tiny_ones(spark):
+    days = {
+        "AAA-USD": ([1e20, 9e20, 1.0], [0, 4, 49]),
+        "BBB-USD": ([1e300, 1e300], [0, 25]),
+        "CCC-USD": ([1e300, 1e300, 1e-30], [0, 24, 49]),
+        "DDD-USD": ([6e9, 6e9, 1.2e10], [0, 12, 25]),
+    }
+    sizes = [(product, size) for product, (own, _) in days.items() for size in own]
+    ticks = [tick(n, n, product_id=product, size=size) for n, (product, size) in enumerate(sizes)]
+    bars = rows_of(equal_volume_bars(clean_trades(table(spark, "trade_ticks", ticks))), "product_id", "bar_no")
+    assert_same_rows(bars, [(product, bar_no) for product, (_, numbers) in days.items() for bar_no in numbers])
+
+
+def test_an_average_stays_finite_and_recovers_after_a_huge_price(spark, tmp_path):
+    prices = [1e250 if minute == 1400 else 100.0 for minute in range(6000)]
+    add_file(tmp_path, "trade_ticks", [tick(n, 60 * n, price=price) for n, price in enumerate(prices)])
+    averages = [row[1] for row in sorted(rows_of(ema_rsi_indicators(spark, tmp_path), "minute_start", "ema_12"))]
+    assert averages == pytest.approx(list(accumulate(prices, lambda average, price: (11 * average + 2 * price) / 13)))
+
+
 def test_conversion_takes_the_shortest_chain_in_either_direction(spark):
     prices = {"A-USD": 2.0, "B-USD": 4.0, "B-C": 8.0, "C-A": 3.0, "D-C": 5.0, "X-Y": 1.0}
     ticks = [tick(n, product_id=product, price=price) for n, (product, price) in enumerate(prices.items())]
