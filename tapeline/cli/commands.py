@@ -24,7 +24,7 @@ from tapeline.sources.frames import stream_frame_lines, stream_frame_tables
 from tapeline.sources.products import read_product_list
 from tapeline.sources.publishers import batch_name, open_publisher
 from tapeline.sources.tables import read_bronze, stream_table
-from tapeline.sources.topics import EARLIEST, KafkaTopic, Topic, open_topic
+from tapeline.sources.topics import EARLIEST, Topic, open_topic
 from tapeline.streaming import landing
 from tapeline.streaming.feed import run_feed
 from tapeline.streaming.quote_views import latest_quotes_job, quote_check_job
@@ -33,10 +33,6 @@ from tapeline.streaming.silver import run_silver
 from tapeline.streaming.topic_views import reject_rate_job, sliding_vwap_job
 from tapeline.streaming.trade_views import bursts_job, minute_bars_job, unique_trades_job
 
-# A backfill is always capped, so that it leaves room for the live job. These are the caps if none is given.
-BACKFILL_MESSAGES = 10_000_000
-BACKFILL_FILES = 1_000
-
 # Each live view's job, and the tables that it reads as streams.
 LIVE_VIEWS = {
     "unique-trades": (unique_trades_job, ["trade_ticks"]),
@@ -111,10 +107,7 @@ def land(spark: SparkSession, args: Namespace) -> None:
 @command(_LANDING)
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Land everything that the raw topic retains in new tables, at a limited rate, and stop."""
-    topic = _raw_topic(args)
-    default_cap = BACKFILL_MESSAGES if isinstance(topic, KafkaTopic) else BACKFILL_FILES
-    cap = default_cap if args.batch_cap is None else args.batch_cap
-    landing.backfill(spark, topic, _landing_paths(args), batch_cap=cap, **_lineage(args))
+    landing.backfill(spark, _raw_topic(args), _landing_paths(args), batch_cap=args.batch_cap, **_lineage(args))
 
 
 @command("--bronze --quarantine --save-to")
@@ -123,12 +116,13 @@ def positions(spark: SparkSession, args: Namespace) -> None:
     _present(reached_positions(landing.read_routes(spark, args.bronze, args.quarantine)), args)
 
 
-@command(_LANDING, "--positions --output")
+@command(_LANDING, "--positions --partitions --output")
 def resume(spark: SparkSession, args: Namespace) -> None:
     """Land from recorded positions after the checkpoints were lost, and report the offsets that are gone."""
     positions = spark.read.schema(schemas.SINK_POSITION).parquet(args.positions)
     settings = {"batch_cap": args.batch_cap, **_lineage(args)}
-    report = resume_landing(spark, _raw_topic(args), positions, _landing_paths(args), args.output, **settings)
+    topic = open_topic(args.read_from, args.topic, args.partitions)
+    report = resume_landing(spark, topic, positions, _landing_paths(args), args.output, **settings)
     report.orderBy(F.desc("lost_offsets")).show(truncate=False)
 
 

@@ -27,11 +27,12 @@ OPTIONS = {
     "--dead-letter-topic": _optional("the topic of rejected trades", schemas.DEAD_LETTER_TOPIC),
     "--parking-topic": _optional("the topic of trades that were rejected again", schemas.PARKING_TOPIC),
     "--silver-topic": _optional("the topic of checked trades", schemas.SILVER_TOPIC),
+    "--partitions": _optional("the Kafka topic's partitions, if the last ones may never have been read", 1, type=int),
     # Streams.
     "--checkpoints": _required("the folder in which the job keeps its progress"),
     "--start": _optional("where a job without checkpoints begins", LATEST, choices=[EARLIEST, LATEST]),
     "--interval": _optional(f"the time between batches, or '{CATCH_UP}' to stop when idle", DEFAULT_INTERVAL),
-    "--batch-cap": {"type": int, "metavar": "N", "help": "the most Kafka messages, or files, that one batch takes"},
+    "--batch-cap": {"type": int, "metavar": "N", "help": "the most Kafka messages, or bytes of files, in one batch"},
     "--source-name": _optional("the name that rows are stamped with", schemas.DEFAULT_SOURCE),
     "--clock": _optional("stamp rows with the real time, or with their input's", "real", choices=["real", "input"]),
     # Tables.

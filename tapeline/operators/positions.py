@@ -10,11 +10,16 @@ from tapeline.schemas import PARTITION
 SINK_PARTITION = ["sink", *PARTITION]
 
 
+def committed_offsets(positions: DataFrame) -> DataFrame:
+    """Per sink and partition, ``committed``: the first offset that no completed batch has read."""
+    completed = positions.where(F.col("is_committed") & F.col("sink").isin(*ROUTES))
+    return completed.groupBy(*SINK_PARTITION).agg(F.max("end_offset").alias("committed"))
+
+
 def with_committed_offset(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Each message once per ``sink``, with ``committed``: the first offset that it has not read there, or null."""
-    committed = positions.where("is_committed").groupBy(*SINK_PARTITION).agg(F.max("end_offset").alias("committed"))
     per_sink = messages.withColumn("sink", F.explode(F.lit(list(ROUTES))))
-    return per_sink.join(lookup_table(committed), SINK_PARTITION, "left")
+    return per_sink.join(lookup_table(committed_offsets(positions)), SINK_PARTITION, "left")
 
 
 def is_unread() -> Column:

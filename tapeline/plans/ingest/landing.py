@@ -5,29 +5,43 @@ from pyspark.sql import functions as F
 
 from tapeline.operators import bronze
 from tapeline.sources.storage import scratch_folder
-from tapeline.sources.tables import read_table, table_path
+from tapeline.sources.tables import table_path
 from tapeline.sources.topics import EARLIEST, ParquetTopic
 from tapeline.sql_fragments import LANDED_SQL
-from tapeline.streaming.landing import LandingPaths, land, read_landed
+from tapeline.streaming.landing import LandingPaths, backfill, land, read_landed
 from tapeline.streaming.runner import CATCH_UP
 
 
-def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_stream_ingest(spark: SparkSession, data_dir: str, batch_cap: int | None = None) -> DataFrame:
     """Land the raw topic as a stream and return the bronze and quarantine tables, one row per message."""
     paths = LandingPaths.under(scratch_folder(spark, "landing"))
     topic = ParquetTopic(table_path(data_dir, "raw_messages"))
-    land(spark, topic, paths, start=EARLIEST, interval=CATCH_UP, clock=F.col("kafka_timestamp"))
+    land(spark, topic, paths, start=EARLIEST, batch_cap=batch_cap, interval=CATCH_UP, clock=F.col("kafka_timestamp"))
     return read_landed(spark, paths)
 
 
+def bronze_backfill(spark: SparkSession, data_dir: str, batch_cap: int | None = None) -> DataFrame:
+    """Rebuild bronze and quarantine from the earliest offset at a limited rate, and summarize the new tables."""
+    paths = LandingPaths.under(scratch_folder(spark, "backfill"))
+    topic = ParquetTopic(table_path(data_dir, "raw_messages"))
+    backfill(spark, topic, paths, batch_cap=batch_cap, clock=F.col("kafka_timestamp"))
+    return bronze.table_summary(read_landed(spark, paths), "route", "ingest_date").drop("offsets")
+
+
 def count_by_symbol(landed: DataFrame) -> DataFrame:
     """Messages per route and symbol. Symbols are taken as sent, so misspelt ones show up as rows of their own."""
     return landed.groupBy("route", "symbol").agg(F.count("*").alias("messages"))
 
 
 def landing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the messages that reach bronze, per symbol, and those that reach quarantine."""
-    return count_by_symbol(bronze.routed(bronze.with_lineage(read_table(spark, data_dir, "raw_messages"))))
+    """Land the raw topic, and count in the written tables the messages of each symbol and those in quarantine."""
+    return count_by_symbol(bronze_stream_ingest(spark, data_dir))
 
 
 LANDING_SUMMARY_SQL = f"SELECT route, symbol, count(*) AS messages FROM ({LANDED_SQL}) GROUP BY ALL"
+
+BRONZE_BACKFILL_SQL = f"""
+    SELECT route, ingest_date, kafka_topic, kafka_partition, count(*) AS messages, min(kafka_offset) AS first_offset,
+        max(kafka_offset) AS last_offset, count(event_time) AS timed
+    FROM ({LANDED_SQL}) GROUP BY ALL
+"""

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tapeline import schemas
 from tapeline.operators.bronze import BRONZE, ROUTES
 from tapeline.operators.joins import broadcast_if_small
-from tapeline.operators.positions import SINK_PARTITION, is_unread, with_committed_offset
+from tapeline.operators.ordered import Measure, Span, row_count, running
+from tapeline.operators.positions import SINK_PARTITION, committed_offsets
 from tapeline.schemas import PARTITION, POSITION
 from tapeline.sources.loads import LoadTable
 from tapeline.sources.storage import materialize, scratch_folder
@@ -20,30 +21,44 @@ from tapeline.streaming.runner import CATCH_UP
 def reached_positions(landed: DataFrame) -> DataFrame:
     """The positions that landed rows with their ``route`` prove their sinks to have reached, batch by batch.
 
-    Rows of one ingest time are one batch, numbered by that time. A sink may have read further, but only over messages
-    of the other route, so it loses and repeats nothing by resuming here.
+    Rows of one ingest time are one batch, numbered by that time. A batch lists every partition that its sink has read
+    by then, and a position never falls, even where old messages were landed again. A sink may have read further, but
+    only over messages of the other route, so it loses and repeats nothing by resuming here.
     """
-    batches = landed.groupBy(F.col("route").alias("sink"), F.col("ingest_time").alias("batch_time"), *PARTITION)
-    ends = batches.agg((F.max("kafka_offset") + 1).alias("end_offset"))
-    return ends.select(F.unix_micros("batch_time").alias("batch_id"), "*", F.lit(True).alias("is_committed"))
+    touched = landed.groupBy(F.col("route").alias("sink"), F.col("ingest_time").alias("batch_time"), *PARTITION)
+    touched = materialize(touched.agg((F.max("kafka_offset") + 1).alias("batch_end")))
+    batches = materialize(touched.select("sink", "batch_time").distinct())
+    batches = materialize(running(batches, ["sink"], ["batch_time"], turn=row_count(), turns=row_count(Span.WHOLE)))
+
+    progress = {"end_offset": Measure(F.max, "batch_end"), "next_turn": Measure(F.min, "turn", Span.AFTER)}
+    reached = running(materialize(touched.join(batches, ["sink", "batch_time"])), SINK_PARTITION, ["turn"], **progress)
+    standing = F.explode(F.sequence("turn", F.coalesce(F.col("next_turn") - 1, "turns"))).alias("turn")
+    carried = reached.select(*SINK_PARTITION, "end_offset", standing).join(batches, ["sink", "turn"])
+    batch_id, is_committed = F.unix_micros("batch_time").alias("batch_id"), F.lit(True).alias("is_committed")
+    return carried.select(batch_id, "sink", "batch_time", *PARTITION, "end_offset", is_committed)
 
 
 def pending_ranges(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Per sink and partition, the offsets still to be read and the number of messages that the topic has in them.
 
-    A sink starts at its last committed position, or else at the partition's first message.
+    A sink starts at its last committed position, or else at the partition's first message. A partition that has a
+    position but no message any more is included, with ``is_retained`` false. The messages are scanned once.
     """
-    start = F.coalesce("committed", F.min("kafka_offset"))
-    return (
-        with_committed_offset(messages, positions)
-        .groupBy(*SINK_PARTITION, "committed")
-        .agg(
-            start.alias("start_offset"),
-            F.greatest(start, F.max("kafka_offset") + 1).alias("next_offset"),
-            F.count_if(is_unread()).alias("messages_read"),
-        )
-        .drop("committed")
-    )
+    by_sink = [F.max(F.when(F.col("sink") == sink, F.col("committed"))).alias(sink) for sink in ROUTES]
+    committed = materialize(committed_offsets(positions).groupBy(*PARTITION).agg(*by_sink))
+    offset = F.col("kafka_offset")
+    unread = [F.count_if(offset >= F.coalesce(sink, offset)).alias(f"unread_by_{sink}") for sink in ROUTES]
+    retained = messages.join(broadcast_if_small(committed), PARTITION, "left").groupBy(*PARTITION)
+    retained = retained.agg(F.min(offset).alias("first"), (F.max(offset) + 1).alias("end"), *unread)
+
+    def pending(sink: str) -> Column:
+        start, count = F.coalesce(sink, "first"), F.coalesce(f"unread_by_{sink}", F.lit(0))
+        columns = {"start_offset": start, "next_offset": F.greatest(start, "end"), "messages_read": count}
+        return F.struct(F.lit(sink).alias("sink"), *[column.alias(name) for name, column in columns.items()])
+
+    partitions = retained.join(committed, PARTITION, "full").withColumn("is_retained", F.col("first").isNotNull())
+    ranges = partitions.select(*PARTITION, F.inline(F.array(*map(pending, ROUTES))), "is_retained")
+    return ranges.dropna(subset="start_offset")
 
 
 def resume_landing(
@@ -61,7 +76,9 @@ def resume_landing(
 
     Offsets that the broker no longer has are passed over. The live job can take over the new checkpoints.
     """
-    ranges = materialize(pending_ranges(topic.read(spark), positions))
+    read_by_all = F.when(F.count("*") == len(ROUTES), F.min("committed")).alias("start_offset")
+    behind = committed_offsets(positions).groupBy(*PARTITION).agg(read_by_all).dropna()
+    ranges = materialize(pending_ranges(topic.positions(spark, behind), positions))
     starts = {route: ranges.where(F.col("sink") == route) for route in ROUTES}
     settings = {"source_name": source_name, "batch_cap": batch_cap, "clock": clock}
     land(spark, topic, paths, start=starts, interval=CATCH_UP, **settings)
@@ -79,7 +96,7 @@ def resume_landing(
     in_range = written.join(broadcast_if_small(ranges), SINK_PARTITION).where("kafka_offset < next_offset")
     landed = in_range.groupBy(*SINK_PARTITION).agg(F.count("*").alias("landed"))
     lost = F.col("next_offset") - F.col("start_offset") - F.col("messages_read")
-    report = ranges.join(landed, SINK_PARTITION, "left")
+    report = ranges.where("is_retained").drop("is_retained").join(landed, SINK_PARTITION, "left")
     return report.withColumns({"landed": F.coalesce("landed", F.lit(0)), "lost_offsets": lost})
 
 
@@ -98,9 +115,10 @@ def landed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LANDED_POSITIONS_SQL = """
-    SELECT epoch_us(ingest_time) AS batch_id, 'bronze' AS sink, ingest_time AT TIME ZONE 'UTC' AS batch_time,
+    SELECT epoch_us(batch) AS batch_id, 'bronze' AS sink, batch AT TIME ZONE 'UTC' AS batch_time,
         kafka_topic, kafka_partition, max(kafka_offset) + 1 AS end_offset, true AS is_committed
-    FROM bronze_history GROUP BY ingest_time, kafka_topic, kafka_partition
+    FROM bronze_history JOIN (SELECT DISTINCT ingest_time AS batch FROM bronze_history) ON ingest_time <= batch
+    GROUP BY batch, kafka_topic, kafka_partition
 """
 
 BRONZE_RESUME_AFTER_LOSS_SQL = f"""

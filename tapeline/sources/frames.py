@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline import schemas
-from tapeline.sources.tables import stream_parquet
+from tapeline.sources.tables import file_stream, stream_parquet
 
 
-def stream_frame_tables(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_frame_tables(spark: SparkSession, path: str, bytes_per_batch: int | None = None) -> DataFrame:
     """Frames captured as Parquet, with their own numbers and arrival times."""
-    return stream_parquet(spark, path, schemas.FRAME, files_per_batch)
+    return stream_parquet(spark, path, schemas.FRAME, bytes_per_batch)
 
 
-def stream_frame_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_frame_lines(spark: SparkSession, folder: str, bytes_per_batch: int | None = None) -> DataFrame:
     """Frames captured one per line. A frame arrives when its file does, and its id is a hash of both."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-    return reader.text(folder).select(
+    return file_stream(spark, bytes_per_batch).text(folder).select(
         F.xxhash64("_metadata.file_path", "value").alias("frame_id"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("frame_text"),

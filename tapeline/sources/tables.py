@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tapeline import schemas
@@ -22,18 +23,21 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.BRONZE).parquet(path).select(*schemas.BRONZE.names)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, name), schemas.TABLES[name], files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None) -> DataFrame:
+    return stream_parquet(spark, table_path(data_dir, name), schemas.TABLES[name], bytes_per_batch)
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None, **options: str
+    spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int | None = None, **options: str
 ) -> DataFrame:
     """Stream the files that are at ``path`` now and those that arrive later."""
-    reader = spark.readStream.schema(schema).options(**options)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, bytes_per_batch).schema(schema).options(**options)
     if storage.is_file(spark, path):
         # The file source wants a folder or a pattern, so a lone file is named by a pattern that only it matches.
         path = re.sub(r"(.)$", r"[\1]", path)
     return reader.parquet(path)
+
+
+def file_stream(spark: SparkSession, bytes_per_batch: int | None) -> DataStreamReader:
+    """A reader whose batches take whole files up to the given size, and one file at least."""
+    return spark.readStream.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else spark.readStream

@@ -5,16 +5,16 @@ It only matters to a stream without a checkpoint.
 """
 
 import json
-from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline import schemas
 from tapeline.operators.joins import broadcast_if_small
-from tapeline.schemas import PARTITION
+from tapeline.schemas import PARTITION, POSITION
 from tapeline.settings import require
 from tapeline.sources.storage import materialize
 from tapeline.sources.tables import stream_parquet
@@ -23,17 +23,25 @@ EARLIEST = "earliest"
 LATEST = "latest"
 KAFKA_SCHEME = "kafka://"
 ORIGIN_HEADER = "origin"
+# The offset by which Kafka means a partition's earliest.
+_EARLIEST_OFFSET = -2
 
 Start = str | DataFrame
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a Kafka cluster. Needs the ``spark-sql-kafka-0-10`` package."""
+    """A topic on a Kafka cluster. Needs the ``spark-sql-kafka-0-10`` package.
+
+    A start from a table of offsets must cover every partition. Those that the table lacks start at their earliest
+    offset; if they may include the last ones, ``partitions`` has to give their number.
+    """
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    partitions: int = 1
+    backfill_cap: ClassVar[int] = 10_000_000
 
     def __post_init__(self):
         require(servers=self.servers, topic=self.name)
@@ -43,8 +51,11 @@ class KafkaTopic:
 
         The topic itself changes between two scans, which would skew any plan that reads its input more than once.
         """
-        rows = spark.read.format("kafka").options(**self.reader_options(spark, EARLIEST)).load()
-        return materialize(from_kafka_rows(rows))
+        return materialize(self._scan(spark, EARLIEST))
+
+    def positions(self, spark: SparkSession, start: Start = EARLIEST) -> DataFrame:
+        """The positions of the retained messages from ``start`` on. Nothing is stored, so scan them only once."""
+        return self._scan(spark, start).select(*POSITION)
 
     def stream(self, spark: SparkSession, start: Start = EARLIEST, batch_cap: int | None = None) -> DataFrame:
         """The messages from ``start`` on, at most ``batch_cap`` of them per micro-batch."""
@@ -59,7 +70,7 @@ class KafkaTopic:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": start if isinstance(start, str) else _offsets_json(start),
+            "startingOffsets": start if isinstance(start, str) else self._offsets_json(start),
             "failOnDataLoss": "false",
             "includeHeaders": "true",
             # Keying by product fills partitions unevenly; this cuts the full ones into several tasks.
@@ -69,6 +80,15 @@ class KafkaTopic:
             options["maxOffsetsPerTrigger"] = str(batch_cap)
         return options | dict(self.options)
 
+    def _scan(self, spark: SparkSession, start: Start) -> DataFrame:
+        return from_kafka_rows(spark.read.format("kafka").options(**self.reader_options(spark, start)).load())
+
+    def _offsets_json(self, start: DataFrame) -> str:
+        known = dict(start.where(F.col("kafka_topic") == self.name).select("kafka_partition", "start_offset").collect())
+        numbers = range(max(self.partitions, max(known, default=0) + 1))
+        offsets = {partition: known.get(partition, _EARLIEST_OFFSET) for partition in numbers}
+        return json.dumps({self.name: offsets}) if known else EARLIEST
+
 
 @dataclass(frozen=True)
 class ParquetTopic:
@@ -76,6 +96,7 @@ class ParquetTopic:
 
     path: str
     name: str | None = None
+    backfill_cap: ClassVar[int] = 2**30
 
     def __post_init__(self):
         require(path=self.path)
@@ -83,8 +104,12 @@ class ParquetTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return self._own(spark.read.schema(schemas.MESSAGE).parquet(self.path, recursiveFileLookup=True))
 
+    def positions(self, spark: SparkSession, start: Start = EARLIEST) -> DataFrame:
+        """The positions of all messages. They are read without the values, so those before ``start`` cost little."""
+        return self.read(spark).select(*POSITION)
+
     def stream(self, spark: SparkSession, start: Start = EARLIEST, batch_cap: int | None = None) -> DataFrame:
-        """The messages from ``start`` on, at most ``batch_cap`` files per micro-batch. Expired files are skipped."""
+        """The messages from ``start`` on, in batches of up to ``batch_cap`` bytes. Expired files are skipped."""
         options = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
         messages = self._own(stream_parquet(spark, self.path, schemas.MESSAGE, batch_cap, **options))
         start = self.pin(spark, start)
@@ -106,10 +131,10 @@ class ParquetTopic:
 Topic = KafkaTopic | ParquetTopic
 
 
-def open_topic(location: str, name: str) -> Topic:
+def open_topic(location: str, name: str, partitions: int = 1) -> Topic:
     """The topic of that name at ``kafka://host:port`` or in a Parquet folder."""
     if location.startswith(KAFKA_SCHEME):
-        return KafkaTopic(location.removeprefix(KAFKA_SCHEME), name)
+        return KafkaTopic(location.removeprefix(KAFKA_SCHEME), name, partitions=partitions)
     return ParquetTopic(location, name)
 
 
@@ -121,10 +146,3 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
         *[F.col(name).alias(f"kafka_{name}") for name in envelope],
         F.get(origins, 0)["value"].cast("string").alias("origin"),
     )
-
-
-def _offsets_json(start: DataFrame) -> str:
-    offsets = defaultdict(dict)
-    for topic, partition, offset in start.select(*schemas.START_OFFSET.names).collect():
-        offsets[topic][partition] = offset
-    return json.dumps(offsets, sort_keys=True)

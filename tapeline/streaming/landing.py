@@ -83,7 +83,7 @@ def backfill(
     topic: Topic,
     paths: LandingPaths,
     *,
-    batch_cap: int,
+    batch_cap: int | None = None,
     source_name: str = schemas.DEFAULT_SOURCE,
     clock: Column | None = None,
     stop: threading.Event | None = None,
@@ -91,14 +91,16 @@ def backfill(
     """Land everything that the topic still retains, in capped batches, and stop when caught up.
 
     The folders must be new, or those of an interrupted backfill. A live job's are refused: its checkpoints would
-    override the start at the earliest offset.
+    override the start at the earliest offset. The default cap is the topic's ``backfill_cap``, which is fixed, so a
+    longer backlog takes more batches and not larger ones.
     """
     mark = f"{paths.checkpoints}/backfill"
     folders = (paths.bronze, paths.quarantine, paths.checkpoints)
     if not storage.exists(spark, mark) and any(storage.entry_names(spark, folder) for folder in folders):
         raise SettingError("a backfill needs folders of its own, but these are in use")
     storage.make_folder(spark, mark)
-    settings = {"source_name": source_name, "batch_cap": batch_cap, "clock": clock, "stop": stop}
+    cap = topic.backfill_cap if batch_cap is None else batch_cap
+    settings = {"source_name": source_name, "batch_cap": cap, "clock": clock, "stop": stop}
     return land(spark, topic, paths, start=EARLIEST, interval=CATCH_UP, **settings)
 
 

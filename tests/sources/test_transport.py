@@ -34,6 +34,13 @@ def test_a_kafka_stream_can_start_at_recorded_offsets(spark):
     assert KafkaTopic(SERVERS, "raw").reader_options(spark, start)["startingOffsets"] == '{"raw": {"0": 5, "1": 70}}'
 
 
+def test_a_kafka_stream_names_the_partitions_that_have_no_recorded_offset(spark):
+    start = tuples(spark, schemas.START_OFFSET.simpleString(), [("raw", 0, 3), ("raw", 2, 3), ("other", 1, 9)])
+    offsets = KafkaTopic(SERVERS, "raw", partitions=4).reader_options(spark, start)["startingOffsets"]
+    assert offsets == '{"raw": {"0": 3, "1": -2, "2": 3, "3": -2}}'
+    assert KafkaTopic(SERVERS, "new").reader_options(spark, start)["startingOffsets"] == "earliest"
+
+
 def test_the_kafka_producer_is_idempotent_and_waits_for_all_replicas():
     options = KafkaPublisher(SERVERS).writer_options()
     assert {"kafka.acks": "all", "kafka.enable.idempotence": "true"}.items() <= options.items()

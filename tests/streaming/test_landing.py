@@ -10,8 +10,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tapeline.plans.ingest.landing import bronze_stream_ingest
-from tapeline.plans.ingest.recovery import resume_landing
+from tapeline.operators import bronze
+from tapeline.plans.ingest.landing import bronze_stream_ingest, landing_summary
+from tapeline.plans.ingest.recovery import pending_ranges, reached_positions, resume_landing
 from tapeline.settings import SettingError
 from tapeline.sources.tables import table_path
 from tapeline.sources.topics import EARLIEST, ParquetTopic
@@ -20,7 +21,7 @@ from tapeline.streaming.landing import LandingPaths, backfill, land, read_landed
 from tapeline.streaming.runner import CATCH_UP, run_streams
 from tapeline.streaming.sinks import append_sink
 from tests.compare import assert_same_rows, connect, rows_of
-from tests.rows import add_file, at, forget_last_commit, forget_last_entry, messages, table
+from tests.rows import add_file, at, forget_last_commit, forget_last_entry, messages, table, tuples
 
 # The broken message is made up for the tests.
 GOOD, BROKEN = '{"product_id": "AAA-USD"}', '{"product_id": AAA-USD}'
@@ -80,6 +81,24 @@ def test_a_batch_cut_off_before_its_commit_is_not_landed_twice(spark, topic, pat
         assert landed(spark, paths) == FIRST_TWO + NEXT_TWO
 
 
+def test_three_runs_land_the_early_rows_then_the_rest_then_nothing(spark, topic, paths, append):
+    def rows_read() -> list[int]:
+        queries = land(spark, topic, paths, start=EARLIEST, interval=CATCH_UP)
+        return [sum(batch["numInputRows"] for batch in query.recentProgress) for query in queries]
+
+    assert (rows_read(), landed(spark, paths)) == ([2, 2], FIRST_TWO)
+    append(2)
+    assert (rows_read(), landed(spark, paths)) == ([2, 2], FIRST_TWO + NEXT_TWO)
+    assert (rows_read(), landed(spark, paths)) == ([0, 0], FIRST_TWO + NEXT_TWO)
+
+
+def test_the_summary_counts_what_the_sinks_wrote(spark, tmp_path, monkeypatch):
+    add_file(tmp_path, "raw_messages", messages([GOOD] * 5 + [BROKEN]))
+    assert sorted(rows_of(landing_summary(spark, tmp_path))) == [("bronze", "AAA-USD", 5), ("quarantine", None, 1)]
+    monkeypatch.setattr(bronze, "rows_for", lambda *args, whole=bronze.rows_for: whole(*args).where("kafka_offset < 4"))
+    assert rows_of(landing_summary(spark, tmp_path)) == [("bronze", "AAA-USD", 4)]
+
+
 def test_a_new_job_skips_the_backlog_once(spark, topic, paths, append, tmp_path):
     land(spark, topic, paths, interval=CATCH_UP)
     assert landed(spark, paths) == []
@@ -109,6 +128,14 @@ def test_a_backfill_takes_the_backlog_in_capped_batches(spark, topic, paths, app
     assert caplog.text.count("batch 1 read 2 rows") == 2
 
 
+@pytest.mark.parametrize("files", [4, 8])
+def test_twice_the_backlog_takes_twice_the_batches(spark, topic, paths, append, monkeypatch, files):
+    sizes = [append(2 * number).stat().st_size for number in range(1, files)]
+    monkeypatch.setattr(ParquetTopic, "backfill_cap", 5 * max(sizes) // 2)
+    for query in backfill(spark, topic, paths):
+        assert [batch["numInputRows"] for batch in query.recentProgress] == [4] * (files // 2)
+
+
 def test_a_live_jobs_tables_are_refused_to_other_jobs(spark, topic, paths, tmp_path):
     land(spark, topic, paths, start=EARLIEST, interval=CATCH_UP)
     with pytest.raises(SettingError, match="folders of its own"):
@@ -129,6 +156,25 @@ def test_each_sink_resumes_at_its_own_committed_position(spark, topic, paths, ap
     assert set(rows_of(recorded, "batch_id", "end_offset", "is_committed")) == {(3, 8, True)}
 
 
+def test_a_partition_without_messages_keeps_its_recorded_position(spark):
+    place = {"sink": "bronze", "kafka_topic": "trades.raw", "batch_id": 0, "is_committed": True}
+    recorded = table(spark, "sink_positions", [{**place, "kafka_partition": n, "end_offset": 3} for n in (0, 1)])
+    ranges = pending_ranges(table(spark, "raw_messages", messages([GOOD] * 3, 2)), recorded)
+    assert sorted(rows_of(ranges, "sink", "kafka_partition", "start_offset", "next_offset", "messages_read")) == [
+        ("bronze", 0, 3, 5, 2),
+        ("bronze", 1, 3, 3, 0),
+        ("quarantine", 0, 2, 5, 3),
+    ]
+
+
+def test_recovered_positions_never_fall_and_cover_untouched_partitions(spark):
+    layout = "route string, kafka_topic string, ingest_time timestamp, kafka_partition int, kafka_offset bigint"
+    rows = [(at(1), 0, 9), (at(2), 0, 4), (at(2), 1, 0), (at(3), 1, 6)]
+    reached = reached_positions(tuples(spark, layout, [("bronze", "raw", *row) for row in rows]))
+    expected = [(at(1), 0, 10), (at(2), 0, 10), (at(2), 1, 1), (at(3), 0, 10), (at(3), 1, 7)]
+    assert sorted(rows_of(reached, "batch_time", "kafka_partition", "end_offset")) == expected
+
+
 @pytest.mark.parametrize("setting", [{"source_name": " "}, {"start": "middle"}, {"batch_cap": 0}, {"interval": ""}])
 def test_bad_settings_are_refused(spark, topic, paths, setting):
     with pytest.raises(SettingError, match=next(iter(setting))):

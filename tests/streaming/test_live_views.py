@@ -36,7 +36,7 @@ def run_with_crash(spark, job, names: list[str], folder: Path):
         for name in names:
             for third in thirds:
                 add_file(folder, name, shuffled[name][third::3])
-        streams = [stream_table(spark, folder, name, files_per_batch=1) for name in names]
+        streams = [stream_table(spark, folder, name, bytes_per_batch=1) for name in names]
         result = job(*streams, f"{folder}/view").run(CATCH_UP)
     return result
 
