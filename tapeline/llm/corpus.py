@@ -14,6 +14,8 @@ ROW_KEY = ["doc_id", "text_hash"]
 
 _STORE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
+    # Ten thousand texts, Spark's usual batch, are held several times over outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Once a table is on shared storage, nothing needs the shuffle files that led to it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }

@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tapeline.llm import arrays, corpus, vocabularies
+from tapeline.llm import arrays, corpus
 from tapeline.llm.corpus import ROW_KEY
-from tapeline.llm.vocabularies import Lexicon, TokenizedRows
-from tapeline.llm.words import chunks
+from tapeline.llm.vocabularies import TokenizedRows, lexicons, sentencepiece_encoder, share_vocabulary
 from tapeline.operators.joins import broadcast_if_small
 
 
@@ -98,16 +97,15 @@ def measure_texts(docs: DataFrame, tokenizer_path: str = "piece_bpe_32k.model")
 
     The counts of a text without words are 0, and its ratios null.
     """
-    definition = vocabularies.share_vocabulary(docs.sparkSession, tokenizer_path)
+    definition = share_vocabulary(docs.sparkSession, tokenizer_path)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = SentencePieceProcessor(model_proto=definition.value)
         pieces = _Pieces.of(model)
-        for chunk in chunks(batches, vocabularies.LEXICON_BYTES, vocabularies.LEXICON_ROWS):
-            lexicon = Lexicon(chunk)
+        for lexicon in lexicons(batches):
             chars = pc.utf8_length(lexicon.entries).to_numpy()
             symbols = pc.count_substring_regex(lexicon.entries, _SYMBOL).to_numpy()
-            for part in lexicon.tokenize(vocabularies.sentencepiece_encoder(model)):
+            for part in lexicon.tokenize(sentencepiece_encoder(model)):
                 yield pa.record_batch({
                     **{name: part.rows[name] for name in (*ROW_KEY, "lang", "n_dup_lines")},
                     "n_words": np.diff(part.word_offsets),

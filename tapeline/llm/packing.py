@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from tapeline.llm import arrays, corpus
 from tapeline.llm.packing_plan import Pattern, plan_sequences
-from tapeline.llm.vocabularies import LEXICON_BYTES, LEXICON_ROWS, Lexicon, TokenizedRows, bpe_encoder, share_vocabulary
-from tapeline.llm.words import chunks
-from tapeline.operators.joins import broadcast_if_small
+from tapeline.llm.vocabularies import TokenizedRows, bpe_encoder, lexicons, share_vocabulary
 
 CAPACITY = 2048
 _SLOT_COLUMNS = ["length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"]
@@ -30,8 +28,8 @@ def cut_pieces(
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, by_word = bpe_encoder(definition.value)
-        for chunk in chunks(batches, LEXICON_BYTES, LEXICON_ROWS):
-            for tokenized in Lexicon(chunk, by_word).tokenize(encode):
+        for lexicon in lexicons(batches, by_word):
+            for tokenized in lexicon.tokenize(encode):
                 yield _pieces(tokenized, capacity, end_id)
 
     texts = corpus.keyed_texts(docs).drop("text_hash")
@@ -71,8 +69,9 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     slots = spark.createDataFrame(_slots(plan_sequences(dict(counts), capacity)))
 
     in_lot = F.row_number().over(Window.partitionBy("length", "lot").orderBy("row.doc_id", "row.piece", "arrival"))
-    ranked = stored.withColumn("in_lot", in_lot).join(broadcast_if_small(lots.drop("count")), ["length", "lot"])
+    ranked = stored.withColumn("in_lot", in_lot).join(lots.drop("count"), ["length", "lot"])
     rank = F.col("before") + F.col("in_lot") - 1
+    # The plan has a few patterns for each length, however many pieces there are.
     placed = ranked.join(F.broadcast(slots), "length").where((F.col("first_rank") <= rank) & (rank < F.col("end_rank")))
     turn = rank - F.col("first_rank")
     sequence_id = F.col("first_sequence") + F.call_function("div", turn, F.col("per_sequence"))

@@ -1,7 +1,7 @@
 """Applying public tokenizers to batches of texts. Each distinct word of a batch is tokenized only once."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -15,12 +15,11 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tapeline.llm import arrays
-from tapeline.llm.words import CHUNK_ROWS
+from tapeline.llm.words import CHUNK_ROWS, gather
 from tapeline.settings import SettingError
 
 # The more text is looked at together, the fewer of its words are distinct.
-LEXICON_BYTES = 40 * 2**20
-LEXICON_ROWS = 2**20
+_LEXICON_BYTES = 40 * 2**20
 _MAX_VOCABULARY_BYTES = 2**26
 _WORDS_AT_ONCE = 2**16
 _WORDS_PER_CALL = 256
@@ -68,7 +67,7 @@ def _flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class TokenizedRows(NamedTuple):
-    """Some rows, with the numbers of their words in a lexicon and with their token ids."""
+    """Some rows, which in place of their texts have the numbers of their words in a lexicon, and token ids."""
 
     rows: pa.RecordBatch
     words: np.ndarray
@@ -77,26 +76,39 @@ class TokenizedRows(NamedTuple):
     id_offsets: np.ndarray
 
 
-class Lexicon:
-    """The distinct words between the white space of a batch's texts, or else its distinct whole texts."""
+class Lexicon(NamedTuple):
+    """The distinct words of many texts, and the texts as numbers of these."""
 
-    def __init__(self, rows: pa.RecordBatch, by_word: bool = True):
-        texts = rows["text"].fill_null("") if rows["text"].null_count else rows["text"]
-        lists = pc.ascii_split_whitespace(texts) if by_word else arrays.list_column(texts, np.arange(len(texts) + 1))
-        numbered = lists.flatten().dictionary_encode()
-        self.entries = numbered.dictionary
-        words, offsets = numbered.indices.to_numpy(), lists.offsets.to_numpy()
-        blanks = np.flatnonzero(words == pc.index(self.entries, "").as_py())
-        self._rows, self._words, self._offsets = rows, np.delete(words, blanks), offsets - blanks.searchsorted(offsets)
+    entries: pa.Array
+    parts: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]
 
     def tokenize(self, encode: Encoder) -> Iterator[TokenizedRows]:
-        """The batch's rows in order, a few at a time."""
+        """The rows in order, a few at a time."""
         firsts = range(0, max(len(self.entries), 1), _WORDS_PER_CALL)
         encoded = [encode(self.entries[first : first + _WORDS_PER_CALL].to_pylist()) for first in firsts]
         ids, counts = map(np.concatenate, zip(*encoded))
         starts = arrays.offsets_of(counts)
-        for first, stop in arrays.row_slices(self._offsets, _WORDS_AT_ONCE, CHUNK_ROWS):
-            words = self._words[self._offsets[first] : self._offsets[stop]]
-            offsets, lengths = self._offsets[first : stop + 1] - self._offsets[first], counts[words]
-            own_ids = ids[arrays.ranges(starts[words], lengths)]
-            yield TokenizedRows(self._rows[first:stop], words, offsets, own_ids, arrays.offsets_of(lengths)[offsets])
+        for rows, numbers, bounds in self.parts:
+            for first, stop in arrays.row_slices(bounds, _WORDS_AT_ONCE, CHUNK_ROWS):
+                words, offsets = numbers[bounds[first] : bounds[stop]], bounds[first : stop + 1] - bounds[first]
+                own_ids, id_offsets = ids[arrays.ranges(starts[words], counts[words])], arrays.offsets_of(counts[words])
+                yield TokenizedRows(rows[first:stop], words, offsets, own_ids, id_offsets[offsets])
+
+
+def lexicons(batches: Iterable[pa.RecordBatch], by_word: bool = True) -> Iterator[Lexicon]:
+    """Number the words between the texts' white space, or else the whole texts."""
+    for run in gather(batches, _LEXICON_BYTES):
+        rows, words, offsets = zip(*[_numbered_words(chunk, by_word) for chunk in run])
+        words = pa.chunked_array(words).unify_dictionaries().chunks
+        # Arrow would keep its hash tables' memory for itself, while the tokenizer that runs next allocates elsewhere.
+        pa.default_memory_pool().release_unused()
+        yield Lexicon(words[0].dictionary, list(zip(rows, [part.indices.to_numpy() for part in words], offsets)))
+
+
+def _numbered_words(rows: pa.RecordBatch, by_word: bool) -> tuple[pa.RecordBatch, pa.DictionaryArray, np.ndarray]:
+    texts = rows["text"].fill_null("")
+    lists = pc.ascii_split_whitespace(texts) if by_word else arrays.list_column(texts, np.arange(len(texts) + 1))
+    is_word = pc.binary_length(lists.flatten()).to_numpy() > 0
+    # A copy of the other columns lets go of the buffer that they share with the texts.
+    others = rows.drop_columns("text").take(np.arange(len(texts)))
+    return others, lists.flatten().dictionary_encode().filter(is_word), arrays.offsets_of(is_word)[lists.offsets]

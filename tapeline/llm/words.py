@@ -1,6 +1,7 @@
 """Splitting Arrow batches of texts into words, without a Python object for each word."""
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,18 @@ def chunks(
             yield batch.slice(start, stop - start)
 
 
+def gather(batches: Iterable[pa.RecordBatch], target_bytes: int) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Runs of chunks that hold about ``target_bytes`` together, whatever the size of the batches."""
+    passed = 0
+
+    def run_number(chunk: pa.RecordBatch) -> int:
+        nonlocal passed
+        passed += chunk.nbytes
+        return passed // target_bytes
+
+    return (run for _, run in groupby(chunks(batches, min(4 * CHUNK_BYTES, target_bytes // 8)), run_number))
+
+
 def fold(data: np.ndarray, separators: bytes) -> np.ndarray:
     """Bytes with A to Z in lower case and every separator as a space."""
     table = bytes(range(256)).lower().translate(bytes.maketrans(separators, b" " * len(separators)))
