@@ -10,16 +10,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.llm import arrays
 from tapeline.llm.corpus import store
-from tapeline.llm.words import chunks
+from tapeline.llm.words import gather
 
 BLOCK_BYTES = 2**23
-_BLOCK_ROWS = 2**17
 # A bucket holds a few million keys however large the corpus is, and 48 bits tell that many apart.
 _KEY_BYTES = 6
 
@@ -40,9 +38,9 @@ class Blocks:
 
     def __init__(self, rows: DataFrame, block_bytes: int = BLOCK_BYTES):
         def pack(batches: Iterable[pa.RecordBatch]):
-            for chunk in chunks(batches, block_bytes, _BLOCK_ROWS):
-                size = pc.sum(pc.binary_length(chunk["text"]), min_count=0).as_py() + chunk.num_rows
-                yield pa.record_batch({"size": [size], "data": [_compressed(chunk)]})
+            for run in gather(batches, block_bytes):
+                block = pa.concat_batches(list(run))
+                yield pa.record_batch({"size": [block.nbytes], "data": [_compressed(block)]})
 
         packed = rows.mapInArrow(pack, "size long, data binary")
         self._stored = store(packed.withColumn("block", F.monotonically_increasing_id()))
@@ -71,11 +69,11 @@ class Blocks:
                 "block": np.full(len(starts), block),
                 "bucket": bucket[starts],
                 "keys": arrays.binary_column(_low_bytes(keys), offsets),
-                "facts": arrays.binary_column(facts.astype(fact_type), offsets),
+                "facts": _to_planes(facts.astype(fact_type), offsets),
             })
 
         def answer(asked: pa.Table) -> pa.Table:
-            facts, offsets = arrays.binary_values(asked["facts"], fact_type)
+            facts, offsets = _from_planes(asked["facts"], fact_type)
             keys = np.zeros(len(facts), "<u8")
             _low_bytes(keys)[:] = arrays.binary_values(asked["keys"], f"V{_KEY_BYTES}")[0]
             order = np.argsort(keys)
@@ -87,7 +85,7 @@ class Blocks:
             return pa.table({
                 "block": asked["block"],
                 "bucket": asked["bucket"],
-                "data": arrays.binary_column(answers, offsets),
+                "data": _to_planes(answers, offsets),
                 "answered_keys": np.count_nonzero(outcomes) * (np.arange(asked.num_rows) == 0),
             })
 
@@ -107,7 +105,7 @@ class Blocks:
             parts = parts.sort_by([("tally", "ascending"), ("bucket", "ascending")])
             bounds = np.searchsorted(parts["tally"].to_numpy(), np.arange(len(dtypes) + 1))
             answers = [
-                arrays.binary_values(parts["data"][start:stop], dtype)[0]
+                _from_planes(parts["data"][start:stop], dtype)[0]
                 for start, stop, dtype in zip(bounds, bounds[1:], dtypes)
             ]
             return function(parts["block"][0].as_py(), _opened(parts["data"][0]), *answers)
@@ -124,6 +122,23 @@ def _low_bytes(keys: np.ndarray) -> np.ndarray:
     return keys.view([("low", f"V{_KEY_BYTES}"), ("high", f"V{8 - _KEY_BYTES}")])["low"]
 
 
+def _to_planes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each row's values as all their first bytes, then all their second and so on. Small numbers then compress well."""
+    width, rows = values.itemsize, len(offsets) - 1
+    planes = values.view(np.uint8).reshape(-1, width).T.ravel()
+    strips = arrays.binary_column(planes, arrays.offsets_of(np.tile(np.diff(offsets), width)))
+    by_row = strips.take(np.arange(width * rows).reshape(width, rows).T.ravel())
+    return arrays.binary_column(arrays.binary_values(by_row)[0], offsets * width)
+
+
+def _from_planes(column: pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
+    width = np.dtype(dtype).itemsize
+    data, bounds = arrays.binary_values(column)
+    strips = arrays.binary_column(data, arrays.offsets_of(np.repeat(np.diff(bounds) // width, width)))
+    planes = arrays.binary_values(strips.take(np.arange(len(strips)).reshape(-1, width).T.ravel()))[0]
+    return planes.reshape(width, -1).T.ravel().view(dtype), bounds // width
+
+
 def _compressed(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
