@@ -11,9 +11,9 @@ _PADDING = " \t\v\f\r"
 
 
 def remove_boilerplate(
-    docs: DataFrame, host: Column | str = "source", max_ratio: float = 0.02, min_pages: int = 5
+    docs: DataFrame, host: Column | str = "source", max_ratio: float = 0.02, min_pages: int = 5, counts: bool = True
 ) -> DataFrame:
-    """Rewrite ``text`` without its host's boilerplate, and add ``n_lines`` (before) and ``n_dropped_lines``.
+    """Rewrite ``text`` without its host's boilerplate. With ``counts``, add ``n_lines`` and ``n_dropped_lines``.
 
     A line is boilerplate if it is on more than ``max_ratio`` of its host's pages, and on ``min_pages`` at least, so
     that a small site keeps its own words. Every occurrence of it on that host goes. Lines end at a line feed and are
@@ -36,10 +36,10 @@ def remove_boilerplate(
             staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
             return F.concat_ws("\n", F.transform(staying, lambda position: lines[position]))
 
+        counted = {"n_lines": _lines(), "n_dropped_lines": positions} if counts else {}
         return {
             "text": F.when(positions.isNull(), F.col("text")).otherwise(corpus.let(_lines(), remaining)),
-            "n_lines": F.coalesce(F.array_size(_lines()), F.lit(0)).cast("long"),
-            "n_dropped_lines": F.coalesce(F.array_size(positions), F.lit(0)).cast("long"),
+            **{name: F.coalesce(F.array_size(items), F.lit(0)).cast("long") for name, items in counted.items()},
         }
 
     return corpus.with_current_length(corpus.amend(docs, findings, columns, site=F.xxhash64(host)))
