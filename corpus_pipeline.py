@@ -23,8 +23,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each source's boilerplate lines, and the documents that had no other words."""
-    stripped = remove_boilerplate(docs)
-    return stripped.where((F.col("n_dropped_lines") == 0) | F.col("text").rlike(r"\S")).to(docs.schema)
+    return remove_boilerplate(docs, counts=False).where(F.col("text").rlike(r"\S"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
