@@ -37,8 +37,10 @@ def cross_entropy_difference(
     all others are one unknown word. Words are split at white space, and A to Z are put in lower case.
 
     A document's own n-grams are taken out of the counts while it is scored, so being part of the target is no
-    advantage. The end of a text is a token, so a null or empty text has one. Repeated rows count and are scored each
-    time, ids are only passed through, and without a target both models are uniform and every score is 0.
+    advantage. Its copies do count, and sway the model that has them, so remove near copies first.
+
+    The end of a text is a token, so a null or empty text has one. Repeated rows count and are scored each time, ids are
+    only passed through, and without a target both models are uniform and every score is 0.
     """
     if order < 1 or min_count < 1 or prior <= 0:
         raise ValueError("order, min_count and prior must be positive")

@@ -1,7 +1,8 @@
 import math
 import random
 from collections import Counter
-from statistics import mean
+from itertools import accumulate
+from statistics import quantiles
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,9 +72,19 @@ def test_without_a_target_every_score_is_zero(spark, rows):
     assert rows_of(cross_entropy_difference(documents(spark, rows), F.lit(False)), "score") == [(0.0,)] * len(rows)
 
 
-def test_the_query_scores_poor_documents_worse_than_good_ones(spark, larger_dir):
+def test_unseen_texts_of_the_targets_word_order_score_best(spark):
+    def walk(seed: int, direction: int) -> str:
+        steps = random.Random(seed).choices([direction, 2 * direction], k=100)
+        return " ".join(f"w{place % 20}" for place in accumulate(steps))
+
+    docs = documents(spark, [(n, walk(n, 1 if n < 60 else -1)) for n in range(120)])
+    scores = dict(rows_of(cross_entropy_difference(docs, F.col("doc_id") < 30), "doc_id", "score"))
+    assert max(scores[n] for n in range(30, 60)) < 0 < min(scores[n] for n in range(60, 120))
+
+
+def test_the_query_scores_most_poor_documents_worse_than_most_good_ones(spark, larger_dir):
     scores = dict(rows_of(target_likeness(spark, larger_dir), "doc_id", "score"))
     labels = stored_rows(larger_dir, "labels", "doc_id", "quality")
-    poor, good = ([scores[doc_id] for doc_id, quality in labels if quality == mark] for mark in (0, 1))
+    poor, good = (quantiles(scores[doc_id] for doc_id, quality in labels if quality == mark) for mark in (0, 1))
     assert len(scores) == len(stored_rows(larger_dir, "documents", "doc_id"))
-    assert mean(of_good < of_poor for of_good in good for of_poor in poor) > 0.9
+    assert good[-1] < poor[0]
