@@ -3,19 +3,35 @@
 Fields are read as text, so that a value of an unexpected type never harms the fields beside it.
 """
 
+import json
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MALFORMED = "_malformed"
-STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": MALFORMED}
-
-# How Spark spells a bare NaN or Infinity that it reads into a text field.
-_QUOTED_NON_FINITE = ['"NaN"', '"Infinity"', '"-Infinity"']
-_STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+)"'
 STRING_MARK = "s"
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": MALFORMED}
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_STRING_TOKEN = rf'(?s)"({_STRING_CONTENT})"'
+# All that comes before the next bare NaN or Infinity in the place of a value, and that word.
+_UP_TO_NON_FINITE = rf'(?s)\G((?:"{_STRING_CONTENT}"|[^"NI-]++|-(?!I))*+)(NaN|-?Infinity)(?!\s*:)'
+# No input can know this mark, and so none can end its own wrapping or open another.
+_END_MARK = secrets.token_hex(8)
+
+
+def parse_json(text: Column, layout: str) -> Column:
+    """Parse standard JSON, and bare NaN, Infinity and -Infinity, which are read as they are spelt."""
+    return F.from_json(_quote_non_finite(text), layout, _STRICT)
+
+
+def _quote_non_finite(text: Column) -> Column:
+    """Spark's own option for these words also admits others, and gives them quotes that a string may have too."""
+    has_one = text.contains("NaN") | text.contains("Infinity")
+    return F.when(has_one, F.regexp_replace(text, _UP_TO_NON_FINITE, '$1"$2"')).otherwise(text)
+
 
 def text_fields(names: Sequence[str]) -> str:
     """A struct type with one text field per name."""
@@ -33,7 +49,7 @@ def with_parsed(rows: DataFrame, name: str, parse: Column) -> DataFrame:
 
 def leading_object(text: Column, fields: Sequence[str] = ()) -> Column:
     """Parse the object that starts ``text``, ignoring what follows it. Test the result with ``is_intact``."""
-    return F.from_json(text, text_fields([*fields, MALFORMED]), STRICT)
+    return parse_json(text, text_fields([*fields, MALFORMED]))
 
 
 def is_intact(parsed: Column) -> Column:
@@ -41,21 +57,21 @@ def is_intact(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[MALFORMED].isNull()
 
 
-def sole_value(text: Column, data_type: str) -> Column:
-    """``text`` as one JSON value of the given type with nothing after it, in an array; otherwise an empty array.
+def sole_value(text: Column, data_type: str, text_field: str | None = None) -> Column:
+    """``text`` as one JSON value with nothing after it, in an array; otherwise an empty array.
 
-    Spark stops reading at the end of the first value. Placed in a list ahead of an end mark, trailing text
-    either breaks the list or changes its length.
+    The type is ``string``, or a struct that has ``text_field``. Spark stops reading at the end of the first value.
+    Placed in a list ahead of an end mark, trailing text breaks the list or keeps the mark from being its second item.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"items array<{data_type}>, {MALFORMED} string", STRICT)
-    whole = F.filter(F.array(parsed), lambda found: is_intact(found) & (F.array_size(found["items"]) == 2))
-    return F.transform(whole, lambda found: F.get(found["items"], 0))
 
+    def is_whole(found: Column) -> Column:
+        second = F.get(found[_END_MARK], 1)
+        return is_intact(found) & ((second[text_field] if text_field else second) == _END_MARK)
 
-def field_text(field: Column) -> Column:
-    """A field that may hold a number, with bare NaN and Infinity spelt as they were sent."""
-    return F.when(field.isin(_QUOTED_NON_FINITE), F.btrim(field, F.lit('"'))).otherwise(field)
+    mark = json.dumps({text_field: _END_MARK} if text_field else _END_MARK)
+    wrapped = F.concat(F.lit(f'{{"{_END_MARK}":['), _quote_non_finite(text), F.lit(f",{mark}]}}"))
+    parsed = F.from_json(wrapped, f"`{_END_MARK}` array<{data_type}>, {MALFORMED} string", _STRICT)
+    return F.transform(F.filter(F.array(parsed), is_whole), lambda found: F.get(found[_END_MARK], 0))
 
 
 def mark_strings(text: Column) -> Column:

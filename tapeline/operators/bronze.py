@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline import schemas
-from tapeline.functions.json_objects import field_text
 from tapeline.functions.text import utf8_text
 from tapeline.functions.times import utc_date
 from tapeline.operators import payloads
@@ -46,7 +45,7 @@ def routed(lineage: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     derived = {
         "route": F.when(payloads.is_corrupt(), QUARANTINE).otherwise(BRONZE),
         "event_time": payloads.event_time(),
-        **{column: field_text(payloads.field(name)) for column, name in _LIFTED.items()},
+        **{column: payloads.field(name) for column, name in _LIFTED.items()},
         "_corrupt_record": F.when(payloads.is_corrupt(), F.col("raw_json")),
     }
     return parsed.withColumns(derived).select("route", *schemas.BRONZE.names, *keep)
@@ -62,6 +61,11 @@ def rows_for(
     return routed(with_lineage(messages, source_name, clock)).where(F.col("route") == route).drop("route")
 
 
+def landings(landed: DataFrame) -> DataFrame:
+    """What tells one landed row from another. The rest of a row never changes."""
+    return landed.select(*schemas.POSITION, "ingest_time")
+
+
 def table_summary(landed: DataFrame, *by: str) -> DataFrame:
     """Count landed rows per group and topic partition. ``timed`` counts those with an event time."""
     group = [*by, *schemas.PARTITION]

@@ -4,15 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline import schemas
-from tapeline.functions.json_objects import (
-    STRICT,
-    STRING_MARK,
-    field_text,
-    mark_strings,
-    sole_value,
-    text_fields,
-    with_parsed,
-)
+from tapeline.functions.json_objects import STRING_MARK, mark_strings, parse_json, sole_value, text_fields, with_parsed
 from tapeline.functions.numbers import parse_amount
 from tapeline.functions.text import empty_as_null
 from tapeline.functions.times import iso_text
@@ -34,7 +26,7 @@ def with_frame(frames: DataFrame) -> DataFrame:
     text = F.col("frame_text")
 
     def reading(trades_type: str) -> Column:
-        return sole_value(text, f"struct<type: string, product_id: string, trades: {trades_type}>")
+        return sole_value(text, f"struct<type: string, product_id: string, trades: {trades_type}>", "type")
 
     regular = reading(f"array<{_ELEMENT}>")
     odd_elements = F.transform(
@@ -73,9 +65,9 @@ def normalize(frames: DataFrame, source_name: str, clock: Column) -> DataFrame:
         F.lit(source_name).alias("source"),
         F.lit("trade").alias("type"),
         "product_id",
-        field_text(trade["trade_id"]).alias("trade_id"),
-        parse_amount(field_text(trade["price"])).alias("price"),
-        parse_amount(field_text(trade["size"])).alias("size"),
+        trade["trade_id"].alias("trade_id"),
+        parse_amount(trade["price"]).alias("price"),
+        parse_amount(trade["size"]).alias("size"),
         F.lower(empty_as_null(trade["side"])).alias("side"),
         F.coalesce(empty_as_null(trade["time"]), F.col("ts_ingest")).alias("ts_event"),
         "ts_ingest",
@@ -85,9 +77,9 @@ def normalize(frames: DataFrame, source_name: str, clock: Column) -> DataFrame:
 def _objects(elements: Column, frame_text: Column) -> Column:
     """Parse elements one by one from their text. Strings give null, even if their content looks like a trade."""
     marked_name = f"{STRING_MARK}trades"
-    marked = F.from_json(mark_strings(frame_text), f"{marked_name} array<string>", STRICT)[marked_name]
+    marked = parse_json(mark_strings(frame_text), f"{marked_name} array<string>")[marked_name]
 
     def parsed(text: Column, marked_text: Column) -> Column:
-        return F.when(marked_text.startswith("{"), F.from_json(text, _ELEMENT, STRICT))
+        return F.when(marked_text.startswith("{"), parse_json(text, _ELEMENT))
 
     return F.zip_with(elements, marked, parsed)

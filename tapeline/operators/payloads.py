@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.json_objects import field_text, is_intact, leading_object, with_parsed
+from tapeline.functions.json_objects import is_intact, leading_object, with_parsed
 from tapeline.functions.numbers import parse_amount
 from tapeline.functions.times import parse_instant
 
@@ -43,7 +43,7 @@ def field(name: str) -> Column:
 
 def amount(name: str) -> Column:
     """A field as a double, whether it was sent as a number or as text."""
-    return parse_amount(field_text(field(name)))
+    return parse_amount(field(name))
 
 
 def event_time() -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.functions.json_objects import STRICT, STRING_MARK, mark_strings, with_parsed
+from tapeline.functions.json_objects import STRING_MARK, mark_strings, parse_json, with_parsed
 from tapeline.functions.times import ISO_INSTANT, parse_instant
 from tapeline.operators import payloads
 from tapeline.operators.payloads import TIME_FIELDS, field
@@ -41,7 +41,7 @@ def field_inventory(messages: DataFrame) -> DataFrame:
     outlines = messages.groupBy(outline.alias("outline")).agg(
         F.count("*").alias("n"), F.min("kafka_timestamp").alias("first"), F.max("kafka_timestamp").alias("last")
     )
-    members = F.from_json(mark_strings(F.col("outline")), "map<string, string>", STRICT)
+    members = parse_json(mark_strings(F.col("outline")), "map<string, string>")
     parsed = with_parsed(outlines, "members", F.map_entries(members))
     versions = F.filter("members", lambda member: member["key"] == f"{STRING_MARK}schema_version")
     version = F.try_element_at(versions, F.lit(-1))["value"]

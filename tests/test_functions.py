@@ -67,10 +67,19 @@ def test_stripping_takes_tabs_and_line_ends_too(spark):
 def test_a_leading_object_may_have_text_after_it(spark):
     intact = ["{}", ' \n{"a": NaN, "b": -Infinity}', '{"a": 1} and more', '{"a": {"b": [1, "}"]}}']
     broken = [None, "", " ", "null", "[{}]", "{'a': 1}", '{"a": b}', '{"a": 1', '{"a": 1,}', '{"b": 01}', '{"b": "\t"}']
+    broken += ['{"a": +INF}', '{"a": [-INF]}', '{"a": +Infinity}', '{"a": -NaN}', '{"a": NaNa}', "{NaN: 1}"]
     cases = dict.fromkeys(intact, True) | dict.fromkeys(broken, False)
     assert_maps(spark, lambda value: json_objects.is_intact(json_objects.leading_object(value, ["a"])), cases)
 
 
 def test_a_sole_value_may_not(spark):
     cases = {"7": 1, " null ": 1, '"a"': 1, "[1]": 1, "7 8": 0, "7,8": 0, "[1] x": 0, "": 0, "word": 0, None: 0}
+    cases |= {"7,null]} junk": 0, '7],"items":[8': 0, "NaN": 1}
     assert_maps(spark, lambda value: F.array_size(json_objects.sole_value(value, "string")), cases)
+
+
+def test_only_bare_non_finite_words_are_read_as_numbers(spark):
+    cases = {r'{"b": "\"NaN", "c": -1, "a": -Infinity}': "-Infinity", '{"b": [NaN], "a": NaN}': "NaN"}
+    cases |= {r'{"a": "\"NaN\""}': '"NaN"', '{"a": "to Infinity"}': "to Infinity"}
+    cases['{"b": [' + '"x", ' * 50_000 + '1], "a": NaN}'] = "NaN"
+    assert_maps(spark, lambda value: json_objects.leading_object(value, ["a"])["a"], cases)
