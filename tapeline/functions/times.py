@@ -24,6 +24,11 @@ def floor_time(time: Column | str, width: Column | int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, width))
 
 
+def slot_number(time: Column | str, width: int) -> Column:
+    """The number, counted from the epoch, of the interval that ``floor_time`` gives."""
+    return F.call_function("div", F.unix_micros(floor_time(time, width)), F.lit(width))
+
+
 def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / (DAY // SECOND)).cast("int"))
 

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.operators.dedup import first_per_key
-from tapeline.operators.joins import lookup_table
+from tapeline.operators.joins import broadcast_if_small, lookup_table
 from tapeline.operators.ordered import Measure, Span, running
+from tapeline.operators.pruning import near
 from tapeline.schemas import PARTITION
 from tapeline.sources.loads import LoadTable
 from tapeline.sources.storage import materialize
@@ -72,20 +73,29 @@ def first_unstored(
 ) -> DataFrame:
     """For each number that a growing table lacks, its first row in ``order``.
 
-    Each load is packed once, into ``_words`` beside it, so a frequent job never reads the table's rows again.
-    ``derived`` gives those of ``by`` and ``number`` that the table does not store.
+    Each load is packed once, into ``_words`` beside it, so a frequent job never reads the table's rows again, and of
+    the words only those near its own. ``derived`` gives those of ``by`` and ``number`` that the table does not store.
     """
     # Copies go first, so that a flood of one number never reaches the join.
-    firsts, loads = first_per_key(rows, [number, *by], order), table.loads()
-    if not loads:
+    firsts, newest = first_per_key(rows, [number, *by], order), table.newest()
+    if newest < 0:
         return firsts
-    asked = number_words(rows, by, number)
-    packed = LoadTable(table.spark, f"{table.path}/_words", asked.schema)
-    newest_packed = max(packed.loads(), default=-1)
-    if fresh := [load for load in loads if load > newest_packed]:
-        packed.write(number_words(table.read_loads(fresh).withColumns(derived or {}), by, number), fresh[-1])
+    asked = materialize(number_words(rows, by, number))
+    packed = word_table(f"{table.path}/_words", asked)
+    if packed.newest() < newest:
+        packed.write(number_words(table.read_after(packed.newest()).withColumns(derived or {}), by, number), newest)
         packed.consolidate()
-    return unseen(firsts, packed.read().join(lookup_table(asked), [_WORD, *by], "left_semi"), by, number)
+    return unseen(firsts, same_words(packed.read(), asked, by), by, number)
+
+
+def word_table(path: str, like: DataFrame) -> LoadTable:
+    """A stored table of ``number_words``, in which ``same_words`` can skip most files."""
+    return LoadTable(like.sparkSession, path, like.schema, sort_by=_WORD)
+
+
+def same_words(stored: DataFrame, asked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The stored words that ``asked`` also has, whatever their bits."""
+    return stored.where(near(asked, _WORD)).join(broadcast_if_small(asked), [_WORD, *by], "left_semi")
 
 
 def with_rank(rows: DataFrame, by: Sequence[str], number: str, name: str) -> DataFrame:

@@ -9,27 +9,28 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import HOUR, floor_time, utc_date
+from tapeline.functions.times import HOUR, floor_time, slot_number, utc_date
 from tapeline.operators.bars import bar_state, merged_bar_state, ohlcv
 from tapeline.operators.dedup import first_per_key
-from tapeline.operators.membership import number_words, unseen
+from tapeline.operators.membership import number_words, same_words, unseen, word_table
+from tapeline.operators.pruning import near
 from tapeline.operators.ticks import MARKET, TRADE_KEY, usable_ticks
 from tapeline.session import default_settings, fine_splits
 from tapeline.sources.loads import LoadTable
-from tapeline.sources.storage import scratch_folder
+from tapeline.sources.storage import materialize, scratch_folder, temporary_tables
 from tapeline.sources.tables import read_table
 from tapeline.sql_fragments import USABLE_TICKS_SQL
 
-_BAR_KEY = ["hour_start", "product_id"]
+_BAR_KEY = ["hour_no", "hour_start", "product_id"]
 _PLACED_PRICE = "struct<ts_event: timestamp, trade_id: bigint, tick_id: bigint, price: double>"
 _BAR_LAYOUT = f"""
-    hour_start timestamp, product_id string, opening {_PLACED_PRICE}, high double, low double,
+    hour_no bigint, hour_start timestamp, product_id string, opening {_PLACED_PRICE}, high double, low double,
     closing {_PLACED_PRICE}, volume double, turnover double, trades bigint, loads bigint, last_load date
 """
 
 
 def bar_table(spark: SparkSession, root: str) -> LoadTable:
-    return LoadTable(spark, f"{root}/bars", _BAR_LAYOUT, key=_BAR_KEY)
+    return LoadTable(spark, f"{root}/bars", _BAR_LAYOUT, key=_BAR_KEY, sort_by="hour_no")
 
 
 def load_day(ticks: DataFrame, root: str, day: date) -> None:
@@ -38,41 +39,46 @@ def load_day(ticks: DataFrame, root: str, day: date) -> None:
     Days must be loaded in order. Loading one again changes nothing. The ids counted so far are kept, packed, in
     ``root/counted_ids``, so a resent trade is recognized after any delay without reading old ticks.
     """
-    spark, load = ticks.sparkSession, day.toordinal()
+    bars, load = bar_table(ticks.sparkSession, root), day.toordinal()
+    if load <= bars.newest():
+        return
     arrival, numbered = F.col("ts_ingest"), F.col("trade_id").isNotNull()
     arrived = usable_ticks(ticks).where((arrival >= _midnight(day)) & (arrival < _midnight(day + timedelta(days=1))))
+    hour = {"hour_no": slot_number("ts_event", HOUR), "hour_start": floor_time("ts_event", HOUR)}
+    arrived = arrived.withColumns(hour)
 
-    ids = number_words(arrived, MARKET, "trade_id")
-    counted_ids = LoadTable(spark, f"{root}/counted_ids", ids.schema)
-    counted_ids.write(ids, load)
-    earlier_ids = counted_ids.read_loads([number for number in counted_ids.loads() if number < load])
+    ids = number_words(arrived, MARKET, "trade_id", F.lit(day).alias("counted_on"))
+    counted_ids = word_table(f"{root}/counted_ids", ids)
+    ids = counted_ids.read_loads([counted_ids.write(ids, load)])
+    earlier_ids = same_words(counted_ids.read().where(F.col("counted_on") < day), ids, MARKET)
     firsts = first_per_key(arrived.where(numbered), TRADE_KEY, ["ts_ingest", "tick_id"])
     trades = unseen(firsts, earlier_ids, MARKET, "trade_id").union(arrived.where(~numbered))
 
-    bars = bar_table(spark, root)
-    hours = trades.groupBy(floor_time("ts_event", HOUR).alias("hour_start"), "product_id")
-    added = hours.agg(*bar_state(), F.lit(1).alias("loads"), F.lit(day).alias("last_load"))
+    added = trades.groupBy(*_BAR_KEY).agg(*bar_state(), F.lit(1).alias("loads"), F.lit(day).alias("last_load"))
     history = [F.sum("loads").alias("loads"), F.max("last_load").alias("last_load")]
-    merged = added.unionByName(bars.read()).groupBy(*_BAR_KEY).agg(*merged_bar_state(), *history)
+    stored = bars.read().where(near(arrived, "hour_no"))
+    merged = added.unionByName(stored).groupBy(*_BAR_KEY).agg(*merged_bar_state(), *history)
     bars.write(merged.where(F.col("last_load") == F.lit(day)), load)
+    for table in (counted_ids, bars):
+        table.consolidate()
 
 
 def refresh_bars(ticks: DataFrame, root: str, through: date | None = None) -> DataFrame:
     """Load every arrival date after the last finished load, and return the bars.
 
-    A date is loaded once, so while ticks still arrive, ``through`` must name the last date that is complete.
+    A date is loaded once, so while ticks still arrive, ``through`` must name the last date that is complete. The
+    waiting ticks are first stored by date, so that each load reads only its own.
     """
     spark, waiting = ticks.sparkSession, ticks
     bars = bar_table(spark, root)
-    if finished := bars.loads():
-        waiting = waiting.where(F.col("ts_ingest") >= _midnight(date.fromordinal(finished[-1] + 1)))
+    if bars.newest() >= 0:
+        waiting = waiting.where(F.col("ts_ingest") >= _midnight(date.fromordinal(bars.newest() + 1)))
     if through:
         waiting = waiting.where(F.col("ts_ingest") < _midnight(through + timedelta(days=1)))
-    days = waiting.agg(F.collect_set(utc_date("ts_ingest"))).first()[0]
-    with default_settings(spark, fine_splits(spark)):
-        for day in sorted(days):
-            load_day(ticks, root, day)
-            bars.consolidate()
+    with default_settings(spark, fine_splits(spark)), temporary_tables():
+        by_date = materialize(waiting.withColumn("arrival_date", utc_date("ts_ingest")), ["arrival_date"])
+        for day in sorted(by_date.agg(F.collect_set("arrival_date")).first()[0]):
+            load_day(by_date.where(F.col("arrival_date") == day), root, day)
     return bars.read().select("product_id", "hour_start", *ohlcv(), "trades", "loads", "last_load")
 
 

@@ -4,7 +4,9 @@ Each load is a folder ``load=N`` that appears whole or not at all, and writing a
 So a job that numbers its loads by micro-batch or by date can be stopped anywhere and run again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,34 +17,67 @@ from tapeline.sources import storage
 
 _LOAD = "load"
 
+_listings: ContextVar[dict[str, set[int]]] = ContextVar("listings")
+
+
+@contextmanager
+def remembered_listings(listings: dict[str, set[int]]) -> Iterator[None]:
+    """Inside, tables note their loads in ``listings`` and list each folder only once. This is for their one writer."""
+    token = _listings.set(listings)
+    try:
+        yield
+    finally:
+        _listings.reset(token)
+
 
 @dataclass(frozen=True)
 class LoadTable:
-    """A table with one writer. With a ``key`` of non-null columns, a load replaces earlier rows of the same key."""
+    """A table with one writer. With a ``key`` of non-null columns, a load replaces earlier rows of the same key.
+
+    A row whose ``required`` column is null deletes its key. Files are sorted by ``sort_by``, so that a filter on that
+    column skips most of them by their statistics.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    required: str | None = None
+    sort_by: str | None = None
 
     def loads(self) -> list[int]:
         """The numbers of the finished loads, in rising order."""
         return self._numbers(self.path)
 
+    def newest(self) -> int:
+        """The number of the last load, also if only a base still holds its rows; -1 before the first."""
+        return max(self.loads()[-1:] + self._numbers(self._bases)[-1:], default=-1)
+
     def write(self, rows: DataFrame, load: int | None = None) -> int:
         """Add rows, at most one per key, as the given load or else as the next one. Returns the load's number."""
-        if load is None:
-            load = max(self.loads() + self._numbers(self._bases), default=-1) + 1
-        storage.write_once(rows.select(*self._layout.names), f"{self.path}/{_LOAD}={load}", self.partition_by)
+        load = self.newest() + 1 if load is None else load
+        self._store(rows.select(*self._layout.names), self.path, load)
         return load
 
+    def replace(self, old: DataFrame, new: DataFrame, load: int) -> None:
+        """Write what it takes to turn some current rows into new ones: the rows that differ, and deletions."""
+        values = F.struct(*[name for name in self._layout.names if name not in self.key])
+        compared = new.join(old.select(*self.key, values.alias("_old")), list(self.key), "full")
+        self.write(compared.where(~values.eqNullSafe(F.col("_old"))), load)
+
     def read_loads(self, loads: Sequence[int]) -> DataFrame:
         """The rows of some loads as they were written, replaced ones included."""
         if not loads:
             return self.spark.createDataFrame([], self._layout).limit(0)
         return self._scan(self.path, loads).drop(_LOAD)
 
+    def read_after(self, load: int) -> DataFrame:
+        """The rows of all later loads; of all loads, if some of the later ones may by now be only in the base."""
+        later, base = [number for number in self.loads() if number > load], self._numbers(self._bases)[-1:]
+        is_complete = not base or sum(number <= base[0] for number in later) >= base[0] - load
+        return self.read_loads(later) if is_complete else self.read()
+
     def read(self) -> DataFrame:
         """The current rows. The base, usually the bulk of the table, is only filtered by the keys of later loads."""
         base_folder, base, later = self._parts()
@@ -56,6 +91,8 @@ class LoadTable:
             rows = rows.join(changes, list(self.key), "left_anti")
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_LOAD))
             changes = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        if self.required:
+            changes = changes.dropna(subset=self.required)
         return rows.select(*self._layout.names).union(changes.select(*self._layout.names))
 
     def consolidate(self, min_loads: int = 32) -> None:
@@ -69,7 +106,10 @@ class LoadTable:
             return
         added = sum(storage.stored_bytes(self.spark, f"{self.path}/{_LOAD}={load}") for load in later)
         if len(later) >= min_loads**2 or added >= storage.stored_bytes(self.spark, f"{base_folder}/{_LOAD}={base}"):
-            storage.write_once(self.read(), f"{self._bases}/{_LOAD}={later[-1]}", self.partition_by)
+            rows = self.read()
+            if self.sort_by:
+                rows = rows.repartitionByRange(self.sort_by, F.xxhash64(*rows.columns))
+            self._store(rows, self._bases, later[-1])
 
     @property
     def _layout(self) -> StructType:
@@ -79,9 +119,17 @@ class LoadTable:
     def _bases(self) -> str:
         return f"{self.path}/_bases"
 
+    def _store(self, rows: DataFrame, folder: str, load: int) -> None:
+        in_order = rows.sortWithinPartitions(*self.partition_by, self.sort_by) if self.sort_by else rows
+        storage.write_once(in_order, f"{folder}/{_LOAD}={load}", self.partition_by)
+        _listings.get({}).get(folder, set()).add(load)
+
     def _numbers(self, folder: str) -> list[int]:
-        names = storage.entry_names(self.spark, folder)
-        return sorted(int(name.removeprefix(f"{_LOAD}=")) for name in names if name.startswith(f"{_LOAD}="))
+        listings = _listings.get({})
+        if folder not in listings:
+            names = storage.entry_names(self.spark, folder)
+            listings[folder] = {int(name.removeprefix(f"{_LOAD}=")) for name in names if name.startswith(f"{_LOAD}=")}
+        return sorted(listings[folder])
 
     def _parts(self) -> tuple[str, int | None, list[int]]:
         """The folder and number of the base, which is the first load until there is a newer one, and later loads."""

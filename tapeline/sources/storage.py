@@ -10,6 +10,7 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapeline.settings import SettingError
 
@@ -67,17 +68,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is an error."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once for several readers.
 
     They go to a new folder on shared storage, so they outlive any executor. They last until the enclosing
     ``temporary_tables`` block ends, or else the application.
     """
     path = scratch_folder(rows.sparkSession, "rows")
-    stored = write_table(rows, path)
+    stored = write_table(rows, path, partition_by)
     file_system, own_folder = _locate(rows.sparkSession, path)
     if cleanup := _cleanup.get():
         cleanup.callback(lambda: file_system.delete(own_folder, True))
@@ -113,6 +115,31 @@ def write_once(
         raise OSError(f"could not publish {path}; is another job writing it?")
 
 
+def write_derived(
+    rows: DataFrame,
+    path: str,
+    inputs: DataFrame,
+    partition_by: Sequence[str] = (),
+    check: Callable[[str], None] | None = None,
+) -> None:
+    """As ``write_once``, for a table that records a fingerprint of the ``inputs`` that it was made from.
+
+    A table that is there already is right if it was made from the same rows. Otherwise it is stale, and refused.
+    """
+    spark = rows.sparkSession
+    count, checksum = inputs.agg(F.count("*"), F.sum(F.xxhash64(*inputs.columns).cast("decimal(28, 0)"))).first()
+    mark = f"_inputs-{count}-{int(checksum or 0) % 2**64:016x}"
+    if exists(spark, path) and not exists(spark, f"{path}/{mark}"):
+        raise SettingError(f"{path} was made from other rows than its input has now; write to a new folder")
+
+    def finish(pending: str) -> None:
+        if check:
+            check(pending)
+        make_folder(spark, f"{pending}/{mark}")
+
+    write_once(rows, path, partition_by, finish)
+
+
 def add_partition_files(spark: SparkSession, written: str, table: str) -> None:
     """Move the files of a freshly written, partitioned folder into the same partitions of a table, one by one."""
     for partition in entry_names(spark, written):

@@ -1,8 +1,8 @@
 """The shape of a live job: its writes, and how to read what they have produced so far.
 
-A job keeps its tables and checkpoints under one root folder. By default none sets a watermark, so a row is
-never dropped for being late, and state grows with the history. A job's ``max_lateness``, such as ``"2 days"``, trades
-that away: rows that are later still are ignored, and older state is freed.
+A job keeps its tables and checkpoints under one root folder. By default none sets a watermark, so a row is never
+dropped for being late. Where a job takes a ``max_lateness``, such as ``"2 days"``, that trades it away: rows that are
+later still are ignored, and older state is freed.
 """
 
 import threading

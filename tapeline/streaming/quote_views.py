@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import SECOND
+from tapeline.functions.times import SECOND, slot_number
 from tapeline.operators.joins import lookup_table
 from tapeline.operators.ordered import Measure
+from tapeline.operators.pruning import near
 from tapeline.operators.ticks import MARKET, usable_ticks, valid_quotes
 from tapeline.operators.trailing import EVENT_COUNT, trailing
 from tapeline.sources.loads import LoadTable
@@ -49,15 +50,15 @@ def quote_check_job(trade_ticks: DataFrame, quote_ticks: DataFrame, root: str, l
     spark = trade_ticks.sparkSession
     trades = usable_ticks(trade_ticks).select(*MARKET, "ts_event", "tick_id", "price")
     quotes = valid_quotes(quote_ticks).select(*MARKET, "ts_event", "quote_id", "best_bid", "best_ask")
-    micros = F.unix_micros("ts_event")
-    ticks = trades.unionByName(quotes, allowMissingColumns=True).withColumn("slot", micros - F.pmod(micros, lookback))
-    history = LoadTable(spark, f"{root}/ticks", ticks.schema)
+    ticks = trades.unionByName(quotes, allowMissingColumns=True)
+    ticks = ticks.withColumn("slot", slot_number("ts_event", lookback))
+    history = LoadTable(spark, f"{root}/ticks", ticks.schema, sort_by="slot")
     checks = LoadTable(spark, f"{root}/checks", _CHECK_LAYOUT, key=["tick_id"])
 
     def check_batch(batch: DataFrame, batch_id: int) -> None:
         history.write(batch, batch_id)
         added = history.read_loads([batch_id])
-        affected = added if batch_id == 0 else _around(added, history.read(), lookback)
+        affected = added if batch_id == 0 else _around(added, history.read())
         checks.write(quote_checks(affected, lookback), batch_id)
         history.consolidate()
         checks.consolidate()
@@ -77,14 +78,12 @@ def stream_trade_quote_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_check_job(trades, quotes, scratch_folder(spark, "quote-checks")).run(CATCH_UP)
 
 
-def _around(added: DataFrame, history: DataFrame, width: int) -> DataFrame:
+def _around(added: DataFrame, history: DataFrame) -> DataFrame:
     """The trades in the slots that new ticks can affect, which are their own and the next, and all their quotes."""
-    first, last = added.agg(F.min("slot") - width, F.max("slot") + width).first()
-    steps = added.select(*MARKET, "slot").distinct().withColumn("step", F.explode(F.lit([-width, 0, width])))
+    steps = added.select(*MARKET, "slot").distinct().withColumn("step", F.explode(F.lit([-1, 0, 1])))
     slots = steps.groupBy(*MARKET, (F.col("slot") + F.col("step")).alias("slot"))
     slots = lookup_table(slots.agg((F.max("step") >= 0).alias("affected")))
-    # The range lets the scan skip old files by their statistics.
-    nearby = history.where(F.col("slot").between(F.lit(first), F.lit(last))).join(slots, [*MARKET, "slot"])
+    nearby = history.where(near(added, "slot", margin=1)).join(slots, [*MARKET, "slot"])
     return materialize(nearby.where("affected OR quote_id IS NOT NULL"))
 
 

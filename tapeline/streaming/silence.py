@@ -15,38 +15,33 @@ from tapeline.streaming.sinks import batch_sink
 
 MAX_QUIET = 5 * MINUTE
 
-_STRETCH = [*MARKET, "active_from"]
-_LAYOUT = "source string, product_id string, active_from timestamp, silent_from timestamp, resumed_at timestamp"
+_STRETCH_LAYOUT = "source string, product_id string, first_time timestamp, last_time timestamp"
+_LAYOUT = "source string, product_id string, silent_from timestamp, resumed_at timestamp, duration_us bigint"
+
+
+def silence_table(spark: SparkSession, root: str) -> LoadTable:
+    return LoadTable(spark, f"{root}/silences", _LAYOUT, key=[*MARKET, "silent_from"], required="duration_us")
 
 
 def silence_job(ticks: DataFrame, root: str, max_quiet: int = MAX_QUIET) -> LiveJob:
-    """Keep the times at which nothing arrived from a market for over ``max_quiet`` microseconds.
+    """Keep in ``root/silences`` the times at which nothing arrived from a market for over ``max_quiet`` microseconds.
 
-    ``root/silences`` has one row per stretch of activity, with the silence that follows it. That is also all the
-    state there is, since a batch's arrivals only have to be merged into those stretches. A late tick may thus split
-    a silence or cancel it. A batch writes the stretches that it changed, and one that it absorbed without its times.
+    The state is ``root/stretches``, one row per stretch of activity, into which a batch's arrivals are merged. A late
+    tick may thus split a silence or cancel it. A batch writes only the stretches and the silences that it changed.
     """
-    table = LoadTable(ticks.sparkSession, f"{root}/silences", _LAYOUT, key=_STRETCH)
-
-    def stored() -> DataFrame:
-        return table.read().dropna(subset="silent_from")
+    spark = ticks.sparkSession
+    stretches = LoadTable(spark, f"{root}/stretches", _STRETCH_LAYOUT, [*MARKET, "first_time"], required="last_time")
+    silences = silence_table(spark, root)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        known, silence = stored(), F.struct("silent_from", "resumed_at")
-        before = known.select(*_STRETCH, silence.alias("before"))
-        compared = _stretches(batch, known, max_quiet).join(before, _STRETCH, "full")
-        table.write(compared.where(~silence.eqNullSafe(F.col("before"))), batch_id)
-        table.consolidate()
-
-    def silences() -> DataFrame:
-        current = stored()
-        # An open silence lasts until the newest arrival from any market.
-        now = current.agg(F.max("silent_from")).scalar()
-        timed = current.withColumn("duration_us", micros_between("silent_from", F.coalesce("resumed_at", now)))
-        return timed.where(F.col("duration_us") > max_quiet).drop("active_from")
+        known = stretches.read()
+        stretches.replace(known, _stretches(batch, known, max_quiet), batch_id)
+        silences.replace(silences.read(), _silences(stretches.read(), max_quiet), batch_id)
+        for table in (stretches, silences):
+            table.consolidate()
 
     arrivals = ticks.select(*MARKET, "ts_ingest")
-    return LiveJob(ticks.sparkSession, [batch_sink(arrivals, table.path, f"{root}/checkpoint", merge_batch)], silences)
+    return LiveJob(spark, [batch_sink(arrivals, stretches.path, f"{root}/checkpoint", merge_batch)], silences.read)
 
 
 def stream_feed_silence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +53,15 @@ def _stretches(arrivals: DataFrame, known: DataFrame, max_quiet: int) -> DataFra
     """The known stretches of activity after new arrivals have extended, joined or added to them."""
     slots = arrivals.groupBy(*MARKET, floor_time("ts_ingest", max_quiet).alias("slot"))
     spans = slots.agg(F.min("ts_ingest").alias("first_time"), F.max("ts_ingest").alias("last_time")).drop("slot")
+    return merge_spans(spans.union(known), MARKET, max_quiet)
+
+
+def _silences(stretches: DataFrame, max_quiet: int) -> DataFrame:
+    """The gaps between stretches. The silence after a market's last one lasts until the newest arrival from any."""
     resumed = F.lead("first_time").over(Window.partitionBy(*MARKET).orderBy("first_time"))
-    merged = merge_spans(spans.union(known.drop("resumed_at")), MARKET, max_quiet).withColumn("resumed_at", resumed)
-    return merged.withColumnsRenamed({"first_time": "active_from", "last_time": "silent_from"})
+    gaps = stretches.select(*MARKET, F.col("last_time").alias("silent_from"), resumed.alias("resumed_at"))
+    until = F.coalesce("resumed_at", stretches.agg(F.max("last_time")).scalar())
+    return gaps.withColumn("duration_us", micros_between("silent_from", until)).where(F.col("duration_us") > max_quiet)
 
 
 STREAM_FEED_SILENCE_SQL = """

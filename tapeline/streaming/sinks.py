@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tapeline.settings import SettingError, require
 from tapeline.sources import storage
-from tapeline.sources.loads import LoadTable
+from tapeline.sources.loads import LoadTable, remembered_listings
 from tapeline.sources.publishers import Publisher
 
 
@@ -21,9 +21,10 @@ def append_sink(rows: DataFrame, path: str, checkpoint: str, partition_by: Seque
 def each_batch(rows: DataFrame, checkpoint: str, write_batch: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Hand each batch's new or changed rows to ``write_batch``. Its intermediate tables last as long as the batch."""
     require(checkpoint=checkpoint)
+    listings = {}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with storage.temporary_tables():
+        with storage.temporary_tables(), remembered_listings(listings):
             write_batch(batch, batch_id)
 
     return rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)

@@ -1,26 +1,38 @@
 """Live views of the trade stream: without copies, as minute bars, and as bursts."""
 
-from dataclasses import replace
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from tapeline.functions.times import MINUTE, SECOND, floor_time
-from tapeline.operators.bars import bar_state, ohlcv
-from tapeline.operators.dedup import thin_copies
+from tapeline.functions.times import MINUTE, SECOND, slot_number
+from tapeline.operators.bars import bar_state, merged_bar_state, ohlcv
 from tapeline.operators.membership import first_unstored
+from tapeline.operators.pruning import near
 from tapeline.operators.spans import merge_spans
 from tapeline.operators.ticks import MARKET, TRADE_KEY, unnumbered_tick, usable_ticks
 from tapeline.sources.loads import LoadTable
 from tapeline.sources.storage import scratch_folder
 from tapeline.sources.tables import stream_table
 from tapeline.sql_fragments import USABLE_TICKS_SQL
-from tapeline.streaming.live import LiveJob, live_table, within
+from tapeline.streaming.live import LiveJob
 from tapeline.streaming.runner import CATCH_UP
 from tapeline.streaming.sinks import batch_sink
 
 BURST_GAP = 30 * SECOND
 
+_SLOT = ["slot", "product_id"]
+_PLACED_PRICE = "struct<ts_event: timestamp, trade_id: bigint, price: double>"
+_BAR_LAYOUT = f"""
+    product_id string, minute_start timestamp, open_price double, high double, low double, close_price double,
+    volume double, trades bigint, slot bigint, opening {_PLACED_PRICE}, closing {_PLACED_PRICE}, turnover double
+"""
+_BURST_LAYOUT = """
+    product_id string, first_time timestamp, last_time timestamp, trades bigint, volume double, high double, low double,
+    first_slot bigint, last_slot bigint
+"""
+
 
 def unique_trades_job(ticks: DataFrame, root: str) -> LiveJob:
     """Append each exchange trade once to ``root/trades``, and the ticks without an id to ``root/unnumbered``.
@@ -38,32 +50,57 @@ def unique_trades_job(ticks: DataFrame, root: str) -> LiveJob:
     return LiveJob(spark, [batch_sink(ticks, trades.path, f"{root}/checkpoint", pass_on)], trades.read)
 
 
-def minute_bars_job(ticks: DataFrame, root: str, max_lateness: str | None = None) -> LiveJob:
-    """Keep one-minute bars per product. A late trade revises its bar."""
-    minutes = _prints_by_slot(ticks, MINUTE, max_lateness).agg(*bar_state(["ts_event", "trade_id"]))
-    bars = minutes.withColumnRenamed("slot", "minute_start")
-    key = ["product_id", "minute_start"]
-    return live_table(bars.select(*key, *ohlcv(), "trades"), key, root)
+def minute_bars_job(ticks: DataFrame, root: str) -> LiveJob:
+    """Keep one-minute bars per product in ``root/table``. A late trade revises its bar."""
+    table = LoadTable(ticks.sparkSession, f"{root}/table", _BAR_LAYOUT, key=_SLOT, sort_by="slot")
+    shown = {
+        "minute_start": F.timestamp_micros(F.col("slot") * MINUTE),
+        "open_price": F.col("opening.price"),
+        "close_price": F.col("closing.price"),
+    }
+
+    def revise(prints: DataFrame, batch_id: int) -> None:
+        bars = prints.groupBy(*_SLOT).agg(*bar_state(["ts_event", "trade_id"]))
+        if batch_id:
+            stored = table.read().where(near(prints, "slot")).join(bars, _SLOT, "left_semi")
+            bars = bars.union(stored.select(*bars.columns)).groupBy(*_SLOT).agg(*merged_bar_state())
+        table.write(bars.withColumns(shown), batch_id)
+        table.consolidate()
+
+    def current() -> DataFrame:
+        return table.read().select("product_id", "minute_start", *ohlcv(), "trades")
 
+    return LiveJob(ticks.sparkSession, [_new_prints_sink(ticks, root, MINUTE, revise)], current)
 
-def bursts_job(ticks: DataFrame, root: str, max_gap: int = BURST_GAP, max_lateness: str | None = None) -> LiveJob:
-    """Keep each product's bursts: series of trades whose neighbours are at most ``max_gap`` microseconds apart.
 
-    A session window would send all of a product's trades to one task. The state here is one total per slot of
-    ``max_gap``; slots are joined into bursts when the result is read, so a late trade may unite two of them.
+def bursts_job(ticks: DataFrame, root: str, max_gap: int = BURST_GAP) -> LiveJob:
+    """Keep in ``root/table`` each product's bursts: series of trades at most ``max_gap`` microseconds apart.
+
+    A session window would send all of a product's trades to one task. Here a batch's trades are summed per slot of
+    ``max_gap`` and merged with the stored bursts beside those slots, so a late trade may unite two of them.
     """
-    slots = _prints_by_slot(ticks, max_gap, max_lateness).agg(
-        F.min("ts_event").alias("first_time"),
-        F.max("ts_event").alias("last_time"),
-        F.count("*").alias("trades"),
-        F.sum("size").alias("volume"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-    )
-    job = live_table(slots, ["slot", "product_id"], root)
+    key = ["first_slot", "product_id"]
+    table = LoadTable(ticks.sparkSession, f"{root}/table", _BURST_LAYOUT, key, required="trades", sort_by="last_slot")
     merges = {"trades": F.sum, "volume": F.sum, "high": F.max, "low": F.min}
     totals = [merge(name).alias(name) for name, merge in merges.items()]
-    return replace(job, result=lambda: merge_spans(job.result(), ["product_id"], max_gap, *totals))
+    slots = {f"{end}_slot": slot_number(f"{end}_time", max_gap) for end in ("first", "last")}
+
+    def extend(prints: DataFrame, batch_id: int) -> None:
+        added = prints.groupBy(*_SLOT).agg(
+            F.min("ts_event").alias("first_time"),
+            F.max("ts_event").alias("last_time"),
+            F.count("*").alias("trades"),
+            F.sum("size").alias("volume"),
+            F.max("price").alias("high"),
+            F.min("price").alias("low"),
+        )
+        beside = table.read().where(near(prints, "slot", 1, *slots))
+        merged = merge_spans(added.drop("slot").union(beside.drop(*slots)), ["product_id"], max_gap, *totals)
+        table.replace(beside, merged.withColumns(slots), batch_id)
+        table.consolidate()
+
+    writer = _new_prints_sink(ticks, root, max_gap, extend)
+    return LiveJob(ticks.sparkSession, [writer], lambda: table.read().drop(*slots))
 
 
 def stream_trade_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,14 +120,25 @@ def stream_trade_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bursts_job(stream_table(spark, data_dir, "trade_ticks"), scratch_folder(spark, "bursts")).run(CATCH_UP)
 
 
-def _prints_by_slot(ticks: DataFrame, width: int, max_lateness: str | None) -> GroupedData:
-    """Usable ticks without exact resends, grouped by product and ``slot`` of event time.
+def _new_prints_sink(
+    ticks: DataFrame, root: str, width: int, use: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """Hand ``use`` each batch's usable ticks that are no exact resends, with their ``slot`` of event time.
 
-    Conflicting versions of a trade all stay, so that the order in which they arrive cannot matter.
+    A resend has the event time of its original, so a batch is compared only with what ``root/prints`` holds of its own
+    slots. Conflicting versions of a trade all stay, so that the order in which they arrive cannot matter.
     """
-    prints = usable_ticks(ticks).select(*TRADE_KEY, "ts_event", "price", "size", unnumbered_tick().alias("unnumbered"))
-    slotted = thin_copies(prints, prints.columns).withColumn("slot", floor_time("ts_event", width))
-    return within(slotted, "slot", max_lateness).dropDuplicates().groupBy("slot", "product_id")
+    identity = [*TRADE_KEY, "ts_event", "price", "size", unnumbered_tick().alias("unnumbered")]
+    prints = usable_ticks(ticks).select(*identity, slot_number("ts_event", width).alias("slot"))
+    stored = LoadTable(ticks.sparkSession, f"{root}/prints", prints.schema, sort_by="slot")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.distinct()
+        stored.write(fresh.subtract(stored.read().where(near(batch, "slot"))) if batch_id else fresh, batch_id)
+        use(stored.read_loads([batch_id]), batch_id)
+        stored.consolidate()
+
+    return batch_sink(prints, stored.path, f"{root}/checkpoint", store)
 
 
 _DISTINCT_PRINTS_SQL = f"""

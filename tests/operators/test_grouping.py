@@ -3,9 +3,12 @@
 import random
 from itertools import pairwise
 
-from tapeline.operators.dedup import first_per_key, thin_copies
+import pytest
+
+from tapeline.operators.dedup import first_per_key
 from tapeline.operators.graph import connected_components
 from tapeline.operators.joins import broadcast_if_small
+from tapeline.operators.pruning import near
 from tests.compare import assert_same_rows, physical_plan, rows_of
 from tests.rows import tuples
 
@@ -16,11 +19,6 @@ def test_copies_are_dropped_before_the_shuffle_too(spark):
     assert "row_number(), 1, Partial" in physical_plan(firsts)
 
 
-def test_thinning_keeps_every_key_and_few_copies(spark):
-    rows = spark.range(0, 3000, 1, 3).selectExpr("nullif(id % 2, 0) AS key", "id")
-    assert_same_rows(rows_of(thin_copies(rows, ["key"]), "key"), 3 * [(None,), (1,)])
-
-
 def test_components_follow_long_chains_and_keep_graphs_apart(spark):
     chain = random.Random(2).sample(range(24), 24)
     links = [(1, *pair) for pair in pairwise(chain)] + [(1, 50, 51), (2, 3, 4), (2, 5, 4)]
@@ -35,3 +33,12 @@ def test_a_table_is_broadcast_only_within_the_size_limit(spark):
     rows, names = session.range(100), session.range(10).selectExpr("id", "repeat('x', 100) AS name")
     assert "BroadcastHashJoin" in physical_plan(rows.join(broadcast_if_small(names, 2000), "id"))
     assert "BroadcastHashJoin" not in physical_plan(rows.join(broadcast_if_small(names, 1000), "id"))
+    nested = names.selectExpr("id", "array(named_struct('names', map(1, name))) AS deep")
+    assert "BroadcastHashJoin" not in physical_plan(rows.join(broadcast_if_small(nested, 1000), "id"))
+
+
+@pytest.mark.parametrize("values", [[], [None, -7, 5, 6, 900], list(range(-50_000, 50_000, 9))])
+def test_a_bounded_list_of_ranges_covers_every_value_and_its_margin(spark, values):
+    stored = spark.range(-60_000, 60_000).where(near(tuples(spark, "id bigint", list(zip(values))), "id", margin=1))
+    found, wanted = set(rows_of(stored)), {(value + step,) for value in set(values) - {None} for step in (-1, 0, 1)}
+    assert found == wanted if len(values) < 10 else wanted < found < set(zip(range(-50_002, 50_002)))

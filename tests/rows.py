@@ -104,5 +104,15 @@ def forget_last_entry(log: Path) -> None:
     (log / str(last)).unlink()
 
 
+def make_unreadable(folder: Path) -> None:
+    """Deliberately corrupt the rows of the Parquet files in a test's folder, but not their statistics."""
+    files = list(folder.rglob("*.parquet"))
+    assert files
+    for path in files:
+        content = path.read_bytes()
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        path.write_bytes(content[:4] + b"\xff" * (len(content) - footer - 4) + content[-footer:])
+
+
 def _arrow(schema: StructType, rows: Sequence[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))

@@ -5,9 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from tapeline.operators.membership import first_unstored
 from tapeline.settings import SettingError
 from tapeline.sources import storage
-from tapeline.sources.loads import LoadTable
+from tapeline.sources.loads import LoadTable, remembered_listings
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import tuples
 
@@ -68,3 +69,36 @@ def test_the_newest_load_wins_before_and_after_consolidation(spark, tmp_path):
         expected.update(changes)
         assert_same_rows(rows_of(table.read()), expected.items())
     assert {Path(path).parent.name for path in table.read().inputFiles()} == {"load=10", "load=11"}
+
+
+@pytest.mark.parametrize("packed_before", [False, True])
+def test_a_number_is_still_known_when_only_a_base_holds_it(spark, tmp_path, packed_before):
+    def unknown(table: LoadTable) -> list[tuple]:
+        offered = tuples(spark, LAYOUT, [(key, "x") for key in (1, 2, 3, 4)])
+        return sorted(rows_of(first_unstored(offered, table, [], "key", ["value"]), "key"))
+
+    table = LoadTable(spark, str(tmp_path), LAYOUT)
+    if packed_before:
+        table.write(tuples(spark, LAYOUT, [(1, "x")]), 0)
+        assert unknown(table) == [(2,), (3,), (4,)]
+    # What retention rules leave of the loads up to 5.
+    tuples(spark, LAYOUT, [(key, "x") for key in (1, 2, 3)]).write.parquet(f"{tmp_path}/_bases/load=5")
+    assert unknown(table) == [(4,)]
+
+
+def test_a_deleted_key_stays_deleted_in_a_new_base(spark, tmp_path):
+    table = LoadTable(spark, str(tmp_path), LAYOUT, key=["key"], required="value", sort_by="key")
+    for load, rows in enumerate([[(1, "a"), (2, "b")], [(2, "b"), (3, "c")]]):
+        table.replace(table.read(), tuples(spark, LAYOUT, rows), load)
+        table.consolidate(min_loads=1)
+        assert sorted(rows_of(table.read())) == rows
+    assert_same_rows(rows_of(table.read_loads([1])), [(1, None), (3, "c")])
+
+
+def test_a_writer_lists_its_loads_only_once(spark, tmp_path, monkeypatch):
+    table = LoadTable(spark, str(tmp_path), LAYOUT)
+    with remembered_listings({}):
+        table.write(tuples(spark, LAYOUT, [(1, "a")]))
+        monkeypatch.delattr(storage, "entry_names")
+        table.write(tuples(spark, LAYOUT, [(2, "b")]))
+        assert table.loads() == [0, 1]

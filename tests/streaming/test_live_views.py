@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tapeline.plans.lake.silver import SILVER_QUOTES_BUILD_SQL, SILVER_TRADES_BUILD_SQL
 from tapeline.sources.publishers import ParquetOutbox
@@ -13,7 +14,18 @@ from tapeline.streaming.runner import CATCH_UP
 from tapeline.streaming.silver import run_silver
 from tests.awkward import TABLES
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.rows import HOUR, add_file, at, forget_last_commit, tick
+from tests.rows import (
+    HOUR,
+    add_file,
+    at,
+    forget_last_commit,
+    iso,
+    make_unreadable,
+    message,
+    normalized_trade,
+    quote,
+    tick,
+)
 
 TRADES, QUOTES, RAW = "trade_ticks", "quote_ticks", "raw_messages"
 VIEWS = {
@@ -59,23 +71,59 @@ def test_each_trade_is_passed_on_once_as_one_of_its_ticks(spark, tmp_path):
     assert_same_rows(set_aside, [(tick_id,) for tick_id, one in ticks.items() if one["trade_id"] is None])
 
 
-def test_a_late_tick_cancels_a_silence_and_rewrites_only_its_own_market(spark, tmp_path):
+def test_the_written_silences_are_current_after_each_batch(spark, tmp_path):
     def silences_after(*ticks: dict) -> list[tuple]:
         add_file(tmp_path, TRADES, ticks)
-        result = silence.silence_job(stream_table(spark, tmp_path, TRADES), f"{tmp_path}/view").run(CATCH_UP)
-        return sorted(rows_of(result, "source", "resumed_at"))
+        silence.silence_job(stream_table(spark, tmp_path, TRADES), f"{tmp_path}/view").run(CATCH_UP)
+        written = silence.silence_table(spark, f"{tmp_path}/view").read()
+        return sorted(rows_of(written, "source", "silent_from", "resumed_at", "duration_us"))
 
-    assert silences_after(tick(1, 0), tick(2, 600), tick(3, 0, source="south")) == [("north", at(601)), ("south", None)]
-    assert silences_after(tick(4, 300)) == [("south", None)]
+    closed, still_open = ("north", at(1), at(601), 600_000_000), ("south", at(1), None, 600_000_000)
+    assert silences_after(tick(1, 0), tick(2, 600), tick(3, 0, source="south")) == [closed, still_open]
+    assert silences_after(tick(4, 300)) == [still_open]
     assert set(rows_of(spark.read.parquet(f"{tmp_path}/view/silences/load=1"), "source")) == {("north",)}
+    assert silences_after(tick(5, 700)) == [("south", at(1), None, 700_000_000)]
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (trade_views.minute_bars_job, "table"),
+        (trade_views.bursts_job, "table"),
+        (trade_views.unique_trades_job, "trades"),
+        (quote_views.quote_check_job, "checks"),
+    ],
+)
+def test_a_small_batch_leaves_the_history_between_its_rows_unread(spark, tmp_path, job, table):
+    def run(*hours: int) -> None:
+        add_file(tmp_path, TRADES, [tick(1000 * hour, hour * HOUR) for hour in hours])
+        add_file(tmp_path, QUOTES, [quote(hour, hour * HOUR) for hour in hours])
+        names = [TRADES, QUOTES] if job is quote_views.quote_check_job else [TRADES]
+        job(*[stream_table(spark, tmp_path, name) for name in names], f"{tmp_path}/view").run(CATCH_UP)
+
+    run(5, 6)
+    run(8)
+    for first_load in tmp_path.glob("view/**/load=0"):
+        make_unreadable(first_load)
+    run(1, 9)
+    assert spark.read.parquet(f"{tmp_path}/view/{table}/load=2").count() == 2
+    with pytest.raises(StreamingQueryException):
+        run(5)
+
+
+def test_a_late_trade_unites_two_stored_bursts(spark, tmp_path):
+    for ticks in ([tick(1, 0), tick(2, 60), tick(3, 500)], [tick(4, 30), tick(5, 0, trade_id=1)]):
+        add_file(tmp_path, TRADES, ticks)
+        bursts = trade_views.bursts_job(stream_table(spark, tmp_path, TRADES), f"{tmp_path}/view").run(CATCH_UP)
+    assert sorted(rows_of(bursts, "first_time", "last_time", "trades")) == [(at(0), at(60), 3), (at(500), at(500), 1)]
 
 
-@pytest.mark.parametrize("job", [trade_views.minute_bars_job, trade_views.bursts_job])
-def test_a_limit_on_lateness_ignores_only_older_rows(spark, job, tmp_path):
-    for ticks in ([tick(1, 5 * HOUR)], [tick(2, 5 * HOUR + 120)], [tick(3, 0), tick(4, 4.5 * HOUR)]):
-        add_file(tmp_path, TRADES, ticks)
-        result = job(stream_table(spark, tmp_path, TRADES), f"{tmp_path}/view", max_lateness="1 hour").run(CATCH_UP)
-    assert result.count() == 3
+def test_a_limit_on_lateness_ignores_only_older_rows(spark, tmp_path):
+    for times in ([5 * HOUR], [5 * HOUR + 600], [0, 4.5 * HOUR]):
+        add_file(tmp_path, RAW, [message(int(time), normalized_trade(ts_event=iso(time))) for time in times])
+        stream = stream_table(spark, tmp_path, RAW)
+        result = topic_views.sliding_vwap_job(stream, f"{tmp_path}/view", max_lateness="1 hour").run(CATCH_UP)
+    assert result.count() == 3 * 5
 
 
 def test_the_silver_stream_equals_one_build_and_publishes_each_trade_once(spark, tmp_path, awkward_dir):
