@@ -15,7 +15,7 @@ from tapeline.operators import bronze, payloads
 from tapeline.operators.ordered import row_count, running
 from tapeline.operators.payloads import amount, field
 from tapeline.schemas import POSITION, SIDES
-from tapeline.sources.storage import materialize, scratch_folder, write_once, write_table
+from tapeline.sources.storage import materialize, scratch_folder, write_derived, write_table
 from tapeline.sources.tables import read_table, table_path
 from tapeline.sql_fragments import EVENT_TIME_SQL, amount_sql, instant_sql, integer_sql, payload_sql
 
@@ -43,9 +43,9 @@ def archived_quotes(landed: DataFrame) -> DataFrame:
 
 
 def write_archives(landed: DataFrame, data_dir: str) -> None:
-    """Write both archives into a data folder. Each appears whole, and one that is there already stays as it is."""
+    """Write both archives into a data folder. Each appears whole, and one that was made from other rows is refused."""
     for name, archived in (("trade_ticks", archived_trades), ("quote_ticks", archived_quotes)):
-        write_once(archived(landed), table_path(data_dir, name))
+        write_derived(archived(landed), table_path(data_dir, name), bronze.landings(landed))
 
 
 def trade_archive_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,12 @@ from tapeline.operators import bronze
 from tapeline.operators.bronze import BRONZE, QUARANTINE
 from tapeline.operators.dedup import first_per_key
 from tapeline.operators.joins import lookup_table
-from tapeline.operators.membership import at_new_positions
+from tapeline.operators.membership import at_new_positions, repeated_words, seen, unseen
 from tapeline.schemas import PARTITION, POSITION
 from tapeline.settings import SettingError
 from tapeline.sources import storage
 from tapeline.sources.storage import scratch_folder
-from tapeline.sources.tables import read_bronze, read_table, table_path
+from tapeline.sources.tables import merged_path, read_bronze, read_table, table_path
 from tapeline.sql_fragments import EVENT_TIME_SQL, LANDED_SQL, payload_sql
 
 TARGET_FILE_BYTES = 256 * 2**20
@@ -35,13 +35,10 @@ def merge_replay(
     """Land the messages that neither table holds yet. Both tables must be on the same file system.
 
     Whole files are only ever added, so stored rows stay as they are, and after a stop the next run adds the rest.
+    The tables may be those of a landing job, which must be stopped meanwhile.
     """
     spark = messages.sparkSession
     tables = {BRONZE: bronze_path, QUARANTINE: quarantine_path}
-    for path in tables.values():
-        if storage.exists(spark, f"{path}/_spark_metadata"):
-            raise SettingError(f"{path} belongs to a stream and would hide added files; merge into a compacted copy")
-
     stored = [read_bronze(spark, path) for path in tables.values() if storage.exists(spark, path)]
     missing = _not_landed(messages, reduce(DataFrame.union, stored)) if stored else messages
     rows = bronze.routed(bronze.with_lineage(missing, source_name, clock))
@@ -49,15 +46,17 @@ def merge_replay(
     pending = f"{bronze_path}/_pending-{uuid.uuid4().hex}"
     rows.write.partitionBy("route", "ingest_date").parquet(pending)
     for route, path in tables.items():
-        storage.make_folder(spark, path)
-        storage.add_partition_files(spark, f"{pending}/route={route}", path)
+        target = merged_path(path) if storage.exists(spark, f"{path}/_spark_metadata") else path
+        storage.make_folder(spark, target)
+        storage.add_partition_files(spark, f"{pending}/route={route}", target)
 
 
 def reprocess(history: DataFrame, target: str) -> DataFrame:
     """Derive the payload columns anew, and write the tables ``route=bronze`` and ``route=quarantine`` in ``target``.
 
     One pass writes both, and they appear together, only if no row went missing. Beside the bronze columns they
-    have ``changed``: whether the repair gave the row another route, symbol or event time.
+    have ``changed``: whether the repair gave the row another route, symbol or event time. A target that was made from
+    other rows is refused.
     """
     stored = history.withColumn("stored", F.struct("symbol", "event_time"))
     changed = (F.col("route") == QUARANTINE) | (F.struct("symbol", "event_time") != F.col("stored"))
@@ -69,7 +68,7 @@ def reprocess(history: DataFrame, target: str) -> DataFrame:
         if written != expected:
             raise RuntimeError(f"reprocessing wrote {written} rows, but its input has {expected}")
 
-    storage.write_once(repaired, target, ["route", "ingest_date"], check_row_count)
+    storage.write_derived(repaired, target, bronze.landings(history), ["route", "ingest_date"], check_row_count)
     return reader.parquet(target).select(*repaired.columns)
 
 
@@ -77,7 +76,8 @@ def compact(spark: SparkSession, source: str, target: str, target_file_bytes: in
     """Copy a bronze table into few large files per date, keeping the first landing of each message.
 
     The source is only read, and the target appears when it is complete. Each date gets as many files as its share
-    of the stored bytes calls for, so a heavy date is written by many tasks.
+    of the stored bytes calls for, so a heavy date is written by many tasks. Copies are looked for in packed offsets,
+    so all other rows are shuffled only into their files. A target that was made from other rows is refused.
     """
     if target_file_bytes < 1:
         raise SettingError("target_file_bytes must be positive")
@@ -88,11 +88,14 @@ def compact(spark: SparkSession, source: str, target: str, target_file_bytes: in
     files = F.ceil(F.count("*") * all_files / max(1, table.count())).alias("files")
     files_per_date = lookup_table(table.groupBy("ingest_date").agg(files))
 
-    kept = first_per_key(table, POSITION[::-1], ["ingest_time", "ingest_date"]).join(files_per_date, "ingest_date")
+    repeated = lookup_table(repeated_words(table, PARTITION, "kafka_offset"))
+    copies, unique = (pick(table, repeated, PARTITION, "kafka_offset") for pick in (seen, unseen))
+    firsts = first_per_key(copies, POSITION[::-1], ["ingest_time", "ingest_date"])
+    kept = unique.union(firsts).join(files_per_date, "ingest_date")
     tasks = _TASKS_PER_FILE * (math.ceil(all_files) + spark.sparkContext.defaultParallelism)
     spread = kept.repartition(tasks, "ingest_date", F.pmod(F.xxhash64(*POSITION), "files"))
     in_order = spread.select(*schemas.BRONZE.names).sortWithinPartitions("ingest_date", *POSITION)
-    storage.write_once(in_order, target, ["ingest_date"])
+    storage.write_derived(in_order, target, bronze.landings(table), ["ingest_date"])
     return read_bronze(spark, target)
 
 

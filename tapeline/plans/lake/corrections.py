@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapeline.functions.json_objects import with_parsed
 from tapeline.functions.numbers import is_positive, parse_amount, parse_integer
@@ -20,12 +21,16 @@ from tapeline.sql_fragments import amount_sql, instant_sql
 _CORRECTABLE = ["price", "size", "side", "ts_event"]
 _LAYOUT = """
     source string, product_id string, trade_id bigint,
-    price double, size double, side string, ts_event timestamp, outcome string
+    price double, size double, side string, ts_event timestamp, outcome string,
+    line_id bigint, archived struct<price: double, size: double, side: string, ts_event: timestamp>
 """
 
 
 def trade_table(spark: SparkSession, root: str) -> LoadTable:
-    """The table. ``outcome`` says whether corrections left a trade ``unchanged``, or ``updated`` or ``inserted`` it."""
+    """The table. ``outcome`` says whether a trade is ``unchanged`` from the archive, ``updated`` or ``inserted``.
+
+    A trade that a record restates also keeps that record's ``line_id``, and its ``archived`` values if it had any.
+    """
     return LoadTable(spark, f"{root}/trades", _LAYOUT, key=TRADE_KEY)
 
 
@@ -33,14 +38,15 @@ def load_archive(ticks: DataFrame, root: str) -> None:
     """Start the table with the first tick of each numbered trade, unless it has been started already."""
     numbered = ticks.where(F.col("trade_id").isNotNull()).select("tick_id", *TRADE_KEY, *_CORRECTABLE)
     firsts = first_per_key(numbered, TRADE_KEY, ["tick_id"])
-    trade_table(ticks.sparkSession, root).write(firsts.withColumn("outcome", F.lit("unchanged")), load=0)
+    rows = firsts.withColumn("outcome", F.lit("unchanged")).to(StructType.fromDDL(_LAYOUT))
+    trade_table(ticks.sparkSession, root).write(rows, load=0)
 
 
 def apply_corrections(records: DataFrame, root: str) -> DataFrame:
     """Merge producer records into the table and return it. Of a trade's usable lines, the last one counts.
 
-    Only trades that change are written, so applying the same records again writes none. Unusable lines are
-    kept in ``root/unusable_records`` with the reason.
+    A line is taken only if it is later than the one that a trade has, so records may come in any order, in any parts
+    and any number of times. Unusable lines are kept in ``root/unusable_records`` with the reason.
     """
     spark = records.sparkSession
     judged = _judged(records)
@@ -53,11 +59,15 @@ def apply_corrections(records: DataFrame, root: str) -> DataFrame:
     table = trade_table(spark, root)
     # The packed ids are usually small enough to pick out the restated trades without shuffling the table.
     restated = seen(table.read(), lookup_table(number_words(usable, MARKET, "trade_id")), MARKET, "trade_id")
-    stored = restated.select(*TRADE_KEY, F.struct(*_CORRECTABLE).alias("stored"))
+    values = F.struct(*_CORRECTABLE)
+    archived = F.when(F.col("line_id").isNull(), values).otherwise(F.col("archived")).alias("archived")
+    stored = restated.select(*TRADE_KEY, archived, F.col("line_id").alias("stored_line"))
     compared = first_per_key(usable, TRADE_KEY, [F.desc("line_id")]).join(stored, TRADE_KEY, "left")
-    changes = compared.where(~F.struct(*_CORRECTABLE).eqNullSafe(F.col("stored")))
-    table.write(changes.withColumn("outcome", F.when(F.col("stored").isNull(), "inserted").otherwise("updated")))
-    return table.read()
+    later = compared.where(F.col("stored_line").isNull() | (F.col("line_id") > F.col("stored_line")))
+    outcome = F.when(F.col("archived").isNull(), "inserted").when(values == F.col("archived"), "unchanged")
+    table.write(later.withColumn("outcome", outcome.otherwise("updated")))
+    table.consolidate()
+    return table.read().drop("line_id", "archived")
 
 
 def trade_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    """A bronze or quarantine table, with its partition column back in place."""
-    return spark.read.schema(schemas.BRONZE).parquet(path).select(*schemas.BRONZE.names)
+    """A bronze or quarantine table, with its partition column back in place and with any rows merged in beside it."""
+    rows = spark.read.schema(schemas.BRONZE).parquet(path).select(*schemas.BRONZE.names)
+    return rows.union(read_bronze(spark, merged_path(path))) if storage.exists(spark, merged_path(path)) else rows
+
+
+def merged_path(path: str) -> str:
+    """Where other jobs add rows to a stream's table, whose log would hide files that it has not written itself."""
+    return f"{path}/_merged/rows"
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tapeline import schemas
 from tapeline.operators import bronze
 from tapeline.operators.bronze import BRONZE, QUARANTINE, ROUTES
+from tapeline.operators.membership import at_new_positions
 from tapeline.settings import SettingError, require
 from tapeline.sources import storage
-from tapeline.sources.tables import read_bronze
+from tapeline.sources.tables import merged_path, read_bronze
 from tapeline.sources.topics import EARLIEST, LATEST, Start, Topic
 from tapeline.streaming.runner import CATCH_UP, DEFAULT_INTERVAL, run_streams
 from tapeline.streaming.sinks import append_sink
@@ -63,7 +64,8 @@ def land(
 
     ``start`` holds for the first run only and may give each route its own offsets; later runs go on from the
     checkpoints. ``batch_cap`` limits the intake per batch, in the topic's unit. ``clock`` is an expression over a
-    message that gives its ingest time; by default that is the time of the batch.
+    message that gives its ingest time; by default that is the time of the batch. Messages that were merged into the
+    tables while the job was stopped are passed over.
     """
     require(source_name=source_name)
     if isinstance(start, str) and start not in (EARLIEST, LATEST):
@@ -74,6 +76,8 @@ def land(
     writers = []
     for route, first in _first_offsets(spark, topic, paths, start).items():
         rows = bronze.rows_for(topic.stream(spark, first, batch_cap), route, source_name, clock)
+        if storage.exists(spark, merged := merged_path(paths.table(route))):
+            rows = at_new_positions(rows, read_bronze(spark, merged))
         writers.append(append_sink(rows, paths.table(route), paths.checkpoint(route), ["ingest_date"]))
     return run_streams(spark, writers, interval, stop)
 

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from tapeline import schemas
 from tapeline.operators import bronze
-from tapeline.plans.lake import bronze_upkeep, corrections, hourly_bars, silver
+from tapeline.plans.lake import archive, bronze_upkeep, corrections, hourly_bars, silver
 from tapeline.plans.lake.redrive import redrive_letters
 from tapeline.plans.lake.salvage import salvage_quarantine
 from tapeline.schemas import POSITION
+from tapeline.settings import SettingError
 from tapeline.sources import storage
 from tapeline.sources.publishers import ParquetOutbox
 from tapeline.sources.tables import read_bronze, read_table, table_path
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.rows import DAY, HOUR, at, envelope, iso, message, messages, normalized_trade, table, tick
+from tests.rows import DAY, HOUR, at, envelope, iso, make_unreadable, message, messages, normalized_trade, table, tick
 
 
 def data_files(folder: Path) -> set[Path]:
@@ -68,6 +69,27 @@ def test_compaction_follows_the_file_size_and_removes_copies_only(spark, awkward
     assert len(data_files(tmp_path / "small")) > len(data_files(tmp_path / "large")) == dates
 
 
+@pytest.mark.parametrize("job", ["archive", "compact", "reprocess"])
+def test_a_target_is_accepted_again_only_while_its_input_is_the_same(spark, tmp_path, job):
+    source, target = f"{tmp_path}/bronze", f"{tmp_path}/target"
+    run = {
+        "archive": lambda: archive.write_archives(read_bronze(spark, source), target),
+        "compact": lambda: bronze_upkeep.compact(spark, source, target),
+        "reprocess": lambda: bronze_upkeep.reprocess(read_bronze(spark, source), target),
+    }[job]
+
+    def land(offset: int) -> None:
+        rows = bronze.rows_for(table(spark, "raw_messages", [message(offset, normalized_trade())]), bronze.BRONZE)
+        rows.write.parquet(source, "append", "ingest_date")
+
+    land(0)
+    run()
+    run()
+    land(1)
+    with pytest.raises(SettingError, match="made from other rows"):
+        run()
+
+
 def test_silver_sets_failures_aside_once_with_their_reason(spark, tmp_path):
     faults = [{}, {"product_id": ""}, {"side": "BUY"}, {"price": "nan"}, {"size": 0}, {"ts_event": "noon"}]
     ticker = {"type": "ticker", "product_id": "AAA-USD", "best_bid": "2", "best_ask": "1", "time": iso(0)}
@@ -96,6 +118,25 @@ def test_applying_the_same_corrections_again_changes_nothing(spark, awkward_dir,
     assert len(unusable) == len(set(unusable)) > 0
 
 
+@pytest.mark.parametrize("parts", [[[0, 1, 2, 3]], [[0, 2], [1, 3], [0, 2]], [[3, 1], [2], [0]]])
+def test_corrections_in_any_parts_and_order_equal_one_application(spark, tmp_path, parts):
+    lines = [("1", "90"), ("1", "100"), ("2", "10"), ("2", "20")]
+    corrections.load_archive(table(spark, "trade_ticks", [tick(1, size=2.0)]), str(tmp_path))
+    for part in parts:
+        records = [{"line_id": n, **normalized_trade(trade_id=lines[n][0], price=lines[n][1])} for n in part]
+        trades = corrections.apply_corrections(table(spark, "producer_records", records), str(tmp_path))
+    assert sorted(rows_of(trades, "trade_id", "price", "outcome")) == [(1, 100.0, "unchanged"), (2, 20.0, "inserted")]
+
+
+def test_a_daily_load_reads_neither_the_ids_nor_the_bars_of_unrelated_days(spark, tmp_path):
+    ticks = table(spark, "trade_ticks", [tick(1000 * day, day * DAY) for day in range(3)])
+    hourly_bars.refresh_bars(ticks, str(tmp_path), through=date(2024, 2, 28))
+    make_unreadable(tmp_path)
+    hourly_bars.refresh_bars(ticks, str(tmp_path))
+    stored = hourly_bars.bar_table(spark, str(tmp_path))
+    assert sorted(rows_of(stored.read_loads(stored.loads()[1:]), "hour_start")) == [(at(DAY),), (at(2 * DAY),)]
+
+
 def test_a_daily_load_revises_only_the_bars_that_it_touches(spark, tmp_path):
     late = {"ts_ingest": at(DAY)}
     first_day = [tick(1, 10), tick(2, HOUR)]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tapeline.operators import bronze
 from tapeline.plans.ingest.landing import bronze_stream_ingest, landing_summary
 from tapeline.plans.ingest.recovery import pending_ranges, reached_positions, resume_landing
+from tapeline.plans.lake.bronze_upkeep import merge_replay
 from tapeline.settings import SettingError
 from tapeline.sources.tables import table_path
 from tapeline.sources.topics import EARLIEST, ParquetTopic
@@ -99,6 +100,15 @@ def test_the_summary_counts_what_the_sinks_wrote(spark, tmp_path, monkeypatch):
     assert rows_of(landing_summary(spark, tmp_path)) == [("bronze", "AAA-USD", 4)]
 
 
+def test_rows_merged_into_a_stopped_jobs_tables_are_seen_and_not_landed_again(spark, topic, paths, append):
+    land(spark, topic, paths, interval=CATCH_UP)
+    append(2)
+    merge_replay(topic.read(spark), paths.bronze, paths.quarantine)
+    append(4)
+    land(spark, topic, paths, interval=CATCH_UP)
+    assert landed(spark, paths) == [*FIRST_TWO, *NEXT_TWO, (4, "bronze"), (5, "quarantine")]
+
+
 def test_a_new_job_skips_the_backlog_once(spark, topic, paths, append, tmp_path):
     land(spark, topic, paths, interval=CATCH_UP)
     assert landed(spark, paths) == []
