@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.numbers import is_positive
 from tapeline.functions.times import DAY, MINUTE, floor_time, micros_between, plus_micros, utc_date
 from tapeline.operators.joins import broadcast_if_small
-from tapeline.operators.ordered import Measure, running
+from tapeline.operators.ordered import Measure, Span, running
 from tapeline.operators.ticks import MARKET, read_quotes, read_trades
 from tapeline.sources.storage import materialize
 from tapeline.sources.tables import read_table
@@ -16,21 +16,24 @@ MIN_BLACKOUT_MINUTES = 10
 
 
 def blackouts(ticks: DataFrame, min_minutes: int = MIN_BLACKOUT_MINUTES) -> DataFrame:
-    """Runs of at least ``min_minutes`` clock minutes in which nothing arrived from a source that then came back.
+    """Runs of at least ``min_minutes`` clock minutes in which nothing arrived from a source.
 
-    ``ticks_elsewhere`` counts what other sources delivered meanwhile, which tells an outage from a quiet market.
+    A source that has not come back has an open blackout: its ``dark_until`` is null, and it is measured up to the
+    minute of the newest arrival from any source. ``ticks_elsewhere`` counts what other sources delivered meanwhile,
+    which tells an outage from a quiet market.
     """
     minutes = ticks.groupBy(floor_time("ts_ingest", MINUTE).alias("minute"), "source").agg(F.count("*").alias("n"))
-    counted = running(materialize(minutes), [], ["minute", "source"], total=Measure(F.sum, "n"))
+    sums = {"total": Measure(F.sum, "n"), "all": Measure(F.sum, "n", Span.WHOLE)}
+    counted = running(materialize(minutes), [], ["minute", "source"], now=Measure(F.max, "minute", Span.WHOLE), **sums)
     same_minute, own_minutes = Window.partitionBy("minute"), Window.partitionBy("source").orderBy("minute")
     totals = {"before": F.min(F.col("total") - F.col("n")).over(same_minute), "after": F.max("total").over(same_minute)}
-    dark_from = plus_micros(F.lag("minute").over(own_minutes), MINUTE)
+    dark_from, dark_until = plus_micros("minute", MINUTE), F.lead("minute").over(own_minutes)
     gaps = counted.withColumns(totals).select(
         "source",
         dark_from.alias("dark_from"),
-        F.col("minute").alias("dark_until"),
-        (micros_between(dark_from, "minute") / MINUTE).cast("bigint").alias("minutes"),
-        (F.col("before") - F.lag("after").over(own_minutes)).alias("ticks_elsewhere"),
+        dark_until.alias("dark_until"),
+        (micros_between(dark_from, F.coalesce(dark_until, "now")) / MINUTE).cast("bigint").alias("minutes"),
+        (F.coalesce(F.lead("before").over(own_minutes), "all") - F.col("after")).alias("ticks_elsewhere"),
     )
     return gaps.where(F.col("minutes") >= min_minutes)
 
@@ -66,11 +69,14 @@ def volume_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 SOURCE_BLACKOUTS_SQL = """
     WITH arrivals AS (SELECT source, date_trunc('minute', ts_ingest AT TIME ZONE 'UTC') AS minute FROM trade_ticks),
     gaps AS (
-        SELECT source, lag(minute) OVER (PARTITION BY source ORDER BY minute) + INTERVAL 1 MINUTE AS dark_from,
-            minute AS dark_until, date_diff('minute', dark_from, dark_until) AS minutes
+        SELECT source, minute + INTERVAL 1 MINUTE AS dark_from,
+            lead(minute) OVER (PARTITION BY source ORDER BY minute) AS dark_until,
+            date_diff('minute', dark_from, coalesce(dark_until, max(minute) OVER ())) AS minutes
         FROM (SELECT DISTINCT * FROM arrivals) QUALIFY minutes >= 10
     )
-    SELECT *, (SELECT count(*) FROM arrivals WHERE minute >= dark_from AND minute < dark_until) AS ticks_elsewhere
+    SELECT *, (
+        SELECT count(*) FROM arrivals WHERE minute >= dark_from AND (minute < dark_until OR dark_until IS NULL)
+    ) AS ticks_elsewhere
     FROM gaps
 """
 

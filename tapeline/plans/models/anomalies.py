@@ -6,8 +6,9 @@ The baseline is a median and a median absolute deviation per signal, so incident
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import MINUTE, floor_time, micros_between, utc_hour
+from tapeline.functions.times import DAY, MINUTE, floor_time, micros_between, utc_hour
 from tapeline.operators import payloads
+from tapeline.operators.ordered import Measure, Span, running
 from tapeline.schemas import CONNECTION_ERROR, FAILED
 from tapeline.sources.storage import materialize, scratch_folder, write_table
 from tapeline.sources.tables import read_table
@@ -21,7 +22,11 @@ _SIGNAL = ["signal", "season"]
 
 
 def feed_windows(messages: DataFrame, letters: DataFrame, log: DataFrame, width: int = WINDOW) -> DataFrame:
-    """Counts and the median delay per window. Silent windows between the first and the last are included."""
+    """Counts and the median delay per window, and whether it is ``isolated``: over a day from any other activity.
+
+    Silent windows are included. A silence of over a day has only its first, so one stray timestamp adds two rows and
+    not all the windows between it and the rest.
+    """
 
     def start(time: str) -> Column:
         return floor_time(time, width).alias("window_start")
@@ -41,16 +46,23 @@ def feed_windows(messages: DataFrame, letters: DataFrame, log: DataFrame, width:
     )
     seen = materialize(traffic.join(rejects, "window_start", "full").join(troubles, "window_start", "full"))
 
-    micros = F.unix_micros("window_start")
-    span = seen.agg(F.sequence(F.min(micros), F.max(micros), F.lit(width)).alias("starts"))
-    grid = span.select(F.explode("starts").alias("at")).select(F.timestamp_micros("at").alias("window_start"))
-    windows = grid.join(seen, "window_start", "left").fillna(0, _COUNTS)
-    return windows.select("window_start", *_COUNTS, "median_delay_ms")
+    neighbours = {"last": Measure(F.max, "at", Span.BEFORE), "next": Measure(F.min, "at", Span.AFTER)}
+    seen = materialize(running(seen.withColumn("at", F.unix_micros("window_start")), [], ["at"], **neighbours))
+    at, resumes = F.col("at"), F.col("next") - F.col("at") <= DAY
+    isolated = ~F.coalesce(resumes | (at - F.col("last") <= DAY), F.lit(False))
+    quiet = F.sequence(at + width, F.when(resumes, F.col("next") - width).otherwise(at + width), F.lit(width))
+    silent = seen.where(F.col("next") > at + width).select(F.explode(quiet).alias("at"))
+    windows = seen.withColumn("isolated", isolated).unionByName(silent, allowMissingColumns=True)
+    windows = windows.withColumn("window_start", F.timestamp_micros("at")).fillna(0, _COUNTS).fillna(False, "isolated")
+    return windows.select("window_start", *_COUNTS, "median_delay_ms", "isolated")
 
 
 def fit_baseline(windows: DataFrame) -> DataFrame:
-    """Per signal, its usual value (``centre``) and ``spread``. Traffic has one of each per hour of the day."""
-    readings = _readings(windows)
+    """Per signal, its usual value (``centre``) and ``spread``. Traffic has one of each per hour of the day.
+
+    Only the running feed counts, so neither silence nor stray messages can come to look normal.
+    """
+    readings = _readings(windows.where((F.col("messages") > 0) & ~F.col("isolated")))
     centres = readings.groupBy(*_SIGNAL).agg(F.percentile_approx("value", 0.5).alias("centre"))
     spread = _MAD_TO_SIGMA * F.percentile_approx(F.abs(F.col("value") - F.col("centre")), 0.5)
     return readings.join(centres, _SIGNAL).groupBy(*_SIGNAL, "centre").agg(spread.alias("spread"))

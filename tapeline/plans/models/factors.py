@@ -18,14 +18,21 @@ from tapeline.sources.storage import materialize
 
 # Guessing many more series than are wanted makes the leading ones converge in a few passes.
 _GUESSES = 128
-_TOLERANCE = 1e-9
+# How far a product's loading may be from satisfying the eigenvector equation.
+TOLERANCE = 1e-4
+# An eigenvalue this much smaller than the greatest is rounding noise.
+_NEGLIGIBLE = 1e-9
+# The search is given up if this many passes do not halve its error.
+_PATIENCE = 25
 
 
-def principal_factors(returns: DataFrame, factors: int = 3, guesses: int = _GUESSES) -> DataFrame:
+def principal_factors(
+    returns: DataFrame, factors: int = 3, guesses: int = _GUESSES, tolerance: float = TOLERANCE
+) -> DataFrame:
     """The leading principal components of the correlation matrix of ``hourly_returns``, per factor and product.
 
     A missing return counts as 0. Products whose returns never vary are left out, and with fewer products than
-    factors there are no rows.
+    factors there are no rows. It is an error if the loadings stop getting closer to within ``tolerance``.
     """
     hours = np.array(returns.agg(F.sort_array(F.collect_set("hour"))).first()[0][1:], dtype=np.int64)
     series = materialize(_varying_series(returns, len(hours)))
@@ -34,7 +41,7 @@ def principal_factors(returns: DataFrame, factors: int = 3, guesses: int = _GUES
     if products < factors:
         return returns.sparkSession.createDataFrame([], layout)
 
-    variances, shapes = _leading_shapes(series, hours, factors, min(max(guesses, factors), len(hours)))
+    variances, shapes = _leading_shapes(series, hours, factors, min(max(guesses, factors), len(hours)), tolerance)
     weights, offsets = _loading_weights(series, hours, shapes / np.sqrt(variances), factors)
     variances = np.pad(variances, (0, factors - len(variances)))
 
@@ -72,17 +79,22 @@ def _standardized(series: pd.DataFrame, hours: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _leading_shapes(series: DataFrame, hours: np.ndarray, factors: int, guesses: int) -> tuple[np.ndarray, np.ndarray]:
+def _leading_shapes(
+    series: DataFrame, hours: np.ndarray, factors: int, guesses: int, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The greatest positive eigenvalues, at most ``factors`` of them, and their factors' shapes over the hours."""
-    image = np.random.default_rng(1).normal(size=(len(hours), guesses))
-    while True:
+    image, errors = np.random.default_rng(1).normal(size=(len(hours), guesses)), []
+    while len(errors) <= _PATIENCE or errors[-1] <= errors[-1 - _PATIENCE] / 2:
         basis = np.linalg.qr(image).Q
         image = _multiply(series, hours, basis)
         values, mixes = np.linalg.eigh(basis.T @ image)
-        values, mixes = values[::-1][:factors], mixes[:, ::-1][:, :factors]
-        if np.abs(image @ mixes - basis @ mixes * values).max() <= _TOLERANCE * values[0]:
-            positive = values > _TOLERANCE * values[0]
-            return values[positive], basis @ mixes[:, positive]
+        leading = np.flatnonzero(values > _NEGLIGIBLE * values[-1])[::-1][:factors]
+        values, mixes = values[leading], mixes[:, leading]
+        # A product's returns have length 1, so this bounds the error of every single loading.
+        errors.append((np.linalg.norm(image @ mixes - basis @ mixes * values, axis=0) / np.sqrt(values)).max())
+        if errors[-1] <= tolerance:
+            return values, basis @ mixes
+    raise ArithmeticError(f"the factors stalled at an error of {errors[-1]:.1e}; more guesses would separate them")
 
 
 def _multiply(series: DataFrame, hours: np.ndarray, basis: np.ndarray) -> np.ndarray:

@@ -13,15 +13,16 @@ from pyspark.ml import PipelineModel
 from tapeline.operators.returns import hourly_returns
 from tapeline.operators.ticks import read_trades
 from tapeline.plans.models import sketches
-from tapeline.plans.models.anomalies import feed_anomaly_scores
+from tapeline.plans.models.anomalies import feed_anomaly_scores, feed_windows, fit_baseline, score_windows
 from tapeline.plans.models.factors import principal_factors, return_factors
 from tapeline.plans.models.regimes import FEATURES, market_regimes
 from tapeline.plans.models.sides import trade_side_classifier
 from tapeline.plans.models.traffic import message_volume_forecast
 from tapeline.schemas import CONNECTION_ERROR
+from tapeline.sources.tables import read_table
 from tests.brute_force import grouped, is_positive, read_rows, trades_in_order
 from tests.compare import assert_same_rows, rows_of
-from tests.rows import HOUR, add_file, at, iso, message, tick
+from tests.rows import DAY, HOUR, add_file, at, iso, message, table, tick
 
 HELD_OUT_FROM = datetime(2024, 3, 1)
 
@@ -92,13 +93,20 @@ def test_factors_are_the_leading_eigenvectors_of_the_correlations(spark, data_di
     matrix = returns.loc[:, returns.nunique() > 1].corr()
     variances = np.linalg.eigvalsh(matrix)[:-4:-1]
 
-    factors = principal_factors(hourly_returns(read_trades(spark, data_dir)), guesses=guesses).toPandas()
+    series = hourly_returns(read_trades(spark, data_dir))
+    factors = principal_factors(series, guesses=guesses, tolerance=1e-6).toPandas()
     loadings = factors.pivot(index="product_id", columns="factor_no", values="loading")
     assert np.allclose(factors.groupby("factor_no")["variance_share"].first(), variances / len(matrix))
     assert np.allclose(matrix @ loadings, loadings * variances, atol=1e-6)
     assert np.allclose(loadings.T @ loadings, np.eye(3), atol=1e-6)
 
 
+def test_a_search_that_cannot_reach_its_tolerance_ends_with_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("tapeline.plans.models.factors._PATIENCE", 1)
+    with pytest.raises(ArithmeticError, match="stalled"):
+        principal_factors(hourly_returns(read_trades(spark, sample_dir)), tolerance=0.0)
+
+
 def test_loadings_stay_orthonormal_when_all_products_move_as_one(spark, tmp_path):
     prints = [(product, hour, price) for product in "ABCD" for hour, price in enumerate([1.0, 2.0, 3.0])]
     ticks = [tick(n, hour * HOUR, product_id=product, price=price) for n, (product, hour, price) in enumerate(prints)]
@@ -176,3 +184,14 @@ def test_anomaly_scores_flag_the_incidents_and_nothing_else(spark, tmp_path):
 
     flagged = rows_of(feed_anomaly_scores(spark, tmp_path).where("anomalous"), "window_start", "signal")
     assert_same_rows(flagged, [(at(quarter * 900), signal) for quarter, signal in incidents.items()])
+
+
+def test_one_stray_timestamp_leaves_the_other_windows_scores_unchanged(spark, sample_dir):
+    def scores(sent) -> set[tuple]:
+        others = (read_table(spark, sample_dir, name) for name in ("dead_letters", "producer_log"))
+        windows = feed_windows(sent, *others)
+        return set(rows_of(score_windows(windows, fit_baseline(windows)), "window_start", "score", "anomalous"))
+
+    usual = read_table(spark, sample_dir, "raw_messages")
+    before, after = scores(usual), scores(usual.union(table(spark, "raw_messages", [message(0, "{}", -31 * DAY)])))
+    assert before < after and len(after - before) == 2
