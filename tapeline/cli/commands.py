@@ -3,26 +3,32 @@
 from argparse import Namespace
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline import schemas
 from tapeline.catalog import named_queries
+from tapeline.operators.bronze import ROUTES
 from tapeline.operators.wire import TradeTopics
+from tapeline.plans.audit.landed import check_landed
+from tapeline.plans.audit.publishes import MISSING, reconcile_publishes
 from tapeline.plans.ingest.publishing import archive_messages, record_messages
 from tapeline.plans.ingest.recovery import reached_positions, resume_landing
 from tapeline.plans.ingest.replay import readable_messages, typed_dead_letters
+from tapeline.plans.ingest.restore import restore_messages
 from tapeline.plans.lake import bronze_upkeep
 from tapeline.plans.lake.archive import write_archives
 from tapeline.plans.lake.corrections import apply_corrections, load_archive
 from tapeline.plans.lake.hourly_bars import refresh_bars
 from tapeline.plans.lake.redrive import redrive_letters
 from tapeline.plans.lake.salvage import salvage_quarantine
-from tapeline.settings import SettingError
+from tapeline.settings import SettingError, require
 from tapeline.sources.frames import stream_frame_lines, stream_frame_tables
 from tapeline.sources.products import read_product_list
-from tapeline.sources.publishers import batch_name, open_publisher
+from tapeline.sources.publishers import JournaledPublisher, Publisher, batch_name, open_publisher, read_journal
+from tapeline.sources.storage import materialize
 from tapeline.sources.tables import read_bronze, stream_table
 from tapeline.sources.topics import EARLIEST, Topic, open_topic
 from tapeline.streaming import landing
@@ -33,6 +39,8 @@ from tapeline.streaming.silver import run_silver
 from tapeline.streaming.topic_views import reject_rate_job, sliding_vwap_job
 from tapeline.streaming.trade_views import bursts_job, minute_bars_job, unique_trades_job
 
+_LISTED_FAULTS = 1000
+
 # Each live view's job, and the tables that it reads as streams.
 LIVE_VIEWS = {
     "unique-trades": (unique_trades_job, ["trade_ticks"]),
@@ -59,7 +67,7 @@ def command(*options: str) -> Callable:
 
 
 @command(
-    "--frames --frame-format --products --publish-to --topic --dead-letter-topic",
+    "--frames --frame-format --products --publish-to --journal --topic --dead-letter-topic",
     "--checkpoints --source-name --clock --batch-cap --interval",
 )
 def feed(spark: SparkSession, args: Namespace) -> None:
@@ -68,7 +76,7 @@ def feed(spark: SparkSession, args: Namespace) -> None:
     run_feed(
         stream(spark, args.frames, args.batch_cap),
         read_product_list(spark, args.products),
-        open_publisher(args.publish_to),
+        _publisher(args),
         args.checkpoints,
         topics=TradeTopics(args.topic, args.dead_letter_topic),
         source_name=args.source_name,
@@ -78,20 +86,20 @@ def feed(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@command("--records --publish-to --topic --dead-letter-topic")
+@command("--records --publish-to --journal --topic --dead-letter-topic")
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Validate trades from a batch producer, and publish each to the raw or the dead-letter topic."""
     records = spark.read.schema(schemas.PRODUCER_RECORD).parquet(args.records)
     messages = record_messages(records, TradeTopics(args.topic, args.dead_letter_topic))
-    open_publisher(args.publish_to).publish(messages, batch_name(*records.inputFiles()))
+    _publisher(args).publish(messages, batch_name(*records.inputFiles()))
 
 
-@command("--ticks --publish-to --topic")
+@command("--ticks --publish-to --journal --topic")
 def republish(spark: SparkSession, args: Namespace) -> None:
     """Replay archived trades onto a topic in the feed's wire format."""
     ticks = _ticks(spark, args)
     name = batch_name(args.topic, *ticks.inputFiles())
-    open_publisher(args.publish_to).publish(archive_messages(ticks, args.topic), name)
+    _publisher(args).publish(archive_messages(ticks, args.topic), name)
 
 
 _LANDING = "--read-from --topic --bronze --quarantine --checkpoints --source-name --clock --batch-cap"
@@ -110,6 +118,37 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     landing.backfill(spark, _raw_topic(args), _landing_paths(args), batch_cap=args.batch_cap, **_lineage(args))
 
 
+@command("--bronze --quarantine --save-to")
+def check(spark: SparkSession, args: Namespace) -> None:
+    """Count a bronze and a quarantine table per date and symbol, and fail if rows are misrouted or landed twice."""
+    report = materialize(check_landed({route: read_bronze(spark, vars(args)[route]) for route in ROUTES}))
+    _present(report, args)
+    _fail_on(report.where(~F.col("passed")), "groups have misrouted or repeated rows")
+
+
+@command("--journal --read-from --save-to")
+def reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Read back all that a journal says was published, and fail after listing the messages that are missing."""
+    require(journal=args.journal)
+    sent = read_journal(spark, args.journal)
+    topics = [open_topic(args.read_from, name) for (name,) in sent.select("kafka_topic").distinct().collect()]
+    nothing = spark.createDataFrame([], schemas.MESSAGE)
+    read_back = reduce(DataFrame.unionByName, [topic.read(spark) for topic in topics], nothing)
+    report = materialize(reconcile_publishes(sent, read_back))
+    _present(report, args)
+    _fail_on(report.where(F.col("status") == MISSING), "origins have missing messages")
+
+
+@command("--bronze --read-from --topic --publish-to --restored-topic --save-to")
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Publish the messages of a landed table that the raw topic no longer has to a topic of their own."""
+    if args.restored_topic == args.topic:
+        raise SettingError("restored messages need a topic of their own")
+    landed = read_bronze(spark, args.bronze).where(F.col("kafka_topic") == args.topic)
+    retained = _raw_topic(args).positions(spark)
+    _present(restore_messages(landed, retained, open_publisher(args.publish_to), args.restored_topic), args)
+
+
 @command("--bronze --quarantine --save-to")
 def positions(spark: SparkSession, args: Namespace) -> None:
     """Recover from the landed tables how far each sink has read, for a lag report or to resume from."""
@@ -153,18 +192,18 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     bronze_upkeep.compact(spark, args.bronze, args.output, args.file_megabytes * 2**20)
 
 
-@command("--read-from --topic --publish-to --silver-topic --output --batch-cap --interval")
+@command("--read-from --topic --publish-to --journal --silver-topic --output --batch-cap --interval")
 def silver(spark: SparkSession, args: Namespace) -> None:
     """Keep typed, checked trade and quote tables current with the raw topic, and publish the new trades."""
-    messages, publisher = _raw_topic(args).stream(spark, EARLIEST, args.batch_cap), open_publisher(args.publish_to)
+    messages, publisher = _raw_topic(args).stream(spark, EARLIEST, args.batch_cap), _publisher(args)
     run_silver(messages, args.output, publisher, topic=args.silver_topic, interval=args.interval, stop=args.stop)
 
 
-@command("--read-from --dead-letter-topic --publish-to --topic --parking-topic --output")
+@command("--read-from --dead-letter-topic --publish-to --journal --topic --parking-topic --output")
 def redrive(spark: SparkSession, args: Namespace) -> None:
     """Publish the dead letters that pass once their case and padding are tidied, and park the others."""
     topics = TradeTopics(args.topic, args.parking_topic)
-    redrive_letters(_dead_letters(spark, args), args.output, open_publisher(args.publish_to), topics)
+    redrive_letters(_dead_letters(spark, args), args.output, _publisher(args), topics)
 
 
 @command("--quarantine --output")
@@ -213,6 +252,11 @@ def _raw_topic(args: Namespace) -> Topic:
     return open_topic(args.read_from, args.topic)
 
 
+def _publisher(args: Namespace) -> Publisher:
+    publisher = open_publisher(args.publish_to)
+    return JournaledPublisher(publisher, args.journal, args.name) if args.journal else publisher
+
+
 def _dead_letters(spark: SparkSession, args: Namespace) -> DataFrame:
     return open_topic(args.read_from, args.dead_letter_topic).read(spark)
 
@@ -238,3 +282,10 @@ def _present(result: DataFrame, args: Namespace) -> None:
         result.write.parquet(args.save_to)
     else:
         result.show(truncate=60)
+
+
+def _fail_on(faults: DataFrame, complaint: str) -> None:
+    """If there are faults, list them and end with a failure status."""
+    if count := faults.count():
+        faults.show(_LISTED_FAULTS, truncate=False)
+        raise SystemExit(f"{count} {complaint}" + "; --save-to writes all of them" * (count > _LISTED_FAULTS))

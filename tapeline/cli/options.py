@@ -27,6 +27,8 @@ OPTIONS = {
     "--dead-letter-topic": _optional("the topic of rejected trades", schemas.DEAD_LETTER_TOPIC),
     "--parking-topic": _optional("the topic of trades that were rejected again", schemas.PARKING_TOPIC),
     "--silver-topic": _optional("the topic of checked trades", schemas.SILVER_TOPIC),
+    "--restored-topic": _optional("the topic of messages replayed from bronze", schemas.RESTORED_TOPIC),
+    "--journal": {"metavar": "PATH", "help": "a folder that records what is published, for 'reconcile'"},
     "--partitions": _optional("the Kafka topic's partitions, if the last ones may never have been read", 1, type=int),
     # Streams.
     "--checkpoints": _required("the folder in which the job keeps its progress"),

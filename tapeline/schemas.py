@@ -5,6 +5,7 @@ from pyspark.sql import types as T
 RAW_TOPIC = "trades.raw"
 DEAD_LETTER_TOPIC = "trades.raw.dlq"
 PARKING_TOPIC = "trades.raw.parked"
+RESTORED_TOPIC = "trades.raw.restored"
 SILVER_TOPIC = "trades.silver"
 SCHEMA_VERSION = "1.0.0"
 DEFAULT_SOURCE = "exchange-ws"

@@ -1,17 +1,20 @@
 """Where messages are sent: a Kafka cluster, or a Parquet folder where there is none.
 
 Publishers take rows of ``kafka_topic``, ``kafka_key``, ``kafka_value``, ``kafka_timestamp`` and ``origin``,
-as made by ``operators.wire``. One write may serve several topics.
+as made by ``operators.wire``. One write may serve several topics. The key picks a message's partition, unless an
+``order`` is given: then the rows bring their own ``kafka_partition``, and reach it in that order.
 """
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeline import schemas
+from tapeline.operators.joins import broadcast_if_small
+from tapeline.schemas import PARTITION
 from tapeline.settings import require
 from tapeline.sources import storage
 from tapeline.sources.loads import LoadTable
@@ -26,6 +29,10 @@ PRODUCER_OPTIONS = {
     "kafka.compression.type": "zstd",
 }
 
+# Spark's increasing row ids hold the task's number above this many bits.
+_ROW_BITS = 33
+_ENDS_LAYOUT = "kafka_topic string, kafka_partition int, end_offset bigint"
+
 
 @dataclass(frozen=True)
 class KafkaPublisher:
@@ -37,8 +44,8 @@ class KafkaPublisher:
     def __post_init__(self):
         require(servers=self.servers)
 
-    def publish(self, messages: DataFrame, name: str) -> None:
-        to_kafka_rows(messages).write.format("kafka").options(**self.writer_options()).save()
+    def publish(self, messages: DataFrame, name: str, order: Sequence[str] = ()) -> None:
+        to_kafka_rows(messages, order).write.format("kafka").options(**self.writer_options()).save()
 
     def topic(self, name: str) -> KafkaTopic:
         return KafkaTopic(self.servers, name, self.options)
@@ -49,27 +56,78 @@ class KafkaPublisher:
 
 @dataclass(frozen=True)
 class ParquetOutbox:
-    """A folder with one writer at a time. A batch appears whole, and only once under the same name."""
+    """A folder with one writer at a time. A batch appears whole, and only once under the same name.
+
+    As on a broker, a key has one of a fixed number of ``partitions``, whose offsets rise from 0 without holes.
+    """
 
     path: str
+    partitions: int = 12
 
     def __post_init__(self):
         require(path=self.path)
 
-    def publish(self, messages: DataFrame, name: str) -> None:
-        """Write a batch. Its sequence number is the messages' partition, so that no two share a position."""
-        earlier = sum(entry.startswith("batch-") for entry in storage.entry_names(messages.sparkSession, self.path))
-        placed = messages.withColumns(
-            {"kafka_partition": F.lit(earlier), "kafka_offset": F.monotonically_increasing_id()}
-        )
-        storage.write_once(placed.select(*schemas.MESSAGE.names), f"{self.path}/batch-{name}")
+    def publish(self, messages: DataFrame, name: str, order: Sequence[str] = ()) -> None:
+        """Write a batch. Each task numbers its own run of a partition's messages, so only their counts are shuffled."""
+        spark = messages.sparkSession
+        earlier = [entry.split("-", 3) for entry in storage.entry_names(spark, self.path) if entry.startswith("batch-")]
+        if any(own_name == name for *_, own_name in earlier):
+            return
+        with storage.temporary_tables():
+            lined_up = self._lined_up(messages, order).withColumn("row", F.monotonically_increasing_id())
+            lined_up = storage.materialize(lined_up).withColumn("task", F.shiftright("row", _ROW_BITS))
+            runs = lined_up.groupBy(*PARTITION, "task").agg(F.count("*").alias("size"), F.max("row").alias("last_row"))
+            if earlier:
+                ends = spark.read.schema(_ENDS_LAYOUT).parquet(f"{self.path}/_runs/{max(earlier)[2]}")
+                runs = runs.unionByName(ends.groupBy(*PARTITION).agg(F.max("end_offset").alias("size")), True)
+            runs = runs.withColumn("end_offset", F.sum("size").over(Window.partitionBy(*PARTITION).orderBy("task")))
+            attempt = uuid.uuid4().hex
+            runs = broadcast_if_small(storage.write_table(runs, f"{self.path}/_runs/{attempt}"))
+            offset = F.col("end_offset") - 1 - (F.col("last_row") - F.col("row"))
+            placed = lined_up.join(runs, [*PARTITION, "task"]).withColumn("kafka_offset", offset)
+            folder = f"{self.path}/batch-{len(earlier):010d}-{attempt}-{name}"
+            storage.write_once(placed.select(*schemas.MESSAGE.names), folder)
 
     def topic(self, name: str | None = None) -> ParquetTopic:
         """What was published to one topic, or to all."""
         return ParquetTopic(self.path, name)
 
+    def _lined_up(self, messages: DataFrame, order: Sequence[str]) -> DataFrame:
+        """The messages with their partitions, such that each task has a partition's messages in one run."""
+        if order:
+            return messages.orderBy(*PARTITION, *order)
+        partition = F.pmod(F.hash(F.coalesce("kafka_key", "kafka_value")), F.lit(self.partitions))
+        keyed = messages.withColumns({"kafka_partition": partition, "row": F.monotonically_increasing_id()})
+        return keyed.sortWithinPartitions(*PARTITION, "row")
+
+
+@dataclass(frozen=True)
+class JournaledPublisher:
+    """Writes each of a job's batches to a journal folder and sends it from there, so that it is known what was sent."""
+
+    publisher: KafkaPublisher | ParquetOutbox
+    journal: str
+    job: str
+
+    def __post_init__(self):
+        require(journal=self.journal, job=self.job)
+
+    def publish(self, messages: DataFrame, name: str, order: Sequence[str] = ()) -> None:
+        entry = f"{self.journal}/job={self.job}/batch={name}"
+        storage.write_once(messages, entry)
+        self.publisher.publish(messages.sparkSession.read.schema(messages.schema).parquet(entry), name, order)
+
+    def topic(self, name: str) -> KafkaTopic | ParquetTopic:
+        return self.publisher.topic(name)
+
+
+Publisher = KafkaPublisher | ParquetOutbox | JournaledPublisher
+
 
-Publisher = KafkaPublisher | ParquetOutbox
+def read_journal(spark: SparkSession, journal: str) -> DataFrame:
+    """Every message that was sent through a ``JournaledPublisher``, with its ``job`` and ``batch``."""
+    layout = "kafka_topic string, kafka_key binary, kafka_value binary, origin string, job string, batch string"
+    return spark.read.schema(layout).parquet(journal)
 
 
 def open_publisher(location: str) -> Publisher:
@@ -94,12 +152,15 @@ def publish_new_loads(table: LoadTable, publisher: Publisher, to_messages: Calla
             storage.make_folder(table.spark, f"{receipts}/{load}")
 
 
-def to_kafka_rows(messages: DataFrame) -> DataFrame:
-    """Messages as rows for Spark's Kafka sink."""
+def to_kafka_rows(messages: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """Messages as rows for Spark's Kafka sink. A broker keeps an order only if one task sends the whole partition."""
+    if order:
+        messages = messages.repartition(*PARTITION).sortWithinPartitions(*order)
     origin = F.struct(F.lit(ORIGIN_HEADER).alias("key"), F.col("origin").cast("binary").alias("value"))
     return messages.select(
         F.col("kafka_topic").alias("topic"),
         F.col("kafka_key").alias("key"),
         F.col("kafka_value").alias("value"),
         F.array(origin).alias("headers"),
+        *([F.col("kafka_partition").alias("partition")] if order else []),
     )

@@ -200,7 +200,9 @@ def _history(raw: list[dict]) -> list[dict]:
             text = {"kafka_key": "AAA-USD", "raw_json": None if value is None else value.decode(errors="replace")}
             stamps = {"ingest_time": time, "ingest_date": time.date(), "source": "old-job", "symbol": "AAA-USD"}
             landed.append({**one, **text, **stamps, "event_time": _chance.choice([None, at(2 * DAY + HOUR)])})
-    return landed
+    # Messages that the topic has expired, some of them landed again under another key or none.
+    expired = [{**row, "kafka_offset": row["kafka_offset"] - 10**6} for row in landed[:40]]
+    return [*landed, *expired, *({**row, "kafka_key": key} for row in expired[::3] for key in (None, "", "é"))]
 
 
 def _tables() -> dict[str, list[dict]]:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapeline import schemas
+from tapeline.operators.gaps import number_gaps
 from tapeline.settings import SettingError
 from tapeline.sources.products import read_product_list, required_listings
 from tapeline.sources.publishers import KafkaPublisher, ParquetOutbox, open_publisher, to_kafka_rows
@@ -57,10 +58,35 @@ def test_an_outbox_takes_each_batch_once_and_gives_every_message_its_own_positio
     batch = table(spark, "raw_messages", messages(["a", "b"]) + messages(["c"], kafka_topic="other"))
     for name in ("one", "two", "one"):
         outbox.publish(batch, name)
-    assert len(set(rows_of(outbox.topic().read(spark), "kafka_partition", "kafka_offset"))) == 6
+    assert len(set(rows_of(outbox.topic().read(spark), *schemas.POSITION))) == 6
     assert rows_of(outbox.topic("other").read(spark), "kafka_value") == [(b"c",), (b"c",)]
 
 
+def test_many_batches_and_tasks_leave_no_gap_and_keep_a_key_in_one_partition_and_in_order(spark, tmp_path):
+    outbox = ParquetOutbox(str(tmp_path), partitions=3)
+    for name, (first, stop, keys) in enumerate([(0, 40, 7), (40, 41, 1), (41, 41, 1), (41, 80, 7)]):
+        batch = spark.range(first, stop, 1, 3).selectExpr(
+            "'raw' AS kafka_topic",
+            f"CAST(CAST(id % {keys} AS STRING) AS BINARY) AS kafka_key",
+            "CAST('{}' AS BINARY) AS kafka_value",
+            "timestamp_seconds(id) AS kafka_timestamp",
+            "CAST(id AS STRING) AS origin",
+        )
+        outbox.publish(batch, f"part-{name}")
+    published = outbox.topic().read(spark)
+    assert rows_of(number_gaps(published, schemas.PARTITION, "kafka_offset", "kafka_timestamp", False)) == []
+    assert len(set(rows_of(published, "kafka_key", "kafka_partition"))) == 7
+    rows = sorted(rows_of(published, "kafka_partition", "kafka_timestamp", "kafka_offset"))
+    assert [row[2] for row in rows] == [n for part in range(3) for n in range(sum(row[0] == part for row in rows))]
+    assert len(rows) == 80
+
+
+def test_an_ordered_kafka_write_names_the_partition_and_sends_it_from_one_task(spark):
+    sent = table(spark, "raw_messages", [message(n, str(n), kafka_partition=5) for n in (3, 1, 2)])
+    rows = to_kafka_rows(sent, order=["kafka_offset"]).select("partition", "value", F.spark_partition_id()).collect()
+    assert [row[:2] for row in rows] == [(5, b"1"), (5, b"2"), (5, b"3")] and len({row[2] for row in rows}) == 1
+
+
 def test_a_product_list_loses_padding_and_blanks_but_keeps_repeats(spark, tmp_path):
     path = tmp_path / "products.yml"
     path.write_text('products: [" AAA-USD\\t", AAA-USD, "", null, 7]')

@@ -92,6 +92,47 @@ def test_the_archive_feeds_topics_tables_views_and_reports(spark, tapeline, writ
     assert written("gaps", "first_missing", "last_missing") == [(2, 3)]
 
 
+def test_written_tables_are_counted_and_fail_their_check_if_swapped(tapeline, written, tmp_path):
+    add_file(tmp_path, "raw_messages", messages([normalized_trade()] * 5 + ["broken"]))
+    tapeline("backfill --read-from {0}/raw_messages.parquet --checkpoints {0}/backfill " + LAKE)
+    tapeline("check --save-to {0}/report " + LAKE)
+    assert written("report", "table_name", "symbol", "row_count") == [("bronze", "AAA-USD", 5), ("quarantine", None, 1)]
+    with pytest.raises(SystemExit, match="2 groups have misrouted"):
+        tapeline("check --bronze {0}/quarantine --quarantine {0}/bronze")
+
+
+def test_a_withheld_or_altered_message_is_named_by_its_origin(spark, tapeline, written, tmp_path, capsys):
+    add_file(tmp_path, "producer_records", [{"line_id": n, **normalized_trade()} for n in (701, 702, 703, 703, 704)])
+    tapeline("publish --records {0}/producer_records.parquet --publish-to {0}/topics --journal {0}/journal")
+    tapeline("reconcile --journal {0}/journal --read-from {0}/topics")
+
+    sent = ParquetTopic(f"{tmp_path}/topics").read(spark)
+    altered = sent.where("origin = '702'").withColumn("kafka_value", sent.kafka_key)
+    sent.where("origin > '702'").union(altered).union(sent.where("origin = '704'")).write.parquet(f"{tmp_path}/faulty")
+    capsys.readouterr()
+    with pytest.raises(SystemExit, match="2 origins have missing messages"):
+        tapeline("reconcile --journal {0}/journal --read-from {0}/faulty --save-to {0}/report")
+    assert sorted(re.findall(r"70\d", capsys.readouterr().out)) == ["701", "702"]
+    assert written("report", "origin", "sent", "found", "status") == [
+        ("701", 1, 0, "missing"),
+        ("702", 1, 0, "missing"),
+        ("703", 2, 2, "delivered"),
+        ("704", 1, 2, "repeated"),
+    ]
+
+
+def test_expired_messages_are_restored_once_and_in_their_order(tapeline, written, tmp_path):
+    sent = messages(["{}", '{"a": 1} ', "{}", "{}"], 8, kafka_key=None)
+    add_file(tmp_path, "raw_messages", sent[::-1])
+    tapeline("backfill --read-from {0}/raw_messages.parquet --checkpoints {0}/backfill " + LAKE)
+    for run, expired in enumerate([2, 2, 3]):
+        add_file(tmp_path / f"later{run}", "raw_messages", sent[expired:])
+        places = f" --read-from {{0}}/later{run}/raw_messages.parquet --save-to {{0}}/report{run}"
+        tapeline("restore --bronze {0}/bronze --publish-to {0}/restored" + places)
+        expected = [(1, 8, None, "{}"), (2, 9, None, '{"a": 1} '), (3, 10, None, "{}")][:expired]
+        assert written(f"report{run}", "replay_no", "kafka_offset", "key_text", "value_text") == expected
+
+
 def test_every_query_is_listed_and_documented_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -4,7 +4,7 @@ import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tapeline.catalog import named_queries
 from tests.compare import assert_same_rows, connect, physical_plan, rows_of
@@ -17,9 +17,21 @@ FOLDERS = ["sample_dir", "awkward_dir", "empty_dir"]
 UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    plan = physical_plan(rows)
+    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+
+
 @pytest.fixture(scope="module")
 def outcomes(spark, request):
-    """The selected cases run side by side, since one alone mostly waits for planning."""
+    """The selected cases run side by side, since one alone mostly waits for planning.
+
+    Meanwhile the plan of every table that a query writes on its way is checked, in streams' batches too.
+    """
+
+    def checked_write(writer: DataFrameWriter, *args, write=DataFrameWriter.parquet, **options) -> None:
+        assert_scalable(writer._df)
+        write(writer, *args, **options)
 
     def run(name: str, data_dir: str) -> tuple[DataFrame, list[tuple]]:
         result = QUERIES[name](spark, data_dir)
@@ -27,19 +39,20 @@ def outcomes(spark, request):
 
     cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
     pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield {
+            (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(name, folder, outcomes, request):
     result, rows = outcomes[name, folder].result()
-    plan = physical_plan(result)
-    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+    assert_scalable(result)
     if folder == "awkward_dir":
         assert rows
     if SQL[name]:
