@@ -42,17 +42,20 @@ class Slices:
         """The cut points' values in the first column of the order."""
         return [cut.get(self.layout.names[0]) for cut in self.cuts]
 
+    @property
+    def cut_by_leading_value(self) -> bool:
+        """Whether the first column is a number without a crowded value, and so will do alone, which is far cheaper."""
+        return len({float(value) for value in self.leading_values if isinstance(value, int | float)}) == len(self.cuts)
+
     def assign(self, rows: DataFrame, order: Sequence[Column | str], name: str = SLICE) -> DataFrame:
         """Add a slice number, which never falls along ``order``."""
         if not self.cuts:
             return rows.withColumn(name, F.lit(0))
         position = _position(rows, order)
-        splits = {float(value) for value in self.leading_values if isinstance(value, int | float)}
-        if len(splits) < len(self.cuts):
+        if not self.cut_by_leading_value:
             return rows.withColumn(name, self._cuts_up_to(position))
 
-        # The first column is a number and no value of it is crowded, so it will do alone, which is far cheaper.
-        bounds = [-math.inf, *sorted(splits), math.inf]
+        bounds = [-math.inf, *map(float, self.leading_values), math.inf]
         buckets = Bucketizer(splits=bounds, inputCol="_leading", outputCol=name, handleInvalid="keep")
         sliced = buckets.transform(rows.withColumn("_leading", position[self.layout.names[0]].cast("double")))
         return sliced.withColumn(name, F.coalesce(F.col(name).cast("int"), F.lit(0))).drop("_leading")

@@ -3,10 +3,10 @@
 Spark's sliding frame adds up the whole window again for every row, and holds a series in one task. Here time is
 cut into slices of about equal size. An event is sent to the slice in which it enters the window and to the one in
 which it leaves; any slices in between get it as part of one total per series. So however busy a window is, no
-event is sent more than twice.
+event is sent more than twice. A task then streams its slices in order, and holds on only to events still in a window.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -20,6 +20,7 @@ from tapeline.operators.ordered import Measure
 from tapeline.operators.slices import SLICE, find_slices
 
 EVENT_COUNT = "event_count"
+_ROWS_AT_ONCE = 2**16
 
 Reducer = tuple[np.ufunc, float]
 # Each aggregate in NumPy, with its result for no values.
@@ -48,7 +49,10 @@ def trailing(
     positions = rows.select(F.inline(F.array(*[F.struct(*order) for order in orders.values()]))).dropna(subset="id")
     slices = find_slices(positions, positions.columns)
     for name, order in orders.items():
-        rows = slices.assign(rows, order, name).withColumn(name, F.when(order[-1].isNotNull(), F.col(name)))
+        # Where the time alone decides the slice, an event enters in the slice of its own row.
+        is_known = name == "_entry" and slices.cut_by_leading_value
+        rows = rows.withColumn(name, F.col("_own")) if is_known else slices.assign(rows, order, name)
+    rows = rows.withColumns({name: F.when(order[-1].isNotNull(), F.col(name)) for name, order in orders.items()})
 
     carried = [*by, probe_id, *keep]
     values = {name: measure.column.cast("double") for name, measure in measures.items()}
@@ -66,7 +70,10 @@ def trailing(
 
     reducers = {name: _REDUCERS[measure.aggregate] for name, measure in measures.items()}
     layout = sent.select(*carried, EVENT_COUNT, *measures).schema.simpleString()
-    return sent.groupBy(SLICE).applyInArrow(lambda piece: _answer_slice(piece, by, carried, width, reducers), layout)
+    # Spark sorts by the first eight bytes of the key before it looks at a row, so those should tell pieces apart.
+    pieces = sent.withColumn(SLICE, F.shiftleft(F.xxhash64(*by), 32) + F.col(SLICE))
+    in_order = pieces.repartition(SLICE).sortWithinPartitions(SLICE, *by, "_at")
+    return in_order.mapInArrow(lambda batches: _answer_stream(batches, [SLICE, *by], carried, width, reducers), layout)
 
 
 def _order(at: Column, kind: int, row_id: str) -> list[Column]:
@@ -82,19 +89,52 @@ def _standing_totals(events: DataFrame, by: Sequence[str], measures: Mapping[str
     return stays.groupBy(SLICE, *by).agg(F.sum(EVENT_COUNT).alias(EVENT_COUNT), *sums)
 
 
-def _answer_slice(
-    rows: pa.Table, by: Sequence[str], carried: Sequence[str], width: int, reducers: Mapping[str, Reducer]
+def _answer_stream(
+    batches: Iterable[pa.RecordBatch],
+    by: Sequence[str],
+    carried: Sequence[str],
+    width: int,
+    reducers: Mapping[str, Reducer],
+) -> Iterator[pa.RecordBatch]:
+    """Answer the probes of rows that come ordered by series and time, a part at a time."""
+    held, due = [], _ROWS_AT_ONCE
+    for batch in batches:
+        held.append(batch)
+        due -= batch.num_rows
+        if due > 0:
+            continue
+        rows = pa.Table.from_batches(held)
+        series, at = series_numbers(rows, by), rows["_at"].fill_null(np.iinfo(np.int64).max).to_numpy()
+        is_probe, goes_on = rows["_is_probe"].fill_null(False).to_numpy(), series == series[-1]
+        # The last instant may have more events to come, so its probes wait.
+        waiting = is_probe & goes_on & (at == at[-1])
+        yield from _answer(rows, series, is_probe & ~waiting, carried, width, reducers).to_batches()
+        in_window = goes_on & (at > at[-1] - width) & (rows[EVENT_COUNT].to_numpy() > 0)
+        place = rows.schema.get_field_index("_is_probe")
+        kept = rows.set_column(place, rows.field(place), pa.array(waiting)).filter(waiting | in_window)
+        held, due = kept.to_batches(), max(_ROWS_AT_ONCE, kept.num_rows)
+    if held:
+        rows = pa.Table.from_batches(held)
+        is_probe = rows["_is_probe"].fill_null(False).to_numpy()
+        yield from _answer(rows, series_numbers(rows, by), is_probe, carried, width, reducers).to_batches()
+
+
+def _answer(
+    rows: pa.Table,
+    series: np.ndarray,
+    is_probe: np.ndarray,
+    carried: Sequence[str],
+    width: int,
+    reducers: Mapping[str, Reducer],
 ) -> pa.Table:
-    """Sorted by series and time, each probe's window is a range of the events. Rows without a time are totals."""
-    series, counts = series_numbers(rows, by), rows[EVENT_COUNT].to_numpy()
+    """In order of series and time, each probe's window is a range of the events. Rows without a time are totals."""
+    counts = rows[EVENT_COUNT].to_numpy()
     is_total = rows["_at"].is_null().to_numpy()
     instants, instant_no = np.unique(rows["_at"].fill_null(0).to_numpy(), return_inverse=True)
     place = series * len(instants) + instant_no
     window_start = series * len(instants) + np.searchsorted(instants, instants - width, "right")[instant_no]
 
-    in_order = np.argsort(place)
-    events = in_order[((counts > 0) & ~is_total)[in_order]]
-    probes = in_order[rows["_is_probe"].fill_null(False).to_numpy()[in_order]]
+    events, probes = np.flatnonzero((counts > 0) & ~is_total), np.flatnonzero(is_probe)
     starts = np.searchsorted(place[events], window_start[probes], "left")
     lengths = np.searchsorted(place[events], place[probes], "right") - starts
 

@@ -9,6 +9,7 @@ slices, and whatever anchor a slice is entered with, its first alert is a new hi
 """
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,8 @@ def move_alerts(trades: DataFrame, move: float = MOVE) -> DataFrame:
         lambda rows: _summarize(rows, move),
         f"{_KEY_LAYOUT}, firsts array<double>, exits array<double>, counts array<bigint>",
     )
-    entries = summaries.groupBy("product_id").applyInArrow(
-        lambda rows: _enter_slices(rows, move), f"{_KEY_LAYOUT}, anchor double, earlier bigint"
+    entries = summaries.repartition("product_id").sortWithinPartitions(*_KEY).mapInArrow(
+        lambda batches: _enter_slices(batches, move), f"{_KEY_LAYOUT}, anchor double, earlier bigint"
     )
     alerts = slices.groupBy(*_KEY).cogroup(entries.groupBy(*_KEY))
     alerts = alerts.applyInArrow(
@@ -101,15 +102,18 @@ def _summarize(rows: pa.Table, move: float) -> pa.Table:
     return pa.table({**key, "firsts": [prices[firsts]], "exits": [exits], "counts": [counts]})
 
 
-def _enter_slices(summaries: pa.Table, move: float) -> pa.Table:
-    """For each slice of a product, the anchor at its start and the number of alerts before it."""
-    summaries = summaries.sort_by(SLICE)
-    anchors, earlier = [summaries["firsts"][0][0].as_py()], [0]
-    for firsts, exits, counts in zip(summaries["firsts"], summaries["exits"], summaries["counts"]):
-        hit = _first_move(firsts.values.to_numpy(), anchors[-1], move)
-        anchors.append(anchors[-1] if hit is None else exits[hit].as_py())
-        earlier.append(earlier[-1] + (0 if hit is None else counts[hit].as_py()))
-    return pa.table({**{name: summaries[name] for name in _KEY}, "anchor": anchors[:-1], "earlier": earlier[:-1]})
+def _enter_slices(batches: Iterable[pa.RecordBatch], move: float) -> Iterator[pa.RecordBatch]:
+    """From summaries in order, for each slice the anchor at its start and the number of its product's alerts before."""
+    product, anchor, earlier = None, None, 0
+    for batch in batches:
+        entries = []
+        for own, firsts, exits, counts in zip(batch["product_id"], batch["firsts"], batch["exits"], batch["counts"]):
+            if own != product:
+                product, anchor, earlier = own, firsts[0].as_py(), 0
+            entries.append((anchor, earlier))
+            if (hit := _first_move(firsts.values.to_numpy(), anchor, move)) is not None:
+                anchor, earlier = exits[hit].as_py(), earlier + counts[hit].as_py()
+        yield pa.record_batch({name: batch[name] for name in _KEY} | dict(zip(["anchor", "earlier"], zip(*entries))))
 
 
 def _replay(rows: pa.Table, entry: pa.Table, move: float) -> pa.Table:

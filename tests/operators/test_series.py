@@ -15,6 +15,7 @@ from tapeline.operators.quantiles import exact_percentiles, with_median
 from tapeline.operators.slices import SLICE, find_slices, with_slice
 from tapeline.operators.smoothing import decayed_sums
 from tapeline.operators.trailing import trailing
+from tapeline.session import default_settings
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import at, tuples
 
@@ -104,7 +105,9 @@ def test_as_of_takes_the_last_event_up_to_the_same_instant(shuffled, rows):
 
 
 @pytest.mark.parametrize("seconds", [3, 200])
-def test_trailing_windows_exclude_their_start_and_include_their_end(shuffled, rows, seconds):
+@pytest.mark.parametrize("rows_at_once", [4, 10_000])
+def test_trailing_windows_exclude_their_start_and_include_their_end(shuffled, rows, seconds, rows_at_once, monkeypatch):
+    monkeypatch.setattr("tapeline.operators.trailing._ROWS_AT_ONCE", rows_at_once)
     roles = {"probe": F.expr("if(value < 3, id, NULL)"), "event": F.expr("if(value > -3, id, NULL)")}
     measures = {name: Measure(how, "value") for name, how in (("total", F.sum), ("low", F.min), ("high", F.max))}
     ids = {"probe_id": "probe", "event_id": "event"}
@@ -115,7 +118,8 @@ def test_trailing_windows_exclude_their_start_and_include_their_end(shuffled, ro
         inside = [v for k, t, _, v in rows if k == key and v > -3 and 0 <= (time - t).total_seconds() < seconds]
         if value < 3:
             expected.append((key, n, len(inside), *[how(inside) if inside else None for how in (sum, min, max)]))
-    assert_same_rows(rows_of(windows), expected)
+    with default_settings(shuffled.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(rows_at_once)}):
+        assert_same_rows(rows_of(windows), expected)
 
 
 def test_percentiles_are_values_at_rounded_up_positions(shuffled, rows):
