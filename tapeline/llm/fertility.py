@@ -1,23 +1,18 @@
-"""Quality rules that ask how a public tokenizer fares on a text, compared with other texts of its language.
+"""Quality rules that ask how public tokenizers fare on a text, compared with other texts of its language.
 
 Prose of one language takes a steady number of characters per token, seldom falls back to single bytes, and spreads over
 many tokens. Markup, symbol noise, broken encodings and keyword lists leave at least one of these bands.
 """
 
-import unicodedata
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
-from tapeline.llm import arrays, corpus
+from tapeline.llm import corpus
 from tapeline.llm.corpus import ROW_KEY
-from tapeline.llm.vocabularies import TokenizedRows, lexicons, sentencepiece_encoder, share_vocabulary
+from tapeline.llm.text_measures import VOCABULARIES, language_of, measure_texts
 from tapeline.operators.joins import broadcast_if_small
 
 
@@ -35,17 +30,11 @@ LEEWAY = {
 }
 # Chance moves the measures of a text by the inverse root of its length. At this many tokens its bands are doubled.
 _NOISY_TOKENS = 64
-_SYMBOL = "[#*$%&|<>]"
-_NO_SCRIPT = "none"
-_SCHEMA = """
-    doc_id long, text_hash long, lang string, n_dup_lines long, n_words long, word_chars long, n_symbols long,
-    n_repeat_words long, n_tokens long, n_fallbacks long, token_entropy double, script string
-"""
 
 
 def judge_quality(
     docs: DataFrame,
-    tokenizer_path: str = "piece_bpe_32k.model",
+    vocabularies: Mapping[str, str] = VOCABULARIES,
     min_words: int = 50,
     max_repeat_percent: int = 50,
     leeway: Mapping[str, Leeway] = LEEWAY,
@@ -58,22 +47,23 @@ def judge_quality(
     ``max_repeat_percent`` of them in repeated three-word windows. All other texts of the corpus set the bands: for each
     language and each script, ``spreads`` interquartile ranges around the median, and the ``leeway`` at least.
 
-    A text is held to the bands of its language, widened the more the shorter it is. If its language is null or has
-    under ``min_cohort`` such texts, those of its script apply, and if that has too few as well, none. A value on the
-    edge of a band is inside. Repeated rows each count, and are each returned.
+    Under every vocabulary, a text is held to the bands of its language, widened the more the shorter it is. If its
+    language is null or has under ``min_cohort`` such texts, those of its script apply, and if that has too few as well,
+    none. A value on the edge of a band is inside. Repeated rows each count, and are each returned.
     """
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    measured = corpus.store(measure_texts(docs, tokenizer_path))
+    measured = corpus.store(measure_texts(docs, vocabularies))
     measured = measured.withColumn("base_failed", (F.col("n_words") < min_words) | repetitive)
+    bands = [_Band(vocabulary, measure, least) for vocabulary in vocabularies for measure, least in leeway.items()]
+    outside = F.array_compact(F.array(*[band.name_if_outside() for band in bands]))
 
     judged = measured.withColumn("outside_bands", F.lit(None).cast("array<string>"))
-    outside = [F.when(~_within_band(name), name) for name in leeway]
     for cohort in ("lang", "script"):
-        bands = _fit_bands(measured.where(~F.col("base_failed")), cohort, leeway, spreads)
-        bands = broadcast_if_small(corpus.store(bands.where(F.col("cohort_size") >= min_cohort)))
-        verdict = F.when(F.col("cohort_size").isNotNull(), F.array_compact(F.array(*outside)))
-        judged = judged.join(bands, cohort, "left")
-        judged = judged.select(*measured.columns, F.coalesce("outside_bands", verdict).alias("outside_bands"))
+        cohorts = measured.where(~F.col("base_failed")).groupBy(cohort)
+        fitted = cohorts.agg(F.count("*").alias("cohort_size"), *[band.fitted(spreads) for band in bands])
+        fitted = broadcast_if_small(corpus.store(fitted.where(F.col("cohort_size") >= min_cohort)))
+        verdict = F.coalesce("outside_bands", F.when(F.col("cohort_size").isNotNull(), outside))
+        judged = judged.join(fitted, cohort, "left").select(*measured.columns, verdict.alias("outside_bands"))
     judged = judged.withColumn("outside_bands", F.coalesce("outside_bands", F.array()))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outside_bands") == 0))
 
@@ -81,109 +71,23 @@ def judge_quality(
 def drop_low_quality(docs: DataFrame, **settings) -> DataFrame:
     """The documents that ``judge_quality``, which takes the settings, keeps."""
     rejected = judge_quality(docs, **settings).where(~F.col("kept")).select(*ROW_KEY, "lang")
-    return corpus.drop_rows(docs, corpus.store(rejected), lang=_language(docs))
-
+    return corpus.drop_rows(docs, corpus.store(rejected), lang=language_of(docs))
 
-def measure_texts(docs: DataFrame, tokenizer_path: str = "piece_bpe_32k.model") -> DataFrame:
-    """For every row its row key, ``lang`` (null without such a column), its main ``script`` and these measures:
 
-    - ``n_words`` between ASCII white space, their code points ``word_chars``, and ``n_symbols`` of ``#*$%&|<>``;
-    - ``n_dup_lines``, the lines with a word that equal an earlier line;
-    - ``n_repeat_words``, the words in three-word windows that the text has twice or more;
-    - ``n_tokens`` and ``chars_per_token`` of the words under a SentencePiece model, and ``fallback_share``, the part
-      of the tokens that are single bytes because the vocabulary lacks the character;
-    - ``token_entropy``, in bits: that of order 2, from the chance that two of the tokens are equal. Unlike Shannon's
-      estimate it does not rise with the length of the text, so one band fits short and long texts.
+class _Band(NamedTuple):
+    vocabulary: str
+    measure: str
+    leeway: Leeway
 
-    The counts of a text without words are 0, and its ratios null.
-    """
-    definition = share_vocabulary(docs.sparkSession, tokenizer_path)
-
-    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = SentencePieceProcessor(model_proto=definition.value)
-        pieces = _Pieces.of(model)
-        for lexicon in lexicons(batches):
-            chars = pc.utf8_length(lexicon.entries).to_numpy()
-            symbols = pc.count_substring_regex(lexicon.entries, _SYMBOL).to_numpy()
-            for part in lexicon.tokenize(sentencepiece_encoder(model)):
-                yield pa.record_batch({
-                    **{name: part.rows[name] for name in (*ROW_KEY, "lang", "n_dup_lines")},
-                    "n_words": np.diff(part.word_offsets),
-                    "word_chars": arrays.row_sums(chars[part.words], part.word_offsets),
-                    "n_symbols": arrays.row_sums(symbols[part.words], part.word_offsets),
-                    "n_repeat_words": _repeat_words(part.words, part.word_offsets),
-                    **pieces.measure(part),
-                })
-
-    lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    dup_lines = corpus.let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
-    texts = corpus.keyed_texts(docs, _language(docs).alias("lang"), dup_lines.alias("n_dup_lines"))
-    ratios = {
-        "chars_per_token": F.try_divide("word_chars", "n_tokens"),
-        "fallback_share": F.try_divide("n_fallbacks", "n_tokens"),
-    }
-    return texts.mapInArrow(measure, _SCHEMA).withColumns(ratios).drop("n_fallbacks")
-
-
-def _language(docs: DataFrame) -> Column:
-    return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
-
-
-def _fit_bands(measured: DataFrame, cohort: str, leeway: Mapping[str, Leeway], spreads: float) -> DataFrame:
-    """Quartiles of values rounded to thousandths are exact, and each task's summary of them is small."""
-    bands = []
-    for name, least in leeway.items():
-        quartiles = F.percentile(F.round(name, 3), [0.25, 0.5, 0.75])
+    def fitted(self, spreads: float) -> Column:
+        """The aggregate over a cohort. On values rounded to thousandths, each task's exact summary of them is small."""
+        quartiles = F.percentile(F.round(F.col(self.vocabulary)[self.measure], 3), [0.25, 0.5, 0.75])
         reach = spreads * (quartiles[2] - quartiles[0])
-        sides = [F.greatest(reach, F.lit(width)).alias(side) for side, width in least._asdict().items()]
-        bands.append(F.struct(quartiles[1].alias("median"), *sides).alias(f"{name}_band"))
-    return measured.groupBy(cohort).agg(F.count("*").alias("cohort_size"), *bands)
-
-
-def _within_band(name: str) -> Column:
-    band = F.col(f"{name}_band")
-    deviation = (F.col(name) - band["median"]) / (1 + F.sqrt(F.try_divide(F.lit(_NOISY_TOKENS), "n_tokens")))
-    return deviation.between(-band["below"], band["above"])
-
-
-def _repeat_words(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    text = arrays.owners(np.diff(offsets))
-    starts = np.flatnonzero(text[:-2] == text[2:])
-    windows = arrays.sliding(arrays.mix(text << 32 | words), 3, arrays.chain)[starts]
-    is_repeated = np.zeros(len(words), bool)
-    is_repeated[starts[arrays.occurrences(windows) > 1, None] + np.arange(3)] = True
-    return arrays.row_sums(is_repeated, offsets)
-
-
-class _Pieces(NamedTuple):
-    """For each token of a vocabulary, whether it is a fallback, and the number of the script of its first letter."""
-
-    is_fallback: np.ndarray
-    script: np.ndarray
-    script_names: list[str]
-
-    @classmethod
-    def of(cls, model: SentencePieceProcessor) -> "_Pieces":
-        ids = list(range(model.vocab_size()))
-        is_fallback = np.array(model.is_byte(ids)) | np.array(model.is_unknown(ids))
-        numbers, script = {_NO_SCRIPT: 0}, np.zeros(len(ids), np.int64)
-        for token, piece in enumerate(model.id_to_piece(ids)):
-            if not is_fallback[token] and (letter := next(filter(str.isalpha, piece), None)):
-                name = unicodedata.name(letter, _NO_SCRIPT).split()[0].lower()
-                script[token] = numbers.setdefault(name, len(numbers))
-        return cls(is_fallback, script, list(numbers))
-
-    def measure(self, part: TokenizedRows) -> dict:
-        tokens, size, scripts = np.diff(part.id_offsets), len(self.script), len(self.script_names)
-        keys = np.sort(arrays.owners(tokens).astype(np.uint32) * size + part.ids)
-        firsts, counts = arrays.runs(keys)
-        text, token = np.divmod(keys[firsts].astype(np.int64), size)
-        equal_pairs = np.bincount(text, counts * (counts - 1), len(tokens))
-        by_script = np.bincount(text * scripts + self.script[token], counts, len(tokens) * scripts).reshape(-1, scripts)
-        by_script[:, 0] = 0
-        return {
-            "n_tokens": tokens,
-            "n_fallbacks": np.bincount(text, counts * self.is_fallback[token], len(tokens)).astype(np.int64),
-            "token_entropy": np.log2(np.maximum(tokens * (tokens - 1), 1) / np.maximum(equal_pairs, 1)),
-            "script": pa.array(self.script_names).take(by_script.argmax(axis=1)),
-        }
+        sides = [F.greatest(reach, F.lit(width)).alias(side) for side, width in self.leeway._asdict().items()]
+        return F.struct(quartiles[1].alias("median"), *sides).alias(f"{self.vocabulary}_{self.measure}")
+
+    def name_if_outside(self) -> Column:
+        own, band = F.col(self.vocabulary), F.col(f"{self.vocabulary}_{self.measure}")
+        widening = 1 + F.sqrt(F.try_divide(F.lit(_NOISY_TOKENS), own["n_tokens"]))
+        deviation = (own[self.measure] - band["median"]) / widening
+        return F.when(~deviation.between(-band["below"], band["above"]), f"{self.vocabulary}.{self.measure}")

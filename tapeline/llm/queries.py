@@ -17,6 +17,7 @@ from tapeline.llm.fertility import judge_quality
 from tapeline.llm.near_copies import near_copy_classes
 from tapeline.llm.pseudonyms import pseudonymize
 from tapeline.llm.repeats import remove_repeats
+from tapeline.llm.text_measures import VOCABULARIES
 from tapeline.operators.joins import broadcast_if_small
 from tapeline.sources.tables import table_path
 
@@ -92,7 +93,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold every document to the base rules and to the tokenizer bands of its language."""
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    measures = ["script", "n_tokens", "chars_per_token", "fallback_share", "token_entropy", "outside_bands"]
+    measures = ["script", *VOCABULARIES, "outside_bands"]
     return judge_quality(read_corpus_table(spark, data_dir)).select("doc_id", *base, "kept", *measures)
 
 
@@ -111,3 +112,25 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+BOILERPLATE_REMOVAL_SQL = """
+    WITH lines AS (
+        SELECT doc_id, source, line, place, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content
+        FROM documents, unnest(string_split(text, chr(10))) WITH ORDINALITY AS split(line, place)
+    ),
+    judged AS (
+        SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY lines.source, content) AS pages,
+            content <> '' AND pages >= 5 AND 50 * pages > total AS dropped
+        FROM lines JOIN (SELECT source AS site, count(*) AS total FROM documents GROUP BY source)
+            ON source IS NOT DISTINCT FROM site
+    ),
+    cleaned AS (
+        SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '') AS kept,
+            count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped
+        FROM judged GROUP BY doc_id
+    )
+    SELECT doc_id, kept AS text, lang, source, length(kept) AS n_chars, coalesce(n_lines, 0) AS n_lines,
+        coalesce(n_dropped, 0) AS n_dropped_lines
+    FROM documents LEFT JOIN cleaned USING (doc_id)
+"""

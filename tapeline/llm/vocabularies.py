@@ -1,5 +1,6 @@
 """Applying public tokenizers to batches of texts. Each distinct word of a batch is tokenized only once."""
 
+import base64
 import os
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
@@ -12,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from tapeline.llm import arrays
@@ -23,6 +25,8 @@ _LEXICON_BYTES = 40 * 2**20
 _MAX_VOCABULARY_BYTES = 2**26
 _WORDS_AT_ONCE = 2**16
 _WORDS_PER_CALL = 256
+# How byte-level vocabularies split a text before they merge its bytes. Their rank files do not say so themselves.
+_BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # From strings to their token ids end to end, and the number of ids of each.
 Encoder = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
@@ -36,8 +40,23 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(file.read_bytes())
 
 
-def sentencepiece_encoder(model: SentencePieceProcessor) -> Encoder:
-    return lambda strings: _flattened(model.encode(strings, num_threads=1))
+def spelling_encoder(path: str, definition: bytes) -> tuple[Encoder, list[str | None]]:
+    """The encoder of a SentencePiece model or a tiktoken rank file, and the text of each of its tokens.
+
+    A token that stands for no whole characters, but for bytes that the vocabulary fell back on, has no text.
+    """
+    if path.endswith(".tiktoken"):
+        lines = map(bytes.split, definition.splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        encoding = Encoding(path, pat_str=_BYTE_BPE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        texts = [token.decode(errors="replace") for token in sorted(ranks, key=ranks.get)]
+        whole = [None if "\N{REPLACEMENT CHARACTER}" in text else text for text in texts]
+        return lambda words: _flattened([encoding.encode_ordinary(f" {word}") for word in words]), whole
+    model = SentencePieceProcessor(model_proto=definition)
+    ids = list(range(model.vocab_size()))
+    pieces = zip(model.id_to_piece(ids), model.is_byte(ids), model.is_unknown(ids))
+    whole = [None if is_byte or is_unknown else piece for piece, is_byte, is_unknown in pieces]
+    return lambda words: _flattened(model.encode(words, num_threads=1)), whole
 
 
 def bpe_encoder(definition: bytes) -> tuple[Encoder, bool]:

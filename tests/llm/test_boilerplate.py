@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 
 from tapeline.llm.boilerplate import host_of, remove_boilerplate
-from tests.compare import assert_same_rows, rows_of
+from tapeline.llm.queries import BOILERPLATE_REMOVAL_SQL, boilerplate_removal
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashing_columns
 
 
@@ -50,3 +51,9 @@ def test_odd_rows_all_come_back_with_their_columns(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert cleaned(spark, []) == []
+
+
+def test_the_query_matches_its_sql(spark, larger_dir):
+    result = boilerplate_removal(spark, larger_dir)
+    assert_matches_sql(result, BOILERPLATE_REMOVAL_SQL, larger_dir)
+    assert not result.where("n_dropped_lines > 0").isEmpty()

@@ -7,14 +7,15 @@ from pathlib import Path
 from statistics import mean
 
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
-from tapeline.llm.fertility import drop_low_quality, judge_quality, measure_texts
+from tapeline.llm.fertility import drop_low_quality, judge_quality
 from tapeline.llm.queries import quality_verdicts
+from tapeline.llm.text_measures import measure_texts
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import ODD_ROWS, documents, prose, stored_rows, with_clashing_columns
 
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens"]
-RATIOS = ["chars_per_token", "fallback_share", "token_entropy"]
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -27,7 +28,7 @@ def by_brute_force(text: str, model: SentencePieceProcessor) -> tuple:
     counts = len(words), chars, sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated), len(ids)
     equal_pairs = sum(count * (count - 1) for count in Counter(ids).values())
     entropy = math.log2(max(len(ids) * (len(ids) - 1), 1) / max(equal_pairs, 1))
-    ratios = (chars / len(ids), sum(map(model.is_byte, ids)) / len(ids)) if ids else (None, None)
+    ratios = (chars / len(ids), sum(map(model.is_byte, ids)) / len(ids)) if ids else (0.0, 0.0)
     return *counts, *ratios, entropy
 
 
@@ -38,10 +39,18 @@ def greek(seed: int) -> str:
 def test_measures_of_odd_rows_match_brute_force(spark):
     model = SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
     rows = [*ODD_ROWS, (20, "a b c\n\n \n \na b c\na b c \nA b c"), (21, "b c\v<a|b> #1\f$ 50%"), (22, "x x x x")]
-    found = rows_of(measure_texts(with_clashing_columns(documents(spark, rows))), "doc_id", *COUNTS, *RATIOS)
+    found = rows_of(measure_texts(with_clashing_columns(documents(spark, rows))), "doc_id", *COUNTS, "piece_bpe.*")
     assert_same_rows(found, [(row[0], *by_brute_force(row[1] or "", model)) for row in rows])
 
 
+def test_a_rank_file_counts_the_tokens_of_the_same_vocabulary_in_another_format(spark):
+    text = prose(1, 100) + " it's 漢字"
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    tokens, of_unknown_word = (len(tokenizer.encode(f" {part}").ids) for part in (text, "漢字"))
+    measured = measure_texts(documents(spark, [(1, text)]), {"ranks": "byte_bpe_50k.tiktoken"})
+    assert rows_of(measured, "ranks.n_tokens", "ranks.fallback_share") == [(tokens, of_unknown_word / tokens)]
+
+
 def test_each_band_rejects_its_kind_of_noise(spark):
     chance = random.Random(0)
     # Texts made up for the test to look like encoded data, a broken encoding and a menu.
@@ -53,7 +62,7 @@ def test_each_band_rejects_its_kind_of_noise(spark):
     rows = [(seed, prose(seed, 60 + 10 * seed)) for seed in range(3, 60)] + list(enumerate(noise.values()))
     found = sorted(rows_of(judge_quality(documents(spark, rows)), "doc_id", "base_failed", "kept", "outside_bands"))
     for band, (_, base_failed, kept, outside) in zip(noise, found):
-        assert not base_failed and not kept and band in outside
+        assert not base_failed and not kept and {f"piece_bpe.{band}", f"byte_bpe.{band}"} <= set(outside)
     assert all(kept for _, _, kept, _ in found[3:])
 
 
