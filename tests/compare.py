@@ -10,17 +10,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tapeline import schemas
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in the folder."""
     database = duckdb.connect()
     database.execute("SET TimeZone = 'UTC'")
-    for name in schemas.TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return database
 
 
