@@ -16,7 +16,7 @@ from tapeline.llm.run_index import Collections, RunIndex
 from tapeline.llm.words import chunks
 
 OUTCOME_SCHEMA = "doc_id long, text_hash long, start long, end long, text binary"
-_BYTES_AT_ONCE = 3 * 2**20
+_BYTES_AT_ONCE = 2**20
 
 
 def compare_groups(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ steps again, with whole windows as anchors. Hashes only decide who meets whom; e
 """
 
 from functools import partial, reduce
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -27,13 +28,19 @@ from tapeline.llm.passages import OUTCOME_SCHEMA, compare_groups, excerpts
 from tapeline.llm.words import eight_bytes
 
 _PIECE_BYTES = 2**18
-_REGION_BYTES = 2**12
 _SIGHTING = np.dtype([("region", "<u2"), ("documents", "<u2")])
 # The low bits of an anchor's name say how many times its documents are halved to form groups.
 _HALVINGS = np.uint64(63)
 _PASSAGE_SCHEMA = "doc_id long, text_hash long, start long, text binary, group long, crowded boolean"
 
 
+class _Pass(NamedTuple):
+    anchor_length: int
+    block_bytes: int
+    region_bytes: int
+    group_size: int
+
+
 def remove_repeats(docs: DataFrame, min_length: int = 50, group_size: int = 256) -> DataFrame:
     """Add ``removed``, the spans of ``repeated_spans``, and ``kept``, the other bytes end to end.
 
@@ -59,17 +66,17 @@ def repeated_spans(docs: DataFrame, min_length: int = 50, group_size: int = 256)
     if min_length < 1 or group_size < 2:
         raise ValueError("min_length must be at least 1 and group_size at least 2")
     undecided, found = _pieces(docs, min_length), []
-    anchor_length, block_bytes = max(1, 2 * min_length // 3 - 1), BLOCK_BYTES
-    while True:
-        passages = _shared_passages(Blocks(undecided, block_bytes), min_length, anchor_length, group_size)
+    step = _Pass(max(1, 2 * min_length // 3 - 1), BLOCK_BYTES, 2**12, group_size)
+    for later_pass in count(1):
+        passages = _shared_passages(undecided, min_length, step)
         groups = passages.repartition("group").sortWithinPartitions("group", "doc_id")
         outcomes = corpus.store(groups.mapInArrow(partial(compare_groups, window=min_length), OUTCOME_SCHEMA))
         found.append(outcomes.where(F.col("text").isNull()))
         undecided = outcomes.where(F.col("text").isNotNull()).drop("end")
         if undecided.isEmpty():
             return corpus.store(corpus.merge_spans(reduce(DataFrame.union, found)))
-        # With an anchor at every byte, smaller blocks hold as many keys. Growing groups make sure that the passes end.
-        anchor_length, block_bytes, group_size = min_length, BLOCK_BYTES // 8, 2 * group_size
+        # Every byte now has an anchor, so blocks and regions are smaller. Growing groups make sure that the passes end.
+        step = _Pass(min_length, BLOCK_BYTES // 8, 2**6, later_pass * group_size)
 
 
 def _pieces(docs: DataFrame, window: int) -> DataFrame:
@@ -120,8 +127,10 @@ def _stretches(texts: pa.Array, window: int, anchor_length: int) -> _Stretches:
     return _Stretches(*map(np.concatenate, zip(*parts)))
 
 
-def _shared_passages(blocks: Blocks, window: int, anchor_length: int, group_size: int) -> DataFrame:
+def _shared_passages(texts: DataFrame, window: int, step: _Pass) -> DataFrame:
     """The passages whose windows' anchors occur in several documents, each with the group to compare it in."""
+    anchor_length, block_bytes, region_bytes, group_size = step
+    blocks = Blocks(texts, block_bytes)
 
     def describe(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         stretches = _stretches(rows["text"], window, anchor_length)
@@ -131,7 +140,7 @@ def _shared_passages(blocks: Blocks, window: int, anchor_length: int, group_size
         documents = np.bincount(sightings[arrays.changes(sightings)] >> 32)
         first_place = np.full(len(anchors), stretches.place[-1])
         np.minimum.at(first_place, anchor, stretches.place)
-        return anchors, np.rec.fromarrays([first_place // _REGION_BYTES, np.minimum(documents, 2**16 - 1)], _SIGHTING)
+        return anchors, np.rec.fromarrays([first_place // region_bytes, np.minimum(documents, 2**16 - 1)], _SIGHTING)
 
     def name(sightings: np.ndarray, block: np.ndarray, starts: np.ndarray) -> np.ndarray:
         documents = np.add.reduceat(sightings["documents"], starts, dtype=np.int64)

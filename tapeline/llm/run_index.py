@@ -16,7 +16,7 @@ from tapeline.llm import arrays
 _COLLECTION_END, _TEXT_END, _PATTERN_END, _FIRST_BYTE = range(4)
 _SYMBOL_BITS = 9
 # Patterns are cut into lanes of this many places, which step through the index together.
-_LANE = 256
+_LANE = 160
 
 
 class Collections(NamedTuple):
