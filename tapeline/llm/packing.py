@@ -22,7 +22,8 @@ def cut_pieces(
 
     The columns are ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``ids``, the bytes of
     little-endian 32-bit numbers. A null or empty text is one piece that holds ``end_id``. Repeated rows each have
-    their pieces, and ids of documents, null or not, are only passed through.
+    their pieces, and ids of documents, null or not, are only passed through. Bytes that are not UTF-8 are read as
+    replacement characters.
     """
     definition = share_vocabulary(docs.sparkSession, tokenizer_path)
 
@@ -32,7 +33,7 @@ def cut_pieces(
             for tokenized in lexicon.tokenize(encode):
                 yield _pieces(tokenized, capacity, end_id)
 
-    texts = corpus.keyed_texts(docs).drop("text_hash")
+    texts = corpus.keyed_texts(docs).select("doc_id", F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 

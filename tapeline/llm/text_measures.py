@@ -38,7 +38,7 @@ def measure_texts(docs: DataFrame, vocabularies: Mapping[str, str] = VOCABULARIE
     - ``token_entropy``, in bits: that of order 2, from the chance that two of the tokens are equal. Unlike Shannon's
       estimate it does not rise with the length of the text, so one band fits short and long texts.
 
-    All of these are 0 for a text without words.
+    All of these are 0 for a text without words. Bytes that are not UTF-8 are read as replacement characters.
     """
     if not vocabularies:
         raise ValueError("name at least one vocabulary")
@@ -66,6 +66,7 @@ def measure_texts(docs: DataFrame, vocabularies: Mapping[str, str] = VOCABULARIE
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     dup_lines = corpus.let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
     texts = corpus.keyed_texts(docs, language_of(docs).alias("lang"), dup_lines.alias("n_dup_lines"))
+    texts = texts.withColumn("text", F.make_valid_utf8("text"))
     return texts.mapInArrow(measure, _COUNTS_SCHEMA + "".join(f", {name} {_FERTILITY_TYPE}" for name in vocabularies))
 
 
