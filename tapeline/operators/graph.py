@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.sources.storage import materialize
+from tapeline.sources.storage import materialize, materialize_result
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -12,6 +12,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after its least node. In each pass a node takes the least name among its neighbours and
     hands it to the node that it was named after, and then takes that node's name, which halves long chains.
     """
+    return materialize_result(lambda: _least_names(edges))
+
+
+def _least_names(edges: DataFrame) -> DataFrame:
     keys = ["graph", "node"]
     least_nearby = F.least(F.col("node"), F.min("neighbour"))
     names = materialize(edges.groupBy(*keys).agg(least_nearby.alias("component")))

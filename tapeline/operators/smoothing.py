@@ -17,7 +17,8 @@ def decayed_sums(
     it inherits is added afterwards. Only one row per block takes part in the sequential step.
     """
     in_block, step = Window.partitionBy(*by, block).orderBy(order), F.col("_step")
-    local = rows.withColumns({"_step": F.row_number().over(in_block)} | {name: term for name, (term, _) in terms.items()})
+    local = rows.withColumns({name: term for name, (term, _) in terms.items()})
+    local = local.withColumn("_step", F.row_number().over(in_block))
     # Each pass widens what a sum covers. Terms are only ever scaled down, so a finite series cannot overflow.
     covered = 1
     while covered < block_rows:

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,6 +96,13 @@ def temporary_tables() -> Iterator[None]:
         yield
 
 
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``build`` returns, and delete at once the tables that it materialized on its way."""
+    enclosing = copy_context()
+    with temporary_tables():
+        return enclosing.run(materialize, build())
+
+
 def write_once(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), check: Callable[[str], None] | None = None
 ) -> None:

@@ -34,6 +34,17 @@ def test_only_the_tables_made_inside_a_block_end_with_it(spark):
     assert [storage.exists(spark, rows.inputFiles()[0]) for rows in (before, inside, after)] == [True, False, True]
 
 
+def test_a_result_outlives_the_tables_that_led_to_it(spark):
+    steps = []
+
+    def build():
+        steps.append(storage.materialize(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    assert sorted(rows_of(storage.materialize_result(build))) == [(1,), (2,)]
+    assert not storage.exists(spark, steps[0].inputFiles()[0])
+
+
 def test_entries_are_listed_whatever_their_names(spark, tmp_path):
     folder, names = tmp_path / "a b,c", {"load=1", "x,y}", "_hidden"}
     assert storage.entry_names(spark, str(folder)) == storage.entry_names(spark, str(tmp_path)) == []
