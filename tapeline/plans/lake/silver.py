@@ -16,6 +16,7 @@ from tapeline.functions.times import iso_text, utc_date
 from tapeline.operators import payloads
 from tapeline.operators.membership import at_new_positions, first_unstored
 from tapeline.operators.payloads import amount, field
+from tapeline.operators.pruning import near
 from tapeline.operators.validation import first_failure
 from tapeline.operators.wire import keyed_messages
 from tapeline.schemas import POSITION
@@ -116,8 +117,10 @@ def _store(checked: DataFrame, root: str, name: str, number: str, numbered_per:
     checked = materialize(checked)
 
     failed = checked.where(F.col("reason").isNotNull()).select(*POSITION, "kafka_timestamp", "reason", "raw_json")
-    rejects = LoadTable(spark, f"{root}/rejected_{name}", failed.schema)
-    rejects.write(at_new_positions(failed, rejects.read()))
+    rejects = LoadTable(spark, f"{root}/rejected_{name}", failed.schema, sort_by="kafka_offset")
+    if rejects.newest() >= 0:
+        failed = at_new_positions(failed, rejects.read().where(near(failed, "kafka_offset")))
+    rejects.write(failed)
 
     # A row without a number is known by its position instead, which also spreads such rows over all tasks.
     unnumbered = F.when(F.col(number).isNull(), F.concat_ws(":", *schemas.PARTITION)).otherwise("")

@@ -8,6 +8,7 @@ as made by ``operators.wire``. One write may serve several topics. The key picks
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -145,11 +146,10 @@ def batch_name(*inputs: str) -> str:
 def publish_new_loads(table: LoadTable, publisher: Publisher, to_messages: Callable[[DataFrame], DataFrame]) -> None:
     """Publish the loads that have no receipt yet, so that a job stopped between storing and sending catches up."""
     receipts = f"{table.path}/_published"
-    sent = set(storage.entry_names(table.spark, receipts))
-    for load in table.loads():
-        if str(load) not in sent:
-            publisher.publish(to_messages(table.read_loads([load])), batch_name(table.path, str(load)))
-            storage.make_folder(table.spark, f"{receipts}/{load}")
+    unsent = takewhile(lambda load: not storage.exists(table.spark, f"{receipts}/{load}"), reversed(table.loads()))
+    for load in sorted(unsent):
+        publisher.publish(to_messages(table.read_loads([load])), batch_name(table.path, str(load)))
+        storage.make_folder(table.spark, f"{receipts}/{load}")
 
 
 def to_kafka_rows(messages: DataFrame, order: Sequence[str] = ()) -> DataFrame:

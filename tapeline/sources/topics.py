@@ -96,7 +96,7 @@ class ParquetTopic:
 
     path: str
     name: str | None = None
-    backfill_cap: ClassVar[int] = 2**30
+    backfill_cap: ClassVar[int] = 256 * 2**20
 
     def __post_init__(self):
         require(path=self.path)
