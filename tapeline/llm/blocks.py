@@ -6,6 +6,8 @@ every document therefore costs one entry per block.
 """
 
 from collections.abc import Callable, Iterable
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +28,7 @@ class Tally(NamedTuple):
     """For every block, one answer to each of its distinct keys, in ascending order of the keys."""
 
     stored: DataFrame
-    dtype: np.dtype
+    unpack: Callable[[pa.ChunkedArray], tuple[np.ndarray, np.ndarray]]
 
     def answered_keys(self) -> int:
         """How many distinct keys of the corpus got an answer other than zero."""
@@ -51,14 +53,18 @@ class Blocks:
         """The rows that ``function(rows, *answers)`` makes of each block and of its answers from the tallies."""
         return self._visit(lambda block, *inputs: function(*inputs), schema, tallies)
 
-    def tally(self, describe: Callable, combine: Callable, fact_type, answer_type, *earlier: Tally) -> Tally:
+    def tally(
+        self, describe: Callable, combine: Callable, fact_type, answer_type, *earlier: Tally, counts: bool = True
+    ) -> Tally:
         """Pool what the blocks know about their keys, and give every block the outcome for its own.
 
         ``describe(rows, *earlier_answers)`` returns a block's distinct 64-bit keys, ascending, and a fact about each.
         ``combine(facts, blocks, starts)`` gets facts ordered by key, the block that each came from and the place of
-        each key's first fact, and returns one answer per key.
+        each key's first fact, and returns one answer per key. ``counts`` says that the answers, like the facts, are
+        mostly small numbers and not hashes, which matters only for how they are packed.
         """
         buckets = self._buckets
+        pack, unpack = (_to_planes, _from_planes) if counts else (arrays.binary_column, arrays.binary_values)
 
         def ask(block: int, *inputs) -> pa.Table:
             keys, facts = describe(*inputs)
@@ -85,16 +91,16 @@ class Blocks:
             return pa.table({
                 "block": asked["block"],
                 "bucket": asked["bucket"],
-                "data": _to_planes(answers, offsets),
+                "data": pack(answers, offsets),
                 "answered_keys": np.count_nonzero(outcomes) * (np.arange(asked.num_rows) == 0),
             })
 
         asked = self._visit(ask, "block long, bucket int, keys binary, facts binary", earlier).groupBy("bucket")
         answers = asked.applyInArrow(answer, "block long, bucket int, data binary, answered_keys long")
-        return Tally(store(answers), np.dtype(answer_type))
+        return Tally(store(answers), partial(unpack, dtype=answer_type))
 
     def _visit(self, function: Callable[..., pa.Table], schema: str, tallies: tuple[Tally, ...]) -> DataFrame:
-        dtypes = [tally.dtype for tally in tallies]
+        unpackers = [tally.unpack for tally in tallies]
 
         def alone(batches: Iterable[pa.RecordBatch]):
             for batch in batches:
@@ -103,11 +109,8 @@ class Blocks:
 
         def with_answers(parts: pa.Table) -> pa.Table:
             parts = parts.sort_by([("tally", "ascending"), ("bucket", "ascending")])
-            bounds = np.searchsorted(parts["tally"].to_numpy(), np.arange(len(dtypes) + 1))
-            answers = [
-                _from_planes(parts["data"][start:stop], dtype)[0]
-                for start, stop, dtype in zip(bounds, bounds[1:], dtypes)
-            ]
+            bounds = pairwise(np.searchsorted(parts["tally"].to_numpy(), np.arange(len(unpackers) + 1)))
+            answers = [unpack(parts["data"][start:stop])[0] for unpack, (start, stop) in zip(unpackers, bounds)]
             return function(parts["block"][0].as_py(), _opened(parts["data"][0]), *answers)
 
         if not tallies:

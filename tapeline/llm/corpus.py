@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapeline.operators.joins import broadcast_if_small
 from tapeline.session import default_settings
-from tapeline.sources.storage import materialize
+from tapeline.sources.storage import materialize_result
 
 # Findings are filed under the id and a hash of the text, so a null or repeated id never mixes up two texts.
 ROW_KEY = ["doc_id", "text_hash"]
@@ -32,8 +32,13 @@ def _row_key() -> dict[str, Column]:
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute rows once, into shared storage, and free the disk space that their shuffles took."""
+    return store_result(lambda same: same, rows)
+
+
+def store_result(step: Callable[..., DataFrame], rows: DataFrame, *settings) -> DataFrame:
+    """``store`` what ``step(rows, *settings)`` returns, and free the tables that it stored on its way as well."""
     with default_settings(rows.sparkSession, _STORE_SETTINGS):
-        return materialize(rows)
+        return materialize_result(lambda: step(rows, *settings))
 
 
 def amend(

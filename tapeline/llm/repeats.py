@@ -68,9 +68,7 @@ def repeated_spans(docs: DataFrame, min_length: int = 50, group_size: int = 256)
     undecided, found = _pieces(docs, min_length), []
     step = _Pass(max(1, 2 * min_length // 3 - 1), BLOCK_BYTES, 2**12, group_size)
     for later_pass in count(1):
-        passages = _shared_passages(undecided, min_length, step)
-        groups = passages.repartition("group").sortWithinPartitions("group", "doc_id")
-        outcomes = corpus.store(groups.mapInArrow(partial(compare_groups, window=min_length), OUTCOME_SCHEMA))
+        outcomes = corpus.store_result(_compare, undecided, min_length, step)
         found.append(outcomes.where(F.col("text").isNull()))
         undecided = outcomes.where(F.col("text").isNotNull()).drop("end")
         if undecided.isEmpty():
@@ -127,6 +125,11 @@ def _stretches(texts: pa.Array, window: int, anchor_length: int) -> _Stretches:
     return _Stretches(*map(np.concatenate, zip(*parts)))
 
 
+def _compare(texts: DataFrame, window: int, step: _Pass) -> DataFrame:
+    groups = _shared_passages(texts, window, step).repartition("group").sortWithinPartitions("group", "doc_id")
+    return groups.mapInArrow(partial(compare_groups, window=window), OUTCOME_SCHEMA)
+
+
 def _shared_passages(texts: DataFrame, window: int, step: _Pass) -> DataFrame:
     """The passages whose windows' anchors occur in several documents, each with the group to compare it in."""
     anchor_length, block_bytes, region_bytes, group_size = step
@@ -161,4 +164,4 @@ def _shared_passages(texts: DataFrame, window: int, step: _Pass) -> DataFrame:
         passages = passages.append_column("group", pa.array(arrays.chain(names, salt).view(np.int64)))
         return passages.append_column("crowded", pa.array(names & _HALVINGS > 0))
 
-    return blocks.visit(cut, _PASSAGE_SCHEMA, blocks.tally(describe, name, _SIGHTING, np.uint64))
+    return blocks.visit(cut, _PASSAGE_SCHEMA, blocks.tally(describe, name, _SIGHTING, np.uint64, counts=False))
