@@ -11,7 +11,7 @@ Every link is confirmed on the whole sets of shingles.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -56,23 +56,11 @@ def near_copy_classes(
         F.min(precedence).alias("first"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")
     )
     nodes = corpus.store(nodes.withColumn("node", F.monotonically_increasing_id()))
+    classes = corpus.store_result(_linked_classes, nodes, texts, shingle_words, threshold)
 
-    members = _bucket_members(nodes)
-    wanted = corpus.store(nodes.join(members.select("node").distinct(), "node").select("node", "first.*"))
-    # Repeated rows would each bring their shingles, so one of them is picked for each node.
-    wanted_texts = corpus.amend(texts, wanted, lambda finding: {"node": finding["node"]}).dropna(subset="node")
-    wanted_texts = wanted_texts.select("node", "text").dropDuplicates(["node"])
-    sets = corpus.store(wanted_texts.mapInArrow(partial(_sets, size=shingle_words), "node long, shingles array<long>"))
-
-    classes = _components(_follow_leaders(members, sets, threshold))
-    missed = _confirm(_possible_links(_unsettled(members, classes).join(sets, "node"), threshold), sets, threshold)
-    if not missed.isEmpty():
-        classes = _components(missed.union(classes))
-
-    nodes = corpus.store(_with_classes(nodes.drop("buckets"), classes))
+    nodes = _with_classes(nodes.drop("buckets"), classes)
     totals = nodes.groupBy("component").agg(F.min("first").alias("keeper"), F.sum("copies").alias("class_size"))
-    by_content = corpus.store(nodes.join(totals, "component").select(*_CONTENT, "keeper", "class_size"))
-    return signed.join(by_content, _CONTENT).select(
+    return signed.join(_join_summary(nodes, totals, "component"), _CONTENT).select(
         *ROW_KEY,
         F.col("keeper.doc_id").alias("class_id"),
         "class_size",
@@ -112,37 +100,59 @@ def _sets(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
         yield pa.record_batch({"node": chunk["node"], "shingles": arrays.list_column(hashes.view(np.int64), offsets)})
 
 
+def _linked_classes(nodes: DataFrame, texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """The ``component`` of every node that has a link."""
+    members = corpus.store(_bucket_members(nodes))
+    wanted = nodes.join(members.select("node").distinct(), "node").select("node", "first.*")
+    # Repeated rows would each bring their shingles, so one of them is picked for each node.
+    wanted_texts = corpus.amend(texts, wanted, lambda finding: {"node": finding["node"]}).dropna(subset="node")
+    wanted_texts = wanted_texts.select("node", "text").dropDuplicates(["node"])
+    sets = corpus.store(wanted_texts.mapInArrow(partial(_sets, size=shingle_words), "node long, shingles array<long>"))
+
+    classes = _components(_follow_leaders(members, sets, threshold))
+    unsettled = sets.join(broadcast_if_small(corpus.store(_unsettled(members, classes))), "node")
+    missed = _confirm(_possible_links(unsettled, threshold), sets, threshold)
+    if missed.isEmpty():
+        return classes
+    merged = _components(missed.select("component", "class"))
+    renamed = _with_classes(classes.toDF("member", "node"), merged).select("member", "component")
+    return merged.union(renamed).distinct()
+
+
+def _join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join rows to an aggregate by the same key. Only if that is dealt out anew can Spark split the hot keys."""
+    return rows.join(summary.hint("rebalance"), key)
+
+
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The nodes of the buckets that hold more than one, with the number of others there."""
+    """The nodes of the buckets that hold more than one. A node is the more central, the more company it has in all."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0)
-    return corpus.store(entries.join(broadcast_if_small(corpus.store(shared)), "bucket"))
+    centrality = F.sum("others").over(Window.partitionBy("node")).alias("centrality")
+    return _join_summary(entries, shared, "bucket").select("bucket", "node", centrality)
 
 
 def _follow_leaders(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Confirmed links from nodes to their leaders. A node is the more central, the more company it has."""
-    centrality = F.sum("others").over(Window.partitionBy("node"))
-    seeking, links = corpus.store(members.select("bucket", "node", centrality.alias("centrality"))), None
+    """Confirmed links from nodes to their leaders."""
+    links = []
     while True:
-        leaders = seeking.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("leader"))
-        leaders = leaders.select("bucket", F.col("leader.centrality").alias("pull"), F.col("leader.node").alias("other"))
-        offers = seeking.join(broadcast_if_small(corpus.store(leaders)), "bucket")
-        pairs = offers.groupBy("node").agg(F.max(F.struct("pull", "other"))["other"].alias("other"))
-        followers = _confirm(pairs.where(F.col("node") != F.col("other")), sets, threshold)
-        links = followers if links is None else links.union(followers)
-        if followers.groupBy("other").count().where(F.col("count") >= _CROWD).isEmpty():
-            return links
-        linked = followers.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-        seeking = corpus.store(seeking.join(linked, "node", "left_anti"))
+        leaders = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("leader"))
+        offers = _join_summary(members, leaders, "bucket")
+        pairs = offers.groupBy("node").agg(F.max("leader")["node"].alias("other"))
+        links.append(_confirm(pairs.where(F.col("node") != F.col("other")), sets, threshold))
+        if links[-1].groupBy("other").count().where(F.col("count") >= _CROWD).isEmpty():
+            return reduce(DataFrame.union, links)
+        linked = links[-1].select(F.explode(F.array("node", "other")).alias("node")).distinct()
+        members = corpus.store(members.join(linked, "node", "left_anti"))
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``(node, other)`` that reach the threshold. The last join is on ``other``, so Spark can split it."""
+    """The pairs whose ``node`` and ``other`` reach the threshold. A leader's many pairs are split by Spark."""
     theirs = sets.select(F.col("node").alias("other"), F.col("shingles").alias("theirs"))
     sizes = F.size("shingles") + F.size("theirs")
     similarity = corpus.let(F.size(F.array_intersect("shingles", "theirs")), lambda common: common / (sizes - common))
     compared = pairs.join(sets, "node").join(theirs, "other")
-    return corpus.store(compared.where(similarity >= threshold).select("node", "other"))
+    return corpus.store(compared.where(similarity >= threshold).select(*pairs.columns))
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -152,32 +162,28 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def _with_classes(nodes: DataFrame, classes: DataFrame) -> DataFrame:
-    labelled = nodes.join(broadcast_if_small(classes), "node", "left")
-    return labelled.withColumn("component", F.coalesce("component", "node"))
+    return nodes.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The nodes, with their classes, of the buckets that hold more than one class."""
     labelled = _with_classes(members, classes)
     mixed = labelled.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
-    inside = labelled.join(broadcast_if_small(corpus.store(mixed.select("bucket"))), "bucket")
-    return broadcast_if_small(corpus.store(inside.select("node", "component").distinct()))
+    return _join_summary(labelled, mixed, "bucket").select("node", "component").distinct()
 
 
 def _possible_links(sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs of nodes of different classes that prefix filtering (Xiao and others, 2008) cannot rule out.
 
-    Order all shingles from rare to common. Two sets have no more in common than either has ``left`` from their first
+    Order all shingles from rare to common. Two sets have no more in common than either has left from their first
     common shingle on, and to be similar they must share ``t / (1 + t)`` of their two sizes together.
     """
     share = threshold / (1 + threshold) * (1 - 1e-9)
     entries = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    frequencies = corpus.store(entries.groupBy("shingle").count().where(F.col("count") > 1))
-    ranked = corpus.store(entries.join(frequencies, "shingle")).withColumn(
-        "left", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
-    )
+    ranked = _join_summary(entries, entries.groupBy("shingle").count().where(F.col("count") > 1), "shingle")
+    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
     # The largest set with which this shingle can be the first common one.
-    reach = F.col("left") / share - F.col("size")
+    reach = left / share - F.col("size")
     prefixes = ranked.select("shingle", "node", "component", "size", reach.alias("reach"))
     prefixes = corpus.store(prefixes.where(F.col("reach") >= threshold * F.col("size")))
 
@@ -185,6 +191,6 @@ def _possible_links(sets: DataFrame, threshold: float) -> DataFrame:
     fits = (F.col("least") <= F.least("size", "reach")) & (F.col("size") <= F.col("most"))
     # A class is first looked at as a whole, so its members are neither paired with each other nor tried in vain.
     outlines = smaller.groupBy("shingle", "class").agg(F.min("least").alias("least"), F.max("most").alias("most"))
-    promising = prefixes.join(outlines, "shingle").where((F.col("component") != F.col("class")) & fits)
-    promising = corpus.store(promising.drop("least", "most"))
-    return promising.join(smaller, ["shingle", "class"]).where(fits).select("node", "other").distinct()
+    promising = _join_summary(prefixes, outlines, "shingle").where((F.col("component") != F.col("class")) & fits)
+    pairs = promising.drop("least", "most").join(smaller, ["shingle", "class"]).where(fits)
+    return pairs.select("node", "other", "component", "class").distinct()
