@@ -116,18 +116,24 @@ class Lexicon(NamedTuple):
 
 def lexicons(batches: Iterable[pa.RecordBatch], by_word: bool = True) -> Iterator[Lexicon]:
     """Number the words between the texts' white space, or else the whole texts."""
-    for run in gather(batches, _LEXICON_BYTES):
-        rows, words, offsets = zip(*[_numbered_words(chunk, by_word) for chunk in run])
-        words = pa.chunked_array(words).unify_dictionaries().chunks
-        # Arrow would keep its hash tables' memory for itself, while the tokenizer that runs next allocates elsewhere.
-        pa.default_memory_pool().release_unused()
-        yield Lexicon(words[0].dictionary, list(zip(rows, [part.indices.to_numpy() for part in words], offsets)))
-
-
-def _numbered_words(rows: pa.RecordBatch, by_word: bool) -> tuple[pa.RecordBatch, pa.DictionaryArray, np.ndarray]:
-    texts = rows["text"].fill_null("")
-    lists = pc.ascii_split_whitespace(texts) if by_word else arrays.list_column(texts, np.arange(len(texts) + 1))
-    is_word = pc.binary_length(lists.flatten()).to_numpy() > 0
-    # A copy of the other columns lets go of the buffer that they share with the texts.
-    others = rows.drop_columns("text").take(np.arange(len(texts)))
-    return others, lists.flatten().dictionary_encode().filter(is_word), arrays.offsets_of(is_word)[lists.offsets]
+    return (_lexicon(run, by_word) for run in gather(batches, _LEXICON_BYTES))
+
+
+def _lexicon(chunks: Iterable[pa.RecordBatch], by_word: bool) -> Lexicon:
+    """Each chunk numbers its own words as it passes, and these numbers are then changed in place into common ones."""
+    parts, own_entries = [], []
+    for rows in chunks:
+        texts = rows["text"].fill_null("")
+        lists = pc.ascii_split_whitespace(texts) if by_word else arrays.list_column(texts, np.arange(len(texts) + 1))
+        is_word, words = pc.binary_length(lists.flatten()).to_numpy() > 0, lists.flatten().dictionary_encode()
+        # A copy of the other columns lets go of the buffer that they share with the texts.
+        others = rows.drop_columns("text").take(np.arange(len(texts)))
+        parts.append((others, words.indices.to_numpy()[is_word], arrays.offsets_of(is_word)[lists.offsets]))
+        own_entries.append(words.dictionary)
+    # Arrow would keep freed memory for itself, while NumPy and the tokenizers allocate elsewhere.
+    pa.default_memory_pool().release_unused()
+    common = pa.chunked_array(own_entries).dictionary_encode().chunks
+    pa.default_memory_pool().release_unused()
+    for (_, numbers, _), of_own in zip(parts, common, strict=True):
+        numbers[:] = of_own.indices.to_numpy()[numbers]
+    return Lexicon(common[-1].dictionary, parts)
