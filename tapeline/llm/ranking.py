@@ -98,7 +98,7 @@ def cut_at_quantile(scored: DataFrame, drop_share: float) -> DataFrame:
 
 
 def _collect_features(docs: DataFrame, chosen: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending ids and the features of a bounded choice of documents. Of several texts under one id, one counts."""
+    """The ascending ids and the features of a bounded choice of documents. Of an id's several texts, one counts."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):

@@ -66,8 +66,8 @@ def test_texts_of_two_words_match_brute_force(spark, window, gram):
 
 
 def test_odd_rows_and_items_match_brute_force(spark):
-    items = [(1, None), (2, "?!"), (None, prose(6, 60)), (10, "again " * 40), (9, "AGAIN"), (3, prose(159, 2000)[-300:])]
-    items += [(4, "漢字 🙂"), (4, "漢字 🙂"), (4, "nul byte")]
+    items = [(1, None), (2, "?!"), (None, prose(6, 60)), (10, "again " * 40), (9, "AGAIN")]
+    items += [(3, prose(159, 2000)[-300:]), (4, "漢字 🙂"), (4, "漢字 🙂"), (4, "nul byte")]
     docs, expected = with_clashing_columns(documents(spark, ODD_ROWS)), by_brute_force(ODD_ROWS, items)
     assert_same_rows(rows_of(find_contamination(docs, benchmark(spark, items)), *COLUMNS), expected)
     clean = drop_contaminated(docs, benchmark(spark, items))
