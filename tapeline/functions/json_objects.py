@@ -23,14 +23,23 @@ _END_MARK = secrets.token_hex(8)
 
 
 def parse_json(text: Column, layout: str) -> Column:
-    """Parse standard JSON, and bare NaN, Infinity and -Infinity, which are read as they are spelt."""
-    return F.from_json(_quote_non_finite(text), layout, _STRICT)
+    """Parse standard JSON, and bare NaN, Infinity and -Infinity, which are read as they are spelt.
 
-
-def _quote_non_finite(text: Column) -> Column:
-    """Spark's own option for these words also admits others, and gives them quotes that a string may have too."""
+    Spark's own option for these words also admits others, and gives them quotes that a string may have too. So they
+    are made strings beforehand.
+    """
     has_one = text.contains("NaN") | text.contains("Infinity")
-    return F.when(has_one, F.regexp_replace(text, _UP_TO_NON_FINITE, '$1"$2"')).otherwise(text)
+    quoted = F.when(has_one, F.regexp_replace(text, _UP_TO_NON_FINITE, '$1"$2"')).otherwise(text)
+    return F.from_json(quoted, layout, _STRICT)
+
+
+def parse_object(text: Column, layout: str) -> Column:
+    """As ``parse_json`` for a struct that has the field ``MALFORMED``. Only what is not standard JSON is searched."""
+
+    def second_look(strict: Column) -> Column:
+        return F.when(strict[MALFORMED].isNull(), strict).otherwise(parse_json(strict[MALFORMED], layout))
+
+    return F.transform(F.array(F.from_json(text, layout, _STRICT)), second_look)[0]
 
 
 def text_fields(names: Sequence[str]) -> str:
@@ -49,7 +58,7 @@ def with_parsed(rows: DataFrame, name: str, parse: Column) -> DataFrame:
 
 def leading_object(text: Column, fields: Sequence[str] = ()) -> Column:
     """Parse the object that starts ``text``, ignoring what follows it. Test the result with ``is_intact``."""
-    return parse_json(text, text_fields([*fields, MALFORMED]))
+    return parse_object(text, text_fields([*fields, MALFORMED]))
 
 
 def is_intact(parsed: Column) -> Column:
@@ -69,8 +78,8 @@ def sole_value(text: Column, data_type: str, text_field: str | None = None) -> C
         return is_intact(found) & ((second[text_field] if text_field else second) == _END_MARK)
 
     mark = json.dumps({text_field: _END_MARK} if text_field else _END_MARK)
-    wrapped = F.concat(F.lit(f'{{"{_END_MARK}":['), _quote_non_finite(text), F.lit(f",{mark}]}}"))
-    parsed = F.from_json(wrapped, f"`{_END_MARK}` array<{data_type}>, {MALFORMED} string", _STRICT)
+    wrapped = F.concat(F.lit(f'{{"{_END_MARK}":['), text, F.lit(f",{mark}]}}"))
+    parsed = parse_object(wrapped, f"`{_END_MARK}` array<{data_type}>, {MALFORMED} string")
     return F.transform(F.filter(F.array(parsed), is_whole), lambda found: F.get(found[_END_MARK], 0))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MAX_CELLS = 4096
-_MAX_RANGES = 128
+_MAX_RANGES = 64
 
 
 def near(batch: DataFrame, value: str, margin: int = 0, first: str | None = None, last: str | None = None) -> Column:

@@ -11,7 +11,7 @@ from tapeline.functions.json_objects import (
     compact_json,
     is_intact,
     leading_object,
-    parse_json,
+    parse_object,
     text_fields,
     with_parsed,
 )
@@ -65,8 +65,8 @@ def trade_messages(
 
 def open_messages(messages: DataFrame, topics: TradeTopics = TradeTopics()) -> DataFrame:
     """Undo ``trade_messages``: add ``reason`` and the trade's fields as text, whichever topic a message is from."""
-    layout = ", ".join(f"`{name}` string" for name in [*TRADE_FIELDS, "reason"])
-    parse = parse_json(F.col("kafka_value").cast("string"), f"{layout}, original {text_fields(TRADE_FIELDS)}")
+    layout = ", ".join(f"`{name}` string" for name in [*TRADE_FIELDS, "reason", MALFORMED])
+    parse = parse_object(F.col("kafka_value").cast("string"), f"{layout}, original {text_fields(TRADE_FIELDS)}")
     body, rejected = F.col("_body"), F.col("kafka_topic") == topics.dead_letter
     fields = {name: F.when(rejected, body["original"][name]).otherwise(body[name]) for name in TRADE_FIELDS}
     return with_parsed(messages, "_body", parse).withColumns({"reason": body["reason"], **fields}).drop("_body")
@@ -80,7 +80,7 @@ def open_envelopes(letters: DataFrame) -> DataFrame:
     """
     text = F.col("kafka_value").cast("string")
     layout = f"reason string, ts_ingest string, original {text_fields(TRADE_FIELDS)}, {MALFORMED} string"
-    parsed = with_parsed(letters, "_envelope", parse_json(text, layout))
+    parsed = with_parsed(letters, "_envelope", parse_object(text, layout))
     # An ``original`` that is no object also counts as malformed above, so those few values get a second look.
     readable = is_intact(F.col("_envelope")) | F.exists(F.array(leading_object(text)), is_intact)
     envelope = F.when(F.col("readable"), F.col("_envelope"))

@@ -15,12 +15,14 @@ from tapeline.operators.dedup import first_per_key
 from tapeline.operators.membership import number_words, same_words, unseen, word_table
 from tapeline.operators.pruning import near
 from tapeline.operators.ticks import MARKET, TRADE_KEY, usable_ticks
-from tapeline.session import default_settings, fine_splits
+from tapeline.session import default_settings
 from tapeline.sources.loads import LoadTable
 from tapeline.sources.storage import materialize, scratch_folder, temporary_tables
 from tapeline.sources.tables import read_table
 from tapeline.sql_fragments import USABLE_TICKS_SQL
 
+# A task writes to this many dates at once before it falls back on sorting its rows by date.
+_WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 _BAR_KEY = ["hour_no", "hour_start", "product_id"]
 _PLACED_PRICE = "struct<ts_event: timestamp, trade_id: bigint, tick_id: bigint, price: double>"
 _BAR_LAYOUT = f"""
@@ -75,8 +77,9 @@ def refresh_bars(ticks: DataFrame, root: str, through: date | None = None) -> Da
         waiting = waiting.where(F.col("ts_ingest") >= _midnight(date.fromordinal(bars.newest() + 1)))
     if through:
         waiting = waiting.where(F.col("ts_ingest") < _midnight(through + timedelta(days=1)))
-    with default_settings(spark, fine_splits(spark)), temporary_tables():
-        by_date = materialize(waiting.withColumn("arrival_date", utc_date("ts_ingest")), ["arrival_date"])
+    with default_settings(spark, _WRITE_WITHOUT_SORTING), temporary_tables():
+        needed = usable_ticks(waiting).drop("schema_version", "side")
+        by_date = materialize(needed.withColumn("arrival_date", utc_date("ts_ingest")), ["arrival_date"])
         for day in sorted(by_date.agg(F.collect_set("arrival_date")).first()[0]):
             load_day(by_date.where(F.col("arrival_date") == day), root, day)
     return bars.read().select("product_id", "hour_start", *ohlcv(), "trades", "loads", "last_load")

@@ -62,4 +62,5 @@ def test_the_event_time_is_the_first_valid_one_of_two_fields(spark):
 def test_landing_neither_shuffles_nor_leaves_the_jvm(spark, sample_dir, route):
     plan = physical_plan(bronze.rows_for(read_table(spark, sample_dir, "raw_messages"), route))
     assert "Exchange" not in plan and "Python" not in plan
-    assert route == bronze.QUARANTINE or plan.count("from_json") == 1
+    first_looks, second_looks = plan.count("array(from_json"), plan.count("ELSE from_json")
+    assert route == bronze.QUARANTINE or (first_looks, second_looks, plan.count("from_json")) == (1, 1, 2)
