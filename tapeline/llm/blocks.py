@@ -144,7 +144,7 @@ def _from_planes(column: pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray
 
 def _compressed(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5), use_threads=False)
     with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
         stream.write_batch(rows)
     return sink.getvalue().to_pybytes()
