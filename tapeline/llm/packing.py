@@ -65,8 +65,8 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     wrapped = pieces.select(F.struct("*").alias("row"), F.col("length").cast("long"), lot.alias("lot"))
     stored = corpus.store(wrapped.withColumn("arrival", F.monotonically_increasing_id()))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lot")) - F.col("count")
-    lots = corpus.store(stored.groupBy("length", "lot").count().withColumn("before", before))
-    counts = lots.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).sum("count").collect()
+    lots = stored.groupBy("length", "lot").count().withColumn("before", before)
+    counts = stored.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect()
     slots = spark.createDataFrame(_slots(plan_sequences(dict(counts), capacity)))
 
     in_lot = F.row_number().over(Window.partitionBy("length", "lot").orderBy("row.doc_id", "row.piece", "arrival"))
