@@ -104,11 +104,16 @@ def span_total(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 
 
-def lowest_rows(rows: DataFrame, priority: Column, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows, those of lowest priority, picked by a filter so that they stay where they are."""
-    lowest = rows.select(priority.alias("priority")).orderBy("priority").limit(max_rows + 1)
-    found, cutoff = lowest.agg(F.count("*"), F.max("priority")).first()
-    return rows.where(priority < cutoff) if found > max_rows else rows
+def sample_rows(rows: DataFrame, lot: Column, group_size: Column | int, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` rows, about as many of each group, drawn by the hash ``lot`` and left where they are.
+
+    A row's lot tells about what rank it has in its group. Only the rows that have a chance are sorted for the cut.
+    """
+    rank = F.pmod(lot, F.lit(2**53)) / 2**53 * group_size
+    hopeful = rows.where(rank < 2 * max_rows)
+    lowest = hopeful.select(rank.alias("rank")).orderBy("rank").limit(max_rows + 1)
+    found, cutoff = lowest.agg(F.count("*"), F.max("rank")).first()
+    return rows.where(rank < cutoff) if found > max_rows else hopeful
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -68,10 +68,9 @@ def fit_languages(
     """
     rows = corpus.keyed_texts(labelled, F.col("lang").cast("string")).where(F.col("lang").isNotNull())
     sized = rows.join(broadcast_if_small(corpus.store(rows.groupBy("lang").count())), "lang").where(_has_letter())
-    lot = F.pmod(F.xxhash64(*ROW_KEY), F.lit(2**53))
-    sample = corpus.lowest_rows(sized, lot.cast("double") * F.col("count"), max_rows)
+    sample = corpus.sample_rows(sized, F.xxhash64(*ROW_KEY), F.col("count"), max_rows)
     words = F.split("text", r"\s+")
-    phrase = F.slice(words, F.ceil(F.size(words) / 2).cast("int"), (lot % _MAX_PHRASE_WORDS + 1).cast("int"))
+    phrase = F.slice(words, F.ceil(F.size(words) / 2).cast("int"), F.size(words) % _MAX_PHRASE_WORDS + 1)
     examples = sample.select("lang", F.explode(F.array("text", F.concat_ws(" ", phrase))).alias("text"))
     table = examples.mapInArrow(_examples, "lang string, features binary, values binary").toArrow()
     table = table.sort_by([(name, "ascending") for name in table.column_names])

@@ -37,11 +37,9 @@ def fit_to_preferences(docs: DataFrame, preferences: DataFrame, max_pairs: int =
 
     Pairs that name no document are left out, and without any all strengths are 0.
     """
-    pairs = preferences.select(F.col("winner").cast("long"), F.col("loser").cast("long")).dropna().distinct()
-    pairs = corpus.store(corpus.lowest_rows(pairs, F.xxhash64("winner", "loser"), max_pairs))
-    ids, features = _collect_features(docs, pairs.select(F.explode(F.array("winner", "loser")).alias("doc_id")))
-    named = np.array(sorted(pairs.collect()), np.int64).reshape(-1, 2)
-    winners, losers = np.searchsorted(ids, named[np.isin(named, ids).all(axis=1)]).T
+    pairs = _drawn(preferences.select("winner", "loser"), max_pairs)
+    ids, features = _collect_features(docs, pairs.ravel())
+    winners, losers = np.searchsorted(ids, pairs[np.isin(pairs, ids).all(axis=1)]).T
     return Ranker(_bradley_terry(features, winners, losers, ridge))
 
 
@@ -53,10 +51,8 @@ def fit_to_labels(
     Each document of the larger class meets ``opponents`` of the other. The same labels then set the scale on which a
     score is the chance of a 1. Other and null labels are left out; with one class or none, all scores are equal.
     """
-    marks = labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").cast("long"), "quality").dropna()
-    marks = corpus.store(corpus.lowest_rows(marks.distinct(), F.xxhash64("doc_id", "quality"), max_rows))
-    ids, features = _collect_features(docs, marks)
-    named, quality = np.array(sorted(marks.collect()), np.int64).reshape(-1, 2).T
+    named, quality = _drawn(labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality"), max_rows).T
+    ids, features = _collect_features(docs, named)
     rows, is_good = np.searchsorted(ids, named)[np.isin(named, ids)], quality[np.isin(named, ids)] == 1
 
     sides, random = (rows[is_good], rows[~is_good]), np.random.default_rng(0)
@@ -97,7 +93,14 @@ def cut_at_quantile(scored: DataFrame, drop_share: float) -> DataFrame:
     return scored.withColumn("kept", level > float(dropped.max(initial=-np.inf)))
 
 
-def _collect_features(docs: DataFrame, chosen: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _drawn(examples: DataFrame, max_rows: int) -> np.ndarray:
+    """At most ``max_rows`` of the distinct, complete rows of two integer columns, in order."""
+    examples = examples.dropna().distinct()
+    sample = corpus.sample_rows(examples, F.xxhash64(*examples.columns), examples.count(), max_rows)
+    return np.array(sorted(sample.collect()), np.int64).reshape(-1, 2)
+
+
+def _collect_features(docs: DataFrame, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ascending ids and the features of a bounded choice of documents. Of an id's several texts, one counts."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +108,8 @@ def _collect_features(docs: DataFrame, chosen: DataFrame) -> tuple[np.ndarray, n
             packed = arrays.binary_column(text_features(chunk["text"]).ravel(), WIDTH * np.arange(chunk.num_rows + 1))
             yield pa.record_batch({"doc_id": chunk["doc_id"], "features": packed})
 
-    texts = corpus.keyed_texts(docs).join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
+    wanted = docs.sparkSession.createDataFrame(pa.table({"doc_id": np.unique(chosen)}))
+    texts = corpus.keyed_texts(docs).join(F.broadcast(wanted), "doc_id", "left_semi")
     described = texts.drop("text_hash").mapInArrow(describe, "doc_id long, features binary")
     table = described.groupBy("doc_id").agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
     return table["doc_id"].to_numpy(), arrays.binary_values(table["features"], np.float32)[0].reshape(-1, WIDTH)
