@@ -54,12 +54,13 @@ def amend(
 
 def drop_rows(docs: DataFrame, rejected: DataFrame, **more_keys: Column) -> DataFrame:
     """The documents that equal no stored row of ``rejected`` in the row key and in ``more_keys``."""
-    return _join_findings(docs, rejected.select(*ROW_KEY, *more_keys), _unused_name(docs), "left_anti", more_keys)
+    keys = broadcast_if_small(rejected.select(*ROW_KEY, *more_keys))
+    return _join_findings(docs, keys, _unused_name(docs), "left_anti", more_keys)
 
 
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose row key is among the stored rows of ``chosen``."""
-    return _join_findings(docs, chosen.select(*ROW_KEY), _unused_name(docs), "left_semi", {})
+    return _join_findings(docs, broadcast_if_small(chosen.select(*ROW_KEY)), _unused_name(docs), "left_semi", {})
 
 
 def _unused_name(docs: DataFrame) -> str:
@@ -70,7 +71,7 @@ def _unused_name(docs: DataFrame) -> str:
 
 
 def _join_findings(docs: DataFrame, findings: DataFrame, name: str, how: str, more_keys: dict) -> DataFrame:
-    packed = broadcast_if_small(findings).select(F.struct(*findings.columns).alias(name))
+    packed = findings.select(F.struct(*findings.columns).alias(name))
     keys = _row_key() | more_keys
     return docs.join(packed, [F.col(name)[key].eqNullSafe(value) for key, value in keys.items()], how)
 

@@ -103,7 +103,7 @@ def _sets(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
 def _linked_classes(nodes: DataFrame, texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     """The ``component`` of every node that has a link."""
     members = corpus.store(_bucket_members(nodes))
-    wanted = nodes.join(members.select("node").distinct(), "node").select("node", "first.*")
+    wanted = broadcast_if_small(nodes.join(members.select("node").distinct(), "node").select("node", "first.*"))
     # Repeated rows would each bring their shingles, so one of them is picked for each node.
     wanted_texts = corpus.amend(texts, wanted, lambda finding: {"node": finding["node"]}).dropna(subset="node")
     wanted_texts = wanted_texts.select("node", "text").dropDuplicates(["node"])
