@@ -11,23 +11,29 @@ _PADDING = " \t\v\f\r"
 
 
 def remove_boilerplate(
-    docs: DataFrame, host: Column | str = "source", max_ratio: float = 0.02, min_pages: int = 5, counts: bool = True
+    docs: DataFrame,
+    host: Column | str = "source",
+    max_ratio: float = 0.02,
+    min_pages: int = 5,
+    copies_once: bool = False,
+    counts: bool = True,
 ) -> DataFrame:
     """Rewrite ``text`` without its host's boilerplate. With ``counts``, add ``n_lines`` and ``n_dropped_lines``.
 
     A line is boilerplate if it is on more than ``max_ratio`` of its host's pages, and on ``min_pages`` at least, so
     that a small site keeps its own words. Every occurrence of it on that host goes. Lines end at a line feed and are
-    compared without the white space around them; blank lines always stay.
+    compared without the white space around them; blank lines always stay. With ``copies_once``, a host's pages of equal
+    text count as one, so that a text which is merely copied often is not taken for boilerplate.
 
     Every row is a page and is returned, also a repeated one and one whose text is null, which has no lines and stays
     null. A page of nothing but boilerplate becomes empty. Pages without a host form one site. For pages with an
     address, pass ``host=host_of(F.col("url"))``.
     """
     pages = corpus.keyed_texts(docs, F.xxhash64(host).alias("site"))
-    boilerplate = broadcast_if_small(_boilerplate(pages, max_ratio, min_pages))
+    boilerplate = broadcast_if_small(_boilerplate(pages, max_ratio, min_pages, copies_once))
     lines = pages.select(*ROW_KEY, "site", F.posexplode(_line_keys()).alias("position", "line"))
     dropped = lines.join(boilerplate, "line").groupBy(*ROW_KEY, "site")
-    findings = corpus.store(dropped.agg(F.collect_set("position").alias("positions")))
+    findings = broadcast_if_small(corpus.store(dropped.agg(F.collect_set("position").alias("positions"))))
 
     def columns(finding: Column) -> dict[str, Column]:
         positions = finding["positions"]
@@ -63,10 +69,13 @@ def _line_keys() -> Column:
     return F.transform(F.transform(_lines(), lambda line: F.btrim(line, F.lit(_PADDING))), key)
 
 
-def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int, copies_once: bool) -> DataFrame:
     """The keys of the boilerplate lines. Both counts are summed in each task first, so a large site is no burden."""
+    pages = pages.select("text_hash", "site", F.array_distinct(F.array_compact(_line_keys())).alias("lines"))
+    if copies_once:
+        pages = pages.dropDuplicates(["text_hash", "site"])
     totals = corpus.store(pages.groupBy("site").agg(F.count("*").alias("total")).where(F.col("total") >= min_pages))
-    lines = pages.select("site", F.explode(F.array_distinct(F.array_compact(_line_keys()))).alias("line"))
+    lines = pages.select("site", F.explode("lines").alias("line"))
     frequent = lines.groupBy("site", "line").count().where(F.col("count") >= min_pages)
     shares = frequent.join(broadcast_if_small(totals), "site")
     return corpus.store(shares.where(F.col("count") / F.col("total") > max_ratio).select("line"))

@@ -24,6 +24,12 @@ def test_pages_are_counted_and_not_occurrences(spark):
     assert cleaned(spark, pages, max_ratio=0.1, min_pages=2) == ["chorus\nchorus\nchorus", "\nverse\n", ""]
 
 
+def test_copies_may_count_as_one_page(spark):
+    pages = [("a", "menu\nstory")] * 3 + [("a", "menu\nother")]
+    assert cleaned(spark, pages, min_pages=2) == ["", "", "", "other"]
+    assert cleaned(spark, pages, min_pages=2, copies_once=True) == ["story", "story", "story", "other"]
+
+
 def test_one_text_on_two_hosts_is_cleaned_for_each(spark):
     rows = [(1, "menu\nbody", "en", "a"), (2, "menu", "en", "a"), (1, "menu\nbody", "en", "b")]
     found = remove_boilerplate(documents(spark, rows), min_pages=2)

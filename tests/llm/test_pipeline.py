@@ -17,8 +17,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_clean(spark, tmp_path):
     clean = {doc_id: prose(doc_id, 200) for doc_id in range(40)}
     removed = {
         "quality_rules": {100: "too short", 101: prose(101, 200).replace(" ", " | ")},
-        "line_dedup": {doc_id: f"{NOTICE}\n{FOOTER}" for doc_id in range(110, 115)},
-        "near_dedup": {120: clean[1], 121: edited(clean[2], 0, 2)},
+        "line_dedup": {110 + n: NOTICE + "\n" * n + FOOTER for n in range(1, 6)},
+        "near_dedup": {121: edited(clean[2], 0, 2)} | dict.fromkeys(range(200, 230), clean[1]),
         "decontamination": {130: f"{prose(130, 200)} {ITEM}"},
     }
     rows = [(doc_id, f"{text}\n{FOOTER}") for doc_id, text in clean.items()]
