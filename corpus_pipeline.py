@@ -22,8 +22,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each source's boilerplate lines, and the documents that had no other words."""
-    return remove_boilerplate(docs, counts=False).where(F.col("text").rlike(r"\S"))
+    """Drop each source's boilerplate lines, and the documents that had no other words.
+
+    Exact copies count as one page here, so that they reach the next stage whole and one of them stays.
+    """
+    return remove_boilerplate(docs, copies_once=True, counts=False).where(F.col("text").rlike(r"\S"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
