@@ -83,6 +83,11 @@ def join_on_row_key(findings: DataFrame, more: DataFrame) -> DataFrame:
     return findings.join(more.withColumnsRenamed(theirs), same, "left").drop(*theirs.values())
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join rows to an aggregate by the same key. Only if that is dealt out anew can Spark split the hot keys."""
+    return rows.join(summary.hint("rebalance"), key)
+
+
 def with_current_length(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars`` up to date with a rewritten text, if the documents have that column."""
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs

@@ -5,7 +5,7 @@
 3. Each node is compared with one leader, the most central node of its buckets, so a bucket of a million near copies
    costs a million comparisons. Nodes that do not match their leader choose again among themselves.
 4. Where a bucket still holds several classes, its members' rarest shingles show which of them could yet be similar, and
-   these are compared too. No link within a bucket is lost, and no bucket is expanded into all its pairs.
+   these are compared too (``class_links``). No link within a bucket is lost, and no bucket is expanded into its pairs.
 
 Every link is confirmed on the whole sets of shingles.
 """
@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.llm import arrays, corpus
+from tapeline.llm.class_links import classes_of, complete_classes, with_classes
 from tapeline.llm.corpus import ROW_KEY
 from tapeline.llm.darts import dart_signatures
 from tapeline.llm.shingles import shingle
 from tapeline.llm.words import CHUNK_BYTES, chunks
-from tapeline.operators.graph import connected_components
 from tapeline.operators.joins import broadcast_if_small
 
 _CONTENT = ["content_high", "content_low"]
@@ -58,9 +58,9 @@ def near_copy_classes(
     nodes = corpus.store(nodes.withColumn("node", F.monotonically_increasing_id()))
     classes = corpus.store_result(_linked_classes, nodes, texts, shingle_words, threshold)
 
-    nodes = _with_classes(nodes.drop("buckets"), classes)
+    nodes = with_classes(nodes.drop("buckets"), classes)
     totals = nodes.groupBy("component").agg(F.min("first").alias("keeper"), F.sum("copies").alias("class_size"))
-    return signed.join(_join_summary(nodes, totals, "component"), _CONTENT).select(
+    return signed.join(corpus.join_summary(nodes, totals, "component"), _CONTENT).select(
         *ROW_KEY,
         F.col("keeper.doc_id").alias("class_id"),
         "class_size",
@@ -109,19 +109,9 @@ def _linked_classes(nodes: DataFrame, texts: DataFrame, shingle_words: int, thre
     wanted_texts = wanted_texts.select("node", "text").dropDuplicates(["node"])
     sets = corpus.store(wanted_texts.mapInArrow(partial(_sets, size=shingle_words), "node long, shingles array<long>"))
 
-    classes = _components(_follow_leaders(members, sets, threshold))
+    classes = classes_of(_follow_leaders(members, sets, threshold))
     unsettled = sets.join(broadcast_if_small(corpus.store(_unsettled(members, classes))), "node")
-    missed = _confirm(_possible_links(unsettled, threshold), sets, threshold)
-    if missed.isEmpty():
-        return classes
-    merged = _components(missed.select("component", "class"))
-    renamed = _with_classes(classes.toDF("member", "node"), merged).select("member", "component")
-    return merged.union(renamed).distinct()
-
-
-def _join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
-    """Join rows to an aggregate by the same key. Only if that is dealt out anew can Spark split the hot keys."""
-    return rows.join(summary.hint("rebalance"), key)
+    return complete_classes(classes, unsettled, threshold)
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -129,7 +119,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0)
     centrality = F.sum("others").over(Window.partitionBy("node")).alias("centrality")
-    return _join_summary(entries, shared, "bucket").select("bucket", "node", centrality)
+    return corpus.join_summary(entries, shared, "bucket").select("bucket", "node", centrality)
 
 
 def _follow_leaders(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -137,7 +127,7 @@ def _follow_leaders(members: DataFrame, sets: DataFrame, threshold: float) -> Da
     links = []
     while True:
         leaders = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("leader"))
-        offers = _join_summary(members, leaders, "bucket")
+        offers = corpus.join_summary(members, leaders, "bucket")
         pairs = offers.groupBy("node").agg(F.max("leader")["node"].alias("other"))
         links.append(_confirm(pairs.where(F.col("node") != F.col("other")), sets, threshold))
         if links[-1].groupBy("other").count().where(F.col("count") >= _CROWD).isEmpty():
@@ -152,45 +142,11 @@ def _confirm(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     sizes = F.size("shingles") + F.size("theirs")
     similarity = corpus.let(F.size(F.array_intersect("shingles", "theirs")), lambda common: common / (sizes - common))
     compared = pairs.join(sets, "node").join(theirs, "other")
-    return corpus.store(compared.where(similarity >= threshold).select(*pairs.columns))
-
-
-def _components(links: DataFrame) -> DataFrame:
-    edges = links.toDF("node", "neighbour")
-    both_ways = edges.union(edges.select("neighbour", "node")).withColumn("graph", F.lit(0))
-    return connected_components(both_ways).select("node", "component")
-
-
-def _with_classes(nodes: DataFrame, classes: DataFrame) -> DataFrame:
-    return nodes.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return corpus.store(compared.where(similarity >= threshold).select("node", "other"))
 
 
 def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The nodes, with their classes, of the buckets that hold more than one class."""
-    labelled = _with_classes(members, classes)
+    """The nodes of the buckets that hold more than one class."""
+    labelled = with_classes(members, classes)
     mixed = labelled.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
-    return _join_summary(labelled, mixed, "bucket").select("node", "component").distinct()
-
-
-def _possible_links(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of nodes of different classes that prefix filtering (Xiao and others, 2008) cannot rule out.
-
-    Order all shingles from rare to common. Two sets have no more in common than either has left from their first
-    common shingle on, and to be similar they must share ``t / (1 + t)`` of their two sizes together.
-    """
-    share = threshold / (1 + threshold) * (1 - 1e-9)
-    entries = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    ranked = _join_summary(entries, entries.groupBy("shingle").count().where(F.col("count") > 1), "shingle")
-    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
-    # The largest set with which this shingle can be the first common one.
-    reach = left / share - F.col("size")
-    prefixes = ranked.select("shingle", "node", "component", "size", reach.alias("reach"))
-    prefixes = corpus.store(prefixes.where(F.col("reach") >= threshold * F.col("size")))
-
-    smaller = prefixes.where(F.col("reach") >= F.col("size")).toDF("shingle", "other", "class", "least", "most")
-    fits = (F.col("least") <= F.least("size", "reach")) & (F.col("size") <= F.col("most"))
-    # A class is first looked at as a whole, so its members are neither paired with each other nor tried in vain.
-    outlines = smaller.groupBy("shingle", "class").agg(F.min("least").alias("least"), F.max("most").alias("most"))
-    promising = _join_summary(prefixes, outlines, "shingle").where((F.col("component") != F.col("class")) & fits)
-    pairs = promising.drop("least", "most").join(smaller, ["shingle", "class"]).where(fits)
-    return pairs.select("node", "other", "component", "class").distinct()
+    return corpus.join_summary(labelled, mixed, "bucket").select("node").distinct()

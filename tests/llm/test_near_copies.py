@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tapeline.llm import arrays, near_copies
+from tapeline.llm import arrays, class_links, near_copies
 from tapeline.llm.darts import dart_signatures
 from tapeline.llm.near_copies import drop_near_copies, near_copy_classes
 from tapeline.llm.queries import near_copy_groups
@@ -54,6 +54,12 @@ def test_classes_of_texts_around_the_threshold_match_brute_force(spark):
     assert sorted(found) == [(doc_id, name, sizes[name], doc_id == name) for doc_id, name in classes.items()]
 
 
+def test_a_crowd_at_the_threshold_that_fills_many_tiles_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(class_links, "_TILE_SHINGLES", 3000)
+    rows = [(seed, edited(prose(1, 250), seed, 2 + seed % 5)) for seed in range(200)]
+    assert dict(rows_of(near_copy_classes(documents(spark, rows)), "doc_id", "class_id")) == by_brute_force(rows)
+
+
 def test_crowds_cost_a_few_comparisons_for_each_document(spark, monkeypatch):
     compared, confirm = [], near_copies._confirm
 
@@ -61,7 +67,12 @@ def test_crowds_cost_a_few_comparisons_for_each_document(spark, monkeypatch):
         compared.append(pairs.count())
         return confirm(pairs, *others)
 
+    def without_tiles(pairs, *others, compare=class_links._compare):
+        assert pairs.isEmpty()
+        return compare(pairs, *others)
+
     monkeypatch.setattr(near_copies, "_confirm", counting)
+    monkeypatch.setattr(class_links, "_compare", without_tiles)
     whole, half = prose(1, 300), " ".join(prose(1, 300).split()[:210])
     near = [edited(whole, seed, 1) for seed in range(600)] + [edited(half, seed, 1) for seed in range(600, 900)]
     templated = [f"{prose(2, 60)} {prose(1000 + seed, 20)}" for seed in range(500)]
