@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tapeline.llm import corpus
 from tapeline.llm.corpus import ROW_KEY
-from tapeline.llm.text_measures import VOCABULARIES, language_of, measure_texts
+from tapeline.llm.text_measures import COPY_KEYS, VOCABULARIES, language_of, measure_texts
 from tapeline.operators.joins import broadcast_if_small
 
 
@@ -30,6 +30,7 @@ LEEWAY = {
 }
 # Chance moves the measures of a text by the inverse root of its length. At this many tokens its bands are doubled.
 _NOISY_TOKENS = 64
+_COHORTS = ["lang", "script"]
 
 
 def judge_quality(
@@ -40,27 +41,31 @@ def judge_quality(
     leeway: Mapping[str, Leeway] = LEEWAY,
     spreads: float = 3.0,
     min_cohort: int = 30,
+    max_leeways: float = 1.5,
 ) -> DataFrame:
     """The columns of ``measure_texts`` for every row, with ``base_failed``, ``outside_bands`` and ``kept``.
 
     A text fails the base rules if it has under ``min_words`` words, as null and empty ones do, or more than
     ``max_repeat_percent`` of them in repeated three-word windows. All other texts of the corpus set the bands: for each
-    language and each script, ``spreads`` interquartile ranges around the median, and the ``leeway`` at least.
+    language and each script, ``spreads`` interquartile ranges around the median, but at least the ``leeway`` and at
+    most ``max_leeways`` times it, so that plentiful junk cannot stretch a band over itself. A group of exact or near
+    copies counts as one text there, however large it is.
 
     Under every vocabulary, a text is held to the bands of its language, widened the more the shorter it is. If its
     language is null or has under ``min_cohort`` such texts, those of its script apply, and if that has too few as well,
-    none. A value on the edge of a band is inside. Repeated rows each count, and are each returned.
+    none. A value on the edge of a band is inside. Copies and repeated rows are each judged and returned.
     """
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     measured = corpus.store(measure_texts(docs, vocabularies))
     measured = measured.withColumn("base_failed", (F.col("n_words") < min_words) | repetitive)
+    originals = corpus.store(_without_copies(measured.where(~F.col("base_failed")), *_COHORTS, *vocabularies))
     bands = [_Band(vocabulary, measure, least) for vocabulary in vocabularies for measure, least in leeway.items()]
     outside = F.array_compact(F.array(*[band.name_if_outside() for band in bands]))
 
     judged = measured.withColumn("outside_bands", F.lit(None).cast("array<string>"))
-    for cohort in ("lang", "script"):
-        cohorts = measured.where(~F.col("base_failed")).groupBy(cohort)
-        fitted = cohorts.agg(F.count("*").alias("cohort_size"), *[band.fitted(spreads) for band in bands])
+    for cohort in _COHORTS:
+        cohorts = originals.select("text_hash", cohort, *vocabularies).distinct().groupBy(cohort)
+        fitted = cohorts.agg(F.count("*").alias("cohort_size"), *[band.fitted(spreads, max_leeways) for band in bands])
         fitted = broadcast_if_small(corpus.store(fitted.where(F.col("cohort_size") >= min_cohort)))
         verdict = F.coalesce("outside_bands", F.when(F.col("cohort_size").isNotNull(), outside))
         judged = judged.join(fitted, cohort, "left").select(*measured.columns, verdict.alias("outside_bands"))
@@ -74,16 +79,27 @@ def drop_low_quality(docs: DataFrame, **settings) -> DataFrame:
     return corpus.drop_rows(docs, corpus.store(rejected), lang=language_of(docs))
 
 
+def _without_copies(measured: DataFrame, *columns: str) -> DataFrame:
+    """``text_hash`` and the columns, without repeats, of the texts that share no copy key with one of a lesser hash."""
+    keys = measured.select("text_hash", F.explode("copy_keys").alias("copy_key"))
+    firsts = keys.groupBy("copy_key").agg(F.min("text_hash").alias("text_hash"))
+    originals = firsts.groupBy("text_hash").count().where(F.col("count") == COPY_KEYS)
+    return measured.select("text_hash", *columns).distinct().join(originals.hint("merge"), "text_hash", "left_semi")
+
+
 class _Band(NamedTuple):
     vocabulary: str
     measure: str
     leeway: Leeway
 
-    def fitted(self, spreads: float) -> Column:
+    def fitted(self, spreads: float, max_leeways: float) -> Column:
         """The aggregate over a cohort. On values rounded to thousandths, each task's exact summary of them is small."""
         quartiles = F.percentile(F.round(F.col(self.vocabulary)[self.measure], 3), [0.25, 0.5, 0.75])
         reach = spreads * (quartiles[2] - quartiles[0])
-        sides = [F.greatest(reach, F.lit(width)).alias(side) for side, width in self.leeway._asdict().items()]
+        sides = [
+            F.greatest(F.least(reach, F.lit(max_leeways * width)), F.lit(width)).alias(side)
+            for side, width in self.leeway._asdict().items()
+        ]
         return F.struct(quartiles[1].alias("median"), *sides).alias(f"{self.vocabulary}_{self.measure}")
 
     def name_if_outside(self) -> Column:

@@ -2,6 +2,7 @@
 
 import unicodedata
 from collections.abc import Iterable, Iterator, Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,15 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.llm import arrays, corpus
+from tapeline.llm.shingles import shingle
 from tapeline.llm.vocabularies import TokenizedRows, lexicons, share_vocabulary, spelling_encoder
+from tapeline.llm.words import chunks
 
 # The name of each result column, and the file of the vocabulary that it is measured with.
 VOCABULARIES = {"piece_bpe": "piece_bpe_32k.model", "byte_bpe": "byte_bpe_multi_50k.tiktoken"}
+# With several keys, an edit seldom changes them all. With several hashes in each, a shared footer seldom decides one.
+COPY_KEYS = 8
+_HASHES_PER_KEY = 4
+_SHINGLE_WORDS = 5
 
 _SYMBOL = "[#*$%&|<>]"
 _NO_SCRIPT = "none"
 _COUNTS_SCHEMA = """
-    doc_id long, text_hash long, lang string, n_dup_lines long,
+    doc_id long, text_hash long, lang string, n_dup_lines long, copy_keys array<long>,
     n_words long, word_chars long, n_symbols long, n_repeat_words long, script string
 """
 _FERTILITY_TYPE = "struct<n_tokens: long, chars_per_token: double, fallback_share: double, token_entropy: double>"
@@ -39,6 +46,8 @@ def measure_texts(docs: DataFrame, vocabularies: Mapping[str, str] = VOCABULARIE
       estimate it does not rise with the length of the text, so one band fits short and long texts.
 
     All of these are 0 for a text without words. Bytes that are not UTF-8 are read as replacement characters.
+
+    ``copy_keys`` are MinHash bands of the text's shingles. Exact copies share all of them, and near copies mostly some.
     """
     if not vocabularies:
         raise ValueError("name at least one vocabulary")
@@ -46,7 +55,7 @@ def measure_texts(docs: DataFrame, vocabularies: Mapping[str, str] = VOCABULARIE
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gauges = [_Gauge(path, shared[name].value) for name, path in vocabularies.items()]
-        for lexicon in lexicons(batches):
+        for lexicon in lexicons(map(_with_copy_keys, batches)):
             chars = pc.utf8_length(lexicon.entries).to_numpy()
             symbols = pc.count_substring_regex(lexicon.entries, _SYMBOL).to_numpy()
             for parts in zip(*[lexicon.tokenize(gauge.encode) for gauge in gauges]):
@@ -74,6 +83,19 @@ def language_of(docs: DataFrame) -> Column:
     return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
 
 
+def _with_copy_keys(batch: pa.RecordBatch) -> pa.RecordBatch:
+    keys = pa.chunked_array([_copy_keys(chunk["text"]) for chunk in chunks([batch])], pa.list_(pa.int64()))
+    return batch.append_column("copy_keys", keys.combine_chunks())
+
+
+def _copy_keys(texts: pa.Array) -> pa.Array:
+    hashes, _, offsets = shingle(texts, _SHINGLE_WORDS)
+    factors = arrays.mix(np.arange(_HASHES_PER_KEY * COPY_KEYS)) | 1
+    least = np.stack([np.minimum.reduceat(hashes * factor, offsets[:-1]) for factor in factors], axis=1)
+    keys = reduce(arrays.chain, np.hsplit(least, _HASHES_PER_KEY))
+    return arrays.list_column(keys.ravel().view(np.int64), COPY_KEYS * np.arange(len(texts) + 1))
+
+
 def _repeat_words(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     text = arrays.owners(np.diff(offsets))
     starts = np.flatnonzero(text[:-2] == text[2:])

@@ -6,6 +6,7 @@ from collections import Counter
 from pathlib import Path
 from statistics import mean
 
+import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -13,7 +14,7 @@ from tapeline.llm.fertility import drop_low_quality, judge_quality
 from tapeline.llm.queries import quality_verdicts
 from tapeline.llm.text_measures import measure_texts
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.samples import ODD_ROWS, documents, prose, stored_rows, with_clashing_columns
+from tests.llm.samples import ODD_ROWS, documents, edited, prose, stored_rows, with_clashing_columns
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -36,6 +37,11 @@ def greek(seed: int) -> str:
     return prose(seed, 150).translate(str.maketrans("abdefghiklmnoprstuvw", "αβδεφγηικλμνοπρστυξω"))
 
 
+def menu(seed: int) -> str:
+    """Junk that passes the base rules, made up for the tests."""
+    return " ".join(word + " |" * (place % 2) for place, word in enumerate(prose(seed, 150).split()))
+
+
 def test_measures_of_odd_rows_match_brute_force(spark):
     model = SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
     rows = [*ODD_ROWS, (20, "a b c\n\n \n \na b c\na b c \nA b c"), (21, "b c\v<a|b> #1\f$ 50%"), (22, "x x x x")]
@@ -66,6 +72,29 @@ def test_each_band_rejects_its_kind_of_noise(spark):
     assert all(kept for _, _, kept, _ in found[3:])
 
 
+@pytest.mark.parametrize("lang", ["en", None])
+@pytest.mark.parametrize("edits", [0, 3])
+@pytest.mark.parametrize("of_junk, of_clean", [(30, 0), (0, 30), (60, 60), (3000, 0)])
+def test_a_crowd_of_copies_changes_no_verdict(spark, of_junk, of_clean, edits, lang):
+    clean, junk = [prose(seed, 150) for seed in range(55)], [menu(seed) for seed in range(55, 60)]
+    clean += [edited(clean[0], seed, edits) for seed in range(of_clean)]
+    junk += [edited(junk[0], seed, edits) for seed in range(of_junk)]
+    docs = documents(spark, [(doc_id, text, lang) for doc_id, text in enumerate(clean + junk)])
+    expected = list(enumerate([True] * len(clean) + [False] * len(junk)))
+    assert sorted(rows_of(judge_quality(docs), "doc_id", "kept")) == expected
+
+
+def test_a_third_of_distinct_junk_does_not_stretch_the_bands_over_itself(spark):
+    docs = documents(spark, [(seed, prose(seed, 150) if seed < 60 else menu(seed)) for seed in range(90)])
+    assert sorted(rows_of(drop_low_quality(docs), "doc_id")) == list(zip(range(60)))
+
+
+def test_texts_that_share_only_a_footer_each_count_towards_their_cohort(spark):
+    texts = [prose(seed, 150) for seed in range(29)] + [menu(29)]
+    docs = documents(spark, enumerate(f"{text}\n{prose(100, 25)}" for text in texts))
+    assert sorted(rows_of(drop_low_quality(docs), "doc_id")) == list(zip(range(29)))
+
+
 def test_a_text_is_held_to_its_language_then_its_script_then_nothing(spark):
     rows = [(seed, prose(seed, 150), "en") for seed in range(40)] + [(40 + n, greek(n), "el") for n in range(40)]
     rows += [(100, greek(100), "en"), (101, greek(101), None), (102, greek(102).replace(" ", " | " * 6), "rare")]
