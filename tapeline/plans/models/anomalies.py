@@ -24,8 +24,8 @@ _SIGNAL = ["signal", "season"]
 def feed_windows(messages: DataFrame, letters: DataFrame, log: DataFrame, width: int = WINDOW) -> DataFrame:
     """Counts and the median delay per window, and whether it is ``isolated``: over a day from any other activity.
 
-    Silent windows are included. A silence of over a day has only its first, so one stray timestamp adds two rows and
-    not all the windows between it and the rest.
+    Every silent window between the first activity and the last is included. A silence is cut into days, which are dealt
+    out before they are cut into windows, so that no row or task holds all the windows of a very long one.
     """
 
     def start(time: str) -> Column:
@@ -50,8 +50,11 @@ def feed_windows(messages: DataFrame, letters: DataFrame, log: DataFrame, width:
     seen = materialize(running(seen.withColumn("at", F.unix_micros("window_start")), [], ["at"], **neighbours))
     at, resumes = F.col("at"), F.col("next") - F.col("at") <= DAY
     isolated = ~F.coalesce(resumes | (at - F.col("last") <= DAY), F.lit(False))
-    quiet = F.sequence(at + width, F.when(resumes, F.col("next") - width).otherwise(at + width), F.lit(width))
-    silent = seen.where(F.col("next") > at + width).select(F.explode(quiet).alias("at"))
+    stride = max(DAY // width, 1) * width
+    day_starts = F.sequence(at + width, F.col("next") - width, F.lit(stride))
+    days = seen.where(F.col("next") > at + width).select(F.explode(day_starts).alias("at"), "next")
+    quiet = F.sequence(at, F.least(at + stride, "next") - width, F.lit(width))
+    silent = days.repartition(seen.sparkSession.sparkContext.defaultParallelism).select(F.explode(quiet).alias("at"))
     windows = seen.withColumn("isolated", isolated).unionByName(silent, allowMissingColumns=True)
     windows = windows.withColumn("window_start", F.timestamp_micros("at")).fillna(0, _COUNTS).fillna(False, "isolated")
     return windows.select("window_start", *_COUNTS, "median_delay_ms", "isolated")

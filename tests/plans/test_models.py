@@ -194,4 +194,19 @@ def test_one_stray_timestamp_leaves_the_other_windows_scores_unchanged(spark, sa
 
     usual = read_table(spark, sample_dir, "raw_messages")
     before, after = scores(usual), scores(usual.union(table(spark, "raw_messages", [message(0, "{}", -31 * DAY)])))
-    assert before < after and len(after - before) == 2
+    stray, quarter = at(-31 * DAY), timedelta(minutes=15)
+    added = [stray + n * quarter for n in range((min(before)[0] - stray) // quarter)]
+    assert before < after and sorted(row[0] for row in after - before) == added
+
+
+@pytest.mark.parametrize("silent", [92, 96, 97, 100, 300])
+def test_every_quarter_hour_of_an_outage_is_scored(spark, tmp_path, silent):
+    # Two made-up days of steady traffic, with an outage between them.
+    quarters, outage = range(2 * 96 + silent), range(96, 96 + silent)
+    times = [quarter * 900 for quarter in quarters if quarter not in outage] * 5
+    add_file(tmp_path, "raw_messages", [message(n, "{}", seconds) for n, seconds in enumerate(times)])
+    add_file(tmp_path, "dead_letters", [])
+    add_file(tmp_path, "producer_log", [])
+
+    scored = rows_of(feed_anomaly_scores(spark, tmp_path), "window_start", "anomalous")
+    assert_same_rows(scored, [(at(quarter * 900), quarter in outage) for quarter in quarters])
