@@ -8,6 +8,8 @@ import pyarrow as pa
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# The bits of a signed 64-bit number that is not negative.
+KEY_BITS = 63
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -84,6 +86,17 @@ def number_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ascending[fresh], numbers
 
 
+def sort_with(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort keys and take their places along. Neither may be negative: if both fit one number, they sort much faster."""
+    place_bits = int(places.max(initial=0)).bit_length()
+    if int(keys.max(initial=0)).bit_length() + place_bits > KEY_BITS:
+        order = np.argsort(keys)
+        return keys[order], places[order]
+    packed = keys.astype(np.int64, copy=False) << place_bits | places
+    packed.sort()
+    return packed >> place_bits, packed & (1 << place_bits) - 1
+
+
 def occurrences(keys: np.ndarray) -> np.ndarray:
     """For every key, how often it occurs."""
     numbers = number_keys(keys)[1]

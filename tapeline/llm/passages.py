@@ -3,6 +3,9 @@
 The documents of a group play a knockout: neighbours are paired, the earlier side is indexed, the later side is streamed
 against it, and what did not match joins the earlier side for the next pairing. A window's earliest copy never matches,
 so it meets all others in the end, while copies leave as soon as they are found and the work stays near linear.
+
+A window that only one document of the group has would never leave, and be indexed again for every pairing. So windows
+whose hash is in no other document do not take part. Hashes mark nothing: a collision only lets one more window play.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,10 +16,12 @@ import pyarrow.compute as pc
 
 from tapeline.llm import arrays
 from tapeline.llm.run_index import Collections, RunIndex
-from tapeline.llm.words import chunks
+from tapeline.llm.words import chunks, eight_bytes
 
 OUTCOME_SCHEMA = "doc_id long, text_hash long, start long, end long, text binary"
 _BYTES_AT_ONCE = 2**20
+# About this many bytes are hashed together, so that their arrays stay in the processor's cache.
+_HASHED_AT_ONCE = 2**16
 
 
 def compare_groups(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -47,6 +52,12 @@ def excerpts(rows: pa.Table, row: np.ndarray, skipped: np.ndarray, lengths: np.n
     return pa.table({name: changed[name] if name in changed else rows[name].take(row) for name in rows.column_names})
 
 
+def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each place on. Places with fewer bytes left may or may not get one."""
+    covered = min(length, 8)
+    return arrays.sliding(arrays.mix(eight_bytes(data) << 8 * (8 - covered)), length, arrays.chain, covered)
+
+
 def _outcomes(repeated: pa.Table, fresh: pa.Table) -> Iterator[pa.RecordBatch]:
     undecided = fresh.filter(fresh["crowded"])
     for rows, text in ((repeated, pa.nulls(repeated.num_rows, pa.binary())), (undecided, undecided["text"])):
@@ -58,31 +69,59 @@ def _outcomes(repeated: pa.Table, fresh: pa.Table) -> Iterator[pa.RecordBatch]:
 def _knockout(passages: pa.Table, window: int) -> tuple[pa.Table, pa.Table]:
     """The excerpts whose every window an earlier document of the group has, and those that have no such window."""
     data, offsets = arrays.binary_values(passages["text"])
-    labels = passages["group"].to_numpy()
-    firsts, sizes = arrays.runs(labels)
-    document = np.cumsum(arrays.changes(labels, passages["doc_id"].to_numpy()))
-    side = document - np.repeat(document[firsts], sizes)
-    last_side = np.repeat(side[firsts + sizes - 1], sizes)
-
+    group = np.cumsum(arrays.changes(passages["group"].to_numpy()))
+    document = np.cumsum(arrays.changes(group, passages["doc_id"].to_numpy()))
     # Each column is an excerpt: the row of its passage, the bytes skipped there, and its length.
-    fresh = np.stack([np.arange(len(side)), np.zeros_like(side), np.diff(offsets)])
-    repeated = [fresh[:, :0]]
+    whole = np.stack([np.arange(len(group)), np.zeros_like(group), np.diff(offsets)])
+    row, skipped, lengths = _split(whole, _may_recur(data, offsets, group, document, window), window)[0]
+    is_repeated = _play(data, offsets[row] + skipped, lengths, group[row], document[row], window)
+    repeated, fresh = _split(whole, is_repeated, window)
+    return excerpts(passages, *repeated), excerpts(passages, *fresh)
+
+
+def _may_recur(data, offsets, group, document, window: int) -> np.ndarray:
+    """For every byte, whether a window starts there whose hash another document of the group has too."""
+    may_recur = np.zeros(len(data), bool)
+    bounds = arrays.offsets_of(arrays.runs(group)[1])
+    for first, stop in arrays.row_slices(offsets[bounds], _HASHED_AT_ONCE, len(bounds)):
+        first, stop = bounds[first], bounds[stop]
+        row = arrays.owners(np.diff(offsets[first : stop + 1]) - window + 1)
+        place = np.arange(len(row)) + row * (window - 1)
+        hashes = window_hashes(data[offsets[first] : offsets[stop]], window)[place]
+        # The keys leave room for a window's number, which makes them quicker to sort.
+        keys = (hashes >> len(row).bit_length() + 1).view(np.int64) ^ (group[first:stop] - group[first])[row]
+        keys, order = arrays.sort_with(keys, np.arange(len(row)))
+        key = np.cumsum(arrays.changes(keys))
+        documents = np.bincount(key[arrays.changes(key, document[first:stop][row[order]])])
+        may_recur[offsets[first] + place[order]] = documents[key] > 1
+    return may_recur
+
+
+def _play(data, starts, lengths, group, document, window: int) -> np.ndarray:
+    """Let stretches of ``data`` play the knockout. For every byte, whether a window that matched starts there."""
+    firsts, sizes = arrays.runs(group)
+    player = np.cumsum(arrays.changes(document))
+    side = player - np.repeat(player[firsts], sizes)
+    last_side = np.repeat(side[firsts + sizes - 1], sizes)
+    # Each column is a part that is still in play: the row of its stretch, its first byte, and its length.
+    fresh = np.stack([np.arange(len(side)), starts, lengths])
+    is_repeated = np.zeros(len(data), bool)
 
     def collections(parts: np.ndarray, pairing: np.ndarray) -> Collections:
-        row, skipped, lengths = parts
-        return Collections(data[arrays.ranges(offsets[row] + skipped, lengths)], lengths, pairing[row])
+        row, starts, lengths = parts
+        return Collections(data[arrays.ranges(starts, lengths)], lengths, pairing[row])
 
     while last_side.any():
-        pairing = np.cumsum(arrays.changes(labels, side // 2))
+        pairing = np.cumsum(arrays.changes(group, side // 2))
         is_later = (side % 2 == 1)[fresh[0]]
         earlier, later = fresh[:, ~is_later & (side < last_side)[fresh[0]]], fresh[:, is_later]
         statistics = RunIndex(collections(earlier, pairing), window).matching_statistics(collections(later, pairing))
         matched, unmatched = _split(later, statistics == window, window)
-        repeated.append(matched)
+        is_repeated[arrays.ranges(matched[1], matched[2] - window + 1)] = True
         fresh = np.hstack([fresh[:, ~is_later], unmatched])
         fresh = fresh[:, np.argsort(fresh[0], kind="stable")]
         side, last_side = side // 2, last_side // 2
-    return excerpts(passages, *np.hstack(repeated)), excerpts(passages, *fresh)
+    return is_repeated
 
 
 def _split(parts: np.ndarray, starts_match: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:

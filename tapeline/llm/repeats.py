@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from tapeline.llm import arrays, corpus
 from tapeline.llm.blocks import BLOCK_BYTES, Blocks
 from tapeline.llm.corpus import ROW_KEY
-from tapeline.llm.passages import OUTCOME_SCHEMA, compare_groups, excerpts
-from tapeline.llm.words import eight_bytes
+from tapeline.llm.passages import OUTCOME_SCHEMA, compare_groups, excerpts, window_hashes
 
 _PIECE_BYTES = 2**18
 _SIGHTING = np.dtype([("region", "<u2"), ("documents", "<u2")])
@@ -113,9 +112,7 @@ def _stretches(texts: pa.Array, window: int, anchor_length: int) -> _Stretches:
     data, offsets = arrays.binary_values(texts)
     parts = []
     for first, stop in arrays.row_slices(offsets, _PIECE_BYTES // 4, len(offsets)):
-        covered = min(anchor_length, 8)
-        hashes = eight_bytes(data[offsets[first] : offsets[stop]]) << 8 * (8 - covered)
-        hashes = arrays.sliding(arrays.mix(hashes), anchor_length, arrays.chain, covered)
+        hashes = window_hashes(data[offsets[first] : offsets[stop]], anchor_length)
         least = arrays.sliding(hashes, window - anchor_length + 1, np.minimum)
         row = arrays.owners(np.diff(offsets[first : stop + 1]) - window + 1)
         place = np.arange(len(row)) + row * (window - 1)

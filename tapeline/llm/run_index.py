@@ -5,6 +5,7 @@ two ends of each run. Matching statistics are streamed as by Boucher and others
 collections of texts side by side, each with an alphabet of its own, so that NumPy works on all of them at once.
 """
 
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +16,10 @@ from tapeline.llm import arrays
 # The symbols below those of the bytes.
 _COLLECTION_END, _TEXT_END, _PATTERN_END, _FIRST_BYTE = range(4)
 _SYMBOL_BITS = 9
-# Patterns are cut into lanes of this many places, which step through the index together.
+# Patterns are cut into lanes of at most this many places, which step through the index together.
 _LANE = 160
+# The suffixes of about this many symbols are sorted together, so that their arrays stay in the processor's cache.
+_SORTED_AT_ONCE = 2**15
 
 
 class Collections(NamedTuple):
@@ -32,6 +35,19 @@ class Collections(NamedTuple):
         return symbols, np.repeat(self.collection.astype(np.int32), self.lengths + 1)
 
 
+class _Marks:
+    """A bit for every row, and how many are set before each word of 64."""
+
+    def __init__(self, marked: np.ndarray):
+        self._words = np.packbits(np.pad(marked, (0, -len(marked) % 64)), bitorder="little").view("<u8")
+        self._before = arrays.offsets_of(np.bitwise_count(self._words))
+
+    def count_through(self, rows: np.ndarray) -> np.ndarray:
+        """The number of marks at or before each row."""
+        word = rows >> 6
+        return self._before[word] + np.bitwise_count(self._words[word] << (~rows & 63).view(np.uint64))
+
+
 class RunIndex:
     """Answers how long a match each place of a pattern has in one collection, up to ``horizon`` bytes."""
 
@@ -40,16 +56,23 @@ class RunIndex:
         symbols, collection = texts.spell(np.where(closes, _COLLECTION_END, _TEXT_END))
         suffixes = suffix_array(symbols, collection)
         transform = (collection << _SYMBOL_BITS | symbols)[suffixes - 1]
-        starts, lengths = arrays.runs(transform)
+        is_bound = np.append(arrays.changes(transform), True)
+        bounds = np.flatnonzero(is_bound)
+        letters = transform[bounds[:-1]]
         # Ordered by letter and row, the runs lie as their rows do after one step back through the text.
-        heads = transform[starts].astype(np.int64) << 32 | starts
-        order = np.argsort(heads)
-        starts, lengths = starts[order], lengths[order]
+        numbered = np.sort(letters.astype(np.int64) << 32 | np.arange(len(letters)))
+        order = numbered & 2**32 - 1
+        starts, ends = bounds[order], bounds[1:][order]
         # An empty run at each end gives every search a neighbour on both sides.
-        self._heads = np.concatenate([[-1], heads[order], [np.iinfo(np.int64).max]])
-        self._targets = arrays.offsets_of(np.pad(lengths, 1)).astype(np.int32)
-        self._first_samples = np.pad(suffixes[starts], 1).astype(np.int32)
-        self._last_samples = np.pad(suffixes[starts + lengths - 1], 1).astype(np.int32)
+        self._heads = np.concatenate([[-1], numbered - order + starts, [np.iinfo(np.int64).max]])
+        self._targets = arrays.offsets_of(np.pad(ends - starts, 1)).astype(np.int32)
+        self._first_samples = np.pad(suffixes[starts], 1)
+        self._last_samples = np.pad(suffixes[ends - 1], 1)
+        # The same runs in the order of their rows: where each begins, its letter, and how far a step back moves it.
+        self._bounds = _Marks(is_bound)
+        self._letters = np.pad(letters, 1, constant_values=-1)
+        self._moves = np.zeros(len(self._letters), np.int32)
+        self._moves[1:][order] = self._targets[1:-2] - starts
         self._text = sliding_window_view(np.pad(symbols, (0, horizon)), horizon)
         self._horizon = horizon
 
@@ -60,34 +83,35 @@ class RunIndex:
     def matching_statistics(self, patterns: Collections) -> np.ndarray:
         """For every byte of the patterns, the length of the longest string from there that their collection holds."""
         symbols, collection = patterns.spell(_PATTERN_END)
-        spare = (0, _LANE + 2 * self._horizon)
+        # A step has a fixed cost however few lanes take it, so few patterns get shorter lanes.
+        lane = min(_LANE, 1 + isqrt(len(symbols)) // 4)
+        spare = (0, lane + 2 * self._horizon)
         padded = np.pad(symbols, spare, constant_values=_PATTERN_END)
         letters = np.pad(collection, spare) << _SYMBOL_BITS | padded
         following = sliding_window_view(padded[1:], self._horizon)
-        lanes = -(-len(symbols) // _LANE)
+        lanes = -(-len(symbols) // lane)
         rows, matched = np.zeros(lanes, np.int64), np.zeros(lanes, np.int32)
-        statistics = np.zeros((_LANE + self._horizon, lanes), np.int32)
+        statistics = np.zeros((lane + self._horizon, lanes), np.int32)
         # A lane starts one horizon into its neighbour, and so is exact by the time it reaches its own places.
         for step in reversed(range(len(statistics))):
-            places = slice(step, step + lanes * _LANE, _LANE)
+            places = slice(step, step + lanes * lane, lane)
             rows, matched = self._step_back(rows, matched, letters[places].astype(np.int64), following[places])
             statistics[step] = matched
-        return statistics[:_LANE].T.ravel()[: len(symbols)][symbols != _PATTERN_END]
+        return statistics[:lane].T.ravel()[: len(symbols)][symbols != _PATTERN_END]
 
     def _step_back(self, rows, matched, letters, following) -> tuple[np.ndarray, np.ndarray]:
         """Put a letter before each match. Where the row has another, jump to the better of the nearest run ends."""
-        wanted = letters << 32 | rows
-        run = np.searchsorted(self._heads, wanted, "right") - 1
-        rows = self._targets[run] + (wanted - self._heads[run])
-        matched = np.minimum(matched + 1, self._horizon)
-        lost = np.flatnonzero(rows >= self._targets[run + 1])
+        run = self._bounds.count_through(rows)
+        moved, matched = rows + self._moves[run], np.minimum(matched + 1, self._horizon)
+        lost = np.flatnonzero(self._letters[run] != letters)
         if len(lost):
-            above, letters, following = run[lost], letters[lost], following[lost]
-            by_above = self._match_through(above, self._last_samples, letters, following)
-            by_below = self._match_through(above + 1, self._first_samples, letters, following)
-            rows[lost] = self._targets[above + 1] - (by_above > by_below)
+            letters, following = letters[lost], following[lost]
+            below = np.searchsorted(self._heads, letters << 32 | rows[lost])
+            by_above = self._match_through(below - 1, self._last_samples, letters, following)
+            by_below = self._match_through(below, self._first_samples, letters, following)
+            moved[lost] = self._targets[below] - (by_above > by_below)
             matched[lost] = np.maximum(by_above, by_below)
-        return rows, matched
+        return moved, matched
 
     def _match_through(self, run, samples, letters, following) -> np.ndarray:
         """The length of the match that a run's sampled end offers; 0 if the run is of another letter."""
@@ -97,24 +121,39 @@ class RunIndex:
 
 
 def suffix_array(symbols: np.ndarray, collection: np.ndarray) -> np.ndarray:
-    """Places in the order of their collection and suffix, by prefix doubling over those that are still tied.
+    """Places in the order of their collection and suffix.
 
     Each collection must end in a symbol that it holds only once.
     """
-    depth = (63 - int(collection[-1]).bit_length()) // _SYMBOL_BITS
+    sizes = arrays.runs(collection)[1]
+    bounds, order = arrays.offsets_of(sizes), np.empty(len(symbols), np.int32)
+    for first, stop in arrays.row_slices(bounds, _SORTED_AT_ONCE, len(sizes)):
+        start, end = bounds[first], bounds[stop]
+        order[start:end][_suffix_ranks(symbols[start:end], arrays.owners(sizes[first:stop]))] = np.arange(start, end)
+    return order
+
+
+def _suffix_ranks(symbols: np.ndarray, collection: np.ndarray) -> np.ndarray:
+    """Rank the suffixes by prefixes, which are doubled for those still tied, or tripled where a key has the room."""
+    place_bits = (len(symbols) - 1).bit_length()
+    depth = max(1, (arrays.KEY_BITS - place_bits - int(collection[-1]).bit_length()) // _SYMBOL_BITS)
+    growth = 3 if 4 * place_bits <= arrays.KEY_BITS else 2
     keys, padded = collection.astype(np.int64), np.pad(symbols, (0, depth))
     for shift in range(depth):
         keys <<= _SYMBOL_BITS
         keys |= padded[shift : shift + len(symbols)]
-    order = np.argsort(keys)
-    keys, tied, rank = keys[order], np.arange(len(symbols)), np.empty(len(symbols), np.int64)
+    suffixes = rows = np.arange(len(symbols))
+    rank = np.empty(len(symbols), np.int64)
     while True:
+        keys, suffixes = arrays.sort_with(keys, suffixes)
         fresh = arrays.changes(keys)
-        rank[order[tied]] = np.maximum.accumulate(tied * fresh)
-        tied = tied[~(fresh & np.append(fresh[1:], True))]
+        rank[suffixes] = keys = np.maximum.accumulate(rows * fresh)
+        tied = np.flatnonzero(~(fresh & np.append(fresh[1:], True)))
         if not len(tied):
-            return order
-        suffixes = order[tied]
-        keys = rank[suffixes] << 32 | rank[suffixes + depth]
-        refined = np.argsort(keys)
-        order[tied], keys, depth = suffixes[refined], keys[refined], 2 * depth
+            return rank
+        keys, suffixes, rows = keys[tied], suffixes[tied], rows[tied]
+        for shift in range(depth, growth * depth, depth):
+            keys <<= place_bits
+            # A prefix that reaches its collection's end ties with none, so what is read beyond it decides nothing.
+            keys |= rank.take(suffixes + shift, mode="clip")
+        depth *= growth

@@ -1,5 +1,6 @@
 import hashlib
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -7,10 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tapeline.llm import passages
+from tapeline.llm import arrays, passages
 from tapeline.llm.queries import repeat_removal
 from tapeline.llm.repeats import remove_repeats
-from tapeline.llm.run_index import Collections, RunIndex
+from tapeline.llm.run_index import Collections, RunIndex, suffix_array
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import ODD_ROWS, documents, edited, prose, stored_rows, with_clashing_columns
 
@@ -40,6 +41,14 @@ def collections(groups: list[list[bytes]]) -> Collections:
     return Collections(data, np.array([len(text) for _, text in texts]), np.array([number for number, _ in texts]))
 
 
+def compared(texts: list[bytes], window: int, crowded: bool = False) -> list[tuple]:
+    """The id, start, end and text of each outcome of one group, whose documents are numbered from 0."""
+    constants = {"text_hash": 0, "start": 0, "group": 1, "crowded": crowded}
+    rows = [{"doc_id": number, "text": text, **constants} for number, text in enumerate(texts)]
+    batches = passages.compare_groups([pa.RecordBatch.from_pylist(rows)], window)
+    return sorted(tuple(row.values()) for batch in batches for row in batch.drop_columns("text_hash").to_pylist())
+
+
 GROUP = st.lists(st.text("ab\x00", max_size=300).map(str.encode), min_size=1, max_size=3)
 
 
@@ -70,6 +79,49 @@ def test_a_group_that_is_larger_than_a_task_takes_at_once_is_compared_whole(monk
     assert sorted(tuple(row.values()) for row in found.to_pylist()) == [(2, 2, 7), (3, 0, 5), (3, 5, 10)]
 
 
+def test_windows_that_one_document_alone_has_are_not_indexed(monkeypatch):
+    indexed = []
+
+    def counting_index(texts: Collections, horizon: int) -> RunIndex:
+        indexed.append(len(texts.data))
+        return RunIndex(texts, horizon)
+
+    monkeypatch.setattr(passages, "RunIndex", counting_index)
+    # Made up for the test: one phrase amid noise, twice in each document.
+    chance, phrase = random.Random(1), prose(1, 20)[:32].encode()
+    texts = [2 * (chance.randbytes(18) + phrase + chance.randbytes(18)) for _ in range(200)]
+    assert compared([*texts, texts[7]], 50) == [(200, 0, 136, None)]
+    assert indexed == [136]
+
+
+def test_windows_whose_hashes_collide_are_told_apart(monkeypatch):
+    monkeypatch.setattr(passages, "window_hashes", lambda data, length: np.zeros(len(data), np.uint64))
+    texts = [b"0123456789", b"abcdefghij", b"..34567...", b"cdefg01234"]
+    assert compared(texts, 5) == [(2, 2, 7, None), (3, 0, 5, None), (3, 5, 10, None)]
+
+
+def test_windows_that_are_alone_in_their_part_of_a_crowd_stay_undecided():
+    assert compared([b"0123456789", b"abc3456789", b"klmnop"], 5, crowded=True) == [
+        (0, 0, 10, b"0123456789"),
+        (1, 0, 7, b"abc3456"),
+        (1, 3, 10, None),
+        (2, 0, 6, b"klmnop"),
+    ]
+    assert compared([b"klmnop"], 5, crowded=True) == [(0, 0, 6, b"klmnop")]
+
+
+@pytest.mark.parametrize("key_bits", [63, 20])
+def test_suffixes_of_small_and_large_collections_are_in_order(monkeypatch, key_bits):
+    monkeypatch.setattr(arrays, "KEY_BITS", key_bits)
+    chance = random.Random(1)
+    texts = [2 * bytes(chance.choices(b"ab", k=half)) + b"\0" for half in (0, 3, 900, 20_000, 1, 9_000, 9_000)]
+    symbols = b"".join(texts)
+    collection = arrays.owners(np.array([len(text) for text in texts]))
+    order = suffix_array(np.frombuffer(symbols, np.uint8).astype(np.uint16), collection).tolist()
+    assert sorted(order) == list(range(len(symbols)))
+    assert all(low < high for low, high in pairwise((collection[place], symbols[place:]) for place in order))
+
+
 def test_only_strings_of_the_full_length_from_an_earlier_document_go(spark):
     fifty = prose(1, 20)[:50]
     rows = [(3, f"<{fifty}>"), (1, f"{fifty} {fifty}"), (2, f"[{fifty[1:]}]"), (4, fifty[:25]), (5, fifty[25:])]
