predicted_languages: sort each text's n-grams on their own

Symptom: Identifying languages spent most of its CPU in Python, counting byte n-grams.
Evidence: In a profile, counting was 84% of prediction, and half of that was one sort over a copy of some two million keys per chunk.
Fix: Keep a text's keys together and sort them in place, in chunks small enough for the processor's cache. The vectors are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 485 -> 329 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.22 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3111 -> 1714 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.18 -> 12.15 GB, longest task 67 -> 37 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 271 -> 225 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.37 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -4,6 +4,7 @@ The machines of a family see only that family's texts, so all their weight goes
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tapeline.llm import arrays, corpus
 from tapeline.llm.corpus import ROW_KEY
 from tapeline.llm.machines import OneVersusOne, SparseRows
-from tapeline.llm.words import WHITE_SPACE, chunks, fold
+from tapeline.llm.words import CHUNK_BYTES, WHITE_SPACE, chunks, fold
 from tapeline.operators.joins import broadcast_if_small
 
 UNDETERMINED = "und"
@@ -36,6 +37,8 @@ _FEATURE_BITS = 16
 _LONGEST_GRAM = 4
 _MAX_MACHINES = 2048
 _MAX_PHRASE_WORDS = 6
+# Every byte ends one n-gram of each length, so less text than usual fills the processor's cache.
+_GRAM_CHUNK_BYTES = CHUNK_BYTES // _LONGEST_GRAM
 
 
 class LanguageModel(NamedTuple):
@@ -101,7 +104,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = cloudpickle.loads(shared.value)
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, _GRAM_CHUNK_BYTES):
             languages, confidence = received.predict(chunk["text"])
             has_letter = chunk["has_letter"].to_numpy(zero_copy_only=False)
             yield pa.record_batch({
@@ -119,7 +122,7 @@ def _has_letter() -> Column:
 
 
 def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, _GRAM_CHUNK_BYTES):
         features, values, offsets = _gram_vectors(chunk["text"])
         columns = {"features": arrays.binary_column(features, offsets), "values": arrays.binary_column(values, offsets)}
         yield pa.record_batch({"lang": chunk["lang"], **columns})
@@ -132,15 +135,18 @@ def _gram_vectors(texts: pa.Array) -> SparseRows:
     # Spaces before and after every text mark its first and last word, and keep its n-grams from reaching the next.
     margin = _LONGEST_GRAM - 1
     spaced = np.insert(fold(data, WHITE_SPACE), np.repeat(offsets, margin), ord(" "))
-    grams = np.ndarray(len(spaced) - margin, "<u4", spaced, strides=(1,))
-    row = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes + margin) << _FEATURE_BITS
-    keys = np.empty((_LONGEST_GRAM, len(grams)), np.uint32)
+    grams = np.ndarray(len(spaced) - margin, "<u4", spaced, strides=(1,)).copy()
+    row = np.repeat(np.arange(len(sizes), dtype=np.uint32) << _FEATURE_BITS, sizes + margin)
+    keys = np.empty((len(grams), _LONGEST_GRAM), np.uint32)
     for dropped in range(_LONGEST_GRAM):
-        hashes = (grams >> 8 * dropped) * np.uint32(arrays.GOLDEN >> 32)
-        keys[dropped] = row | hashes >> (32 - _FEATURE_BITS)
-    keys = np.sort(keys.ravel())
+        keys[:, dropped] = (grams * np.uint32(arrays.GOLDEN >> 32)) >> (32 - _FEATURE_BITS) | row
+        grams >>= 8
+    keys, totals = keys.ravel(), _LONGEST_GRAM * (sizes + margin)
+    # The texts are in order already, so sorting the keys of each sorts them all, in fewer steps and without a copy.
+    for start, stop in pairwise(arrays.offsets_of(totals).tolist()):
+        keys[start:stop].sort()
     starts, counts = arrays.runs(keys)
     keys = keys[starts]
     bounds = np.searchsorted(keys, np.arange(len(sizes) + 1, dtype=np.uint32) << _FEATURE_BITS)
-    totals = np.repeat(_LONGEST_GRAM * (sizes + margin), np.diff(bounds))
-    return SparseRows(keys.astype(np.uint16), np.sqrt(counts / totals, dtype=np.float32), bounds)
+    shares = counts / np.repeat(totals, np.diff(bounds))
+    return SparseRows(keys.astype(np.uint16), np.sqrt(shares, dtype=np.float32), bounds)

@@ -1,14 +1,18 @@
 import random
+import tracemalloc
+from collections import Counter
+from itertools import pairwise
 from statistics import mean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tapeline.llm.languages import fit_languages, identify_languages
+from tapeline.llm.languages import _gram_vectors, fit_languages, identify_languages
 from tapeline.llm.machines import OneVersusOne, SparseRows
 from tapeline.llm.queries import predicted_languages
 from tests.compare import rows_of
-from tests.llm.samples import ODD_ROWS, documents, stored_rows, with_clashing_columns
+from tests.llm.samples import ODD_ROWS, documents, prose, stored_rows, with_clashing_columns
 
 # Made-up languages under real codes. Relatives share all of their syllables but two.
 NORDIC, IBERIAN = "en er det og til for med han sk st".split(), "de la que os as co mi ra do te".split()
@@ -41,6 +45,29 @@ def test_a_machine_finds_the_widest_street():
     assert machines.weights[0] == pytest.approx([0.5, -0.5], abs=0.02)
 
 
+def test_each_text_gets_the_shares_of_its_own_grams():
+    odd = [text for _, text, *_ in ODD_ROWS]
+    vectors = _gram_vectors(pa.array(odd))
+    for text, (start, stop) in zip(odd, pairwise(vectors.offsets), strict=True):
+        spaced = f"   {text or ''}   ".encode().lower().translate(bytes.maketrans(b"\t\n\v\f\r", b" " * 5))
+        grams = Counter(spaced[end - length : end] for end in range(4, len(spaced) + 1) for length in (1, 2, 3, 4))
+        features = [int.from_bytes(gram, "little") * 0x9E3779B9 % 2**32 >> 16 for gram in grams]
+        shares = np.bincount(features, list(grams.values())) / grams.total()
+        assert np.array_equal(vectors.features[start:stop], np.flatnonzero(shares))
+        assert np.array_equal(vectors.values[start:stop], np.sqrt(shares[shares > 0], dtype=np.float32))
+
+
+def test_counting_grams_makes_no_second_copy_of_their_keys():
+    long_text = pa.array([prose(1, 100_000)])
+    tracemalloc.start()
+    try:
+        _gram_vectors(long_text)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 36 * long_text.nbytes
+
+
 def test_close_relatives_are_told_apart_within_their_family(spark, model):
     assert model.family.classes == ["germanic", "other", "romance"]
     assert [machines.classes for machines in model.members] == [["da", "no", "sv"], ["el"], ["es", "pt"]]
