@@ -3,6 +3,7 @@
 The machines of a family see only that family's texts, so all their weight goes to what sets its members apart.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -70,8 +71,7 @@ def fit_languages(
     whole text, a phrase from its middle is an example too, so that very short texts are also told apart.
     """
     rows = corpus.keyed_texts(labelled, F.col("lang").cast("string")).where(F.col("lang").isNotNull())
-    sized = rows.join(broadcast_if_small(corpus.store(rows.groupBy("lang").count())), "lang").where(_has_letter())
-    sample = corpus.sample_rows(sized, F.xxhash64(*ROW_KEY), F.col("count"), max_rows)
+    sample = _balanced_sample(rows, max_rows)
     words = F.split("text", r"\s+")
     phrase = F.slice(words, F.ceil(F.size(words) / 2).cast("int"), F.size(words) % _MAX_PHRASE_WORDS + 1)
     examples = sample.select("lang", F.explode(F.array("text", F.concat_ws(" ", phrase))).alias("text"))
@@ -121,6 +121,23 @@ def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
+def _balanced_sample(rows: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` of the rows that have a letter, about as many of each language.
+
+    A draw goes over its rows twice, so it is made from a stored shortlist of the lowest ranks, of about twice the size
+    of the sample. That gives the same rows as a draw from all, which is needed only if the shortlist runs short.
+    """
+    sizes = corpus.store(rows.groupBy("lang").count())
+    largest, wanted = [row["count"] for row in sizes.orderBy(F.desc("count")).take(max_rows)], 2 * max_rows
+    max_rank = bisect_left(range(wanted), wanted, key=lambda rank: sum(min(rank, count) for count in largest))
+
+    lot, size = F.xxhash64(*ROW_KEY), F.col("count")
+    sized = rows.join(broadcast_if_small(sizes), "lang").withColumn("has_letter", _has_letter())
+    shortlist = corpus.store(sized.where(corpus.lot_rank(lot, size) < max_rank)).where("has_letter")
+    runs_short = max_rank < wanted and shortlist.count() <= max_rows
+    return corpus.sample_rows(sized.where("has_letter") if runs_short else shortlist, lot, size, max_rows)
+
+
 def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, _GRAM_CHUNK_BYTES):
         features, values, offsets = _gram_vectors(chunk["text"])

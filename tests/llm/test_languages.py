@@ -7,11 +7,13 @@ from statistics import mean
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tapeline.llm.languages import _gram_vectors, fit_languages, identify_languages
+from tapeline.llm import corpus
+from tapeline.llm.languages import _balanced_sample, _gram_vectors, fit_languages, identify_languages
 from tapeline.llm.machines import OneVersusOne, SparseRows
 from tapeline.llm.queries import predicted_languages
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import ODD_ROWS, documents, prose, stored_rows, with_clashing_columns
 
 # Made-up languages under real codes. Relatives share all of their syllables but two.
@@ -68,6 +70,31 @@ def test_counting_grams_makes_no_second_copy_of_their_keys():
     assert peak < 36 * long_text.nbytes
 
 
+@pytest.mark.parametrize(
+    ("more", "max_rows"),
+    [
+        pytest.param([], 20, id="large"),
+        pytest.param([], 500, id="small"),
+        pytest.param([(0, "the same row", "da")] * 400, 20, id="one row repeated"),
+        pytest.param([(doc_id, "12 + 3", lang) for doc_id, _, lang in texts(6, 200)], 20, id="few letters"),
+    ],
+)
+def test_the_sample_equals_a_draw_from_all_rows(spark, more, max_rows):
+    rows = corpus.keyed_texts(documents(spark, [*ODD_ROWS, *texts(5, 20), *more]), "lang").dropna(subset="lang")
+    sized = rows.join(rows.groupBy("lang").count(), "lang").where(F.col("text").rlike(r"\p{L}"))
+    expected = rows_of(corpus.sample_rows(sized, F.xxhash64(*corpus.ROW_KEY), F.col("count"), max_rows), *rows.columns)
+    assert expected
+    assert_same_rows(rows_of(_balanced_sample(rows, max_rows), *rows.columns), expected)
+
+
+def test_the_sample_is_read_without_another_scan_of_the_corpus(spark):
+    docs = corpus.store(documents(spark, texts(5, 50)))
+    sample = _balanced_sample(corpus.keyed_texts(docs, "lang"), 30)
+    assert sample.count() == 30
+    assert set(sample.inputFiles()).isdisjoint(docs.inputFiles())
+    assert spark.read.parquet(*sample.inputFiles()).count() < 90
+
+
 def test_close_relatives_are_told_apart_within_their_family(spark, model):
     assert model.family.classes == ["germanic", "other", "romance"]
     assert [machines.classes for machines in model.members] == [["da", "no", "sv"], ["el"], ["es", "pt"]]
