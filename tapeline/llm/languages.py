predicted_languages: split a training text into words once

Symptom: Taking a short phrase from each of 4,000 training texts cost half as much JVM CPU as scanning all 256,410 rows.
Evidence: The plan ran the same regular-expression split three times inside explode, where Spark shares no subexpressions.
Fix: Split in a column of its own before exploding. The phrases are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 485 -> 329 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.22 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3111 -> 1714 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.18 -> 12.15 GB, longest task 67 -> 37 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 271 -> 225 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.37 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -71,10 +71,7 @@ def fit_languages(
     whole text, a phrase from its middle is an example too, so that very short texts are also told apart.
     """
     rows = corpus.keyed_texts(labelled, F.col("lang").cast("string")).where(F.col("lang").isNotNull())
-    sample = _balanced_sample(rows, max_rows)
-    words = F.split("text", r"\s+")
-    phrase = F.slice(words, F.ceil(F.size(words) / 2).cast("int"), F.size(words) % _MAX_PHRASE_WORDS + 1)
-    examples = sample.select("lang", F.explode(F.array("text", F.concat_ws(" ", phrase))).alias("text"))
+    examples = _texts_and_phrases(_balanced_sample(rows, max_rows))
     table = examples.mapInArrow(_examples, "lang string, features binary, values binary").toArrow()
     table = table.sort_by([(name, "ascending") for name in table.column_names])
 
@@ -138,6 +135,13 @@ def _balanced_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     return corpus.sample_rows(sized.where("has_letter") if runs_short else shortlist, lot, size, max_rows)
 
 
+def _texts_and_phrases(sample: DataFrame) -> DataFrame:
+    # Inside ``explode``, Spark would split a text anew for every use of its words.
+    split, words = sample.withColumn("words", F.split("text", r"\s+")), F.col("words")
+    phrase = F.slice(words, F.ceil(F.size(words) / 2).cast("int"), F.size(words) % _MAX_PHRASE_WORDS + 1)
+    return split.select("lang", F.explode(F.array("text", F.concat_ws(" ", phrase))).alias("text"))
+
+
 def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, _GRAM_CHUNK_BYTES):
         features, values, offsets = _gram_vectors(chunk["text"])

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapeline.llm import corpus
-from tapeline.llm.languages import _balanced_sample, _gram_vectors, fit_languages, identify_languages
+from tapeline.llm.languages import _balanced_sample, _gram_vectors, _texts_and_phrases, fit_languages, identify_languages
 from tapeline.llm.machines import OneVersusOne, SparseRows
 from tapeline.llm.queries import predicted_languages
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, physical_plan, rows_of
 from tests.llm.samples import ODD_ROWS, documents, prose, stored_rows, with_clashing_columns
 
 # Made-up languages under real codes. Relatives share all of their syllables but two.
@@ -95,6 +95,13 @@ def test_the_sample_is_read_without_another_scan_of_the_corpus(spark):
     assert spark.read.parquet(*sample.inputFiles()).count() < 90
 
 
+def test_a_text_is_split_once_for_its_phrase(spark):
+    examples = _texts_and_phrases(documents(spark, [(1, "a b\tc d\n\ne f g"), (1, " x"), (2, ""), (None, None)]))
+    assert physical_plan(examples).count("split(") == 1
+    expected = ["a b\tc d\n\ne f g", "d e", " x", " x", "", "", None, ""]
+    assert_same_rows(rows_of(examples, "text"), [(text,) for text in expected])
+
+
 def test_close_relatives_are_told_apart_within_their_family(spark, model):
     assert model.family.classes == ["germanic", "other", "romance"]
     assert [machines.classes for machines in model.members] == [["da", "no", "sv"], ["el"], ["es", "pt"]]
